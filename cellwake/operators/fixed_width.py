@@ -174,7 +174,7 @@ def _convert(records: DataFrame, fields: Sequence[Field], broken: list[str], fau
     named_values = ", ".join(f"value{index} AS {quoted(field.name)}" for index, field in enumerate(fields))
     later_faults = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
     converted = (
-        records.withColumn("field_names", F.lit([field.name for field in fields]))
+        records.withColumn("names", F.lit([field.name for field in fields]))
         .selectExpr("*", "encode(try_validate_utf8(string(payload)), 'UTF-16BE') AS units")
         .selectExpr("*", f"{_first_index(cuts)} AS cut_field")
         .selectExpr(
@@ -192,7 +192,7 @@ def _convert(records: DataFrame, fields: Sequence[Field], broken: list[str], fau
         .selectExpr(
             *RECORD_ID,
             "fault",
-            "field_names[CASE fault WHEN 'split' THEN cut_field WHEN 'value' THEN broken_field END] AS field_name",
+            "get(names, CASE fault WHEN 'split' THEN cut_field WHEN 'value' THEN broken_field END) AS field_name",
             "if(fault IS NOT NULL, pieces, NULL) AS pieces",
             f"if(fault IS NULL, struct({named_values}), NULL) AS fields",
         )

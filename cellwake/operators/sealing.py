@@ -37,10 +37,10 @@ def decrypt_columns(rows: DataFrame, schemes: Mapping[str, str], passphrase: str
     for index, (name, scheme) in enumerate(schemes.items()):
         envelope = F.col(quoted(name))
         if scheme == "gcm":
-            opened = opened.withColumn("plain", envelopes.open_gcm(envelope, secret))
+            opened = opened.withColumn("_plain", envelopes.open_gcm(envelope, secret))
         else:
-            opened = _open_salted(opened, envelope, F.lit(scheme), secret).drop("outcome")
-        opened = opened.withColumnRenamed("plain", f"_plain{index}")
+            opened = _open_salted(opened, envelope, F.lit(scheme), secret)
+        opened = opened.withColumnRenamed("_plain", f"_plain{index}")
         failures.append(F.when(envelope.isNotNull() & F.isnull(f"_plain{index}"), f"{name} doesn't open"))
     checked = opened.withColumn("reason", F.coalesce(*failures))
     restored = {
@@ -59,7 +59,7 @@ def open_sealed_lines(lines: DataFrame, passphrase: str) -> DataFrame:
     fields = lines.selectExpr("*", "split(line, ',') AS _fields")
     envelope = F.when(F.size("_fields") == 3, F.get("_fields", 2))
     opened = _open_salted(fields, envelope, F.get("_fields", 1), envelopes.secret(lines.sparkSession, passphrase))
-    return evaluated_once(opened.selectExpr(*lines.columns, "_fields[0] AS record_id", "outcome", "plain"))
+    return evaluated_once(opened.selectExpr(*lines.columns, "_fields[0] AS record_id", "_outcome AS outcome", "_plain AS plain"))
 
 
 def _open_salted(rows: DataFrame, envelope: Column, scheme: Column, secret: Column) -> DataFrame:
@@ -70,9 +70,8 @@ def _open_salted(rows: DataFrame, envelope: Column, scheme: Column, secret: Colu
         rows.withColumns({"_bytes": from_base64(envelope), "_size": lookup(envelopes.DIGEST_BYTES, scheme)})
         .withColumn("_clear", F.when(well_formed, envelopes.decrypt_salted(F.col("_bytes"), secret, scheme)))
         .withColumn("_filled", F.expr("substring(_clear, _size + 1)"))
-        .withColumn("outcome", F.when(F.isnull("_clear"), "malformed").when(intact, "ok").otherwise("integrity"))
-        .withColumn("plain", F.expr("if(outcome = 'ok', binary(substring_index(string(_filled), char(0), 1)), NULL)"))
-        .drop("_bytes", "_size", "_clear", "_filled")
+        .withColumn("_outcome", F.when(F.isnull("_clear"), "malformed").when(intact, "ok").otherwise("integrity"))
+        .withColumn("_plain", F.expr("if(_outcome = 'ok', binary(substring_index(string(_filled), char(0), 1)), NULL)"))
     )
 
 

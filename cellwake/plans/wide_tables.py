@@ -20,6 +20,18 @@ from cellwake.sources import outputs
 from cellwake.sources.cell_store import CellStore
 
 
+def load_cells(store: CellStore, cells: DataFrame, families: DataFrame | None = None) -> None:
+    """Add cells to a store as sorted files, and define their tables' families if these are given."""
+    if families is not None:
+        store.define_tables(families)
+    store.bulk_load(cells)
+
+
+def drop_tables(store: CellStore, tables: Sequence[str], keep_settings: bool = False) -> None:
+    """Drop tables or, keeping their settings, truncate them."""
+    store.drop_tables(tables, keep_settings)
+
+
 def put_rows(store: CellStore, rows: DataFrame, table: str, key: str, families: Mapping[str, str], ts: int) -> None:
     """Store typed rows as text cells. ``families`` names the columns to store and the family of each."""
     store.append(row_forms.rows_to_cells(rows, table, key, families, ts))
