@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,6 +27,9 @@ Result = TypeVar("Result")
 MAX_CATALOG_ROWS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
 
+_LEAST_SHARE_BYTES = 128 << 10
+_SPLIT_BYTES = 128 << 20
+
 _scope: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("scratch_scope", default=None)
 
 
@@ -92,6 +96,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Before costly work per row, share out an input of a few smallish files, which may not be splittable.
+
+    Inputs that can keep every core busy by themselves are left alone, so this never shuffles much.
+    """
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return rows
+    size = sum(files.total_bytes(spark, unquote(path)) for path in paths)
+    shares = min(cores, size // _LEAST_SHARE_BYTES)
+    return rows.repartition(shares) if shares > len(paths) and size < cores * _SPLIT_BYTES else rows
+
+
 def evaluated_once(rows: DataFrame) -> DataFrame:
     """Keep later filters from being pushed below costly columns, which would recompute them in every condition."""
     return rows.select(F.inline(F.array(F.struct("*"))))

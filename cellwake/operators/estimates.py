@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellwake.execution import spread
 from cellwake.functions.text import utc_time
 from cellwake.operators.changelog import distinct_entries
-from cellwake.operators.joins import aggregate_for_join
+from cellwake.operators.joins import summary_join
 from cellwake.operators.messages import decode_messages
 from cellwake.schemas import ENTRY_ID, ROW, TABLE, TOPIC_POSITION
 
@@ -60,7 +61,7 @@ def hot_rows(entries: DataFrame, min_share: float = 0.02) -> DataFrame:
 def replication_lag(records: DataFrame) -> DataFrame:
     """Per topic, the milliseconds from write to arrival of its well-formed messages: exact maximum, and percentiles."""
     lags = (
-        decode_messages(records.where("append_time IS NOT NULL"))
+        decode_messages(spread(records.where("append_time IS NOT NULL")))
         .where("reason IS NULL")
         .selectExpr(*TOPIC_POSITION, "try_subtract(append_time, write_time) AS lag")
         .distinct()
@@ -80,9 +81,9 @@ def split_keys(cells: DataFrame, splits: int, sample_keys: int = 100_000) -> Dat
     table are shuffled and sorted. At the default, a split misses its rank by one percent less than once in 10^8.
     Smaller tables are split exactly.
     """
-    sizes = aggregate_for_join(cells, TABLE, "approx_count_distinct(row_key) AS table_keys")
+    sizes = cells.groupBy(*TABLE).agg(F.approx_count_distinct("row_key").alias("table_keys"))
     drawn = F.pmod(F.xxhash64("row_key"), F.lit(_HASH_RANGE)) / _HASH_RANGE * F.col("table_keys") < sample_keys
-    sample = cells.join(sizes, TABLE).where(drawn).select(*ROW).distinct()
+    sample = summary_join(cells, sizes, TABLE).where(drawn).select(*ROW).distinct()
     table = Window.partitionBy(*TABLE)
     ranked = sample.withColumns(
         {"rank": F.row_number().over(table.orderBy("row_key")).cast("long"), "keys": F.count("*").over(table)}

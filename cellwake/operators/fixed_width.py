@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,13 +81,12 @@ def decode(fragments: DataFrame, layout: Layout, require_key: bool = False) -> D
 
     Sound ones have ``fields``, a struct of typed values. The others have ``fault``, ``field_name`` and ``pieces``.
     """
-    position = {field.name: index for index, field in enumerate(layout.fields)}
-    faults = {"mode": f"(text{position[CHANGE_MODE_FIELD]} IN ('C', 'U', 'D')) IS NOT TRUE"}
+    faults = {"mode": f"(fields.{CHANGE_MODE_FIELD} IN ('C', 'U', 'D')) IS NOT TRUE"}
     if require_key:
         if not layout.key_fields:
             raise ValueError(f"the layout of {layout.extractor} has no key field")
-        faults["keyless"] = " OR ".join(f"value{position[field.name]} IS NULL" for field in layout.key_fields)
-    broken = [field.broken_sql(f"text{index}", f"value{index}") for index, field in enumerate(layout.fields)]
+        faults["keyless"] = " OR ".join(f"{_value_of(field)} IS NULL" for field in layout.key_fields)
+    broken = [field.broken_sql(f"texts[{index}]", _value_of(field)) for index, field in enumerate(layout.fields)]
     return _convert(reassemble(fragments, [layout]), layout.fields, broken, faults)
 
 
@@ -97,12 +97,8 @@ def to_json(fragments: DataFrame, layout: Layout) -> DataFrame:
     change mode isn't looked at. A blank number is a fault, though.
     """
     fields = json_fields(layout)
-    broken = [f"value{index} IS NULL" if field.is_number else "false" for index, field in enumerate(fields)]
-    members = [
-        f"fields.{name} AS {name}" if field.is_number else f"coalesce(fields.{name}, '') AS {name}"
-        for field in fields
-        for name in [quoted(field.name)]
-    ]
+    broken = [f"{_value_of(field)} IS NULL" if field.is_number else "false" for field in fields]
+    members = [f"coalesce({_value_of(field)}, {field.placeholder_sql}) AS {quoted(field.name)}" for field in fields]
     document = f"to_json(struct(struct({', '.join(RECORD_ID)}) AS _record, {', '.join(members)}))"
     converted = _convert(reassemble(fragments, [layout]), fields, broken, {})
     return converted.withColumn("json", F.expr(f"if(fault IS NULL, {document}, NULL)")).drop("fields")
@@ -118,7 +114,7 @@ def json_fields(layout: Layout) -> list[Field]:
 
 def typed_columns(layout: Layout) -> list[str]:
     """SQL for the columns of an extractor's table: all but the control fields, named in lower case."""
-    return [f"fields.{quoted(field.name)} AS {quoted(field.column)}" for field in layout.data_fields]
+    return [f"{_value_of(field)} AS {quoted(field.column)}" for field in layout.data_fields]
 
 
 def to_changes(decoded: DataFrame, layout: Layout) -> DataFrame:
@@ -159,46 +155,42 @@ def to_upserts(sound: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _convert(records: DataFrame, fields: Sequence[Field], broken: list[str], faults: dict[str, str]) -> DataFrame:
-    """Slice and type the fields. ``broken`` and ``faults`` are conditions on the columns ``textN`` and ``valueN``.
+    """Slice and type the fields. ``broken`` and ``faults`` are conditions on the array ``texts`` and on ``fields``.
 
-    In UTF-16 every unit takes two bytes, so each field is a fixed range of bytes. A field cuts a character if its
-    last unit is a high surrogate.
+    In UTF-16 every unit takes two bytes, so each field is a fixed span of bytes. A field cuts a character if its last
+    unit is a high surrogate. Per-field work runs inside lambdas: as plain columns it would be generated into one
+    method, too long for the JVM to compile.
     """
-    texts, cuts, end = [], [], 0
-    for index, field in enumerate(fields):
-        raw = f"decode(substring(units, {end + 1}, {2 * field.width}), 'UTF-16BE')"
-        texts.append(f"if(frame_fault IS NULL, nullif({trimmed_sql(raw)}, ''), NULL) AS text{index}")
-        end += 2 * field.width
-        cuts.append(f"substring(units, {end - 1}, 1) IN (X'D8', X'D9', X'DA', X'DB')" if field.width else "false")
-    values = [f"{field.value_sql(f'text{index}')} AS value{index}" for index, field in enumerate(fields)]
-    named_values = ", ".join(f"value{index} AS {quoted(field.name)}" for index, field in enumerate(fields))
+    ends = list(accumulate(2 * field.width for field in fields))
+    spans = ", ".join(f"struct({end - 2 * field.width} AS skip, {end} AS last)" for field, end in zip(fields, ends))
+    cuts = "span.last > span.skip AND substring(units, span.last - 1, 1) IN (X'D8', X'D9', X'DA', X'DB')"
+    text = trimmed_sql("decode(substring(units, span.skip + 1, span.last - span.skip), 'UTF-16BE')")
+    values = ", ".join(f"{field.value_sql(f'texts[{n}]')} AS {quoted(field.name)}" for n, field in enumerate(fields))
+    first_broken = " ".join(f"WHEN {condition} THEN {index}" for index, condition in enumerate(broken))
     later_faults = " ".join(f"WHEN {condition} THEN '{fault}'" for fault, condition in faults.items())
     converted = (
         records.withColumn("names", F.lit([field.name for field in fields]))
         .selectExpr("*", "encode(try_validate_utf8(string(payload)), 'UTF-16BE') AS units")
-        .selectExpr("*", f"{_first_index(cuts)} AS cut_field")
+        .selectExpr("*", f"int(array_position(transform(array({spans}), span -> {cuts}), true)) - 1 AS cut_field")
         .selectExpr(
             "*",
             f"""CASE WHEN NOT complete THEN 'fragments' WHEN units IS NULL THEN 'encoding'
-                     WHEN length(units) < {end} THEN 'short' WHEN cut_field IS NOT NULL THEN 'split'
-                END AS frame_fault""",
-        )
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
-        .selectExpr("*", f"{_first_index(broken)} AS broken_field")
-        .selectExpr(
-            "*", f"coalesce(frame_fault, CASE WHEN broken_field IS NOT NULL THEN 'value' {later_faults} END) AS fault"
+                     WHEN length(units) < {ends[-1]} THEN 'short' WHEN cut_field >= 0 THEN 'split' END AS unreadable""",
         )
+        .selectExpr("*", f"if(unreadable IS NULL, transform(array({spans}), span -> {text}), NULL) AS texts")
+        .selectExpr("*", f"transform(array(texts), texts -> struct({values}))[0] AS fields")
+        .selectExpr("*", f"CASE {first_broken} END AS broken_field")
+        .selectExpr("*", f"coalesce(unreadable, CASE WHEN broken_field >= 0 THEN 'value' {later_faults} END) AS fault")
         .selectExpr(
             *RECORD_ID,
             "fault",
             "get(names, CASE fault WHEN 'split' THEN cut_field WHEN 'value' THEN broken_field END) AS field_name",
             "if(fault IS NOT NULL, pieces, NULL) AS pieces",
-            f"if(fault IS NULL, struct({named_values}), NULL) AS fields",
+            "if(fault IS NULL, fields, NULL) AS fields",
         )
     )
     return evaluated_once(converted)
 
 
-def _first_index(conditions: Sequence[str]) -> str:
-    return f"CASE {' '.join(f'WHEN {condition} THEN {index}' for index, condition in enumerate(conditions))} END"
+def _value_of(field: Field) -> str:
+    return f"fields.{quoted(field.name)}"

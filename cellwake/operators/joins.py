@@ -1,36 +1,63 @@
-"""Building blocks for joins whose large side may have hot keys."""
+"""Joins of many rows, which may have hot keys, with a lookup of one row per key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_KEYS = 4_000_000
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
+_SALTED_KEYS = 32
 
-def aggregate_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """One row per key with the given SQL aggregates, for use as the right side of a join.
 
-    Adaptive execution splits a skewed key only if both sides are shuffled right before the join. A plain
-    ``groupBy(*keys)`` would hand its partitioning on to the join and so prevent that; grouping by a struct doesn't.
+class Salt(NamedTuple):
+    """The hashes of a join's hottest keys, and the columns by which their rows are spread."""
+
+    hot_hashes: list[int]
+    spread_by: Sequence[str]
+
+
+def find_salt(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Salt:
+    """Find the most frequent keys with a sketch, in one pass over the key columns."""
+    hottest = rows.agg(F.expr(f"approx_top_k(xxhash64({', '.join(keys)}), {_SALTED_KEYS}).item"))
+    return Salt(hottest.first()[0], spread_by)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salt: Salt | None = None
+) -> DataFrame:
+    """Join so that no key need end up in a single task.
+
+    With a salt, each hot key is spread over as many lanes as there are shuffle partitions, and its lookup row is copied
+    to each. Any other key has its hash as its only lane. That still matters: adaptive execution splits a skewed key
+    only if no aggregate before or after the join shares its partitioning, and the extra key column ensures that.
     """
-    key = F.expr(f"struct({', '.join(keys)}) AS _key")
-    grouped = rows.groupBy(key).agg(*map(F.expr, aggregates)) if aggregates else rows.select(key).distinct()
-    return grouped.selectExpr("_key.*", "* EXCEPT (_key)")
+    row_lane = lookup_lane = key_hash = F.expr(f"xxhash64({', '.join(keys)})")
+    if salt is not None:
+        lanes, hot = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key_hash.isin(salt.hot_hashes)
+        row_lane = F.when(hot, F.pmod(F.xxhash64(*salt.spread_by), F.lit(lanes))).otherwise(key_hash)
+        lookup_lane = F.explode(F.when(hot, F.expr(f"sequence(0L, {lanes - 1})")).otherwise(F.array(key_hash)))
+    joined = rows.withColumn("_lane", row_lane).join(lookup.withColumn("_lane", lookup_lane), ["_lane", *keys], how)
+    return joined.drop("_lane")
+
+
+def summary_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join with an aggregate that is usually tiny, which the planner can't know before it has shuffled ``rows``."""
+    small = _broadcast_if_small(summary)
+    return lookup_join(rows, summary, keys, how) if small is None else rows.join(small, list(keys), how)
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A superset of the rows whose key is wanted, found without shuffling ``rows``.
 
-    Up to ``limit`` keys are broadcast as 8-byte hashes. With more, all rows are returned and the caller's own join
-    does the selecting.
+    If there are too many keys to broadcast their hashes, all rows are returned and the caller's own join selects.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
-    if hashes.count() > limit:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashes = _broadcast_if_small(wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct())
+    return rows if hashes is None else rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str], clustered_by: str) -> DataFrame:
@@ -41,4 +68,11 @@ def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str], clustered_b
     """
     low, high = rows.agg(F.min(clustered_by), F.max(clustered_by)).first()
     nearby = history.where(F.col(clustered_by).between(F.lit(low), F.lit(high)))
-    return rows.join(nearby.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    return lookup_join(rows, nearby.select(*keys), keys, "left_anti").select(*rows.columns)
+
+
+def _broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    fetched = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(fetched) > MAX_BROADCAST_ROWS or fetched.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions.names import quoted
-from cellwake.operators.joins import aggregate_for_join
 
 
 def judge_inserts(
@@ -22,14 +21,16 @@ def judge_inserts(
     valid = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in [*keys, *required]))
     key_names = [quoted(name) for name in keys]
     claims = candidates.where(valid).selectExpr(*key_names, f"{quoted(order)} AS _claim")
-    holders = aggregate_for_join(
-        claims.unionByName(table.select(*key_names), allowMissingColumns=True),
-        key_names,
-        "if(bool_or(_claim IS NULL), NULL, min(_claim)) AS _winner",
+    # A stored row makes a null claim, which beats all others. Winners are matched by ``order``, which is never hot.
+    winners = (
+        claims.unionByName(table.select(*key_names), allowMissingColumns=True)
+        .groupBy(*key_names)
+        .agg(F.min("_claim").alias(order), F.expr("bool_and(_claim IS NOT NULL) AS _wins"))
+        .where("_wins")
+        .select(quoted(order), "_wins")
     )
-    outcome = F.when(F.col(quoted(order)) == F.col("_winner"), "inserted").otherwise("duplicate_key")
-    judged = candidates.where(valid).join(holders, list(keys)).withColumn("outcome", outcome).drop("_winner")
-    return judged.unionByName(candidates.where(~valid).withColumn("outcome", F.lit("null_violation")))
+    outcome = F.when(~valid, "null_violation").when(F.col("_wins"), "inserted").otherwise("duplicate_key")
+    return candidates.join(winners, order, "left").withColumn("outcome", outcome).drop("_wins")
 
 
 def matches(condition: Column | str) -> Column:

@@ -65,11 +65,12 @@ class Field:
         return "''" if self.kind == "STRING" else f"CAST({0 if self.is_number else 'NULL'} AS {self.data_type})"
 
     def value_sql(self, text: str) -> str:
-        """SQL for the value of the trimmed text in the column ``text``; null if it has none."""
+        """SQL for the value of a trimmed text; null if it is blank or has none."""
         if self.kind in ("STRING", "BINARY"):
-            return f"CAST({text} AS {self.data_type})"
+            return f"CAST(if({text} = '', NULL, {text}) AS {self.data_type})"
         if self.kind == "DATE":
-            form, value = r"^(?!0000)[0-9]{8}\z", f"concat_ws('-', left({text}, 4), substr({text}, 5, 2), right({text}, 2))"
+            form = r"^(?!0000)[0-9]{8}\z"
+            value = f"concat_ws('-', left({text}, 4), substr({text}, 5, 2), right({text}, 2))"
         elif self.kind == "TIME":
             form, value = r"^[0-9]{6}\z", f"concat_ws(':', left({text}, 2), substr({text}, 3, 2), right({text}, 2))"
         elif self.kind == "DOUBLE":
@@ -84,8 +85,8 @@ class Field:
     def broken_sql(self, text: str, value: str) -> str:
         """SQL for whether the text breaks this type's form. Eight characters that are no date only give null."""
         if self.kind == "DATE":
-            return f"length({text}) <> 8"
-        return f"({text} IS NOT NULL AND {value} IS NULL)"
+            return f"length({text}) NOT IN (0, 8)"
+        return f"({text} <> '' AND {value} IS NULL)"
 
 
 @dataclass(frozen=True)

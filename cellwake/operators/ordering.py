@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellwake.execution import pin
+from cellwake.operators.joins import summary_join
 
 # Up to this rank Spark keeps only each task's best rows before it shuffles for a ranking window.
 _PARTIAL_RANK_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -41,7 +42,7 @@ def number_slices(sliced: DataFrame, name: str) -> DataFrame:
         .agg(F.min("_index").alias("first"), F.count("*").alias("size"))
         .select("_group", "_slice", (_sum_of_earlier_slices("size") - F.col("first") + 1).alias("_base"))
     )
-    numbered = sliced.join(bases, ["_group", "_slice"]).withColumn(name, F.col("_base") + F.col("_index"))
+    numbered = summary_join(sliced, bases, ["_group", "_slice"]).withColumn(name, F.col("_base") + F.col("_index"))
     return numbered.drop("_group", "_slice", "_index", "_base")
 
 
@@ -97,5 +98,5 @@ def _sum_of_earlier_slices(size: str) -> Column:
     return F.sum(size).over(Window.partitionBy("_group").orderBy("_slice")) - F.col(size)
 
 
-def _earlier_in_slice():
+def _earlier_in_slice() -> WindowSpec:
     return Window.partitionBy("_group", "_slice").orderBy("_index").rowsBetween(Window.unboundedPreceding, -1)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.functions.names import TableName, in_tables, lookup, lookup_table
-from cellwake.operators.joins import aggregate_for_join
+from cellwake.operators.joins import lookup_join
 from cellwake.schemas import TABLE
 
 
@@ -54,11 +54,10 @@ def filter_scope(entries: DataFrame, scope: Scope, families: DataFrame) -> DataF
     Entries left empty are dropped. The others gain ``kept_positions``, their cells' former indexes, and
     ``dropped_cells``.
     """
-    replicated = aggregate_for_join(families.where("replication_scope = 1"), TABLE, "collect_set(family) AS replicated")
+    replicated = families.where("replication_scope = 1").groupBy(*TABLE).agg(F.collect_set("family").alias("replicated"))
     positions = "array_compact(transform(cells, (cell, pos) -> if(array_contains(replicated, cell.family), pos, NULL)))"
     return (
-        entries.where(scope.condition())
-        .join(replicated, TABLE)
+        lookup_join(entries.where(scope.condition()), replicated, TABLE, "inner")
         .where("arrays_overlap(cells.family, replicated)")
         .withColumn("kept_positions", F.expr(positions))
         .withColumn("dropped_cells", F.size("cells") - F.size("kept_positions"))

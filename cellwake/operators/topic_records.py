@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.operators.joins import aggregate_for_join
+from cellwake.operators.joins import summary_join
 from cellwake.operators.ordering import number_rows
 from cellwake.schemas import TOPIC_PARTITION
 
@@ -42,12 +42,13 @@ def end_positions(records: DataFrame) -> DataFrame:
 
 def positions_at(records: DataFrame, time: int) -> DataFrame:
     """For each partition that has one, the least offset appended at or after a time in epoch milliseconds."""
-    return aggregate_for_join(records.where(F.col("append_time") >= time), TOPIC_PARTITION, "min(offset_no) AS next_offset")
+    recent = records.where(F.col("append_time") >= time)
+    return recent.groupBy(*TOPIC_PARTITION).agg(F.min("offset_no").alias("next_offset"))
 
 
 def read_topics(records: DataFrame, topics: Sequence[str], start: DataFrame | None = None) -> DataFrame:
     """The distinct records of some topics: all, or only those of the partitions in ``start`` from its positions on."""
     subscribed = records.where(F.col("topic").isin(list(topics)))
     if start is not None:
-        subscribed = subscribed.join(start, TOPIC_PARTITION).where("offset_no >= next_offset").drop("next_offset")
-    return distinct_records(subscribed)
+        subscribed = summary_join(subscribed, start, TOPIC_PARTITION).where("offset_no >= next_offset")
+    return distinct_records(subscribed.drop("next_offset"))

@@ -18,10 +18,13 @@ adaptive execution can broadcast or split.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.operators.joins import aggregate_for_join
+from cellwake.execution import map_concurrently
+from cellwake.operators.joins import Salt, find_salt, lookup_join
 from cellwake.schemas import (
     COLUMN,
     DELETE_COLUMN,
@@ -59,13 +62,12 @@ def live_rows(cells: DataFrame) -> DataFrame:
 
 def versions(cells: DataFrame) -> DataFrame:
     """One Put per column and ``ts``, the one with the greatest (seq, pos, value), and whether it is ``hidden``."""
-    distinct = (
-        cells.where(f"cell_type = '{PUT}'")
-        .groupBy("ts", *COLUMN)
-        .agg(F.expr("max(struct(seq, pos, value)) AS version"))
-        .select(*COLUMN, "ts", "version.*")
-    )
-    return _flag_hidden(distinct, cells, *_MARKER_KEYS)
+    puts = cells.where(f"cell_type = '{PUT}'")
+    distinct = puts.groupBy("ts", *COLUMN).agg(F.expr("max(struct(seq, pos, value)) AS version"))
+    # Here all versions of a hot row meet the markers that reach back in time, so those joins are salted.
+    reaching = (DELETE_FAMILY, DELETE_COLUMN)
+    salts = map_concurrently(cells.sparkSession, lambda kind: find_salt(puts, _MARKER_KEYS[kind], ["ts", "qualifier"]), reaching)
+    return _flag_hidden(distinct.select(*COLUMN, "ts", "version.*"), cells, _MARKER_KEYS, dict(zip(reaching, salts)))
 
 
 def _resolve(cells: DataFrame, ranked_by: str, winner_columns: str) -> DataFrame:
@@ -76,7 +78,7 @@ def _resolve(cells: DataFrame, ranked_by: str, winner_columns: str) -> DataFrame
     """
     candidates = cells.where(f"cell_type IN ('{PUT}', '{DELETE_COLUMN}')")
     newest = (
-        _flag_hidden(candidates, cells, DELETE_FAMILY_VERSION, DELETE_VERSION)
+        _flag_hidden(candidates, cells, [DELETE_FAMILY_VERSION, DELETE_VERSION])
         .groupBy(*_MARKER_KEYS[DELETE_COLUMN])
         .agg(
             F.expr(f"max(if(cell_type = '{PUT}' AND NOT hidden, {ranked_by}, NULL)) AS newest"),
@@ -86,15 +88,17 @@ def _resolve(cells: DataFrame, ranked_by: str, winner_columns: str) -> DataFrame
         .where("coalesce(ts > deleted_through, ts IS NOT NULL)")
         .drop("deleted_through")
     )
-    return _flag_hidden(newest, cells, DELETE_FAMILY).where("NOT hidden").drop("hidden")
+    return _flag_hidden(newest, cells, [DELETE_FAMILY]).where("NOT hidden").drop("hidden")
 
 
-def _flag_hidden(puts: DataFrame, cells: DataFrame, *marker_types: str) -> DataFrame:
+def _flag_hidden(
+    puts: DataFrame, cells: DataFrame, marker_types: Collection[str], salts: Mapping[str, Salt] | None = None
+) -> DataFrame:
     """Add ``hidden``: whether a marker among ``cells``, of one of the types, hides the Put."""
     joined = puts
     for marker_type in marker_types:
         keys = _MARKER_KEYS[marker_type]
-        markers = aggregate_for_join(cells.where(f"cell_type = '{marker_type}'"), keys, f"max(ts) AS {marker_type}_ts")
-        joined = joined.join(markers, keys, "left")
+        markers = cells.where(f"cell_type = '{marker_type}'").groupBy(*keys).agg(F.expr(f"max(ts) AS {marker_type}_ts"))
+        joined = lookup_join(joined, markers, keys, salt=(salts or {}).get(marker_type))
     hidden = " OR ".join(f"ts <= {marker_type}_ts" for marker_type in marker_types)
     return joined.selectExpr(*puts.columns, f"({hidden}) IS TRUE AS hidden")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellwake.execution import collect_bounded, union_all
 from cellwake.functions.names import TableName
-from cellwake.operators.joins import aggregate_for_join, narrowed_to
+from cellwake.operators.joins import find_salt, lookup_join, narrowed_to
 from cellwake.operators.visibility import current_cells, current_times, live_rows
 from cellwake.schemas import CELL, COLUMN, DELETE_FAMILY, ROW, ROW_FAMILY, TABLE
 
@@ -29,14 +29,15 @@ def family_markers(families: DataFrame, ts: int) -> DataFrame:
 
 def row_markers(cells: DataFrame, rows: DataFrame, ts: int) -> DataFrame:
     """The markers that delete the given rows as of ``ts``: one for each family that a row has cells in."""
-    families = cells.select(*ROW_FAMILY).join(aggregate_for_join(rows, ROW), ROW, "left_semi")
-    return family_markers(families, ts)
+    families = narrowed_to(cells, rows, ROW).select(*ROW_FAMILY).distinct()
+    return family_markers(families.join(rows.select(*ROW).distinct(), ROW), ts)
 
 
 def get_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``found`` and the current ``ts`` and ``value`` to each request for a column."""
     current = current_cells(narrowed_to(cells, requests, ROW_FAMILY)).select(*COLUMN, "ts", "value")
-    return requests.join(current, COLUMN, "left").withColumn("found", F.col("ts").isNotNull())
+    answered = lookup_join(requests, current, COLUMN, salt=find_salt(requests, COLUMN, requests.columns))
+    return answered.withColumn("found", F.col("ts").isNotNull())
 
 
 def put_effects(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellwake.execution import spread
 from cellwake.functions import envelopes
 from cellwake.operators import json_rows, sealing
 from cellwake.sources import outputs, text
@@ -37,7 +38,7 @@ def import_json(lines: DataFrame, schema: str, shape: str, output: str) -> Split
 
 def encrypt_table(rows: DataFrame, schemes: Mapping[str, str], passphrase: str, output: str) -> DataFrame:
     """Write a table with the given columns sealed, each under its scheme: gcm, md5 or sha256."""
-    return outputs.write(sealing.encrypt_columns(rows, schemes, passphrase), output)
+    return outputs.write(sealing.encrypt_columns(spread(rows), schemes, passphrase), output)
 
 
 def decrypt_table(rows: DataFrame, schemes: Mapping[str, str], passphrase: str, output: str) -> Split:

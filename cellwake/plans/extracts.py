@@ -8,10 +8,10 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.execution import cached, collect_bounded, concurrently, map_concurrently, union_all
+from cellwake.execution import collect_bounded, concurrently, map_concurrently, pin, scratch_scope, union_all
 from cellwake.functions.names import quoted
 from cellwake.operators import fixed_width
-from cellwake.operators.joins import aggregate_for_join
+from cellwake.operators.joins import summary_join
 from cellwake.operators.layouts import Layout
 from cellwake.schemas import PACKAGE_ID, RECORD_ID
 from cellwake.sources import files, outputs, text
@@ -72,7 +72,7 @@ def reload_packages(
     fragments: DataFrame, layouts: Sequence[Layout], root: str, packages: DataFrame
 ) -> dict[str, RecordStore]:
     """Replace the rows and rejects of the packages named by extractor, pointer and package_no, and of no others."""
-    chosen = fragments.join(aggregate_for_join(packages, PACKAGE_ID), PACKAGE_ID, "left_semi")
+    chosen = summary_join(fragments, packages.select(*PACKAGE_ID).distinct(), PACKAGE_ID, "left_semi")
     return _store_each(fragments, layouts, root, lambda store, layout: store.reload(fixed_width.decode(chosen, layout)))
 
 
@@ -108,9 +108,14 @@ def export_json(
     """Write each record, or only those of extract mode F or D, as a JSON line under ``extractor=NAME``."""
     if mode is not None:
         fragments = fragments.where(F.col("extract_mode") == mode)
-    with cached(union_all(fixed_width.to_json(fragments, layout) for layout in layouts)) as records:
-        text.write_lines(records.where("fault IS NULL").withColumnRenamed("json", "line"), output, split_by="extractor")
-        outputs.set_aside(records.where("fault IS NOT NULL").drop("json"), rejects)
+    with scratch_scope(fragments.sparkSession):
+        records = pin(union_all(fixed_width.to_json(fragments, layout) for layout in layouts))
+        lines = records.where("json IS NOT NULL").withColumnRenamed("json", "line")
+        concurrently(
+            fragments.sparkSession,
+            lambda: text.write_lines(lines, output, split_by="extractor"),
+            lambda: outputs.set_aside(records.where("fault IS NOT NULL").drop("json"), rejects),
+        )
 
 
 def read_exported_json(spark: SparkSession, output: str, layout: Layout) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.execution import concurrently, pin
+from cellwake.execution import concurrently, pin, spread
 from cellwake.operators import tokens
 from cellwake.operators.delimited import parse_pairs
 from cellwake.sources import outputs, text
@@ -33,7 +33,7 @@ def count_tokens(lines: DataFrame, output: str, separator: str | None = None, sh
     With ``short_bytes`` there are two outputs: ``bucket_no=0`` for tokens up to that many bytes, ``bucket_no=1`` for
     the rest. Both are written by many tasks, in order across their files.
     """
-    tallied = pin(tokens.tally(lines, separator))
+    tallied = pin(tokens.tally(spread(lines), separator))
     counts = tokens.token_counts(tallied)
     line = F.concat_ws("\t", "token", "occurrences")
     if short_bytes is None:

@@ -10,7 +10,7 @@ import hashlib
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from cellwake.execution import spread
 from cellwake.functions import frames
-from cellwake.functions.frames import read_frames
+from cellwake.functions.frames import read_frames, write_frame
 from cellwake.functions.names import full_name, split_full_name
 from cellwake.schemas import ARCHIVED_ENTRY, ENTRY, ENTRY_ID
 from cellwake.sources import files
@@ -37,6 +38,7 @@ _SCANNED = (
     f"file_name STRING, frame_no BIGINT, frame_bytes INT, frame_md5 STRING, entry STRUCT<{ARCHIVED_ENTRY}>, "
     "unread_bytes BIGINT"
 )
+_FRAMED = "write_time BIGINT, seq BIGINT, region_name STRING, frame BINARY"
 _WRITTEN = "file_name STRING, file_bytes BIGINT, new_entries BIGINT"
 _BYTES_PER_ARROW_BATCH = 4 << 20
 
@@ -67,7 +69,7 @@ def scan_frames(archive_files: DataFrame) -> DataFrame:
                 rows.append((name, None, None, None, None, len(data) - start))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return archive_files.select("file_name", "file_bytes").mapInArrow(scan, _SCANNED)
+    return spread(archive_files.select("file_name", "file_bytes")).mapInArrow(scan, _SCANNED)
 
 
 def readable_entries(scanned: DataFrame) -> DataFrame:
@@ -96,7 +98,17 @@ def file_totals(scanned: DataFrame) -> DataFrame:
 
 def to_frames(entries: DataFrame) -> DataFrame:
     """Each entry's ``frame``, beside the columns of ``LOG_ORDER``."""
-    return entries.withColumn("full_name", full_name()).selectExpr(*LOG_ORDER, f"{frames.frame_sql()} AS frame")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *fields, cell_lists = batch["entry"].flatten()
+            all_cells = zip(*(column.to_pylist() for column in cell_lists.flatten().flatten()))
+            cells = (list(islice(all_cells, count)) for count in cell_lists.value_lengths().to_pylist())
+            encoded = map(write_frame, zip(*(column.to_pylist() for column in fields), cells))
+            yield batch.drop_columns("entry").append_column("frame", pa.array(encoded, pa.binary()))
+
+    entry = F.struct(*StructType.fromDDL(ARCHIVED_ENTRY).names).alias("entry")
+    return entries.withColumn("full_name", full_name()).select(*LOG_ORDER, entry).mapInArrow(encode, _FRAMED)
 
 
 def write_rolling_files(framed: DataFrame, folder: str, max_file_bytes: int) -> int:

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellwake.operators.joins import aggregate_for_join, unseen
+from cellwake.operators.joins import lookup_join, unseen
 from cellwake.schemas import PACKAGE_ID, RECORD_ID
 from cellwake.sources import files
 from cellwake.sources.stored_table import Delivery, StoredTable
@@ -38,8 +39,8 @@ class RecordStore:
         """The records in some or all states. Of a reloaded package, only its last load counts."""
         records = self._stored.read(states)
         if self._stored.properties.get("reloads"):
-            reloaded = aggregate_for_join(self._stored.read().where("load_no > 0"), PACKAGE_ID, "max(load_no) AS last")
-            records = records.join(reloaded, PACKAGE_ID, "left").where("load_no = coalesce(last, 0)").drop("last")
+            reloaded = self._stored.read().where("load_no > 0").groupBy(*PACKAGE_ID).agg(F.max("load_no").alias("last"))
+            records = lookup_join(records, reloaded, PACKAGE_ID).where("load_no = coalesce(last, 0)").drop("last")
         return records.drop("load_no")
 
     def sound(self) -> DataFrame:

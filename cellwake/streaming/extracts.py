@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellwake.execution import cached
+from cellwake.execution import pin
 from cellwake.operators import fixed_width
 from cellwake.operators.layouts import Layout
 from cellwake.plans.extracts import after_pointer, current_table, newest_full_pointers
@@ -81,9 +81,9 @@ def maintain_table(
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
         # The table comes first: once the store holds a record, a retry would no longer see it as new.
-        with cached(_new_records(batch, layout, store, require_key=True)) as records:
-            table.upsert(fixed_width.to_upserts(records.where("fault IS NULL"), layout), delivery)
-            store.receive(records, delivery)
+        records = pin(_new_records(batch, layout, store, require_key=True))
+        table.upsert(fixed_width.to_upserts(records.where("fault IS NULL"), layout), delivery)
+        store.receive(records, delivery)
 
     later = _deltas(fragments, layout).where(after_pointer(table.properties["full_pointer"]))
     runner.run(later, deliver, _checkpoint(root, layout), schedule)

@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.execution import cached
+from cellwake.execution import pin
 from cellwake.operators.changelog import distinct_entries
 from cellwake.operators.joins import unseen
 from cellwake.operators.ordering import running_total
@@ -56,10 +56,9 @@ def _append(entries: DataFrame, folder: str, ring: Ring, index: StoredTable, del
     position, open_bytes = index.properties.get("position", 0), index.properties.get("open_bytes", 0)
     # An oversized frame advances the position by one file only, so that file numbers have no gaps.
     framed = archive.to_frames(entries).withColumn("advance", F.least(F.length("frame"), F.lit(ring.file_bytes)))
-    with cached(framed):
-        placed = running_total(framed, archive.LOG_ORDER, "advance", "before").selectExpr(
-            "*", f"({position} + before) div {ring.file_bytes} AS file_no"
-        )
+    placed = running_total(pin(framed), archive.LOG_ORDER, "advance", "before").selectExpr(
+        "*", f"({position} + before) div {ring.file_bytes} AS file_no"
+    )
     advance, last_file = placed.agg(F.sum("advance"), F.max("file_no")).first()
     if advance is None:
         return

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.execution import cached
+from cellwake.execution import pin
 from cellwake.operators.changelog import entry_sizes
 from cellwake.operators.joins import unseen
 from cellwake.schemas import ENTRY_ID, TABLE
@@ -29,15 +29,15 @@ def track_throughput(entries: DataFrame, root: str, schedule: Schedule = Schedul
     counted = StoredTable(spark, files.join(root, "counted"))
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
-        with cached(entry_sizes(batch).distinct()) as sizes:
-            fresh = unseen(sizes, counted.read(), ENTRY_ID, "write_time") if counted.exists else sizes
-            hour_start = f"write_time - pmod(write_time, {_HOUR_MILLIS}) AS hour_start"
-            increments = fresh.selectExpr(*TABLE, hour_start, "1 AS entry_count", "cell_count", "cell_bytes")
-            sums = [F.sum(name).alias(name) for name in ("entry_count", "cell_count", "cell_bytes")]
-            updated = increments.unionByName(totals.read()).groupBy(*TABLE, "hour_start").agg(*sums)
-            # The totals come first: once an entry is listed as counted, a retry would leave it out.
-            totals.replace(updated, delivery=delivery)
-            counted.append(fresh.select(*ENTRY_ID, "write_time").sortWithinPartitions("write_time"), delivery)
+        sizes = entry_sizes(batch)
+        fresh = pin((unseen(sizes, counted.read(), ENTRY_ID, "write_time") if counted.exists else sizes).distinct())
+        hour_start = f"write_time - pmod(write_time, {_HOUR_MILLIS}) AS hour_start"
+        increments = fresh.selectExpr(*TABLE, hour_start, "1 AS entry_count", "cell_count", "cell_bytes")
+        sums = [F.sum(name).alias(name) for name in ("entry_count", "cell_count", "cell_bytes")]
+        updated = increments.unionByName(totals.read()).groupBy(*TABLE, "hour_start").agg(*sums)
+        # The totals come first: once an entry is listed as counted, a retry would leave it out.
+        totals.replace(updated, delivery=delivery)
+        counted.append(fresh.select(*ENTRY_ID, "write_time").sortWithinPartitions("write_time"), delivery)
 
     runner.run(entries, deliver, files.join(root, "position"), schedule)
     return totals.read()

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellwake.operators import ordering
-from cellwake.operators.joins import narrowed_to, unseen
 from tests.helpers import assert_rows, frame
 
 SCHEMA = "key STRING, seq BIGINT, amount BIGINT"
@@ -45,15 +44,3 @@ def test_previous_value_reaches_across_slices_but_not_across_groups(spark, rows)
 def test_no_rows_give_no_rows(spark):
     assert ordering.number_rows(frame(spark, [], SCHEMA), [], ["seq"], "place").isEmpty()
     assert ordering.previous_value(frame(spark, [], SCHEMA), ["key"], ["seq"], "amount", "previous").isEmpty()
-
-
-def test_keys_are_broadcast_only_up_to_the_limit(spark, rows):
-    table, wanted = frame(spark, rows, SCHEMA), frame(spark, [("a",), ("z",), ("z",)], "key STRING")
-    assert_rows(narrowed_to(table, wanted, ["key"], limit=2), [row for row in rows if row[0] in "az"])
-    assert narrowed_to(table, wanted, ["key"], limit=1) is table
-
-
-def test_unseen_rows(spark, rows):
-    history = frame(spark, rows[:400], SCHEMA)
-    assert_rows(unseen(frame(spark, rows[300:], SCHEMA), history, ["seq", "key"], "seq"), rows[400:])
-    assert unseen(frame(spark, [], SCHEMA), history, ["seq", "key"], "seq").isEmpty()

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cellwake.execution import pin
 from cellwake.operators import changelog, merge, messages, visibility
 from cellwake.operators.merge import ConflictPolicy
 from cellwake.queries.tables import read_table
@@ -39,7 +40,7 @@ def test_every_join_with_markers_splits_its_hot_key(spark):
         "id AS seq",
         "0 AS pos",
     )
-    plan = final_plan(visibility.current_cells(cells))
+    plan = final_plan(visibility.current_cells(pin(cells)))
     assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") == 3
     assert "partial_max" in plan and "Window" not in plan
 
