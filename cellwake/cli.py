@@ -34,6 +34,7 @@ from cellwake.plans import (
     verification,
     wide_tables,
 )
+from cellwake.session import session_builder
 from cellwake.sources import files, key_ranges, outputs, text
 from cellwake.sources.cell_store import CellSource, CellStore
 from cellwake.sources.snapshots import SnapshotRoot
@@ -122,6 +123,7 @@ JOBS = {
     "estimate-lag": Job(estimates.replication_lag),
     "estimate-split-keys": Job(estimates.split_keys),
     "replicate": Job(replication.replicate, stream="batches"),
+    "publish-log": Job(replication.publish_log, stream="entries"),
     "consume-topics": Job(replication.consume_topics, stream="records"),
     "bootstrap-then-tail": Job(replication.bootstrap_then_tail, stream="entries"),
     "follow-deltas": Job(extract_streams.follow_deltas, stream="fragments"),
@@ -154,7 +156,7 @@ _SHOWN_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     name, result_folder = options.pop("job"), options.pop("save_result", None)
-    spark = SparkSession.builder.appName(f"cellwake {name}").getOrCreate()
+    spark = session_builder(f"cellwake {name}").getOrCreate()
 
     job, hints = JOBS[name], get_type_hints(JOBS[name].function)
     arguments = {

@@ -86,16 +86,6 @@ def pin(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while several actions use them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly work per row, share out an input of a few smallish files, which may not be splittable.
 

@@ -66,6 +66,12 @@ def filter_scope(entries: DataFrame, scope: Scope, families: DataFrame) -> DataF
     )
 
 
+def replicated_cells(cells: DataFrame, families: DataFrame) -> DataFrame:
+    """The cells of families listed with ``replication_scope`` 1."""
+    keys = [*TABLE, "family"]
+    return lookup_join(cells, families.where("replication_scope = 1").select(*keys), keys, "left_semi")
+
+
 def route_topics(entries: DataFrame, routes: Routes) -> DataFrame:
     """Add each entry's ``topic`` and its ``route_kind``: table, namespace, database, or none with a null topic."""
     database = F.lit(routes.database).cast("string")

@@ -20,10 +20,10 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.execution import map_concurrently
+from cellwake.execution import evaluated_once, map_concurrently
 from cellwake.operators.joins import Salt, find_salt, lookup_join
 from cellwake.schemas import (
     COLUMN,
@@ -33,6 +33,7 @@ from cellwake.schemas import (
     DELETE_VERSION,
     PUT,
     ROW,
+    ROW_FAMILY,
     TABLE,
 )
 
@@ -64,10 +65,13 @@ def versions(cells: DataFrame) -> DataFrame:
     """One Put per column and ``ts``, the one with the greatest (seq, pos, value), and whether it is ``hidden``."""
     puts = cells.where(f"cell_type = '{PUT}'")
     distinct = puts.groupBy("ts", *COLUMN).agg(F.expr("max(struct(seq, pos, value)) AS version"))
+
+    def salt(marker_type: str) -> tuple[str, Salt]:
+        return marker_type, find_salt(puts, _MARKER_KEYS[marker_type], spread_by=["ts", "qualifier"])
+
     # Here all versions of a hot row meet the markers that reach back in time, so those joins are salted.
-    reaching = (DELETE_FAMILY, DELETE_COLUMN)
-    salts = map_concurrently(cells.sparkSession, lambda kind: find_salt(puts, _MARKER_KEYS[kind], ["ts", "qualifier"]), reaching)
-    return _flag_hidden(distinct.select(*COLUMN, "ts", "version.*"), cells, _MARKER_KEYS, dict(zip(reaching, salts)))
+    salts = dict(map_concurrently(cells.sparkSession, salt, [DELETE_FAMILY, DELETE_COLUMN]))
+    return _flag_hidden(distinct.select(*COLUMN, "ts", "version.*"), _newest_markers(cells), _MARKER_KEYS, salts)
 
 
 def _resolve(cells: DataFrame, ranked_by: str, winner_columns: str) -> DataFrame:
@@ -76,9 +80,9 @@ def _resolve(cells: DataFrame, ranked_by: str, winner_columns: str) -> DataFrame
     Markers of a single timestamp uncover older versions, so they act before the pick. Those that reach back in time
     hide the whole column if they hide the winner, so they act after it, on far fewer rows.
     """
-    candidates = cells.where(f"cell_type IN ('{PUT}', '{DELETE_COLUMN}')")
+    candidates, markers = cells.where(f"cell_type IN ('{PUT}', '{DELETE_COLUMN}')"), _newest_markers(cells)
     newest = (
-        _flag_hidden(candidates, cells, [DELETE_FAMILY_VERSION, DELETE_VERSION])
+        _flag_hidden(candidates, markers, [DELETE_FAMILY_VERSION, DELETE_VERSION])
         .groupBy(*_MARKER_KEYS[DELETE_COLUMN])
         .agg(
             F.expr(f"max(if(cell_type = '{PUT}' AND NOT hidden, {ranked_by}, NULL)) AS newest"),
@@ -88,17 +92,29 @@ def _resolve(cells: DataFrame, ranked_by: str, winner_columns: str) -> DataFrame
         .where("coalesce(ts > deleted_through, ts IS NOT NULL)")
         .drop("deleted_through")
     )
-    return _flag_hidden(newest, cells, [DELETE_FAMILY]).where("NOT hidden").drop("hidden")
+    return _flag_hidden(newest, markers, [DELETE_FAMILY]).where("NOT hidden").drop("hidden")
+
+
+def _newest_markers(cells: DataFrame) -> DataFrame:
+    """The greatest ``marker_ts`` per marker type and key, from one scan that all joins share."""
+
+    def if_part_of_key(column: str) -> Column:
+        marker_types = tuple(marker_type for marker_type, keys in _MARKER_KEYS.items() if column in keys)
+        return F.expr(f"if(cell_type IN {marker_types}, {column}, NULL) AS {column}")
+
+    markers = cells.where(f"cell_type <> '{PUT}'")
+    keyed = markers.groupBy("cell_type", *ROW_FAMILY, if_part_of_key("qualifier"), if_part_of_key("ts"))
+    return evaluated_once(keyed.agg(F.max("ts").alias("marker_ts")))
 
 
 def _flag_hidden(
-    puts: DataFrame, cells: DataFrame, marker_types: Collection[str], salts: Mapping[str, Salt] | None = None
+    puts: DataFrame, markers: DataFrame, marker_types: Collection[str], salts: Mapping[str, Salt] | None = None
 ) -> DataFrame:
-    """Add ``hidden``: whether a marker among ``cells``, of one of the types, hides the Put."""
+    """Add ``hidden``: whether a marker of one of the types hides the Put."""
     joined = puts
     for marker_type in marker_types:
         keys = _MARKER_KEYS[marker_type]
-        markers = cells.where(f"cell_type = '{marker_type}'").groupBy(*keys).agg(F.expr(f"max(ts) AS {marker_type}_ts"))
-        joined = lookup_join(joined, markers, keys, salt=(salts or {}).get(marker_type))
+        of_type = markers.where(f"cell_type = '{marker_type}'").selectExpr(*keys, f"marker_ts AS {marker_type}_ts")
+        joined = lookup_join(joined, of_type, keys, salt=(salts or {}).get(marker_type))
     hidden = " OR ".join(f"ts <= {marker_type}_ts" for marker_type in marker_types)
     return joined.selectExpr(*puts.columns, f"({hidden}) IS TRUE AS hidden")

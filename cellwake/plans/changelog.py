@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cellwake.execution import cached, concurrently, union_all
+from cellwake.execution import concurrently, pin, scratch_scope, union_all
 from cellwake.operators import messages, routing, topic_records
 from cellwake.operators.changelog import distinct_entries, flatten_entries
 from cellwake.operators.routing import Routes, Scope
@@ -82,14 +82,16 @@ def apply_records(
 ) -> int:
     """Add the cells of JSON messages to a replica and quarantine other records. Returns the records processed."""
     raw = F.when(F.isnotnull("reason"), F.struct(*records.columns)).alias("raw")
-    with cached(messages.decode_messages(records).select(*ENTRY, "reason", raw)) as decoded:
-        processed = decoded.count()
+    counted = Observation()
+    with scratch_scope(records.sparkSession):
+        parsed = messages.decode_messages(records).select(*ENTRY, "reason", raw)
+        decoded = pin(parsed.observe(counted, F.count("*").alias("records")))
         concurrently(
             records.sparkSession,
             lambda: replica.append(flatten_entries(decoded.where("reason IS NULL").select(*ENTRY)), delivery),
             lambda: quarantine.append(decoded.where("reason IS NOT NULL").select("raw.*", "reason"), delivery),
         )
-    return processed
+    return counted.get["records"]
 
 
 def mirror_topics(records: DataFrame, target: Topics, prefix: str = "") -> None:

@@ -122,8 +122,8 @@ def read_exported_json(spark: SparkSession, output: str, layout: Layout) -> Data
     """The records of one extractor that ``export_json`` wrote, with the struct ``fields``."""
     members = [f"{quoted(field.name)} {field.data_type}" for field in fixed_width.json_fields(layout)]
     record = "_record STRUCT<extractor STRING, pointer STRING, package_no BIGINT, record_no BIGINT>"
-    lines = spark.read.schema("value STRING, extractor STRING").text(output).where(F.col("extractor") == layout.extractor)
-    parsed = lines.select(F.from_json("value", ", ".join([record, *members])).alias("fields"))
+    lines = text.read_split_lines(spark, output, "extractor").where(F.col("extractor") == layout.extractor)
+    parsed = lines.select(F.from_json("line", ", ".join([record, *members])).alias("fields"))
     return parsed.selectExpr(*[f"fields._record.{name}" for name in RECORD_ID], "fields")
 
 

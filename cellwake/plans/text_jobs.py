@@ -35,12 +35,11 @@ def count_tokens(lines: DataFrame, output: str, separator: str | None = None, sh
     """
     tallied = pin(tokens.tally(spread(lines), separator))
     counts = tokens.token_counts(tallied)
-    line = F.concat_ws("\t", "token", "occurrences")
     if short_bytes is None:
-        text.write_lines(counts.orderBy("token").withColumn("line", line), output)
+        text.write_records(counts.orderBy("token"), output, "\t")
     else:
         counts = counts.withColumn("bucket_no", tokens.length_bucket(F.col("token"), short_bytes))
-        text.write_lines(counts.orderBy("bucket_no", "token").withColumn("line", line), output, split_by="bucket_no")
+        text.write_records(counts.orderBy("bucket_no", "token"), output, "\t", split_by="bucket_no")
     return Counted(counts, tokens.counters(tallied))
 
 
@@ -51,6 +50,6 @@ def sort_distinct(spark: SparkSession, folder: str, output: str, rejects: str) -
     bad_lines, _ = concurrently(
         spark,
         lambda: outputs.set_aside(parsed.where("reason IS NOT NULL").select("file_name", "line", "reason"), rejects),
-        lambda: text.write_lines(pairs.withColumn("line", F.concat_ws(", ", "word", "num")), output),
+        lambda: text.write_records(pairs, output, ", "),
     )
     return bad_lines

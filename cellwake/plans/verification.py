@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellwake.execution import concurrently
 from cellwake.functions.names import in_tables
 from cellwake.operators import reconcile
 from cellwake.operators.changelog import distinct_entries
-from cellwake.operators.routing import Routes, Scope, filter_scope
+from cellwake.operators.routing import Routes, Scope, filter_scope, replicated_cells
 from cellwake.operators.wide_tables import table_names
 from cellwake.plans.changelog import apply_records, publish_entries
 from cellwake.plans.wide_tables import replay_log
@@ -33,14 +34,28 @@ class RepairError(RuntimeError):
 
 
 def verify_replication(
-    source: DataFrame, replica: DataFrame, output: str, tables: Sequence[str] | None = None
+    source: DataFrame,
+    replica: DataFrame,
+    output: str,
+    tables: Sequence[str] | None = None,
+    families: DataFrame | None = None,
+    before: int | None = None,
 ) -> Verification:
     """Compare the cells of some or all tables.
 
+    Two options leave out differences that are to be expected. With ``families``, only replicated families count. With
+    ``before``, only cells and markers of an earlier ``ts`` do, so that writes still on their way aren't taken for drift.
+
     Rows are written to ``rows/status=...``, so those that aren't equal can be read alone, and totals to ``totals``.
     """
-    in_scope = Scope(tables=tables).condition()
-    compared = reconcile.compare_rows(source.where(in_scope), replica.where(in_scope))
+
+    def comparable(cells: DataFrame) -> DataFrame:
+        cells = cells.where(Scope(tables=tables).condition())
+        if before is not None:
+            cells = cells.where(F.col("ts") < before)
+        return cells if families is None else replicated_cells(cells, families)
+
+    compared = reconcile.compare_rows(comparable(source), comparable(replica))
     rows = outputs.write(compared, files.join(output, "rows"), split_by="status")
     return Verification(rows, outputs.write(reconcile.status_totals(rows), files.join(output, "totals")))
 

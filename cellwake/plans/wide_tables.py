@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.execution import cached, concurrently
+from cellwake.execution import concurrently, pin, scratch_scope
 from cellwake.functions.names import TableName, in_tables
 from cellwake.operators import retention, row_forms, wide_tables
 from cellwake.operators.changelog import changes_to_cells, flatten_entries
@@ -24,7 +24,7 @@ def load_cells(store: CellStore, cells: DataFrame, families: DataFrame | None =
     """Add cells to a store as sorted files, and define their tables' families if these are given."""
     if families is not None:
         store.define_tables(families)
-    store.bulk_load(cells)
+    store.load(cells, sort=True)
 
 
 def drop_tables(store: CellStore, tables: Sequence[str], keep_settings: bool = False) -> None:
@@ -51,10 +51,15 @@ def replay_log(store: CellStore, entries: DataFrame) -> None:
 
 def convert_upserts(lines: DataFrame, output: str, rejects: str) -> DataFrame:
     """Write the Put cells of JSON upserts, each with the line that it came from."""
-    origin = [name for name in lines.columns if name != "line"]
-    with cached(decode_upserts(lines)) as decoded:
-        outputs.set_aside(decoded.where("reason IS NOT NULL").select(*origin, "line", "reason"), rejects)
-        return outputs.write(changes_to_cells(decoded.where("reason IS NULL").drop("line", "reason")), output)
+    with scratch_scope(lines.sparkSession):
+        decoded = pin(decode_upserts(lines))
+        cells = changes_to_cells(decoded.where("reason IS NULL").drop("line", "reason"))
+        written, _ = concurrently(
+            lines.sparkSession,
+            lambda: outputs.write(cells, output),
+            lambda: outputs.set_aside(decoded.where("reason IS NOT NULL").select(*lines.columns, "reason"), rejects),
+        )
+    return written
 
 
 def delete_families(store: CellStore, requests: DataFrame, ts: int, rejects: str) -> int:

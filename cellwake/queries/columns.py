@@ -10,6 +10,7 @@ from cellwake.functions import envelopes
 from cellwake.operators.json_rows import NULL_MODES
 from cellwake.plans import columns as jobs
 from cellwake.queries.tables import landed_lines, read_table
+from cellwake.sources import text
 
 # Made-up passphrases that go with the sample data. They protect nothing real.
 SAMPLE_PASSPHRASE = "demo-phrase-1"
@@ -30,8 +31,8 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     output = scratch_folder(spark)
     jobs.export_json(read_table(spark, data_dir, "goods"), fields, output, NULL_MODES, "yyyy-MM-dd")
-    written = spark.read.schema("value STRING, null_mode STRING").text(output)
-    return written.selectExpr("from_json(value, 'id BIGINT').id AS goods_id", "null_mode", "value AS json_line")
+    written = text.read_split_lines(spark, output, "null_mode")
+    return written.selectExpr("from_json(line, 'id BIGINT').id AS goods_id", "null_mode", "line AS json_line")
 
 
 EXPORT_JSON_SQL = """

@@ -8,7 +8,7 @@ from cellwake.execution import concurrently, scratch_folder
 from cellwake.operators.routing import Routes, Scope
 from cellwake.plans.verification import rehearse_replication
 from cellwake.queries import changelog, verification, views
-from cellwake.queries.tables import read_table, store_of, stream_table
+from cellwake.queries.tables import new_table, read_table, store_of, stream_table
 from cellwake.sources.cell_store import CellStore
 from cellwake.sources.stored_table import StoredTable
 from cellwake.sources.topics import TopicStore
@@ -84,6 +84,22 @@ REPLICATE_BATCHES_TO_LOG_SQL = f"""
     FROM ({_SHIPPED_CELLS_SQL})"""
 
 
+def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the live log becomes under a table route, a namespace route and a topic for all the rest."""
+    routes = Routes(tables={"shop:basket": "baskets"}, namespaces={"fleet": "fleet_all"}, database="db.{namespace}")
+    topics, entries = TopicStore(spark, scratch_folder(spark)), stream_table(spark, data_dir, "wal_entries")
+    replication.publish_log(entries, routes, topics, new_table(spark), scratch_folder(spark))
+    messages = topics.records().selectExpr("topic", "string(record_key) key_json", "string(record_value) value_json")
+    return messages.distinct()
+
+
+STREAM_PUBLISH_SQL = f"""
+    SELECT CASE WHEN (namespace, table_name) = ('shop', 'basket') THEN 'baskets'
+                WHEN namespace = 'fleet' THEN 'fleet_all' ELSE 'db.' || namespace END AS topic,
+           {changelog.MESSAGE_KEY_SQL} AS key_json, {changelog.MESSAGE_VALUE_SQL} AS value_json
+    FROM ({views.DISTINCT_ENTRIES_SQL}) WHERE NOT {changelog.HAS_BAD_ROW_KEY_SQL}"""
+
+
 def consume_topics_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica after every well-formed message of every topic is applied to it."""
     settings = ConsumerSettings(scratch_folder(spark), scratch_folder(spark), scratch_folder(spark))
@@ -127,21 +143,11 @@ _PUBLISHED_CELLS_SQL = f"""
     WINDOW entry AS (PARTITION BY region_name, seq)
     QUALIFY bool_and(try(decode(row_key)) IS NOT NULL) OVER entry"""
 
-_REHEARSED_COLUMNS_SQL = verification.compared_columns_sql(
+REPLICATE_AND_VERIFY_SQL = verification.status_totals_sql(
     views.current_view_sql("FROM source_cells", _LOG_CELLS_SQL),
     views.current_view_sql("FROM replica_cells", _PUBLISHED_CELLS_SQL),
 )
 
-REPLICATE_AND_VERIFY_SQL = f"""
-    SELECT namespace, table_name,
-           count(*) FILTER (status <> 'replica_only') AS source_rows,
-           count(*) FILTER (status <> 'source_only') AS replica_rows,
-           count(*) FILTER (status = 'equal') AS equal_rows,
-           count(*) FILTER (status = 'different') AS different_rows,
-           count(*) FILTER (status = 'source_only') AS source_only,
-           count(*) FILTER (status = 'replica_only') AS replica_only
-    FROM ({verification.compared_rows_sql(_REHEARSED_COLUMNS_SQL)}) GROUP BY ALL"""
-
 
 def stream_log_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries, cells and bytes of each table and hour, kept up to date from the log as a stream."""

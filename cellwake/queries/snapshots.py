@@ -13,7 +13,7 @@ from cellwake.operators.row_changes import TableMapping
 from cellwake.operators.wide_tables import describe_tables
 from cellwake.plans import snapshots as jobs
 from cellwake.queries import views
-from cellwake.queries.tables import read_table, store_of
+from cellwake.queries.tables import read_table, store_by_table
 from cellwake.sources.cell_store import ExternalCells
 from cellwake.sources.snapshots import SnapshotRoot
 
@@ -80,7 +80,7 @@ def restore_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     root, store = concurrently(
         spark,
         lambda: _snapshots_of(read_table(spark, data_dir, "source_cells"), ["shop:basket", "counters"]),
-        lambda: store_of(read_table(spark, data_dir, "replica_cells")),
+        lambda: store_by_table(read_table(spark, data_dir, "replica_cells")),
     )
     jobs.restore_snapshots(root, store, {"shop-basket_250321": None, "counters_250321": "audit:counters"})
     return views.current_view(store.cells())
@@ -96,7 +96,7 @@ RESTORE_SNAPSHOT_SQL = views.current_view_sql(
 
 def rename_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of the store after shop:account has replaced crm:account and counters has moved to stats."""
-    store = store_of(read_table(spark, data_dir, "source_cells"))
+    store = store_by_table(read_table(spark, data_dir, "source_cells"))
     store.define_tables(read_table(spark, data_dir, "column_families"))
     jobs.rename_tables(store, {"shop:account": "crm:account", "counters": "stats:counters"})
     return describe_tables(store.cells(), store.families())
@@ -125,7 +125,7 @@ def full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         source,
         _new_root(spark),
         _new_root(spark),
-        store_of(read_table(spark, data_dir, "replica_cells")),
+        store_by_table(read_table(spark, data_dir, "replica_cells")),
         _DAY,
         Scope(tables=[*(table.qualified for table in source.tables()), "shop:gone"]),
         TableMapping(namespaces={"fleet": "fleet_dr"}),

@@ -8,11 +8,11 @@ from cellwake.execution import scratch_folder
 from cellwake.operators import reconcile
 from cellwake.plans import verification as jobs
 from cellwake.queries import views
-from cellwake.queries.tables import read_table, store_of
+from cellwake.queries.tables import MARCH_17, read_table, store_by_table
 from cellwake.schemas import TABLE
 
 
-def compared_columns_sql(source_view: str, replica_view: str) -> str:
+def _compared_columns_sql(source_view: str, replica_view: str) -> str:
     """Both sides' current cell of each column."""
     return f"""
         SELECT namespace, table_name, row_hex, family, qualifier,
@@ -22,7 +22,7 @@ def compared_columns_sql(source_view: str, replica_view: str) -> str:
         FROM ({source_view}) s FULL JOIN ({replica_view}) r USING (namespace, table_name, row_hex, family, qualifier)"""
 
 
-def compared_rows_sql(compared_columns: str) -> str:
+def _compared_rows_sql(compared_columns: str) -> str:
     return f"""
         SELECT namespace, table_name, row_hex,
                CASE WHEN bool_and(replica_ts IS NULL) THEN 'source_only'
@@ -32,7 +32,20 @@ def compared_rows_sql(compared_columns: str) -> str:
         FROM ({compared_columns}) GROUP BY ALL"""
 
 
-_COMPARED_COLUMNS_SQL = compared_columns_sql(
+def status_totals_sql(source_view: str, replica_view: str) -> str:
+    """Per table, the live rows of each side and how many rows have each status."""
+    return f"""
+        SELECT namespace, table_name,
+               count(*) FILTER (status <> 'replica_only') AS source_rows,
+               count(*) FILTER (status <> 'source_only') AS replica_rows,
+               count(*) FILTER (status = 'equal') AS equal_rows,
+               count(*) FILTER (status = 'different') AS different_rows,
+               count(*) FILTER (status = 'source_only') AS source_only,
+               count(*) FILTER (status = 'replica_only') AS replica_only
+        FROM ({_compared_rows_sql(_compared_columns_sql(source_view, replica_view))}) GROUP BY ALL"""
+
+
+_COMPARED_COLUMNS_SQL = _compared_columns_sql(
     views.current_view_sql("FROM source_cells"), views.current_view_sql("FROM replica_cells")
 )
 
@@ -44,7 +57,20 @@ def verify_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.selectExpr(*TABLE, "hex(row_key) AS row_hex", "status", "differing_columns")
 
 
-VERIFY_REPLICATION_SQL = compared_rows_sql(_COMPARED_COLUMNS_SQL)
+VERIFY_REPLICATION_SQL = _compared_rows_sql(_COMPARED_COLUMNS_SQL)
+
+
+def verify_settled_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, how the sides compare in replicated families before 17 March: the drift that lag doesn't explain."""
+    source, replica = read_table(spark, data_dir, "source_cells"), read_table(spark, data_dir, "replica_cells")
+    families = read_table(spark, data_dir, "column_families")
+    return jobs.verify_replication(source, replica, scratch_folder(spark), families=families, before=MARCH_17).totals
+
+
+VERIFY_SETTLED_WRITES_SQL = status_totals_sql(
+    views.current_view_sql(views.replicated_sql(f"FROM source_cells WHERE ts < {MARCH_17}")),
+    views.current_view_sql(views.replicated_sql(f"FROM replica_cells WHERE ts < {MARCH_17}")),
+)
 
 
 def compare_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +89,7 @@ COMPARE_ROW_COUNTS_SQL = f"""
 
 def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that had drifted, and were then repaired."""
-    replica = store_of(read_table(spark, data_dir, "replica_cells"))
+    replica = store_by_table(read_table(spark, data_dir, "replica_cells"))
     drift = jobs.repair_replica(read_table(spark, data_dir, "source_cells"), replica, scratch_folder(spark))
     return drift.selectExpr(
         *views.COLUMN_VIEW,

@@ -17,6 +17,9 @@ from cellwake.sources.stored_table import Delivery, StoredTable
 
 FamilySettings = list[dict]
 
+# Unlike the folder of any table, this name has no colon.
+_JOURNAL = "journal"
+
 _SETTING_NAMES = ["family", "max_versions", "min_versions", "ttl_seconds", "keep_deleted", "replication_scope"]
 
 
@@ -81,9 +84,10 @@ class ExternalCells(CellSource):
 
 
 class CellStore(CellSource):
-    """Tables kept as Parquet under one root, in folders by table. Each change is atomic.
+    """Tables kept as Parquet under one root. Each change is atomic. A table exists if it has settings or cells.
 
-    A table exists if it has family settings or cells.
+    Loaded cells lie in folders by table. Appended cells lie in a journal that all tables share, which costs a stream
+    neither a sort nor a file per table and task. Replacing any table moves the journal into the folders.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -91,26 +95,31 @@ class CellStore(CellSource):
         self._stored = StoredTable(spark, root, CELLS, partition_by="table")
 
     def tables(self) -> list[TableName]:
-        return sorted({*self.settings(), *map(TableName.parse, self._stored.partitions())})
+        folders = self._stored.partitions()
+        journaled = table_names(self._stored.read([_JOURNAL])) if _JOURNAL in folders else []
+        return sorted({*self.settings(), *journaled, *(TableName.parse(name) for name in folders if name != _JOURNAL)})
 
     def settings(self) -> dict[TableName, FamilySettings]:
         return {TableName.parse(name): listed for name, listed in self._stored.properties.get("families", {}).items()}
 
     def cells(self, tables: Iterable[str | TableName] | None = None) -> DataFrame:
         """The result is frozen: later changes to the store don't show in it."""
-        return self._stored.read(None if tables is None else [table.qualified for table in self.require(tables)])
+        if tables is None:
+            return self._stored.read()
+        names = self.require(tables)
+        return self._stored.read([_JOURNAL, *(table.qualified for table in names)]).where(in_tables(names))
 
     def define_tables(self, families: DataFrame) -> None:
         """Create tables, or set the families of existing ones, from rows of settings."""
         self._stored.alter(_properties(self.settings() | _read_settings(families)))
 
     def append(self, cells: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add cells, without a shuffle."""
-        self._stored.append(_by_table(cells), delivery)
+        """Add cells to the journal."""
+        self._stored.append(cells.select(*CELL), delivery, into=_JOURNAL)
 
-    def bulk_load(self, cells: DataFrame) -> None:
-        """Add cells as files that are sorted by row key and don't overlap, so that reads by key can skip most."""
-        self._stored.append(in_key_order(_by_table(cells), "table"))
+    def load(self, cells: DataFrame, sort: bool = False) -> None:
+        """Add cells to their tables' folders. Sorted files cost a shuffle, and let reads by key skip most of them."""
+        self._stored.append(in_key_order(_by_table(cells), "table") if sort else _by_table(cells))
 
     def replace_tables(
         self,
@@ -121,13 +130,13 @@ class CellStore(CellSource):
         """Exchange the cells of some tables. With ``settings``, these take the place of the tables' own as well."""
         tables = set(tables)
         properties = None if settings is None else _properties({**self._settings_without(tables), **settings})
-        self._stored.replace(_by_table(cells), [table.qualified for table in tables], properties=properties)
+        if _JOURNAL in self._stored.partitions():
+            cells = cells.select(*CELL).unionByName(self._stored.read([_JOURNAL]).where(~in_tables(tables)))
+        self._stored.replace(_by_table(cells), [_JOURNAL, *(table.qualified for table in tables)], properties=properties)
 
     def drop_tables(self, tables: Iterable[str | TableName], keep_settings: bool = False) -> None:
         """Drop tables, or only truncate them."""
-        tables = set(self.require(tables))
-        settings = self.settings() if keep_settings else self._settings_without(tables)
-        self._stored.alter(_properties(settings), [table.qualified for table in tables])
+        self.replace_tables(self.require(tables), self._stored.read([]), None if keep_settings else {})
 
     def _settings_without(self, tables: set[TableName]) -> dict[TableName, FamilySettings]:
         return {table: families for table, families in self.settings().items() if table not in tables}

@@ -73,17 +73,30 @@ class _Session:
     def prepare(self, sql: str) -> JavaObject:
         return self._connection.prepareStatement(sql)
 
-    def execute_prepared(self, statements: Sequence[JavaObject], parameter: int) -> None:
-        """Run statements that take one integer, all or none."""
+    def execute_prepared(self, statements: Sequence[JavaObject], parameters: Sequence[Any]) -> None:
+        """Run statements that all take the same parameters, all or none."""
         with self._transaction():
             for statement in statements:
-                statement.setLong(1, parameter)
+                for number, parameter in enumerate(parameters, 1):
+                    statement.setObject(number, parameter)
                 statement.executeUpdate()
 
-    def value(self, query: str) -> Any:
-        """The first value of a query's first row, or ``None``."""
+    def first(self, query: str) -> list[Any] | None:
+        """A query's first row, if it has one."""
         with self._transaction(), closing(self._statement.executeQuery(query)) as rows:
-            return rows.getObject(1) if rows.next() else None
+            if not rows.next():
+                return None
+            return [rows.getObject(index + 1) for index in range(rows.getMetaData().getColumnCount())]
+
+    def count(self, table: str) -> int:
+        return int(self.first(f"SELECT COUNT(*) FROM {table}")[0])
+
+    def has_table(self, table: str) -> bool:
+        try:
+            self.first(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
 
     @contextmanager
     def _transaction(self) -> Iterator[None]:
@@ -105,11 +118,7 @@ class DatabaseTable:
 
     def exists(self) -> bool:
         with self._connect() as session:
-            try:
-                session.value(f"SELECT 1 FROM {self._name} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
-        return True
+            return session.has_table(self._name)
 
     def create(self, schema: StructType, primary_key: Sequence[str] = (), required: Sequence[str] = ()) -> None:
         """Create the table with the column types that Spark picks for this kind of database."""
@@ -123,7 +132,7 @@ class DatabaseTable:
     def count(self) -> int:
         """The number of rows, counted by the database."""
         with self._connect() as session:
-            return int(session.value(f"SELECT COUNT(*) FROM {self._name}"))
+            return session.count(self._name)
 
     def insert(self, rows: DataFrame) -> None:
         """Send rows in batches and add all of them or, if any batch or constraint fails, none."""
@@ -138,22 +147,24 @@ class DatabaseTable:
         stopped job can simply be run again.
         """
         columns = [name for name in rows.columns if name != "_deleted"]
-        batched = rows.selectExpr(
+        batched = rows.orderBy(*map(quoted, primary_key)).selectExpr(
             *map(quoted, columns),
             "int(_deleted) AS is_delete",
             f"monotonically_increasing_id() div {self._database.batch_size} AS batch_no",
         )
         with self._connect() as session, self._staged(session, batched) as staging:
-            batch_no, keys = session.name("batch_no"), ", ".join(map(session.name, primary_key))
+            batch_no, keys = session.name("batch_no"), [session.name(key) for key in primary_key]
             index = staging.rpartition(".")[2]
             session.execute(
                 f"CREATE INDEX {index}_b ON {staging} ({batch_no})",
-                f"CREATE UNIQUE INDEX {index}_k ON {staging} ({keys})",
+                f"CREATE UNIQUE INDEX {index}_k ON {staging} ({', '.join(keys)})",
             )
             statements = [session.prepare(sql) for sql in self._merge_sql(session, staging, primary_key, columns)]
-            batch = -1
-            while (batch := session.value(f"SELECT MIN({batch_no}) FROM {staging} WHERE {batch_no} > {batch}")) is not None:
-                session.execute_prepared(statements, batch)
+            (batch,) = session.first(f"SELECT MIN({batch_no}) FROM {staging}")
+            while batch is not None:
+                span = session.first(f"SELECT MIN({keys[0]}), MAX({keys[0]}) FROM {staging} WHERE {batch_no} = {batch}")
+                session.execute_prepared(statements, [*span, batch])
+                (batch,) = session.first(f"SELECT MIN({batch_no}) FROM {staging} WHERE {batch_no} > {batch}")
 
     def scan(self, columns: Sequence[str], split_by: str | None = None) -> DataFrame:
         """Read the chosen columns, in parallel ranges of the number or time column ``split_by`` if given.
@@ -173,7 +184,7 @@ class DatabaseTable:
             ranges, rest = [f"{column} IS NULL"], f"{column} IS NOT NULL"
             while True:
                 ordered = f"SELECT {column} FROM {self._name} WHERE {rest} ORDER BY {column}"
-                bound = session.value(f"{ordered} OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY")
+                (bound,) = session.first(f"{ordered} OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY") or [None]
                 if bound is None:
                     return [*ranges, rest]
                 literal = f"{{ts '{bound.toString()}'}}" if isinstance(bound, JavaObject) else str(bound)
@@ -181,20 +192,25 @@ class DatabaseTable:
                 rest = f"{column} > {literal}"
 
     def _merge_sql(self, session: _Session, staging: str, key: Sequence[str], columns: Sequence[str]) -> list[str]:
+        """Statements that take the least and greatest leading key of a batch, and its number.
+
+        Batches are runs of the key order, and naming their span spares the database a scan of the whole table.
+        """
         target, name = self._name, session.name
+        in_span = f"{name(key[0])} BETWEEN ? AND ?"
+        deletes, writes = (f"s.{name('batch_no')} = ? AND s.{name('is_delete')} = {flag}" for flag in (1, 0))
         same_key = " AND ".join(f"s.{name(column)} = {target}.{name(column)}" for column in key)
-        batch = f"FROM {staging} s WHERE s.{name('batch_no')} = ? AND s.{name('is_delete')} ="
-        assignments = ", ".join(
-            f"{name(column)} = (SELECT s.{name(column)} FROM {staging} s WHERE {same_key})"
-            for column in columns
-            if column not in key
-        )
+        staged_row = f"FROM {staging} s WHERE {same_key}"
+        values = [name(column) for column in columns if column not in key]
+        assignments = ", ".join(f"{value} = (SELECT s.{value} {staged_row})" for value in values)
         listed = ", ".join(map(name, columns))
-        delete = f"DELETE FROM {target} WHERE EXISTS (SELECT 1 {batch} 1 AND {same_key})"
-        update = f"UPDATE {target} SET {assignments} WHERE EXISTS (SELECT 1 {batch} 0 AND {same_key})"
-        absent = f"NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key})"
-        insert = f"INSERT INTO {target} ({listed}) SELECT {listed} {batch} 0 AND {absent}"
-        return [delete, update, insert] if assignments else [delete, insert]
+        delete = f"DELETE FROM {target} WHERE {in_span} AND EXISTS (SELECT 1 {staged_row} AND {deletes})"
+        update = f"UPDATE {target} SET {assignments} WHERE {in_span} AND EXISTS (SELECT 1 {staged_row} AND {writes})"
+        insert = (
+            f"INSERT INTO {target} ({listed}) SELECT {listed} FROM {staging} s "
+            f"WHERE s.{in_span} AND {writes} AND NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key})"
+        )
+        return [delete, update, insert] if values else [delete, insert]
 
     @contextmanager
     def _staged(self, session: _Session, rows: DataFrame) -> Iterator[str]:
@@ -204,11 +220,11 @@ class DatabaseTable:
             try:
                 counted = rows.coalesce(self._database.max_connections).observe(sent, F.count("*").alias("rows"))
                 self._write(counted, staging)
-                if session.value(f"SELECT COUNT(*) FROM {staging}") == sent.get["rows"]:
+                if session.count(staging) == sent.get["rows"]:
                     yield staging
                     return
             finally:
-                if DatabaseTable(self._spark, self._database, staging).exists():
+                if session.has_table(staging):
                     session.execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"repeated tasks doubled rows for {self._name} in {_STAGING_ATTEMPTS} attempts")
 

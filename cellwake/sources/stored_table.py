@@ -93,10 +93,14 @@ class StoredTable:
         return self.spark.read.format(self._format).schema(schema).load(paths)
 
     def append(
-        self, rows: DataFrame, delivery: Delivery | None = None, properties: Mapping[str, Any] | None = None
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
+        properties: Mapping[str, Any] | None = None,
+        into: str | None = None,
     ) -> None:
         """Add rows, unless they are a delivery that the table already holds."""
-        self.replace(rows, [], delivery, properties)
+        self.replace(rows, [], delivery, properties, into)
 
     def replace(
         self,
@@ -104,8 +108,12 @@ class StoredTable:
         partitions: Iterable[str] | None = None,
         delivery: Delivery | None = None,
         properties: Mapping[str, Any] | None = None,
+        into: str | None = None,
     ) -> None:
-        """Drop the given partitions, by default all, and add the rows, in one step."""
+        """Drop the given partitions, by default all, and add the rows, in one step.
+
+        Rows that all go ``into`` one partition need no partition column, and aren't sorted on the way.
+        """
         if self.holds(delivery):
             return
         manifest = self._manifest()
@@ -114,7 +122,7 @@ class StoredTable:
         schema = StructType([column for column in rows.schema if column.name != self._partition_by])
         if folders and schema.simpleString() != StructType.fromJson(manifest.schema).simpleString():
             raise ValueError(f"rows of {schema.simpleString()} don't fit the table at {self.path}")
-        for name, folder in self._write(rows).items():
+        for name, folder in self._write(rows, into).items():
             folders[name] = [*folders.get(name, []), folder]
         delivered = manifest.delivered | ({delivery.stream_id: delivery.batch_id} if delivery else {})
         self._commit(replace(manifest, schema=schema.jsonValue(), folders=folders, delivered=delivered), properties)
@@ -139,10 +147,12 @@ class StoredTable:
         """A pattern for following the table as a file stream. It also matches writes that were retried."""
         return files.join(self.path, "data", "*", *([f"{self._partition_by}=*"] if self._partition_by else []))
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, into: str | None) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(self._partition_by) if self._partition_by else rows.write
-        writer.format(self._format).save(files.join(self.path, folder))
+        if into is None:
+            rows.write.save(files.join(self.path, folder), self._format, partitionBy=self._partition_by)
+        else:
+            rows.write.save(files.join(self.path, folder, f"{self._partition_by}={into}"), self._format)
         return self._folders_of(folder)
 
     def _folders_of(self, write: str) -> dict[str, str]:

@@ -38,14 +38,14 @@ class UpsertTable:
 
     def load(self, rows: DataFrame, properties: dict | None = None) -> None:
         """Start the table afresh."""
-        self._stored.replace(self._layer(rows, "base"), properties=properties)
+        self._stored.replace(self._latest(rows), properties=properties, into="base")
 
     def upsert(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        self._stored.append(self._layer(rows, "recent"), delivery)
+        self._stored.append(self._latest(rows), delivery, into="recent")
         if self._bytes("recent") > _MAX_RECENT_SHARE * self._bytes("base"):
             self.load(self._stored.read())
         elif len(self._stored.folders(["recent"])) > _MAX_RECENT_FOLDERS:
-            self._stored.replace(self._layer(self._stored.read(["recent"]), "recent"), ["recent"])
+            self._stored.replace(self._latest(self._stored.read(["recent"])), ["recent"], into="recent")
 
     def rows(self) -> DataFrame:
         """The current rows, each with its ``_version``."""
@@ -58,8 +58,5 @@ class UpsertTable:
         keys = [quoted(name) for name in self._keys]
         return rows.groupBy(*keys).agg(F.max_by(others, "_version").alias("_latest")).select(*keys, "_latest.*")
 
-    def _layer(self, rows: DataFrame, layer: str) -> DataFrame:
-        return self._latest(rows).withColumn("layer", F.lit(layer))
-
     def _bytes(self, layer: str) -> int:
         return sum(files.total_bytes(self._spark, folder) for folder in self._stored.folders([layer]))

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.operators.changelog import assemble_entries, flatten_entries
-from cellwake.operators.routing import Scope, filter_scope
-from cellwake.plans.changelog import apply_records
+from cellwake.operators.changelog import assemble_entries, distinct_entries, flatten_entries
+from cellwake.operators.routing import Routes, Scope, filter_scope
+from cellwake.operators.topic_records import distinct_records
+from cellwake.plans.changelog import apply_records, publish_entries
 from cellwake.sources import files
 from cellwake.sources.cell_store import CellStore
 from cellwake.sources.stored_table import Delivery, StoredTable
+from cellwake.sources.topics import Topics
 from cellwake.streaming import runner
 from cellwake.streaming.runner import Deliver, Schedule
 from cellwake.streaming.sinks import SinkSettings, make_sink
@@ -57,15 +59,35 @@ def replicate(
     runner.run(batches, deliver, checkpoint, schedule)
 
 
+def publish_log(
+    entries: DataFrame,
+    routes: Routes,
+    topics: Topics,
+    quarantine: StoredTable,
+    checkpoint: str,
+    schedule: Schedule = Schedule(),
+) -> None:
+    """Publish a stream of log entries as JSON messages, in the order of their sequence numbers per micro-batch.
+
+    An entry that is repeated in a later micro-batch is published again, which does no harm to a replica.
+    """
+
+    def deliver(batch: DataFrame, delivery: Delivery) -> None:
+        publish_entries(distinct_entries(batch), routes, topics, quarantine, delivery=delivery)
+
+    runner.run(entries, deliver, checkpoint, schedule)
+
+
 def consume_topics(records: DataFrame, settings: ConsumerSettings, schedule: Schedule = Schedule()) -> int:
-    """Keep a replica current from a stream of topic records. Returns the number of records processed in this run."""
+    """Keep a replica current from a stream of topic records. Returns the distinct records processed in this run."""
     spark = records.sparkSession
     replica, quarantine = CellStore(spark, settings.target), StoredTable(spark, settings.quarantine)
     processed = 0
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
         nonlocal processed
-        processed += apply_records(batch, replica, quarantine, delivery)
+        # Dropping repeats also spreads the records of a hot topic partition over all tasks before they are parsed.
+        processed += apply_records(distinct_records(batch), replica, quarantine, delivery)
         log.info("%d records processed", processed)
 
     if settings.topics is not None:

@@ -42,7 +42,7 @@ def test_every_join_with_markers_splits_its_hot_key(spark):
     )
     plan = final_plan(visibility.current_cells(pin(cells)))
     assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") == 3
-    assert "partial_max" in plan and "Window" not in plan
+    assert plan.count("FileScan") == 2 and "partial_max" in plan and "Window" not in plan
 
 
 @pytest.mark.parametrize("on_insert", ["replace", "patch"])
