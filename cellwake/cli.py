@@ -159,12 +159,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = session_builder(f"cellwake {name}").getOrCreate()
 
     job, hints = JOBS[name], get_type_hints(JOBS[name].function)
-    arguments = {
-        parameter: _stream(spark, parameter, given) if parameter == job.stream else _value(spark, parameter, hints, given)
-        for parameter, given in options.items()
-    }
-    result = job.function(**arguments, **({"spark": spark} if "spark" in hints else {}))
-    _report(result, result_folder)
+    arguments = {"spark": spark} if "spark" in hints else {}
+    for parameter, given in options.items():
+        if parameter == job.stream:
+            arguments[parameter] = _stream(spark, parameter, given)
+        else:
+            arguments[parameter] = _value(spark, parameter, hints[parameter], given)
+    _report(job.function(**arguments), result_folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -180,12 +181,11 @@ def _parser() -> argparse.ArgumentParser:
                 flag = "--" + parameter.name.replace("_", "-")
                 options.add_argument(flag, required=parameter.default is parameter.empty, help=parameter.annotation)
         if get_type_hints(job.function)["return"] is DataFrame:
-            options.add_argument("--save-result", metavar="FOLDER", help="write the result instead of showing its start")
+            options.add_argument("--save-result", metavar="FOLDER", help="write the result instead of showing it")
     return parser
 
 
-def _value(spark: SparkSession, parameter: str, hints: dict[str, Any], given: str) -> Any:
-    kind = hints[parameter]
+def _value(spark: SparkSession, parameter: str, kind: Any, given: str) -> Any:
     if parameter.endswith("passphrase"):
         return os.environ[given]
     if kind in _OPENERS:
@@ -216,7 +216,8 @@ def _table(spark: SparkSession, parameter: str, path: str) -> DataFrame:
 def _stream(spark: SparkSession, parameter: str, path: str) -> DataFrame:
     if parameter == "records" and (path.startswith(KAFKA_PREFIX) or StoredTable(spark, path).exists):
         return open_topics(spark, path).stream()
-    return files.stream_parquet(spark, path, _DECLARED_SCHEMAS.get(parameter) or spark.read.parquet(path).schema.toDDL())
+    schema = _DECLARED_SCHEMAS.get(parameter) or spark.read.parquet(path).schema.toDDL()
+    return files.stream_parquet(spark, path, schema)
 
 
 def _report(result: Any, folder: str | None) -> None:

@@ -42,7 +42,8 @@ def _first_hops(changes: DataFrame) -> DataFrame:
         .selectExpr("seq", "before_id", f"if({IS_KEY_CHANGE}, after_id, NULL) AS after_id")
         .distinct()
     )
-    # A change leaves one key and, unless it deletes, arrives at another. Newest first, an arrival follows its successor.
+    # A change leaves one key and, unless it deletes, arrives at another.
+    # Going from newest to oldest, the last departure seen from a key is the successor of an arrival at it.
     visits = moves.selectExpr(
         "seq",
         "before_id",

@@ -20,7 +20,8 @@ from cellwake.functions.strict_json import as_text
 from cellwake.functions.text import from_base64, utf8_or_null
 from cellwake.schemas import ENTRY, TABLE, UPSERT
 
-_KEY = "STRUCT<clusterIds ARRAY<VARIANT>, encodedRegionName VARIANT, sequenceId BIGINT, tableName VARIANT, writeTime BIGINT>"
+_KEY = """STRUCT<clusterIds ARRAY<VARIANT>, encodedRegionName VARIANT, sequenceId BIGINT, tableName VARIANT,
+                 writeTime BIGINT>"""
 _CELL = "STRUCT<family VARIANT, qualifier VARIANT, row VARIANT, timestamp BIGINT, type STRING, value VARIANT>"
 _EDIT = f"STRUCT<cells ARRAY<{_CELL}>, replay BOOLEAN>"
 _UPSERT = "STRUCT<action STRING, columns ARRAY<STRUCT<name VARIANT, value VARIANT>>, table VARIANT, ts BIGINT>"

@@ -70,8 +70,9 @@ def previous_value(
         F.max(F.when(F.col(value).isNotNull(), F.struct("_index", "_group", F.col(value).alias("last")))).alias("tail"),
     )
     relay = Window.partitionBy("_group").orderBy("_slice", "is_tail")
+    head_and_tail = "stack(2, head, false, NULL, tail._group, true, tail.last) AS (_group, is_tail, last)"
     carried = (
-        edges.selectExpr("_slice", "stack(2, head, false, NULL, tail._group, true, tail.last) AS (_group, is_tail, last)")
+        edges.selectExpr("_slice", head_and_tail)
         .withColumn("_carried", F.last("last", ignorenulls=True).over(relay))
         .where("NOT is_tail")
         .select("_group", "_slice", "_carried")

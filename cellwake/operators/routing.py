@@ -12,6 +12,8 @@ from cellwake.functions.names import TableName, in_tables, lookup, lookup_table
 from cellwake.operators.joins import lookup_join
 from cellwake.schemas import TABLE
 
+_IS_REPLICATED = "replication_scope = 1"
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -54,7 +56,7 @@ def filter_scope(entries: DataFrame, scope: Scope, families: DataFrame) -> DataF
     Entries left empty are dropped. The others gain ``kept_positions``, their cells' former indexes, and
     ``dropped_cells``.
     """
-    replicated = families.where("replication_scope = 1").groupBy(*TABLE).agg(F.collect_set("family").alias("replicated"))
+    replicated = families.where(_IS_REPLICATED).groupBy(*TABLE).agg(F.collect_set("family").alias("replicated"))
     positions = "array_compact(transform(cells, (cell, pos) -> if(array_contains(replicated, cell.family), pos, NULL)))"
     return (
         lookup_join(entries.where(scope.condition()), replicated, TABLE, "inner")
@@ -69,7 +71,7 @@ def filter_scope(entries: DataFrame, scope: Scope, families: DataFrame) -> DataF
 def replicated_cells(cells: DataFrame, families: DataFrame) -> DataFrame:
     """The cells of families listed with ``replication_scope`` 1."""
     keys = [*TABLE, "family"]
-    return lookup_join(cells, families.where("replication_scope = 1").select(*keys), keys, "left_semi")
+    return lookup_join(cells, families.where(_IS_REPLICATED).select(*keys), keys, "left_semi")
 
 
 def route_topics(entries: DataFrame, routes: Routes) -> DataFrame:

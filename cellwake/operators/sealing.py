@@ -59,7 +59,8 @@ def open_sealed_lines(lines: DataFrame, passphrase: str) -> DataFrame:
     fields = lines.selectExpr("*", "split(line, ',') AS _fields")
     envelope = F.when(F.size("_fields") == 3, F.get("_fields", 2))
     opened = _open_salted(fields, envelope, F.get("_fields", 1), envelopes.secret(lines.sparkSession, passphrase))
-    return evaluated_once(opened.selectExpr(*lines.columns, "_fields[0] AS record_id", "_outcome AS outcome", "_plain AS plain"))
+    added = ["_fields[0] AS record_id", "_outcome AS outcome", "_plain AS plain"]
+    return evaluated_once(opened.selectExpr(*lines.columns, *added))
 
 
 def _open_salted(rows: DataFrame, envelope: Column, scheme: Column, secret: Column) -> DataFrame:

@@ -64,7 +64,9 @@ def generate_events(
         return f"xxhash64({seed}L, '{label}', task_no, row_index)"
 
     events = tasks * rows_per_task
-    places = ", ".join(f"struct('{name}' AS location, '{lat}' AS latitude, '{lon}' AS longitude)" for name, lat, lon in _PLACES)
+    places = ", ".join(
+        f"struct('{name}' AS location, '{lat}' AS latitude, '{lon}' AS longitude)" for name, lat, lon in _PLACES
+    )
     prefix = f"lpad(string(row_index % {splits + 1}), {PREFIX_DIGITS}, '0')"
     return (
         spark.range(events, numPartitions=max(spark.sparkContext.defaultParallelism, events // _EVENTS_PER_PARTITION))

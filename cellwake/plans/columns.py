@@ -22,10 +22,8 @@ def export_json(
     date_format: str | None = None,
 ) -> None:
     """Write rows as JSON lines, in one ``null_mode=MODE`` folder for each way of treating nulls."""
-    variants = [
-        F.struct(F.lit(mode).alias("null_mode"), json_rows.json_line(rows.schema, fields, mode, date_format).alias("line"))
-        for mode in null_modes
-    ]
+    lines = {mode: json_rows.json_line(rows.schema, fields, mode, date_format) for mode in null_modes}
+    variants = [F.struct(F.lit(mode).alias("null_mode"), line.alias("line")) for mode, line in lines.items()]
     text.write_lines(rows.select(F.inline(F.array(*variants))), output, split_by="null_mode")
 
 
@@ -47,7 +45,7 @@ def decrypt_table(rows: DataFrame, schemes: Mapping[str, str], passphrase: str,
 
 
 def open_sealed_lines(lines: DataFrame, passphrase: str, rejects: str) -> DataFrame:
-    """Return each line with its ``outcome`` and ``plain`` bytes, and quarantine the failures. No plain text is stored."""
+    """Return each line with its ``outcome`` and ``plain`` bytes, which aren't stored. Failures are quarantined."""
     opened = sealing.open_sealed_lines(lines, passphrase)
     outputs.set_aside(opened.where("outcome <> 'ok'").select(*lines.columns, "outcome"), rejects)
     return opened

@@ -52,7 +52,9 @@ def validate_records(fragments: DataFrame, layouts: Sequence[Layout], output: st
 
 def load_records(fragments: DataFrame, layouts: Sequence[Layout], root: str) -> dict[str, RecordStore]:
     """Decode all records into one typed table and quarantine per extractor, replacing an earlier load."""
-    return _store_each(fragments, layouts, root, lambda store, layout: store.load(fixed_width.decode(fragments, layout)))
+    return _store_each(
+        fragments, layouts, root, lambda store, layout: store.load(fixed_width.decode(fragments, layout))
+    )
 
 
 def load_full_extracts(

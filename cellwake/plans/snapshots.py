@@ -32,7 +32,9 @@ ERROR_POLICIES = ("continue", "stop_table", "stop_run")
 _ERROR_POLICY_ALIASES = {"stoptabld": "stop_table", "stopld": "stop_run"}
 
 _IS_WHOLE_CELL = " AND ".join(f"{name} IS NOT NULL" for name in CELL)
-_SYNC_REPORT = "source_name STRING, snapshot_name STRING, target_name STRING, namespace STRING, table_name STRING, error STRING"
+_SYNC_REPORT = (
+    "source_name STRING, snapshot_name STRING, target_name STRING, namespace STRING, table_name STRING, error STRING"
+)
 
 
 def create_snapshots(
@@ -88,7 +90,8 @@ def rename_tables(store: CellStore, renames: Mapping[str, str]) -> None:
     tables = dict(zip(store.require(renames), map(TableName.parse, renames.values())))
     cells = _renamed(store.cells(tables), qualified_name(), {old.qualified: new for old, new in tables.items()})
     settings = store.settings()
-    store.replace_tables([*tables, *tables.values()], cells, {new: settings.get(old, []) for old, new in tables.items()})
+    moved_settings = {new: settings.get(old, []) for old, new in tables.items()}
+    store.replace_tables([*tables, *tables.values()], cells, moved_settings)
 
 
 def full_sync(
@@ -162,7 +165,9 @@ def full_sync(
     )
 
 
-def _snapshot(source: CellSource, root: SnapshotRoot, day: date, tables: list[TableName], cells: DataFrame) -> list[str]:
+def _snapshot(
+    source: CellSource, root: SnapshotRoot, day: date, tables: list[TableName], cells: DataFrame
+) -> list[str]:
     names, settings = {table: snapshot_name(table, day) for table in tables}, source.settings()
     if len(set(names.values())) < len(names):
         raise ValueError("two of the tables would have the same snapshot name")

@@ -27,7 +27,9 @@ def word_count(
     return count_tokens(text.read_lines(spark, folder), output, separator, short_bytes)
 
 
-def count_tokens(lines: DataFrame, output: str, separator: str | None = None, short_bytes: int | None = None) -> Counted:
+def count_tokens(
+    lines: DataFrame, output: str, separator: str | None = None, short_bytes: int | None = None
+) -> Counted:
     """Write lines of token, tab and count, ordered by the token's bytes. The input is read once.
 
     With ``short_bytes`` there are two outputs: ``bucket_no=0`` for tokens up to that many bytes, ``bucket_no=1`` for

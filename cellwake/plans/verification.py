@@ -44,7 +44,7 @@ def verify_replication(
     """Compare the cells of some or all tables.
 
     Two options leave out differences that are to be expected. With ``families``, only replicated families count. With
-    ``before``, only cells and markers of an earlier ``ts`` do, so that writes still on their way aren't taken for drift.
+    ``before``, only cells and markers of an earlier ``ts`` do, so writes still on their way aren't taken for drift.
 
     Rows are written to ``rows/status=...``, so those that aren't equal can be read alone, and totals to ``totals``.
     """

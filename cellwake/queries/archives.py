@@ -29,7 +29,9 @@ def archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_entry_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that can be read from the archived files."""
     entries = jobs.unpack_archive(spark, read_table(spark, data_dir, "wal_archives"), scratch_folder(spark)).entries
-    return flatten_entries(entries).selectExpr("file_name", "frame_no", "pos", *views.ENTRY_VIEW, *views.LOGGED_CELL_VIEW)
+    return flatten_entries(entries).selectExpr(
+        "file_name", "frame_no", "pos", *views.ENTRY_VIEW, *views.LOGGED_CELL_VIEW
+    )
 
 
 def archive_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:

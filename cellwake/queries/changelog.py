@@ -91,15 +91,18 @@ def filter_replication_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_COUNTED_CELLS_SQL = views.flattened_sql("SELECT DISTINCT *, len(cells) AS cell_count FROM wal_entries")
+
 FILTER_REPLICATION_SCOPE_SQL = f"""
     WITH kept AS (
         SELECT region_name, seq, namespace, table_name, string_agg(pos, ',' ORDER BY pos) AS kept_positions,
                (max(cell_count) - count(*))::INT AS dropped_cells
-        FROM ({views.replicated_sql(views.flattened_sql("SELECT DISTINCT *, len(cells) AS cell_count FROM wal_entries"))})
+        FROM ({views.replicated_sql(_COUNTED_CELLS_SQL)})
         GROUP BY ALL)
     SELECT 'everything' AS peer, * FROM kept
     UNION ALL SELECT 'by_namespace', * FROM kept WHERE namespace IN ('crm', 'fleet', 'default')
-    UNION ALL SELECT 'by_table', * FROM kept WHERE {views.FULL_NAME_SQL} IN ('shop:basket', 'shop:account', 'counters')"""
+    UNION ALL SELECT 'by_table', * FROM kept
+              WHERE {views.FULL_NAME_SQL} IN ('shop:basket', 'shop:account', 'counters')"""
 
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +174,8 @@ def encode_entries_json(spark: SparkSession, data_dir: str) -> DataFrame:
     written = (
         text.read_lines(spark, output)
         .withColumn("document", F.from_json("line", "key STRUCT<encodedRegionName STRING, sequenceId BIGINT>"))
-        .selectExpr("document.key.encodedRegionName AS region_name", "document.key.sequenceId AS seq", "line AS entry_json")
+        .select("document.key.*", "line")
+        .selectExpr("encodedRegionName AS region_name", "sequenceId AS seq", "line AS entry_json")
     )
     return written.unionByName(rejected.select("region_name", "seq"), allowMissingColumns=True)
 

@@ -52,7 +52,8 @@ def import_json(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = {"json_objects": "object", "json_arrays": "array", "json_maps": "map"}
 
     def imported(folder: str) -> DataFrame:
-        written = jobs.import_json(landed_lines(spark, data_dir, folder), _MEMBER, shapes[folder], scratch_folder(spark))
+        lines = landed_lines(spark, data_dir, folder)
+        written = jobs.import_json(lines, _MEMBER, shapes[folder], scratch_folder(spark))
         return written.accepted.select(F.lit(folder).alias("folder"), "*")
 
     return union_all(map_concurrently(spark, imported, shapes)).withColumnRenamed("isMale", "is_male")
@@ -73,7 +74,9 @@ def encrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def decrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text in each landed envelope, or why it doesn't open."""
     opened = jobs.open_sealed_lines(landed_lines(spark, data_dir, "sealed"), SAMPLE_PASSPHRASE, scratch_folder(spark))
-    return opened.selectExpr("file_name", "line_no", "record_id", "outcome", "make_valid_utf8(string(plain)) plain_text")
+    return opened.selectExpr(
+        "file_name", "line_no", "record_id", "outcome", "make_valid_utf8(string(plain)) AS plain_text"
+    )
 
 
 def rotate_sealed_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,9 @@ def _flat_columns(struct: str, layout: Layout, prefix: str = "") -> list[str]:
     ]
 
 
-def _row_per_field(records: DataFrame, fields: list[Field], value_columns: dict[str, tuple[str, set[str]]]) -> DataFrame:
+def _row_per_field(
+    records: DataFrame, fields: list[Field], value_columns: dict[str, tuple[str, set[str]]]
+) -> DataFrame:
     def values(field: Field) -> str:
         return ", ".join(
             f"CAST({_shown('fields', field) if field.kind in kinds else 'NULL'} AS {data_type}) AS {column}"
@@ -59,7 +61,8 @@ def _row_per_field(records: DataFrame, fields: list[Field], value_columns: dict[
 
     listed = ", ".join(f"struct({values(field)})" for field in fields)
     exploded = records.selectExpr(*RECORD_ID, f"posexplode(array({listed})) AS (place, value)")
-    return exploded.select(*RECORD_ID, F.lit([field.name for field in fields])[F.col("place")].alias("field_name"), "value.*")
+    names = F.lit([field.name for field in fields])
+    return exploded.select(*RECORD_ID, names[F.col("place")].alias("field_name"), "value.*")
 
 
 def reassemble_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +76,8 @@ def reassemble_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 REASSEMBLE_FRAGMENTS_SQL = """
     SELECT extractor, pointer, package_no, record_no, fragment_count, fragment_count = size AS complete,
            octet_length(payload)::INT AS byte_length, md5(payload) AS record_md5
-    FROM (SELECT extractor, pointer, package_no, fragment_no // size AS record_no, size, count(*)::INT AS fragment_count,
-                 unhex(string_agg(hex(payload), '' ORDER BY fragment_no)) AS payload
+    FROM (SELECT extractor, pointer, package_no, fragment_no // size AS record_no, size,
+                 count(*)::INT AS fragment_count, unhex(string_agg(hex(payload), '' ORDER BY fragment_no)) AS payload
           FROM (SELECT DISTINCT * FROM extract_fragments)
           JOIN (SELECT extractor, ceil(sum(output_length) / 250)::BIGINT AS size FROM extract_fields GROUP BY ALL)
               USING (extractor)

@@ -26,7 +26,9 @@ _LOG_CELLS_SQL = views.flattened_sql(views.DISTINCT_ENTRIES_SQL)
 
 def replicate_batches_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each shipped entry of five tables, the message that was published or why there is none."""
-    routes = Routes({"shop:basket": "basket", "fleet:vehicle": "vehicle", "media:thumb": "thumb", "counters": "counters"})
+    routes = Routes(
+        {"shop:basket": "basket", "fleet:vehicle": "vehicle", "media:thumb": "thumb", "counters": "counters"}
+    )
     sink = SinkSettings("topics", scratch_folder(spark), routes, quarantine=scratch_folder(spark))
     batches, families = stream_table(spark, data_dir, "wal_batches"), read_table(spark, data_dir, "column_families")
     replication.replicate(batches, sink, scratch_folder(spark), Scope(tables=_PUBLISHED_TABLES), families)
@@ -41,8 +43,7 @@ def replicate_batches_to_topics(spark: SparkSession, data_dir: str) -> DataFrame
 REPLICATE_BATCHES_TO_TOPICS_SQL = f"""
     WITH entries AS (
         SELECT batch_id, header_no, namespace, table_name, region_name, seq, write_time, cluster_ids, replay,
-               list({{row_key: row_key, family: family, qualifier: qualifier, ts: ts, cell_type: cell_type, value: value}}
-                    ORDER BY pos) AS cells
+               list(struct_pack(row_key, family, qualifier, ts, cell_type, value) ORDER BY pos) AS cells
         FROM ({views.replicated_sql(_SHIPPED_CELLS_SQL)}) WHERE {views.FULL_NAME_SQL} IN {_PUBLISHED_TABLES}
         GROUP BY ALL)
     SELECT batch_id, header_no,
@@ -75,7 +76,8 @@ def replicate_batches_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _printable_sql(column: str) -> str:
     return rf"""array_to_string(list_transform(regexp_extract_all(hex({column}), '..'), lambda byte:
-        CASE WHEN byte BETWEEN '20' AND '7E' AND byte <> '5C' THEN chr(('0x' || byte)::INT) ELSE '\x' || byte END), '')"""
+        CASE WHEN byte BETWEEN '20' AND '7E' AND byte <> '5C' THEN chr(('0x' || byte)::INT)
+             ELSE '\x' || byte END), '')"""
 
 
 REPLICATE_BATCHES_TO_LOG_SQL = f"""

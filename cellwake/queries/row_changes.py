@@ -126,6 +126,7 @@ TRACE_KEY_CHANGES_SQL = f"""
         SELECT seq, before_id, after_id AS final_id, 1::BIGINT AS hops, false AS deleted, seq AS end_seq
         FROM departures WHERE moves
         UNION ALL
-        SELECT seq, before_id, CASE WHEN deletes THEN final_id ELSE next_id END, hops + (NOT deletes)::INT, deletes, next_seq
+        SELECT seq, before_id, CASE WHEN deletes THEN final_id ELSE next_id END,
+               hops + (NOT deletes)::INT, deletes, next_seq
         FROM paths JOIN links ON link_seq = end_seq)
     FROM paths QUALIFY end_seq = max(end_seq) OVER (PARTITION BY seq)"""

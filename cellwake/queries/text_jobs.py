@@ -31,7 +31,8 @@ def word_count_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WORD_COUNT_PARTITIONED_SQL = f"""
-    SELECT *, (strlen(token) > 5)::INT AS bucket_no, row_number() OVER (PARTITION BY bucket_no ORDER BY token) AS ordinal
+    SELECT *, (strlen(token) > 5)::INT AS bucket_no,
+           row_number() OVER (PARTITION BY bucket_no ORDER BY token) AS ordinal
     FROM ({WORD_COUNT_SQL})"""
 
 

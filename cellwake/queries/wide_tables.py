@@ -55,7 +55,8 @@ PUT_CELLS_SQL = f"""
                          WHEN (earlier.ts, earlier.value_hex) = (later.ts, later.value_hex) THEN 'kept'
                          ELSE 'replaced' END AS effect
     FROM ({views.current_view_sql(_SOURCE_SQL, f"FROM ({_LOG_CELLS_SQL}) WHERE cell_type = 'Put'")}) later
-    LEFT JOIN ({views.current_view_sql(_SOURCE_SQL)}) earlier USING (namespace, table_name, row_hex, family, qualifier)"""
+    LEFT JOIN ({views.current_view_sql(_SOURCE_SQL)}) earlier
+        USING (namespace, table_name, row_hex, family, qualifier)"""
 
 
 def delete_family(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,8 @@ class CellStore(CellSource):
         properties = None if settings is None else _properties({**self._settings_without(tables), **settings})
         if _JOURNAL in self._stored.partitions():
             cells = cells.select(*CELL).unionByName(self._stored.read([_JOURNAL]).where(~in_tables(tables)))
-        self._stored.replace(_by_table(cells), [_JOURNAL, *(table.qualified for table in tables)], properties=properties)
+        replaced = [_JOURNAL, *(table.qualified for table in tables)]
+        self._stored.replace(_by_table(cells), replaced, properties=properties)
 
     def drop_tables(self, tables: Iterable[str | TableName], keep_settings: bool = False) -> None:
         """Drop tables, or only truncate them."""

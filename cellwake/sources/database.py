@@ -127,7 +127,8 @@ class DatabaseTable:
         self._write(self._spark.createDataFrame([], declared).limit(0), self._name)
         if primary_key:
             with self._connect() as session:
-                session.execute(f"ALTER TABLE {self._name} ADD PRIMARY KEY ({', '.join(map(session.name, primary_key))})")
+                columns = ", ".join(map(session.name, primary_key))
+                session.execute(f"ALTER TABLE {self._name} ADD PRIMARY KEY ({columns})")
 
     def count(self) -> int:
         """The number of rows, counted by the database."""
@@ -237,7 +238,8 @@ class DatabaseTable:
         properties = self._spark._jvm.java.util.Properties()
         for name, value in self._database.properties.items():
             properties.setProperty(name, value)
-        with closing(self._spark._jvm.java.sql.DriverManager.getConnection(self._database.url, properties)) as connection:
+        connection = self._spark._jvm.java.sql.DriverManager.getConnection(self._database.url, properties)
+        with closing(connection):
             connection.setAutoCommit(False)
             try:
                 yield _Session(connection)

@@ -29,7 +29,8 @@ class RecordStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, extractor: str):
-        self._stored = StoredTable(spark, files.join(extractor_folder(root, extractor), "records"), partition_by="state")
+        path = files.join(extractor_folder(root, extractor), "records")
+        self._stored = StoredTable(spark, path, partition_by="state")
 
     @property
     def exists(self) -> bool:

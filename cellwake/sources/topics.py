@@ -82,7 +82,8 @@ class KafkaTopics:
         self._options = dict(options)
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        records = messages.sortWithinPartitions("origin").selectExpr("topic", "record_key AS key", "record_value AS value")
+        ordered = messages.sortWithinPartitions("origin")
+        records = ordered.selectExpr("topic", "record_key AS key", "record_value AS value")
         records.write.format("kafka").options(**self._options).save()
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:

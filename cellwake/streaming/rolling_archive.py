@@ -32,7 +32,9 @@ class Ring:
             raise ValueError("a ring needs at least one file of at least one byte")
 
 
-def archive_to_ring(entries: DataFrame, folder: str, state: str, ring: Ring = Ring(), schedule: Schedule = Schedule()) -> None:
+def archive_to_ring(
+    entries: DataFrame, folder: str, state: str, ring: Ring = Ring(), schedule: Schedule = Schedule()
+) -> None:
     """Append a stream of entries to the ring in ``folder``, skipping those that it took in during this or the last lap.
 
     The archive is one endless run of bytes that is cut into numbered files; file n lives in slot n mod ``file_count``.
@@ -70,7 +72,8 @@ def _append(entries: DataFrame, folder: str, ring: Ring, index: StoredTable, del
     surviving = placed.where(F.col("file_no") >= oldest_file).withColumn(
         "file_name", F.format_string(_SLOT_NAME, F.col("file_no") % ring.file_count)
     )
-    written = archive.write_named_files(surviving, folder, {slot(open_file): open_bytes} if open_file >= oldest_file else {})
+    continued = {slot(open_file): open_bytes} if open_file >= oldest_file else {}
+    written = archive.write_named_files(surviving, folder, continued)
     last_bytes = written.agg(F.max(F.when(F.col("file_name") == slot(last_file), F.col("file_bytes")))).first()[0]
 
     position += advance

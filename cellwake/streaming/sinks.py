@@ -65,7 +65,8 @@ def log_sink(spark: SparkSession, settings: SinkSettings) -> Deliver:
             {"row_text": printable(F.col("row_key")), "value_text": printable(F.col("value"))}
         )
         shipped = ["batch_id", "header_no", "pos", "sender_id", "full_name", "seq"]
-        lines.append(cells.select(*shipped, "row_text", "family", "qualifier", "ts", "cell_type", "value_text"), delivery)
+        printed = ["row_text", "family", "qualifier", "ts", "cell_type", "value_text"]
+        lines.append(cells.select(*shipped, *printed), delivery)
 
     return deliver
 

@@ -15,7 +15,9 @@ from cellwake.streaming import runner
 from cellwake.streaming.runner import Schedule
 
 _HOUR_MILLIS = 3_600_000
-_TOTALS = "namespace STRING, table_name STRING, hour_start BIGINT, entry_count BIGINT, cell_count BIGINT, cell_bytes BIGINT"
+_TOTALS = (
+    "namespace STRING, table_name STRING, hour_start BIGINT, entry_count BIGINT, cell_count BIGINT, cell_bytes BIGINT"
+)
 
 
 def track_throughput(entries: DataFrame, root: str, schedule: Schedule = Schedule()) -> DataFrame:

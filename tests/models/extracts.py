@@ -32,7 +32,8 @@ def decode_all(fragments, fields, convert):
     for each in fragments:
         if each["extractor"] in sizes:
             record_no = each["fragment_no"] // sizes[each["extractor"]]
-            pieces[each["extractor"], each["pointer"], each["package_no"], record_no][each["fragment_no"]] = each["payload"]
+            record_id = each["extractor"], each["pointer"], each["package_no"], record_no
+            pieces[record_id][each["fragment_no"]] = each["payload"]
     sound, faulty = {}, {}
     for record_id, parts in sorted(pieces.items()):
         layout = by_extractor[record_id[0]]

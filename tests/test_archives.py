@@ -23,7 +23,9 @@ def test_the_smallest_frame_byte_by_byte(spark):
 def test_frames_agree_with_the_protocol_buffers_runtime(spark, folder):
     sized = [cell("", value=bytes(range(256)) * 70), cell("é", row=b"", value=b"", kind="DeleteFamilyVersion")]
     entries = [entry(edge, [cell(ts=edge), *sized], write_time=edge, clusters=CLUSTERS, replay=True) for edge in EDGES]
-    assert_rows(archive.to_frames(frame(spark, entries, ENTRIES)).select("frame"), [(model.encode(e),) for e in entries])
+    assert_rows(
+        archive.to_frames(frame(spark, entries, ENTRIES)).select("frame"), [(model.encode(e),) for e in entries]
+    )
 
     jobs.archive_log(frame(spark, entries, ENTRIES), folder("an archive"))
     restored = jobs.unpack_archive(spark, folder("an archive"), folder("out")).entries

@@ -90,7 +90,9 @@ def test_documents_decode_back_to_their_entries(spark, folder):
     awkward = cell('"\\\n\x1f é', ts=-(2**63), value=bytes(range(256)), row="🍐\0".encode(), kind="DeleteColumn")
     entries = [PEAR, entry(43, [], table="bare", clusters=[], replay=True), entry(2**63 - 1, [awkward])]
     unencodable = entry(44, [cell(), cell(row=b"\xff")])
-    rejected = jobs.export_documents(frame(spark, [*entries, PEAR, unencodable], ENTRIES), folder("json"), folder("bad"))
+    rejected = jobs.export_documents(
+        frame(spark, [*entries, PEAR, unencodable], ENTRIES), folder("json"), folder("bad")
+    )
     imported, malformed = jobs.import_documents(text.read_lines(spark, folder("json")), folder("entries"))
     assert dicts(imported.orderBy("seq")) == entries
     assert dicts(rejected.select(*ENTRY)) == [unencodable] and malformed.isEmpty()
@@ -98,11 +100,18 @@ def test_documents_decode_back_to_their_entries(spark, folder):
 
 def test_malformed_messages_are_quarantined_with_their_bytes(spark, folder):
     # The damage is made up for the test.
-    keys = [('"region-1"', "1"), (":42", ':"42"'), (":42", ":42.0"), (f'"{CLUSTER}"', "null"), ("writeTime", "x"), ("}", "")]
-    values = [("Put", "put"), ("==", ""), ('"107"', "107"), ("false", "0"), ('"cells":[', '"cells":[null,'), ("cells", "c")]
+    keys = [
+        ('"region-1"', "1"), (":42", ':"42"'), (":42", ":42.0"), (f'"{CLUSTER}"', "null"), ("writeTime", "x"), ("}", "")
+    ]
+    values = [
+        ("Put", "put"), ("==", ""), ('"107"', "107"), ("false", "0"), ('"cells":[', '"cells":[null,'), ("cells", "c")
+    ]
     broken = [(PEAR_KEY.replace(*edit).encode(), PEAR_VALUE.encode(), "malformed_key") for edit in keys]
     broken += [(PEAR_KEY.encode(), PEAR_VALUE.replace(*edit).encode(), "malformed_value") for edit in values]
-    broken += [(None, None, "malformed_key"), (PEAR_KEY.encode(), PEAR_VALUE.encode().replace(b"107", b"\xff"), "malformed_value")]
+    broken += [
+        (None, None, "malformed_key"),
+        (PEAR_KEY.encode(), PEAR_VALUE.encode().replace(b"107", b"\xff"), "malformed_value"),
+    ]
     spaced = json.dumps({**json.loads(PEAR_VALUE), "families": 7, "other": None}, indent=2).encode()
     pairs = [(PEAR_KEY.encode(), spaced), *[each[:2] for each in broken]]
     records = frame(spark, [("t", 0, offset, None, *pair) for offset, pair in enumerate(pairs)], TOPIC_RECORDS)
@@ -166,8 +175,15 @@ def test_sampled_split_keys_stay_close_despite_a_hot_row(spark):
 def test_sketches_hold_their_bounds_beyond_their_size(spark):
     row = "CASE WHEN id % 50 = 0 THEN 'hot' WHEN id % 125 = 1 THEN 'warm' ELSE string(id) END"
     entries = spark.range(200_000).selectExpr(
-        "'n' namespace", "'t' table_name", "'r' region_name", "id seq", "0L write_time", f"array(struct(binary({row}) row_key)) cells"
+        "'n' namespace",
+        "'t' table_name",
+        "'r' region_name",
+        "id seq",
+        "0L write_time",
+        f"array(struct(binary({row}) row_key)) cells",
     )
     ((_, row_key, region_cells, row_cells),) = bag(estimates.hot_rows(entries))
     assert (row_key, region_cells) == (b"hot", 200_000) and abs(row_cells - 4000) <= 400
-    assert all(abs(rows - 194_402) <= 0.05 * 194_402 for (rows,) in bag(estimates.changed_rows(entries), "changed_rows"))
+    assert all(
+        abs(rows - 194_402) <= 0.05 * 194_402 for (rows,) in bag(estimates.changed_rows(entries), "changed_rows")
+    )

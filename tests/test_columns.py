@@ -13,8 +13,12 @@ MEMBER = "id INT, name STRING, born TIMESTAMP_NTZ"
 
 
 def test_null_modes(spark, folder):
-    rows = frame(spark, [('"é"\x1f', None, None, None, None)], "a STRING, b STRING, n INT, ok BOOLEAN, at TIMESTAMP_NTZ")
-    jobs.export_json(rows, {"at": "at", "ok": "ok", "n": "n", "b": "b", "a": "x.y"}, folder("out"), json_rows.NULL_MODES)
+    rows = frame(
+        spark, [('"é"\x1f', None, None, None, None)], "a STRING, b STRING, n INT, ok BOOLEAN, at TIMESTAMP_NTZ"
+    )
+    jobs.export_json(
+        rows, {"at": "at", "ok": "ok", "n": "n", "b": "b", "a": "x.y"}, folder("out"), json_rows.NULL_MODES
+    )
     text = r'"x.y":"\"é\"\u001F"}'
     assert read_text(folder("out/null_mode=omit")) == ["{" + text]
     assert read_text(folder("out/null_mode=keep")) == ['{"at":null,"ok":null,"n":null,"b":null,' + text]
@@ -30,7 +34,12 @@ def test_null_modes(spark, folder):
             [("", None, None, datetime(1969, 12, 31, 23, 59, 59))],
             ['{"id":2147483648}', '{"name":5}', '{"born":"1"}', '{"born":9223372036854775807}', "[{}]", "null", ""],
         ),
-        ("array", ["[]", '[{},{"name":""}]'], [("0", None, None, None), ("1", None, "", None)], ["{}", "[null]", "[{},1]"]),
+        (
+            "array",
+            ["[]", '[{},{"name":""}]'],
+            [("0", None, None, None), ("1", None, "", None)],
+            ["{}", "[null]", "[{},1]"],
+        ),
         (
             "map",
             ["{}", '{"a":{"id":1},"":{"id":2},"a":{"id":3}}'],
@@ -48,7 +57,9 @@ def test_json_shapes(spark, folder, shape, good, members, bad):
 @pytest.mark.parametrize("scheme", sealing.SCHEMES)
 def test_sealed_columns_open_only_under_their_passphrase(spark, folder, scheme):
     rows = list(enumerate(["", "same", "same", "x" * 32, "x" * 65, " 🍐\n" * 99, None]))
-    sealed = jobs.encrypt_table(frame(spark, rows, "id INT, plain STRING"), {"plain": scheme}, PASSPHRASE, folder("sealed"))
+    sealed = jobs.encrypt_table(
+        frame(spark, rows, "id INT, plain STRING"), {"plain": scheme}, PASSPHRASE, folder("sealed")
+    )
     assert len(bag(sealed, "plain")) == len(rows)
 
     opened, failed = jobs.decrypt_table(sealed, {"plain": scheme}, PASSPHRASE, folder("opened"))

@@ -29,7 +29,9 @@ FRUIT = Layout(
 
 
 def record(layout, *texts):
-    padded = (text + " " * (field.width - len(text.encode("utf-16-le")) // 2) for field, text in zip(layout.fields, texts))
+    padded = (
+        text + " " * (field.width - len(text.encode("utf-16-le")) // 2) for field, text in zip(layout.fields, texts)
+    )
     return "".join(padded).encode()
 
 
@@ -41,7 +43,14 @@ def fruit(key, mode="C", name="🍉", price="  6.0000000000000000E+02"):
 def fragments(payloads, layout=FRUIT, pointer="p1", package=0, mode="D"):
     size = layout.fragments_per_record
     return [
-        (layout.extractor, mode, pointer, package, number * size + slot, payload[250 * slot :][: 250 if slot < size - 1 else None])
+        (
+            layout.extractor,
+            mode,
+            pointer,
+            package,
+            number * size + slot,
+            payload[250 * slot :][: 250 if slot < size - 1 else None],
+        )
         for number, payload in enumerate(payloads)
         for slot in range(size)
     ]
@@ -55,7 +64,9 @@ def test_fragments_per_record(width, expected):
 def test_the_form_of_each_type(spark):
     fault = object()
     cases = {
-        "int2": {"1-": -1, "+07": 7, "2147483648-": -(2**31), "2147483648": fault, "-5-": fault, "-": fault, "1.0": fault},
+        "int2": {
+            "1-": -1, "+07": 7, "2147483648-": -(2**31), "2147483648": fault, "-5-": fault, "-": fault, "1.0": fault
+        },
         "INT8": {"9876543210987-": -9876543210987, "\t\x00 ": None, "1 2": fault, "١": fault},
         "CURR": {
             "987.43-": Decimal("-987.43"),
@@ -121,7 +132,9 @@ def test_change_modes_give_their_images(spark, folder):
     changes = jobs.load_changes(arrived, [FRUIT], folder("root"))["FRUIT"].sound().orderBy("record_no")
     row = {"id": 101, "name": "🍉", "price": 600.0, "/x/note": "€" * 100}
     placeholder = {"id": 101, "name": "", "price": 0.0, "/x/note": ""}
-    assert [(each["change_type"], each["key_names"], each["before_row"], each["after_row"]) for each in dicts(changes)] == [
+    assert [
+        (each["change_type"], each["key_names"], each["before_row"], each["after_row"]) for each in dicts(changes)
+    ] == [
         ("INSERT", ["ID"], None, row),
         ("UPDATE", ["ID"], placeholder, row),
         ("DELETE", ["ID"], row, None),
@@ -143,7 +156,9 @@ def test_json_keeps_blank_text_and_rejects_blank_numbers(spark, folder):
             "ODQ_ENTITYCNTR": 1,
         }
     ]
-    assert_rows(spark.read.parquet(folder("rejects")).select("record_no", "fault", "field_name"), [(1, "value", "PRICE")])
+    assert_rows(
+        spark.read.parquet(folder("rejects")).select("record_no", "fault", "field_name"), [(1, "value", "PRICE")]
+    )
 
 
 def test_a_reload_replaces_the_rows_and_rejects_of_its_packages_only(spark, folder):

@@ -27,7 +27,9 @@ def test_names_split_at_the_first_colon_in_python_and_in_spark(spark):
 def test_every_byte_has_a_printable_form(spark):
     data = bytes(range(256))
     expected = "".join(chr(byte) if 32 <= byte < 127 and byte != 92 else f"\\x{byte:02X}" for byte in data)
-    assert applied(spark, text.printable, [data, b"", b"a+b %41", b"%41\n"], "BINARY") == [expected, "", "a+b %41", "%41\\x0A"]
+    assert applied(
+        spark, text.printable, [data, b"", b"a+b %41", b"%41\n"], "BINARY"
+    ) == [expected, "", "a+b %41", "%41\\x0A"]
 
 
 def test_base64_has_no_line_breaks_and_is_read_strictly(spark):
@@ -57,7 +59,10 @@ def test_epoch_times_ignore_the_session_zone(spark):
     [
         (['{"n":1}', ' { "x" : [ ] ,\n"n" : 1 } ', '{"n":2,"n":1}'], {"n": 1}),
         (['{"n":1}x', '{"n":1}}', '{"n":1}]}', '{"n":1},{"n":1}', '{"n":1}{"n":1}', '{"n":1', '{"n":1,}'], None),
-        (["", "null", "7", '[{"n":1}]', "{'n':1}", '{"n":"1"}', '{"n":1.0}', '{"n":01}', '{"n":1,"x":NaN}', None], None),
+        (
+            ["", "null", "7", '[{"n":1}]', "{'n':1}", '{"n":"1"}', '{"n":1.0}', '{"n":01}', '{"n":1,"x":NaN}', None],
+            None,
+        ),
     ],
 )
 def test_json_must_be_one_document_of_its_type(spark, documents, expected):

@@ -20,7 +20,10 @@ from tests.helpers import PRICE_CHANGES, PRICES, assert_rows, bag, cell, change,
 def sorted_files(folder):
     """How many Parquet files with cells lie below a folder, after checking that each is in key order."""
     keys = [
-        [(each["row_key"], each["family"], each["qualifier"], -each["ts"]) for each in pq.ParquetFile(path).read().to_pylist()]
+        [
+            (each["row_key"], each["family"], each["qualifier"], -each["ts"])
+            for each in pq.ParquetFile(path).read().to_pylist()
+        ]
         for path in Path(folder).rglob("*.parquet")
     ]
     assert all(each == sorted(each) for each in keys)
@@ -35,13 +38,21 @@ def database(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_key_ranges_are_apart_sorted_and_not_overwritten_unasked(spark, folder):
     rows = [b"", b"a", b"b", b"b\0", b"\x7f", b"\x80", b"\xff"]
-    cells = frame(spark, [cell(qualifier, ts, row=row) for ts in (1, 3, 2) for row in rows for qualifier in "ba"], CELLS)
+    cells = frame(
+        spark, [cell(qualifier, ts, row=row) for ts in (1, 3, 2) for row in rows for qualifier in "ba"], CELLS
+    )
     splits = [b"\x80", b"b", b"c", b"d"]
     assert key_ranges.write_key_ranges(cells, folder("table"), splits) == 42
     assert sorted_files(folder("table")) > 5
     assert_rows(
         key_ranges.describe_key_ranges(spark, folder("table"), 5),
-        [(0, 12, 2, b"", b"a"), (1, 12, 2, b"b", b"b\0"), (2, 0, 0, None, None), (3, 6, 1, b"\x7f", b"\x7f"), (4, 12, 2, b"\x80", b"\xff")],
+        [
+            (0, 12, 2, b"", b"a"),
+            (1, 12, 2, b"b", b"b\0"),
+            (2, 0, 0, None, None),
+            (3, 6, 1, b"\x7f", b"\x7f"),
+            (4, 12, 2, b"\x80", b"\xff"),
+        ],
     )
     with pytest.raises(FileExistsError):
         key_ranges.write_key_ranges(cells, folder("table"), splits)
@@ -116,7 +127,8 @@ def test_a_load_that_breaks_a_constraint_adds_nothing(spark, database, offender)
 
 
 def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, monkeypatch):
-    rows, table = frame(spark, [(1, "a", 1.0), (1, "a", 1.0)], PRICES), DatabaseTable(spark, database, new_table_name("t"))
+    rows = frame(spark, [(1, "a", 1.0), (1, "a", 1.0)], PRICES)
+    table = DatabaseTable(spark, database, new_table_name("t"))
     table.create(rows.schema)
     write, staged = DatabaseTable._write, []
 
@@ -137,10 +149,16 @@ def test_database_changes_can_be_repeated_and_a_failed_batch_is_rolled_back(spar
     jobs.load_table(frame(spark, [(key, "old", 1.0) for key in (1, 2, 3)], PRICES), database, table, ["id"], ["title"])
 
     def apply(*changes):
-        return apply_changes_to_database(frame(spark, changes, PRICE_CHANGES), Rule("id"), database, table, folder("bad"))
+        return apply_changes_to_database(
+            frame(spark, changes, PRICE_CHANGES), Rule("id"), database, table, folder("bad")
+        )
 
-    changes = change(1, "DELETE", 1), change(2, "INSERT", None, 2, ("new", None)), change(3, "UPDATE", 3, 4, ("moved", 2.0))
+    changes = [
+        change(1, "DELETE", 1), change(2, "INSERT", None, 2, ("new", None)), change(3, "UPDATE", 3, 4, ("moved", 2.0))
+    ]
     assert apply(*changes) == apply(*changes) == 2
     with pytest.raises(Py4JJavaError):
         apply(change(4, "DELETE", 2), change(5, "INSERT", None, 5, (None, 1.0)))
-    assert_rows(jobs.scan_table(spark, database, table, ["id", "title", "price"]), [(2, "new", None), (4, "moved", 2.0)])
+    assert_rows(
+        jobs.scan_table(spark, database, table, ["id", "title", "price"]), [(2, "new", None), (4, "moved", 2.0)]
+    )

@@ -87,8 +87,12 @@ def test_composite_keys(spark):
 def test_soft_delete_continues_from_its_own_result(spark):
     table, changes = random_history(2)
     start = frame(spark, as_rows(table), PRICES)
-    halfway = merge.soft_delete(start, frame(spark, [each for each in changes if each["seq"] < 900], PRICE_CHANGES), "id")
-    continued = merge.soft_delete(halfway, frame(spark, [each for each in changes if each["seq"] > 600], PRICE_CHANGES), "id")
+    halfway = merge.soft_delete(
+        start, frame(spark, [each for each in changes if each["seq"] < 900], PRICE_CHANGES), "id"
+    )
+    continued = merge.soft_delete(
+        halfway, frame(spark, [each for each in changes if each["seq"] > 600], PRICE_CHANGES), "id"
+    )
     assert bag(continued) == bag(merge.soft_delete(start, frame(spark, changes, PRICE_CHANGES), "id"))
 
 
@@ -121,10 +125,14 @@ def test_insert_update_and_delete_in_place(spark, folder):
 
 
 def test_an_audit_history_takes_each_change_once(spark, folder):
-    changes = [change(1, "INSERTONDUP", None, 1, ("a", 1.0)), change(2, "UPDATE", 1, 2, ("b", 1.0)), change(3, "DELETE", 2)]
+    changes = [
+        change(1, "INSERTONDUP", None, 1, ("a", 1.0)), change(2, "UPDATE", 1, 2, ("b", 1.0)), change(3, "DELETE", 2)
+    ]
     audit, codes = StoredTable(spark, folder("audit")), OperationCodes(delete="gone")
     for day, loaded in ((1, changes[1:]), (2, changes)):
-        jobs.track_changes(frame(spark, loaded, PRICE_CHANGES), "id", datetime(2025, 4, day), audit, folder("bad"), codes)
+        jobs.track_changes(
+            frame(spark, loaded, PRICE_CHANGES), "id", datetime(2025, 4, day), audit, folder("bad"), codes
+        )
     assert_rows(
         audit.read().selectExpr("seq", "op_code", "id", "old_id", "day(loaded_at)", "title"),
         [(1, "I", 1, None, 2, "a"), (2, "UPK", 2, 1, 1, "b"), (3, "gone", 2, None, 1, None)],

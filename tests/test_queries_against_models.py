@@ -44,7 +44,9 @@ def entry_view(entry):
 
 
 def cell_view(cell):
-    return hexed(cell["row_key"]), cell["family"], cell["qualifier"], cell["ts"], cell["cell_type"], hexed(cell["value"])
+    return hexed(
+        cell["row_key"]
+    ), cell["family"], cell["qualifier"], cell["ts"], cell["cell_type"], hexed(cell["value"])
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,9 @@ class TestMessages:
         assert_rows(replication.consume_topics_to_replica(spark, data_dir), expected)
 
     def test_changes_to_cells(self, spark, data_dir, landed):
-        expected = [(file, number, *cell) for file, number, line in landed("upserts") for cell in documents.upsert_cells(line)]
+        expected = [
+            (file, number, *cell) for file, number, line in landed("upserts") for cell in documents.upsert_cells(line)
+        ]
         assert_rows(changelog.changes_to_cells(spark, data_dir), expected)
 
     def test_import_json(self, spark, data_dir, landed):
@@ -96,8 +100,10 @@ class TestMessages:
             return None if data is None else hashlib.md5(data).hexdigest()
 
         written = sorted(dicts(topics.topic_write(spark, data_dir)), key=lambda row: row["target_offset"])
-        assert Counter((*position(row), row["target_topic"], row["key_md5"], row["value_md5"]) for row in written) == Counter(
-            (*position(row), "mirror_" + row["topic"], md5(row["record_key"]), md5(row["record_value"])) for row in records
+        published = [(*position(row), row["target_topic"], row["key_md5"], row["value_md5"]) for row in written]
+        assert Counter(published) == Counter(
+            (*position(row), "mirror_" + row["topic"], md5(row["record_key"]), md5(row["record_value"]))
+            for row in records
         )
         next_offset, last_source_offset, partition_of_key = Counter(), {}, {}
         for row in written:
@@ -106,7 +112,8 @@ class TestMessages:
             next_offset[row["topic"], partition] += 1
             assert row["offset_no"] > last_source_offset.get((row["topic"], partition, row["partition_no"]), -1)
             last_source_offset[row["topic"], partition, row["partition_no"]] = row["offset_no"]
-            assert not row["key_md5"] or partition_of_key.setdefault((row["topic"], row["key_md5"]), partition) == partition
+            if row["key_md5"]:
+                assert partition_of_key.setdefault((row["topic"], row["key_md5"]), partition) == partition
 
 
 class TestArchives:
@@ -159,7 +166,11 @@ class TestExtracts:
 
     def row_per_field(self, sound, *column_types):
         return [
-            (*record, field["field_name"], *self.shown(value if type(value) in kinds else None for kinds in column_types))
+            (
+                *record,
+                field["field_name"],
+                *self.shown(value if type(value) in kinds else None for kinds in column_types),
+            )
             for record, values in sound.items()
             for field, value in zip(self.layouts[record[0]], values)
         ]
@@ -170,7 +181,9 @@ class TestExtracts:
 
     def test_extract_to_json(self, spark, data_dir):
         sound, _ = extract_model.decode_all(self.fragments, self.fields, extract_model.json_values)
-        assert_rows(extracts.extract_to_json(spark, data_dir), self.row_per_field(sound, [str], [int, Decimal], [float]))
+        assert_rows(
+            extracts.extract_to_json(spark, data_dir), self.row_per_field(sound, [str], [int, Decimal], [float])
+        )
 
     def test_validate_extract_records(self, spark, data_dir):
         expected = [(*record, *fault) for record, fault in self.faulty.items()]
@@ -178,7 +191,9 @@ class TestExtracts:
 
     def test_load_full_extract(self, spark, data_dir):
         newest = "POSTING", extract_model.newest_full_pointer(self.fragments, "POSTING")
-        expected = [(*record[2:], *self.shown(values[:-2])) for record, values in self.sound.items() if record[:2] == newest]
+        expected = [
+            (*record[2:], *self.shown(values[:-2])) for record, values in self.sound.items() if record[:2] == newest
+        ]
         assert_rows(extracts.load_full_extract(spark, data_dir), expected)
 
     def test_reload_extract_packages(self, spark, data_dir):
@@ -186,7 +201,9 @@ class TestExtracts:
         arrivals = Counter(tuple(fragment[name] for name in names) for fragment in self.fragments)
         refetched = {fragment[:3] for fragment, times in arrivals.items() if times > 1}
         stored, rejected = (Counter(record[:3] for record in records) for records in (self.sound, self.faulty))
-        expected = [(*package, package in refetched, stored[package], rejected[package]) for package in stored | rejected]
+        expected = [
+            (*package, package in refetched, stored[package], rejected[package]) for package in stored | rejected
+        ]
         assert_rows(extracts.reload_extract_packages(spark, data_dir), expected)
 
     def test_extract_to_changes(self, spark, data_dir):
@@ -205,7 +222,9 @@ class TestExtracts:
 
     def test_stream_extract_to_table(self, spark, data_dir):
         table = extract_model.current_table(self.fragments, self.fields, "ARTICLE")
-        assert_rows(extracts.stream_extract_to_table(spark, data_dir), [(*values, pointer) for values, pointer in table])
+        assert_rows(
+            extracts.stream_extract_to_table(spark, data_dir), [(*values, pointer) for values, pointer in table]
+        )
 
     def test_stream_delta_extract(self, spark, data_dir):
         deltas = {(each["extractor"], each["pointer"]) for each in self.fragments if each["extract_mode"] == "D"}
@@ -253,7 +272,9 @@ class TestMerges:
 class TestSealing:
     @pytest.fixture
     def opened(self, landed):
-        return {(file, number): aes.open_line(line, columns.SAMPLE_PASSPHRASE) for file, number, line in landed("sealed")}
+        return {
+            (file, number): aes.open_line(line, columns.SAMPLE_PASSPHRASE) for file, number, line in landed("sealed")
+        }
 
     def test_decrypt_columns(self, spark, data_dir, opened):
         assert_rows(columns.decrypt_columns(spark, data_dir), [(*line, *result) for line, result in opened.items()])
@@ -341,11 +362,15 @@ def test_rows_to_cells(spark, data_dir, table_rows):
 def test_generate_telemetry(spark, data_dir, table_rows):
     events = dicts(loading.generate_telemetry(spark, data_dir))
     indexes = range(1, math.ceil(len(table_rows("goods")) / 10) + 1)
-    assert sorted((each["task_no"], each["row_index"]) for each in events) == [(t, i) for t in range(10) for i in indexes]
+    assert sorted(
+        (each["task_no"], each["row_index"]) for each in events
+    ) == [(t, i) for t in range(10) for i in indexes]
     assert len({each["row_key"] for each in events}) == len(events)
     assert len({(each["location"], each["latitude"], each["longitude"]) for each in events}) == 10
     for each in events:
         assert each["range_no"] == each["row_index"] % 11
         assert re.fullmatch(f"{each['range_no']:06d}_[^_]+_{each['row_index']}", each["tool_event_id"])
-        assert (each["row_key"], each["org_id"], each["event_time"]) == (each["tool_event_id"] + ":org7", "org7", MARCH_21)
+        assert (
+            each["row_key"], each["org_id"], each["event_time"]
+        ) == (each["tool_event_id"] + ":org7", "org7", MARCH_21)
         assert 0 <= each["event_id"] < 2147483647 and 0 <= each["vehicle_id"] < 100 and 0 <= each["speed"] < 140

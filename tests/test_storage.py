@@ -87,7 +87,9 @@ def test_collecting_fails_beyond_its_bound(spark):
 
 def test_small_upserts_leave_the_base_alone_and_tombstones_survive_merging(spark, folder, monkeypatch):
     def rows(count, version, deleted):
-        return spark.range(count).selectExpr("id", "sha2(string(id), 256) text", f"{version} _version", f"{deleted} _deleted")
+        return spark.range(count).selectExpr(
+            "id", "sha2(string(id), 256) text", f"{version} _version", f"{deleted} _deleted"
+        )
 
     monkeypatch.setattr(upsert_table, "_MAX_RECENT_FOLDERS", 1)
     table, layers = UpsertTable(spark, folder("table"), ["id"]), StoredTable(spark, folder("table"))
@@ -148,8 +150,12 @@ class TestFullSync:
     @pytest.fixture
     def sync(self, spark, folder):
         broken = [cell(table="shop:broken"), cell(table="shop:broken", row=b"s", value=None)]
-        source = store_with(spark, folder("source"), [cell(), cell(table="crm:x"), *broken], [family(table="shop:empty")])
-        self.target = store_with(spark, folder("target"), [cell(table=name, ts=1) for name in ("dr:fruit", "dr:broken", "own")])
+        source = store_with(
+            spark, folder("source"), [cell(), cell(table="crm:x"), *broken], [family(table="shop:empty")]
+        )
+        self.target = store_with(
+            spark, folder("target"), [cell(table=name, ts=1) for name in ("dr:fruit", "dr:broken", "own")]
+        )
         roots = SnapshotRoot(spark, folder("near")), SnapshotRoot(spark, folder("far"))
         mapping = TableMapping(namespaces={"shop": "dr"})
 

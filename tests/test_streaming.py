@@ -19,7 +19,19 @@ from cellwake.streaming.rules import run_rule
 from cellwake.streaming.runner import Schedule
 from cellwake.streaming.sinks import SinkSettings
 from cellwake.streaming.throughput import track_throughput
-from tests.helpers import PRICE_CHANGES, PRICES, Inbox, assert_rows, batch, cell, change, entry, fail_once, family, frame
+from tests.helpers import (
+    PRICE_CHANGES,
+    PRICES,
+    Inbox,
+    assert_rows,
+    batch,
+    cell,
+    change,
+    entry,
+    fail_once,
+    family,
+    frame,
+)
 from tests.models import frames
 
 NO_RETRY = Schedule(attempts=1)
@@ -51,7 +63,9 @@ def test_sinks_are_chosen_by_setting(spark, folder):
     inbox.land([batch(1, [entry(1, [cell(value=b"\\\0")]), entry(2, [cell()], table="other")])])
     own_sink = SinkSettings("cellwake.streaming.sinks:log_sink", folder("log"))
     replication.replicate(inbox.stream(), own_sink, folder("position"), Scope(namespaces=["shop"]))
-    assert_rows(sinks.printable_log(spark, folder("log")).read().select("sender_id", "value_text"), [(None, r"\x5C\x00")])
+    assert_rows(
+        sinks.printable_log(spark, folder("log")).read().select("sender_id", "value_text"), [(None, r"\x5C\x00")]
+    )
     with pytest.raises(ValueError, match="module:function"):
         sinks.make_sink(spark, SinkSettings("carrier pigeon", folder("log")))
 
@@ -69,12 +83,16 @@ def test_a_marker_hides_puts_that_arrive_after_a_restart(spark, folder, monkeypa
 
 def test_entries_travel_through_topics_exactly_once(spark, folder, monkeypatch):
     inbox = Inbox(spark, folder("inbox"), BATCHES)
-    inbox.land([batch(1, [entry(1, [cell(ts=1)]), entry(2, [cell(row=b"\xff")]), entry(3, [cell()], table="unrouted")])])
+    inbox.land(
+        [batch(1, [entry(1, [cell(ts=1)]), entry(2, [cell(row=b"\xff")]), entry(3, [cell()], table="unrouted")])]
+    )
     inbox.land([batch(2, [entry(4, [cell(ts=4)])])])
     sink = SinkSettings("topics", folder("topics"), Routes(namespaces={"shop": "shop"}), folder("unpublished"))
     fail_once(monkeypatch, TopicStore, "publish")
     crash_then_resume(lambda: replication.replicate(inbox.stream(), sink, folder("position"), schedule=NO_RETRY))
-    assert_rows(StoredTable(spark, sink.quarantine).read().select("seq", "reason"), [(2, "bad_row_key"), (3, "no_topic")])
+    assert_rows(
+        StoredTable(spark, sink.quarantine).read().select("seq", "reason"), [(2, "bad_row_key"), (3, "no_topic")]
+    )
 
     consumer = ConsumerSettings(folder("replica"), folder("malformed"), folder("consumer"), topics=["shop"])
     assert replication.consume_topics(TopicStore(spark, sink.target).stream(), consumer) == 2
@@ -88,7 +106,9 @@ def test_a_consumer_quarantines_bad_records_once(spark, folder, monkeypatch):
     consumer = ConsumerSettings(folder("replica"), folder("malformed"), folder("consumer"), topics=["shop"])
     fail_once(monkeypatch, CellStore, "append")
     assert crash_then_resume(lambda: replication.consume_topics(inbox.stream(), consumer, NO_RETRY)) == 1
-    assert_rows(StoredTable(spark, consumer.quarantine).read(), [("shop", 3, 7, None, None, b"not a message", "malformed_key")])
+    assert_rows(
+        StoredTable(spark, consumer.quarantine).read(), [("shop", 3, 7, None, None, b"not a message", "malformed_key")]
+    )
 
 
 def test_a_restart_keeps_the_copy_and_the_log_start(spark, folder):
@@ -99,7 +119,9 @@ def test_a_restart_keeps_the_copy_and_the_log_start(spark, folder):
         replication.bootstrap_then_tail(*tables, target, folder("position"), Scope(namespaces=["shop"]), log_start)
 
     run([cell("copied"), cell(table="elsewhere")], log_start=100)
-    inbox.land([entry(1, [cell("before")], write_time=99), entry(2, [cell("tailed"), cell(family="x")], write_time=100)])
+    inbox.land(
+        [entry(1, [cell("before")], write_time=99), entry(2, [cell("tailed"), cell(family="x")], write_time=100)]
+    )
     run([cell("second copy")], log_start=500)
     assert_rows(target.cells().select("qualifier"), [("copied",), ("tailed",)])
 
@@ -121,11 +143,14 @@ def test_a_rule_loads_once_and_ignores_late_older_changes(spark, folder):
     run_rule(table, inbox.stream(), rule, folder("root"))
     inbox.land([change(seq, "INSERT", None, seq, ("late", 1.0)) for seq in (1, 2, 4)])
     assert_rows(
-        run_rule(table.limit(0), inbox.stream(), rule, folder("root")), [(2, "late", 2), (3, "loaded", None), (4, "moved", 10)]
+        run_rule(table.limit(0), inbox.stream(), rule, folder("root")),
+        [(2, "late", 2), (3, "loaded", None), (4, "moved", 10)],
     )
     assert_rows(StoredTable(spark, folder("root/quarantine")).read().select("reason"), [("unknown_change_type",)])
     with pytest.raises(ValueError, match="default conflict policy"):
-        run_rule(table, inbox.stream(), Rule.from_json('{"key": "id", "conflicts": {"on_insert": "patch"}}'), folder("x"))
+        run_rule(
+            table, inbox.stream(), Rule.from_json('{"key": "id", "conflicts": {"on_insert": "patch"}}'), folder("x")
+        )
 
 
 def test_the_ring_continues_its_open_file_and_overwrites_the_oldest(spark, folder, monkeypatch):

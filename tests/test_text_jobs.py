@@ -27,7 +27,9 @@ def test_only_five_characters_are_white_space(spark, folder):
 
 def test_buckets_go_by_bytes_and_are_sorted_across_their_files(spark, folder):
     short, long = [f"{number:05d}" for number in range(60)], ["Belém", *[f"word{number:02d}" for number in range(60)]]
-    jobs.word_count(spark, write_text(folder("in"), words=[", ".join(reversed(short + long))]), folder("out"), short_bytes=5)
+    jobs.word_count(
+        spark, write_text(folder("in"), words=[", ".join(reversed(short + long))]), folder("out"), short_bytes=5
+    )
     assert read_text(folder("out/bucket_no=0")) == [f"{token}\t1" for token in short]
     assert read_text(folder("out/bucket_no=1")) == [f"{token}\t1" for token in long]
 
@@ -35,7 +37,9 @@ def test_buckets_go_by_bytes_and_are_sorted_across_their_files(spark, folder):
 def test_pairs_are_sorted_by_bytes_then_by_number(spark, folder):
     first = ["b, 10", "b, 8", "a, +7", "🍐, 1", "a, 2147483647", "a", "a, 2147483648", "a,  1"]
     second = ["a, 007, more", "～, 1", "a, -2147483648", ", 0", "B, 1"]
-    assert jobs.sort_distinct(spark, write_text(folder("in"), first=first, second=second), folder("out"), folder("bad")) == 3
+    assert jobs.sort_distinct(
+        spark, write_text(folder("in"), first=first, second=second), folder("out"), folder("bad")
+    ) == 3
     expected = [", 0", "B, 1", "a, -2147483648", "a, 7", "a, 2147483647", "b, 8", "b, 10", "～, 1", "🍐, 1"]
     assert read_text(folder("out")) == expected
 
@@ -45,4 +49,7 @@ def test_lines_are_numbered_across_file_splits(spark, folder, configure):
     texts = [f"line {number}" for number in range(1, 61)]
     files = write_text(folder("in"), a=texts[:25], b=texts[25:])
     assert_rows(text.read_numbered_lines(spark, files, across_files=True).drop("file_name"), enumerate(texts, 1))
-    assert_rows(text.read_numbered_lines(spark, files).where("line_no = 25"), [("a.txt", 25, "line 25"), ("b.txt", 25, "line 50")])
+    assert_rows(
+        text.read_numbered_lines(spark, files).where("line_no = 25"),
+        [("a.txt", 25, "line 25"), ("b.txt", 25, "line 50")],
+    )
