@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SALTED_KEYS = 32

@@ -135,6 +135,9 @@ def map_columns(changes: DataFrame, column_map: Mapping[str, str | None]) -> Dat
 
 def add_columns(changes: DataFrame, columns: Sequence[AddedColumn]) -> DataFrame:
     """Add computed columns, which are null for the changes that their rule doesn't cover."""
+    taken = [column.name for column in columns if column.name in changes.columns]
+    if taken:
+        raise ValueError(f"changes already have a column {', '.join(taken)}")
     return changes.withColumns({column.name: column.value() for column in columns}) if columns else changes
 
 

@@ -49,11 +49,11 @@ def token_counts(tallied: DataFrame) -> DataFrame:
     return tallied.where("token IS NOT NULL").select("token", "occurrences")
 
 
-def counters(tallied: DataFrame) -> DataFrame:
-    """One row with the lines, bytes and tokens that went into a ``tally``, and the distinct tokens in it."""
-    return tallied.selectExpr(
-        "coalesce(sum(occurrences) FILTER (WHERE token IS NULL), 0) AS lines_read",
-        "coalesce(sum(line_bytes), 0) AS bytes_read",
-        "coalesce(sum(occurrences) FILTER (WHERE token IS NOT NULL), 0) AS tokens_read",
-        "count(token) AS tokens_written",
-    )
+def counters() -> list[Column]:
+    """Aggregates for the lines, bytes and tokens that went into a ``tally``, and the distinct tokens in it."""
+    return [
+        F.expr("coalesce(sum(if(token IS NULL, occurrences, 0)), 0) AS lines_read"),
+        F.expr("coalesce(sum(line_bytes), 0) AS bytes_read"),
+        F.expr("coalesce(sum(if(token IS NULL, 0, occurrences)), 0) AS tokens_read"),
+        F.expr("count(token) AS tokens_written"),
+    ]

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.execution import concurrently, pin, spread
@@ -12,6 +13,8 @@ from cellwake.operators import tokens
 from cellwake.operators.delimited import parse_pairs
 from cellwake.sources import outputs, text
 
+log = logging.getLogger(__name__)
+
 
 class Counted(NamedTuple):
     """Token counts, and one row with the lines, bytes and tokens that the job read and wrote."""
@@ -35,14 +38,16 @@ def count_tokens(
     With ``short_bytes`` there are two outputs: ``bucket_no=0`` for tokens up to that many bytes, ``bucket_no=1`` for
     the rest. Both are written by many tasks, in order across their files.
     """
-    tallied = pin(tokens.tally(spread(lines), separator))
+    observed = Observation()
+    tallied = pin(tokens.tally(spread(lines), separator).observe(observed, *tokens.counters()))
+    log.info("token count for %s: %s", output, observed.get)
     counts = tokens.token_counts(tallied)
     if short_bytes is None:
         text.write_records(counts.orderBy("token"), output, "\t")
     else:
         counts = counts.withColumn("bucket_no", tokens.length_bucket(F.col("token"), short_bytes))
         text.write_records(counts.orderBy("bucket_no", "token"), output, "\t", split_by="bucket_no")
-    return Counted(counts, tokens.counters(tallied))
+    return Counted(counts, tallied.agg(*tokens.counters()))
 
 
 def sort_distinct(spark: SparkSession, folder: str, output: str, rejects: str) -> int:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.execution import concurrently
+from cellwake.execution import concurrently, pin
 from cellwake.functions.names import in_tables
 from cellwake.operators import reconcile
 from cellwake.operators.changelog import distinct_entries
@@ -46,7 +46,7 @@ def verify_replication(
     Two options leave out differences that are to be expected. With ``families``, only replicated families count. With
     ``before``, only cells and markers of an earlier ``ts`` do, so writes still on their way aren't taken for drift.
 
-    Rows are written to ``rows/status=...``, so those that aren't equal can be read alone, and totals to ``totals``.
+    The rows that aren't equal are written to ``mismatches`` below ``output``, and the totals to ``totals``.
     """
 
     def comparable(cells: DataFrame) -> DataFrame:
@@ -55,9 +55,13 @@ def verify_replication(
             cells = cells.where(F.col("ts") < before)
         return cells if families is None else replicated_cells(cells, families)
 
-    compared = reconcile.compare_rows(comparable(source), comparable(replica))
-    rows = outputs.write(compared, files.join(output, "rows"), split_by="status")
-    return Verification(rows, outputs.write(reconcile.status_totals(rows), files.join(output, "totals")))
+    rows = pin(reconcile.compare_rows(comparable(source), comparable(replica)))
+    totals, _ = concurrently(
+        rows.sparkSession,
+        lambda: outputs.write(reconcile.status_totals(rows), files.join(output, "totals")),
+        lambda: outputs.write(rows.where("status <> 'equal'"), files.join(output, "mismatches")),
+    )
+    return Verification(rows, totals)
 
 
 def repair_replica(source: DataFrame, replica: CellStore, report: str) -> DataFrame:

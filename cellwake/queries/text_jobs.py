@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellwake.execution import scratch_folder
 from cellwake.operators.delimited import parse_pairs
-from cellwake.operators.ordering import number_rows
+from cellwake.operators.tokens import length_bucket
 from cellwake.plans import text_jobs as jobs
 from cellwake.queries.tables import landed_folder, read_table
 from cellwake.sources import text
 
+_SHORT_BYTES = 5
+
 _WORDS_SQL = """
     SELECT unnest(string_split(regexp_replace(line, '(, )+$', ''), ', ')) AS token
     FROM landed_lines WHERE folder = 'words' AND NOT regexp_full_match(line, '(, )+')"""
@@ -26,8 +29,15 @@ WORD_COUNT_SQL = f"SELECT token, count(*) AS occurrences FROM ({_WORDS_SQL}) GRO
 
 def word_count_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same counts in two sorted outputs, for tokens of up to five bytes and for longer ones."""
-    counted = jobs.word_count(spark, landed_folder(spark, data_dir, "words"), scratch_folder(spark), short_bytes=5)
-    return number_rows(counted.counts, ["bucket_no"], ["token"], "ordinal")
+    output = scratch_folder(spark)
+    jobs.word_count(spark, landed_folder(spark, data_dir, "words"), output, short_bytes=_SHORT_BYTES)
+    return (
+        text.read_numbered_lines(spark, output, across_files=True)
+        .withColumn("count", F.substring_index("line", "\t", -1))
+        .selectExpr("left(line, length(line) - length(count) - 1) AS token", "bigint(count) AS occurrences", "line_no")
+        .withColumn("bucket_no", length_bucket(F.col("token"), _SHORT_BYTES))
+        .selectExpr("token", "occurrences", "bucket_no", "line_no AS ordinal")
+    )
 
 
 WORD_COUNT_PARTITIONED_SQL = f"""

@@ -1,3 +1,4 @@
+import json
 import random
 from datetime import datetime
 
@@ -10,6 +11,7 @@ from cellwake.operators.merge import ConflictPolicy, Procedure
 from cellwake.operators.row_changes import OperationCodes
 from cellwake.plans import keyed_tables as jobs
 from cellwake.plans.rules import Rule
+from cellwake.queries.keyed_tables import restock
 from cellwake.schemas import row_changes
 from cellwake.sources.stored_table import StoredTable
 from tests.helpers import PRICE_CHANGES, PRICES, assert_rows, bag, change, frame
@@ -122,6 +124,9 @@ def test_insert_update_and_delete_in_place(spark, folder):
     assert_rows(table.read(), [(101, "🍉", 800.0), (102, "🍓", None), (107, "115.0", 116.0)])
     assert jobs.delete_where(table.read(), "price > 0", table) == 2
     assert_rows(table.read(), [(102, "🍓", None)])
+    assert jobs.delete_where(table.read(), "false", table) == 0
+    assert jobs.delete_where(table.read(), "true", table) == 1
+    assert jobs.update_where(table.read(), "true", {"price": "1"}, table) == 0
 
 
 def test_an_audit_history_takes_each_change_once(spark, folder):
@@ -164,6 +169,11 @@ def test_a_rule_document_shapes_changes_for_its_target(spark):
     )
 
 
+def test_a_rule_document_can_name_a_procedure():
+    conflicts = {"on_insert": "sp", "procedure": {"resolve": "cellwake.queries.keyed_tables:restock"}}
+    assert Rule.from_json(json.dumps({"key": "id", "conflicts": conflicts})).conflicts.procedure == Procedure(restock)
+
+
 @pytest.mark.parametrize(
     ("document", "complaint"),
     [
