@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from cellwake.schemas import CELL, ENTRY_ID
 from cellwake.sources import archive, files, outputs
 from cellwake.sources.cell_store import CellStore
 
+_RUN_SPAN = r"^log_(-?\d+)_(-?\d+)_"
+
 
 class Unpacked(NamedTuple):
     """The readable entries of an archive, and its damaged files."""
@@ -24,14 +27,21 @@ class Unpacked(NamedTuple):
 def archive_log(entries: DataFrame, folder: str, max_file_bytes: int = 64 << 20) -> int:
     """Add the entries that an archive doesn't hold yet, and return their number.
 
-    Existing files are never changed, so a run that was stopped is completed by running it again.
+    Existing files are never changed, so a run that was stopped is completed by running it again. File names tell the
+    span of write times of their run, and only files that may hold some of the entries are searched for them.
     """
     spark = entries.sparkSession
+    files.make_folder(spark, folder)
+    first, last = entries.agg(F.min("write_time"), F.max("write_time")).first()
+    if first is None:
+        return 0
     fresh = distinct_entries(entries)
-    if files.list_names(spark, folder):
-        archived = archive.readable_entries(_scan(spark, folder))
-        fresh = fresh.join(archived.select(*ENTRY_ID), ENTRY_ID, "left_anti")
-    return archive.write_rolling_files(archive.to_frames(fresh), folder, max_file_bytes)
+    if not files.is_empty(spark, folder):
+        start, end = (F.regexp_extract("file_name", _RUN_SPAN, group).try_cast("long") for group in (1, 2))
+        nearby = archive.read_archive_files(spark, folder).where(start.isNull() | ((start <= last) & (end >= first)))
+        fresh = fresh.join(archive.readable_entries(archive.scan_frames(nearby)), ENTRY_ID, "left_anti")
+    prefix = f"log_{first}_{last}_{uuid.uuid4().hex[:12]}"
+    return archive.write_rolling_files(archive.to_frames(fresh), folder, prefix, max_file_bytes)
 
 
 def unpack_archive(spark: SparkSession, source: str | DataFrame, output: str) -> Unpacked:

@@ -111,12 +111,12 @@ def to_frames(entries: DataFrame) -> DataFrame:
     return entries.withColumn("full_name", full_name()).select(*LOG_ORDER, entry).mapInArrow(encode, _FRAMED)
 
 
-def write_rolling_files(framed: DataFrame, folder: str, max_file_bytes: int) -> int:
+def write_rolling_files(framed: DataFrame, folder: str, prefix: str, max_file_bytes: int) -> int:
     """Add frames to a folder as new files and return their number. Only a lone frame may exceed the size limit.
 
     Each task rolls through files of its own, so the rows must be partitioned in a way that a retry repeats.
     """
-    target, run = _prepare(framed.sparkSession, folder), uuid.uuid4().hex[:12]
+    target = _prepare(framed.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def named_frames() -> Iterator[tuple[str, bytes]]:
@@ -126,7 +126,7 @@ def write_rolling_files(framed: DataFrame, folder: str, max_file_bytes: int) ->
                     if size and size + len(frame) > max_file_bytes:
                         number, size = number + 1, 0
                     size += len(frame)
-                    yield f"log-{run}-{task:06d}-{number:05d}.dat", frame
+                    yield f"{prefix}_{task:06d}_{number:05d}.dat", frame
 
         return _write_files(target, named_frames(), {})
 

@@ -43,6 +43,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is missing or holds nothing."""
+    system, location = resolve(spark, folder)
+    return not (system.exists(location) and system.listStatusIterator(location).hasNext())
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, in order; none if it doesn't exist."""
     system, location = resolve(spark, folder)

@@ -37,7 +37,7 @@ def in_key_order(cells: DataFrame, folder_column: str) -> DataFrame:
 
 def write_key_ranges(cells: DataFrame, folder: str, split_keys: Sequence[bytes], overwrite: bool = False) -> int:
     """Write the cells of one table as ``range_no=N`` folders and return how many were written."""
-    if not overwrite and files.list_names(cells.sparkSession, folder):
+    if not overwrite and not files.is_empty(cells.sparkSession, folder):
         raise FileExistsError(f"{folder} already holds a table")
     written = Observation()
     ranged = in_key_order(cells.select(*CELL, range_number(split_keys).alias("range_no")), "range_no")

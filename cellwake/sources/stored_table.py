@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,7 +41,8 @@ class _Manifest:
 class StoredTable:
     """A table at ``path``, optionally split by the string column ``partition_by``, which only names the folders.
 
-    With a ``schema``, a table that was never written reads as empty; without one, that is an error.
+    With a ``schema``, a table that was never written reads as empty; without one, that is an error. When a partition
+    has more than ``max_folders`` folders, the smaller half is merged, so a stream of small writes stays cheap to read.
     """
 
     def __init__(
@@ -51,12 +52,14 @@ class StoredTable:
         schema: str | StructType | None = None,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        max_folders: int | None = 32,
     ):
         self.spark = spark
         self.path = path
         self._schema = schema
         self._partition_by = partition_by
         self._format = file_format
+        self._max_folders = max_folders
         self._last_read = _Manifest()
 
     @property
@@ -126,6 +129,9 @@ class StoredTable:
             folders[name] = [*folders.get(name, []), folder]
         delivered = manifest.delivered | ({delivery.stream_id: delivery.batch_id} if delivery else {})
         self._commit(replace(manifest, schema=schema.jsonValue(), folders=folders, delivered=delivered), properties)
+        for name, listed in folders.items():
+            if self._max_folders and len(listed) > self._max_folders:
+                self._merge_small_folders(name)
 
     def alter(self, properties: Mapping[str, Any], drop_partitions: Iterable[str] = ()) -> None:
         """Set properties and drop partitions without writing rows."""
@@ -147,12 +153,24 @@ class StoredTable:
         """A pattern for following the table as a file stream. It also matches writes that were retried."""
         return files.join(self.path, "data", "*", *([f"{self._partition_by}=*"] if self._partition_by else []))
 
+    def _merge_small_folders(self, partition: str) -> None:
+        manifest = self._manifest()
+        paths = {folder: files.join(self.path, folder) for folder in manifest.folders[partition]}
+        by_size = sorted(paths, key=lambda folder: files.total_bytes(self.spark, paths[folder]), reverse=True)
+        kept, small = by_size[: len(paths) // 2], by_size[len(paths) // 2 :]
+        rows = self.spark.read.load(
+            [paths[folder] for folder in small], self._format, StructType.fromJson(manifest.schema)
+        )
+        merged = self._write(rows.hint("rebalance"), partition if self._partition_by else None)
+        self._commit(replace(manifest, folders={**manifest.folders, partition: [*kept, merged[partition]]}), None)
+
     def _write(self, rows: DataFrame, into: str | None) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         if into is None:
             rows.write.save(files.join(self.path, folder), self._format, partitionBy=self._partition_by)
         else:
-            rows.write.save(files.join(self.path, folder, f"{self._partition_by}={into}"), self._format)
+            name = f"{self._partition_by}={quote(into, safe='') or _EMPTY_PARTITION}"
+            rows.write.save(files.join(self.path, folder, name), self._format)
         return self._folders_of(folder)
 
     def _folders_of(self, write: str) -> dict[str, str]:

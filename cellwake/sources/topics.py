@@ -43,7 +43,8 @@ class TopicStore:
     def __init__(self, spark: SparkSession, root: str, partitions: int = 8):
         self._spark = spark
         self._partitions = partitions
-        self._stored = StoredTable(spark, root, TOPIC_RECORDS, partition_by="of_topic")
+        # Folders aren't merged, because readers that follow the files would take the merged ones for new records.
+        self._stored = StoredTable(spark, root, TOPIC_RECORDS, partition_by="of_topic", max_folders=None)
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         if self._stored.holds(delivery):

@@ -12,7 +12,6 @@ from cellwake.sources import files
 from cellwake.sources.stored_table import Delivery, StoredTable
 
 _MAX_RECENT_SHARE = 0.25
-_MAX_RECENT_FOLDERS = 24
 
 
 class UpsertTable:
@@ -44,8 +43,6 @@ class UpsertTable:
         self._stored.append(self._latest(rows), delivery, into="recent")
         if self._bytes("recent") > _MAX_RECENT_SHARE * self._bytes("base"):
             self.load(self._stored.read())
-        elif len(self._stored.folders(["recent"])) > _MAX_RECENT_FOLDERS:
-            self._stored.replace(self._latest(self._stored.read(["recent"])), ["recent"], into="recent")
 
     def rows(self) -> DataFrame:
         """The current rows, each with its ``_version``."""

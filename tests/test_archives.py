@@ -41,7 +41,7 @@ def test_no_tail_harms_the_entries_before_it(noise, cut):
 
 
 def test_files_are_bounded_and_a_second_run_adds_only_new_entries(spark, folder):
-    entries = [entry(seq, [cell(value=b"v" * 100)]) for seq in range(30)]
+    entries = [entry(seq, [cell(value=b"v" * 100)], write_time=seq - 12) for seq in range(30)]
     assert jobs.archive_log(frame(spark, entries[:20] * 2, ENTRIES), folder("archive"), max_file_bytes=500) == 20
     assert jobs.archive_log(frame(spark, entries[10:], ENTRIES), folder("archive"), max_file_bytes=500) == 10
     assert jobs.archive_log(frame(spark, entries, ENTRIES), folder("archive")) == 0

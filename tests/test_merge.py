@@ -115,7 +115,7 @@ def test_insert_update_and_delete_in_place(spark, folder):
     table.replace(frame(spark, [(101, "🍉", 800.0), (102, "🍓", None)], PRICES))
     offered = [(1, 107, None, 1.0), (2, 107, "🍐", 115.0), (3, 107, "", 2.0), (4, 101, "", 2.0), (5, None, "", 2.0)]
     candidates = frame(spark, offered, f"seq INT, {PRICES}")
-    judged = jobs.insert_rows(table.read(), candidates, ["id"], ["title"], "seq", table, folder("rejects"))
+    judged = jobs.insert_rows(table, candidates, ["id"], ["title"], "seq", folder("rejects"))
     assert_rows(
         judged.select("seq", "outcome"),
         enumerate(["null_violation", "inserted", "duplicate_key", "duplicate_key", "null_violation"], 1),

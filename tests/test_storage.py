@@ -11,7 +11,7 @@ from cellwake.operators.routing import Scope
 from cellwake.operators.row_changes import TableMapping
 from cellwake.plans import snapshots as jobs
 from cellwake.schemas import CELLS, FAMILIES
-from cellwake.sources import files, outputs, upsert_table
+from cellwake.sources import files, outputs
 from cellwake.sources.cell_store import CellStore
 from cellwake.sources.snapshots import SnapshotRoot
 from cellwake.sources.stored_table import Delivery, StoredTable
@@ -50,6 +50,17 @@ def test_a_stored_table_changes_all_at_once_and_only_once(spark, folder):
     assert len(table.unused_folders()) == 3 and not set(table.unused_folders()) & set(table.folders())
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_small_folders_are_merged_and_large_ones_left_alone(spark, folder, partition_by):
+    table = StoredTable(spark, folder("table"), partition_by=partition_by, max_folders=2)
+    table.append(spark.range(4, 5000).selectExpr("id", "'a:b' AS part"))
+    (large,) = table.folders()
+    for batch_id in range(4):
+        table.append(spark.range(batch_id, batch_id + 1).selectExpr("id", "'a:b' AS part"), Delivery("s", batch_id))
+    assert len(table.folders()) == 2 and large in table.folders() and table.holds(Delivery("s", 3))
+    assert_rows(table.read().select("id"), [(number,) for number in range(5000)])
+
+
 def test_a_document_is_never_overwritten(spark, folder):
     files.create_json(spark, folder("state.json"), {"writer": "é"})
     with pytest.raises(FileExistsError):
@@ -85,19 +96,18 @@ def test_collecting_fails_beyond_its_bound(spark):
         execution.collect_bounded(spark.range(3), "numbers", limit=2)
 
 
-def test_small_upserts_leave_the_base_alone_and_tombstones_survive_merging(spark, folder, monkeypatch):
+def test_small_upserts_leave_the_base_alone_and_tombstones_survive_merging(spark, folder):
     def rows(count, version, deleted):
         return spark.range(count).selectExpr(
             "id", "sha2(string(id), 256) text", f"{version} _version", f"{deleted} _deleted"
         )
 
-    monkeypatch.setattr(upsert_table, "_MAX_RECENT_FOLDERS", 1)
     table, layers = UpsertTable(spark, folder("table"), ["id"]), StoredTable(spark, folder("table"))
     table.load(rows(2000, 0, False))
     base = layers.folders(["base"])
     table.upsert(rows(2, 5, True))
     table.upsert(rows(1, 6, False))
-    assert layers.folders(["base"]) == base and len(layers.folders(["recent"])) == 1
+    assert layers.folders(["base"]) == base
     assert_rows(table.rows().where("id < 3").select("id", "_version"), [(0, 6), (2, 0)])
     table.upsert(rows(2000, 1, False))
     assert layers.partitions() == ["base"]
