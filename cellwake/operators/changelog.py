@@ -9,20 +9,13 @@ from pyspark.sql.types import MapType
 from cellwake.functions.names import split_full_name
 from cellwake.schemas import DELETE, DELETE_FAMILY, ENTRY, ENTRY_ID, PUT, TABLE, UPSERT
 
-_HEADER_BLOCK = 256
-
-# Running sum of the headers' cell counts, from 0. Appending to an array copies it, so the sums grow block by block.
-_CELL_BOUNDS = f"""
-    aggregate(sequence(1, size(headers), {_HEADER_BLOCK}), array(0L), (bounds, first) -> concat(
-        slice(bounds, 1, first - 1),
-        aggregate(slice(cell_counts, first, {_HEADER_BLOCK}), array(element_at(bounds, -1)),
-                  (block, cell_count) -> array_append(block, element_at(block, -1) + greatest(cell_count, 0)))))"""
+_HEADER_BLOCK = 128
 
 _HEADERS_WITH_CELLS = """
     transform(headers, (header, n) -> struct(
         header,
-        transform(array_repeat(0, int(greatest(least(bounds[n + 1], size(cells)) - bounds[n], 0))),
-                  (unused, pos) -> cells[int(bounds[n]) + pos]) AS cells))"""
+        transform(array_repeat(0, int(greatest(least(header.cell_count, size(cells) - starts[n]), 0))),
+                  (unused, pos) -> cells[int(starts[n]) + pos]) AS cells))"""
 
 _CELL_BYTES = """
     aggregate(cells, 0L, (total, cell) -> total + octet_length(cell.row_key) + octet_length(cell.family)
@@ -35,11 +28,19 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
 
 
 def assemble_entries(batches: DataFrame) -> DataFrame:
-    """One entry per header, holding the next ``cell_count`` cells of its batch, or those left. Needs no shuffle."""
+    """One entry per header, holding the next ``cell_count`` cells of its batch, or those left. Needs no shuffle.
+
+    A header's cells start at the sum of the counts before it. That sum is taken first over blocks of headers and then
+    within each block, because a running sum over one long array takes quadratic time.
+    """
+    blocks = f"""transform(sequence(0, size(headers) - 1, {_HEADER_BLOCK}), first -> transform(
+        sequence(first, least(first + {_HEADER_BLOCK}, size(headers)) - 1), n -> headers[n].cell_count))"""
+    block_totals = "transform(blocks, block -> aggregate(block, 0L, (total, cell_count) -> total + cell_count))"
+    block_starts, within_block = _sums_before(block_totals, "0L"), _sums_before("block", "start")
     return (
         batches.where("size(headers) > 0")
-        .selectExpr("*", "headers.cell_count AS cell_counts")
-        .selectExpr("*", f"{_CELL_BOUNDS} AS bounds")
+        .selectExpr("*", f"{blocks} AS blocks")
+        .selectExpr("*", f"flatten(zip_with(blocks, {block_starts}, (block, start) -> {within_block})) AS starts")
         .selectExpr("batch_id", "sender_id", f"posexplode({_HEADERS_WITH_CELLS}) AS (header_no, entry)")
         .selectExpr("batch_id", "sender_id", "header_no", "entry.header.*", "false AS replay", "entry.cells")
         .withColumns(split_full_name("full_name"))
@@ -143,3 +144,9 @@ def changes_to_cells(changes: DataFrame) -> DataFrame:
             "binary(column.value) AS value",
         )
     )
+
+
+def _sums_before(numbers: str, start: str) -> str:
+    """SQL for an array that has, for each of the numbers, ``start`` plus the sum of those before it."""
+    return f"""aggregate({numbers}, array({start}), (sums, number) -> array_append(sums, element_at(sums, -1) + number),
+                         sums -> slice(sums, 1, size(sums) - 1))"""

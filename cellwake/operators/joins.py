@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,33 +13,26 @@ MAX_BROADCAST_BYTES = 32 << 20
 _SALTED_KEYS = 32
 
 
-class Salt(NamedTuple):
-    """The hashes of a join's hottest keys, and the columns by which their rows are spread."""
-
-    hot_hashes: list[int]
-    spread_by: Sequence[str]
-
-
-def find_salt(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> Salt:
-    """Find the most frequent keys with a sketch, in one pass over the key columns."""
-    hottest = rows.agg(F.expr(f"approx_top_k(xxhash64({', '.join(keys)}), {_SALTED_KEYS}).item"))
-    return Salt(hottest.first()[0], spread_by)
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the most frequent keys, found with a sketch in one pass over the key columns."""
+    return rows.agg(F.expr(f"approx_top_k(xxhash64({', '.join(keys)}), {_SALTED_KEYS}).item")).first()[0]
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salt: Salt | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", salted: Sequence[int] = ()
 ) -> DataFrame:
     """Join so that no key need end up in a single task.
 
-    With a salt, each hot key is spread over as many lanes as there are shuffle partitions, and its lookup row is copied
-    to each. Any other key has its hash as its only lane. That still matters: adaptive execution splits a skewed key
-    only if no aggregate before or after the join shares its partitioning, and the extra key column ensures that.
+    Each of the ``salted`` keys, from ``hot_keys``, gets as many lanes as there are shuffle partitions: every input
+    partition sends its rows down a lane of its own, and the lookup row is copied to all. Any other key has its hash as
+    its only lane. That still matters: adaptive execution splits a skewed key only if no aggregate before or after the
+    join shares its partitioning, and the extra key column ensures that.
     """
     row_lane = lookup_lane = key_hash = F.expr(f"xxhash64({', '.join(keys)})")
-    if salt is not None:
-        lanes, hot = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key_hash.isin(salt.hot_hashes)
-        row_lane = F.when(hot, F.pmod(F.xxhash64(*salt.spread_by), F.lit(lanes))).otherwise(key_hash)
-        lookup_lane = F.explode(F.when(hot, F.expr(f"sequence(0L, {lanes - 1})")).otherwise(F.array(key_hash)))
+    if salted:
+        lanes, is_hot = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key_hash.isin(list(salted))
+        row_lane = F.when(is_hot, F.spark_partition_id() % lanes).otherwise(key_hash)
+        lookup_lane = F.explode(F.when(is_hot, F.expr(f"sequence(0L, {lanes - 1})")).otherwise(F.array(key_hash)))
     joined = rows.withColumn("_lane", row_lane).join(lookup.withColumn("_lane", lookup_lane), ["_lane", *keys], how)
     return joined.drop("_lane")
 

@@ -53,9 +53,8 @@ def parse_members(lines: DataFrame, schema: str, shape: str) -> DataFrame:
     listed = {
         "object": "array(struct('' AS key, document AS value))",
         "array": "transform(document, (member, index) -> struct(string(index) AS key, member AS value))",
-        "map": """if(size(array_distinct(labels)) = size(labels), map_entries(document),
-                     filter(map_entries(document), (member, index) ->
-                            index = size(labels) - array_position(labels, member.key)))""",
+        "map": """transform(filter(labels, (label, n) -> get(labels, n + 1).key IS DISTINCT FROM label.key),
+                            label -> entries[label.index])""",
     }
 
     def typed(member: Column) -> Column:
@@ -69,7 +68,8 @@ def parse_members(lines: DataFrame, schema: str, shape: str) -> DataFrame:
 
     parsed = lines.withColumn("document", strict_json.parse(F.col("line"), _SHAPES[shape].format(member_type)))
     if shape == "map":
-        parsed = parsed.withColumn("labels", F.reverse(F.map_keys("document")))
+        sorted_labels = "sort_array(transform(entries, (entry, index) -> struct(entry.key AS key, index AS index)))"
+        parsed = parsed.withColumn("entries", F.map_entries("document")).withColumn("labels", F.expr(sorted_labels))
     return (
         parsed.select(*lines.columns, F.transform(F.expr(listed[shape]), typed).alias("members"))
         .selectExpr("*", "if(forall(members, member -> member IS NOT NULL), NULL, 'malformed') AS reason")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.operators.joins import find_salt, lookup_join
+from cellwake.operators.joins import hot_keys, lookup_join
 from cellwake.operators.visibility import current_cells
 from cellwake.operators.wide_tables import count_rows
 from cellwake.schemas import CELL, COLUMN, ROW, TABLE
@@ -71,6 +71,6 @@ def repaired(source: DataFrame, replica: DataFrame, drift: DataFrame) -> DataFra
     Adding cells wouldn't do: a newer Put or a stray marker on the replica would still win.
     """
     rows = drift.select(*ROW).distinct()
-    salt = find_salt(source.select(*ROW).unionByName(replica.select(*ROW)), ROW, ["qualifier", "ts", "seq"])
-    agreeing = lookup_join(replica.select(*CELL), rows, ROW, "left_anti", salt)
-    return agreeing.unionByName(lookup_join(source.select(*CELL), rows, ROW, "left_semi", salt))
+    hot = hot_keys(source.select(*ROW).unionByName(replica.select(*ROW)), ROW)
+    agreeing = lookup_join(replica.select(*CELL), rows, ROW, "left_anti", hot)
+    return agreeing.unionByName(lookup_join(source.select(*CELL), rows, ROW, "left_semi", hot))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.execution import evaluated_once, map_concurrently
-from cellwake.operators.joins import Salt, find_salt, lookup_join
+from cellwake.operators.joins import hot_keys, lookup_join
 from cellwake.schemas import (
     COLUMN,
     DELETE_COLUMN,
@@ -65,13 +65,11 @@ def versions(cells: DataFrame) -> DataFrame:
     """One Put per column and ``ts``, the one with the greatest (seq, pos, value), and whether it is ``hidden``."""
     puts = cells.where(f"cell_type = '{PUT}'")
     distinct = puts.groupBy("ts", *COLUMN).agg(F.expr("max(struct(seq, pos, value)) AS version"))
-
-    def salt(marker_type: str) -> tuple[str, Salt]:
-        return marker_type, find_salt(puts, _MARKER_KEYS[marker_type], spread_by=["ts", "qualifier"])
-
     # Here all versions of a hot row meet the markers that reach back in time, so those joins are salted.
-    salts = dict(map_concurrently(cells.sparkSession, salt, [DELETE_FAMILY, DELETE_COLUMN]))
-    return _flag_hidden(distinct.select(*COLUMN, "ts", "version.*"), _newest_markers(cells), _MARKER_KEYS, salts)
+    reaching_back = [_MARKER_KEYS[DELETE_FAMILY], _MARKER_KEYS[DELETE_COLUMN]]
+    hot_families, hot_columns = map_concurrently(cells.sparkSession, lambda keys: hot_keys(puts, keys), reaching_back)
+    salted = {DELETE_FAMILY: hot_families, DELETE_COLUMN: hot_columns}
+    return _flag_hidden(distinct.select(*COLUMN, "ts", "version.*"), _newest_markers(cells), _MARKER_KEYS, salted)
 
 
 def _resolve(cells: DataFrame, ranked_by: str, winner_columns: str) -> DataFrame:
@@ -108,13 +106,13 @@ def _newest_markers(cells: DataFrame) -> DataFrame:
 
 
 def _flag_hidden(
-    puts: DataFrame, markers: DataFrame, marker_types: Collection[str], salts: Mapping[str, Salt] | None = None
+    puts: DataFrame, markers: DataFrame, marker_types: Collection[str], salted: Mapping[str, list[int]] | None = None
 ) -> DataFrame:
     """Add ``hidden``: whether a marker of one of the types hides the Put."""
     joined = puts
     for marker_type in marker_types:
         keys = _MARKER_KEYS[marker_type]
         of_type = markers.where(f"cell_type = '{marker_type}'").selectExpr(*keys, f"marker_ts AS {marker_type}_ts")
-        joined = lookup_join(joined, of_type, keys, salt=(salts or {}).get(marker_type))
+        joined = lookup_join(joined, of_type, keys, salted=(salted or {}).get(marker_type, ()))
     hidden = " OR ".join(f"ts <= {marker_type}_ts" for marker_type in marker_types)
     return joined.selectExpr(*puts.columns, f"({hidden}) IS TRUE AS hidden")

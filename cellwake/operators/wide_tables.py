@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cellwake.execution import collect_bounded, union_all
 from cellwake.functions.names import TableName
-from cellwake.operators.joins import find_salt, lookup_join, narrowed_to
+from cellwake.operators.joins import hot_keys, lookup_join, narrowed_to
 from cellwake.operators.visibility import current_cells, current_times, live_rows
 from cellwake.schemas import CELL, COLUMN, DELETE_FAMILY, ROW, ROW_FAMILY, TABLE
 
@@ -36,7 +36,7 @@ def row_markers(cells: DataFrame, rows: DataFrame, ts: int) -> DataFrame:
 def get_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``found`` and the current ``ts`` and ``value`` to each request for a column."""
     current = current_cells(narrowed_to(cells, requests, ROW_FAMILY)).select(*COLUMN, "ts", "value")
-    answered = lookup_join(requests, current, COLUMN, salt=find_salt(requests, COLUMN, requests.columns))
+    answered = lookup_join(requests, current, COLUMN, salted=hot_keys(requests, COLUMN))
     return answered.withColumn("found", F.col("ts").isNotNull())
 
 

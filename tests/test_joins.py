@@ -11,15 +11,15 @@ LABELS = {"hot": "h", **{f"key {number}": str(number) for number in range(0, 150
 @pytest.fixture
 def sides(spark, configure, many_partitions):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    return frame(spark, ROWS, SCHEMA), frame(spark, LABELS.items(), "key STRING, label STRING")
+    return frame(spark, ROWS, SCHEMA).repartition(8), frame(spark, LABELS.items(), "key STRING, label STRING")
 
 
 def test_a_salted_join_spreads_its_hot_key_and_loses_nothing(sides):
-    salt = joins.find_salt(sides[0], ["key"], ["seq"])
-    joined = joins.lookup_join(*sides, ["key"], salt=salt)
+    hot = joins.hot_keys(sides[0], ["key"])
+    joined = joins.lookup_join(*sides, ["key"], salted=hot)
     assert_rows(joined, [(key, seq, LABELS.get(key)) for key, seq in ROWS])
     assert max(bag(joined.selectExpr("spark_partition_id() AS task", "label"), "task").values()) < len(ROWS) / 2
-    assert_rows(joins.lookup_join(*sides, ["key"], "left_anti", salt), [row for row in ROWS if row[0] not in LABELS])
+    assert_rows(joins.lookup_join(*sides, ["key"], "left_anti", hot), [row for row in ROWS if row[0] not in LABELS])
 
 
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_BYTES"])
