@@ -27,6 +27,7 @@ from cellwake.plans import (
     changelog,
     columns,
     extracts,
+    full_sync,
     keyed_tables,
     loading,
     snapshots,
@@ -55,6 +56,7 @@ JOBS = {
     "load-cells": Job(wide_tables.load_cells),
     "drop-tables": Job(wide_tables.drop_tables),
     "put-rows": Job(wide_tables.put_rows),
+    "put-nested-rows": Job(wide_tables.put_nested_rows),
     "put-cells": Job(wide_tables.put_cells),
     "replay-log": Job(wide_tables.replay_log),
     "convert-upserts": Job(wide_tables.convert_upserts),
@@ -78,7 +80,7 @@ JOBS = {
     "export-snapshots": Job(snapshots.export_snapshots),
     "restore-snapshots": Job(snapshots.restore_snapshots),
     "rename-tables": Job(snapshots.rename_tables),
-    "full-sync": Job(snapshots.full_sync),
+    "full-sync": Job(full_sync.full_sync),
     "compare-row-counts": Job(reconcile.compare_row_counts),
     "verify-replication": Job(verification.verify_replication),
     "repair-replica": Job(verification.repair_replica),
@@ -102,6 +104,7 @@ JOBS = {
     "reload-packages": Job(extracts.reload_packages),
     "load-extract-changes": Job(extracts.load_changes),
     "merge-extract-deltas": Job(extracts.merge_deltas),
+    "check-extract-deltas": Job(extracts.check_deltas),
     "export-extract-json": Job(extracts.export_json),
     "insert-rows": Job(keyed_tables.insert_rows),
     "update-where": Job(keyed_tables.update_where),

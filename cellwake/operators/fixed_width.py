@@ -32,7 +32,7 @@ from cellwake.schemas import DELETE, INSERT, PACKAGE_ID, RECORD_ID, UPDATE
 # The only type codes that become numbers in JSON. Fields of any other type stay text there.
 _JSON_NUMBER_CODES = ("INT4", "INT8", "DEC", "FLTP")
 
-_CHANGE_TYPES = f"map('C', '{INSERT}', 'U', '{UPDATE}', 'D', '{DELETE}')"
+_CHANGE_TYPE = f"map('C', '{INSERT}', 'U', '{UPDATE}', 'D', '{DELETE}')[fields.{CHANGE_MODE_FIELD}]"
 
 
 def reassemble(fragments: DataFrame, layouts: Iterable[Layout]) -> DataFrame:
@@ -131,7 +131,7 @@ def to_changes(decoded: DataFrame, layout: Layout) -> DataFrame:
     return (
         decoded.withColumns(
             {
-                "change_type": F.expr(f"{_CHANGE_TYPES}[fields.{CHANGE_MODE_FIELD}]"),
+                "change_type": F.expr(_CHANGE_TYPE),
                 "key_names": F.lit([field.name for field in layout.key_fields]).cast("array<string>"),
             }
         )
@@ -154,6 +154,15 @@ def to_upserts(sound: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def to_history(sound: DataFrame, layout: Layout) -> DataFrame:
+    """Sound records as input for ``merge.find_conflicts``, ordered by their place in the extracts."""
+    return sound.selectExpr(
+        f"struct({', '.join(map(_value_of, layout.key_fields))}) AS id",
+        f"struct({', '.join(RECORD_ID)}) AS seq",
+        f"{_CHANGE_TYPE} AS action",
+    )
+
+
 def _convert(records: DataFrame, fields: Sequence[Field], broken: list[str], faults: dict[str, str]) -> DataFrame:
     """Slice and type the fields. ``broken`` and ``faults`` are conditions on the array ``texts`` and on ``fields``.
 

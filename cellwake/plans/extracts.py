@@ -13,6 +13,7 @@ from cellwake.functions.names import quoted
 from cellwake.operators import fixed_width
 from cellwake.operators.joins import summary_join
 from cellwake.operators.layouts import Layout
+from cellwake.operators.merge import find_conflicts
 from cellwake.schemas import PACKAGE_ID, RECORD_ID
 from cellwake.sources import files, outputs, text
 from cellwake.sources.record_store import RecordStore, extractor_folder
@@ -104,6 +105,22 @@ def merge_deltas(fragments: DataFrame, layouts: Sequence[Layout], root: str) ->
     return _for_each(spark, layouts, merge)
 
 
+def check_deltas(fragments: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The records, from the newest full extraction on, that create a present key or update or delete an absent one.
+
+    A merge accepts them silently, but they point to packages that were lost or to records in quarantine.
+    """
+    pointers = newest_full_pointers(fragments, layouts)
+
+    def conflicts(layout: Layout) -> DataFrame:
+        merged = fragments.where(F.col("pointer") >= pointers.get(layout.extractor, ""))
+        sound = fixed_width.decode(merged, layout, require_key=True).where("fault IS NULL")
+        history = pin(fixed_width.to_history(sound, layout))
+        return find_conflicts(history, updates_insert=True).select("seq.*", "conflict")
+
+    return union_all(map_concurrently(fragments.sparkSession, conflicts, layouts))
+
+
 def export_json(
     fragments: DataFrame, layouts: Sequence[Layout], output: str, rejects: str, mode: str | None = None
 ) -> None:

@@ -1,4 +1,4 @@
-"""Jobs that copy whole tables: snapshot, export, restore, rename and full sync.
+"""Jobs that copy whole tables: snapshot, export, restore and rename.
 
 Each step is one Spark job however many tables it covers, copies cells as they are without a shuffle, and takes effect
 all at once. Running a step again gives the same outcome.
@@ -6,43 +6,32 @@ all at once. Running a step again gives the same outcome.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.execution import small_table
 from cellwake.functions.names import TableName, lookup, lookup_table, qualified_name
-from cellwake.operators.routing import Scope
-from cellwake.operators.row_changes import TableMapping
-from cellwake.operators.wide_tables import count_rows
-from cellwake.schemas import CELL, PUT, TABLE
-from cellwake.sources import outputs
+from cellwake.schemas import PUT, TABLE
 from cellwake.sources.cell_store import CellSource, CellStore
 from cellwake.sources.snapshots import Snapshot, SnapshotRoot, snapshot_name
 
-log = logging.getLogger(__name__)
-
-ERROR_POLICIES = ("continue", "stop_table", "stop_run")
-# Short spellings of the policies that existing rule documents use.
-_ERROR_POLICY_ALIASES = {"stoptabld": "stop_table", "stopld": "stop_run"}
-
-_IS_WHOLE_CELL = " AND ".join(f"{name} IS NOT NULL" for name in CELL)
-_SYNC_REPORT = (
-    "source_name STRING, snapshot_name STRING, target_name STRING, namespace STRING, table_name STRING, error STRING"
-)
-
 
 def create_snapshots(
-    source: CellSource, root: SnapshotRoot, day: date, tables: Sequence[str] | None = None
+    source: CellSource, root: SnapshotRoot, day: date, tables: Sequence[str] | None = None, condition: str = "true"
 ) -> list[str]:
-    """Freeze some or all tables under names that end in the date, and return the names."""
+    """Freeze some or all tables under names that end in the date, and return the names.
+
+    Nothing is resolved: every stored cell that meets the SQL ``condition`` is copied.
+    """
     selected = source.tables() if tables is None else source.require(tables)
-    return _snapshot(source, root, day, selected, source.cells(selected))
+    names, settings = {table: snapshot_name(table, day) for table in selected}, source.settings()
+    if len(set(names.values())) < len(names):
+        raise ValueError("two of the tables would have the same snapshot name")
+    snapshots = {name: Snapshot(table, settings.get(table, [])) for table, name in names.items()}
+    root.save(snapshots, source.cells(selected).where(condition).withColumn("snapshot_name", lookup_table(names)))
+    return list(snapshots)
 
 
 def describe_snapshots(root: SnapshotRoot) -> DataFrame:
@@ -94,88 +83,6 @@ def rename_tables(store: CellStore, renames: Mapping[str, str]) -> None:
     store.replace_tables([*tables, *tables.values()], cells, moved_settings)
 
 
-def full_sync(
-    source: CellSource,
-    source_root: SnapshotRoot,
-    target_root: SnapshotRoot,
-    target: CellStore,
-    day: date,
-    scope: Scope = Scope(),
-    mapping: TableMapping = TableMapping(),
-    on_error: str = "stop_table",
-    rejects: str | None = None,
-) -> DataFrame:
-    """Copy the tables in scope to a peer by snapshot, export and restore, under their mapped names.
-
-    A table fails if it doesn't exist, can't be read or has a cell with a null field. Under ``stop_table`` its target
-    stays as it was and the others go on; ``continue`` also copies a table without its broken cells, which go to
-    ``rejects``; ``stop_run`` raises the error and restores nothing.
-
-    The report gives each table's ``success``, any ``error``, and the live rows of the restored table or -1.
-    """
-    on_error = _ERROR_POLICY_ALIASES.get(on_error, on_error)
-    if on_error not in ERROR_POLICIES:
-        raise ValueError(f"on_error must be one of {', '.join(ERROR_POLICIES)}, not {on_error!r}")
-    if on_error == "continue" and rejects is None:
-        raise ValueError("on_error continue needs a rejects folder")
-
-    def copy(tables: list[TableName]) -> None:
-        check = _IS_WHOLE_CELL if on_error == "continue" else f"if({_IS_WHOLE_CELL}, true, raise_error('broken cell'))"
-        names = _snapshot(source, source_root, day, tables, source.cells(tables).where(check))
-        export_snapshots(source_root, target_root, names)
-        restore_snapshots(target_root, target, {name: targets[table].qualified for name, table in zip(names, tables)})
-
-    def copy_isolating_failures(tables: list[TableName]) -> None:
-        try:
-            copy(tables)
-        except (PySparkException, Py4JJavaError) as error:
-            if on_error == "stop_run":
-                raise
-            if len(tables) == 1:
-                log.exception("full sync of %s failed", tables[0])
-                errors[tables[0]] = str(error).splitlines()[0]
-            else:
-                copy_isolating_failures(tables[: len(tables) // 2])
-                copy_isolating_failures(tables[len(tables) // 2 :])
-
-    existing = source.tables()
-    targets = {table: new for table in scope.select(existing) if (new := mapping.target_of(table))}
-    if on_error == "stop_run":
-        source.require(targets)
-    errors = {table: "no such table" for table in targets if table not in existing}
-    present = [table for table in targets if table not in errors]
-    if present:
-        copy_isolating_failures(present)
-    copied = [table for table in targets if table not in errors]
-    if on_error == "continue":
-        outputs.set_aside(source.cells(copied).where(f"NOT ({_IS_WHOLE_CELL})"), rejects)
-
-    rows = [(str(old), snapshot_name(old, day), str(new), *new, errors.get(old)) for old, new in targets.items()]
-    return (
-        small_table(source.spark, rows, _SYNC_REPORT)
-        .join(count_rows(target.cells(targets[table] for table in copied)), TABLE, "left")
-        .selectExpr(
-            "source_name",
-            "snapshot_name",
-            "target_name",
-            "error IS NULL AS success",
-            "if(error IS NULL, coalesce(row_count, 0), -1) AS row_count",
-            "error",
-        )
-    )
-
-
-def _snapshot(
-    source: CellSource, root: SnapshotRoot, day: date, tables: list[TableName], cells: DataFrame
-) -> list[str]:
-    names, settings = {table: snapshot_name(table, day) for table in tables}, source.settings()
-    if len(set(names.values())) < len(names):
-        raise ValueError("two of the tables would have the same snapshot name")
-    snapshots = {name: Snapshot(table, settings.get(table, [])) for table, name in names.items()}
-    root.save(snapshots, cells.withColumn("snapshot_name", lookup_table(names)))
-    return list(snapshots)
-
-
 def _renamed(cells: DataFrame, key: Column, tables: Mapping[str, TableName]) -> DataFrame:
     if len(set(tables.values())) < len(tables):
         raise ValueError("two sources have the same target table")

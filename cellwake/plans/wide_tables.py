@@ -37,6 +37,11 @@ def put_rows(store: CellStore, rows: DataFrame, table: str, key: str, families:
     store.append(row_forms.rows_to_cells(rows, table, key, families, ts))
 
 
+def put_nested_rows(store: CellStore, rows: DataFrame, ts: int) -> None:
+    """Store rows that map family to qualifier to value, as ``export_nested_rows`` writes them."""
+    store.append(row_forms.nested_rows_to_cells(rows, ts))
+
+
 def put_cells(store: CellStore, cells: DataFrame) -> DataFrame:
     """Add the Puts among some cells, and return every current cell with the effect that this had on it."""
     before = store.cells()

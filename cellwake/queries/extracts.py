@@ -156,6 +156,11 @@ def merge_extract_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.alias("posting").selectExpr(*_flat_columns("posting", _layout_of(layouts, "POSTING")))
 
 
+def check_extract_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that don't fit their extractor's table at their moment, a sign that earlier ones are missing."""
+    return jobs.check_deltas(*_inputs(spark, data_dir))
+
+
 def stream_delta_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind and key of every change that a subscriber to all extractors receives."""
     _, layouts = _inputs(spark, data_dir)

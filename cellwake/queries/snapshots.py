@@ -11,6 +11,7 @@ from cellwake.execution import concurrently, scratch_folder
 from cellwake.operators.routing import Scope
 from cellwake.operators.row_changes import TableMapping
 from cellwake.operators.wide_tables import describe_tables
+from cellwake.plans import full_sync as sync_job
 from cellwake.plans import snapshots as jobs
 from cellwake.queries import views
 from cellwake.queries.tables import read_table, store_by_table
@@ -121,7 +122,7 @@ RENAME_TABLE_SQL = f"""
 def full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of copying every listed table, and one that doesn't exist, over the replica."""
     source = ExternalCells(read_table(spark, data_dir, "source_cells"), read_table(spark, data_dir, "column_families"))
-    report = jobs.full_sync(
+    report = sync_job.full_sync(
         source,
         _new_root(spark),
         _new_root(spark),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cellwake.operators.changelog import assemble_entries, distinct_entries, flatten_entries
 from cellwake.operators.routing import Routes, Scope, filter_scope
-from cellwake.operators.topic_records import distinct_records
 from cellwake.plans.changelog import apply_records, publish_entries
 from cellwake.sources import files
 from cellwake.sources.cell_store import CellStore
@@ -87,7 +86,7 @@ def consume_topics(records: DataFrame, settings: ConsumerSettings, schedule: Sch
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
         nonlocal processed
         # Dropping repeats also spreads the records of a hot topic partition over all tasks before they are parsed.
-        processed += apply_records(distinct_records(batch), replica, quarantine, delivery)
+        processed += apply_records(batch.distinct(), replica, quarantine, delivery)
         log.info("%d records processed", processed)
 
     if settings.topics is not None:

@@ -226,6 +226,19 @@ class TestExtracts:
             extracts.stream_extract_to_table(spark, data_dir), [(*values, pointer) for values, pointer in table]
         )
 
+    def test_check_extract_deltas(self, spark, data_dir):
+        starts = {name: extract_model.newest_full_pointer(self.fragments, name) for name in self.layouts}
+        conflicts = {("C", True): "insert_present", ("U", False): "update_absent", ("D", False): "delete_absent"}
+        present, expected = defaultdict(bool), []
+        for record, values in self.sound.items():
+            key = record[0], *(value for value, field in zip(values, self.layouts[record[0]]) if field["is_key"])
+            if record[1] >= starts[record[0]] and None not in key:
+                if (values[-2], present[key]) in conflicts:
+                    expected.append((*record, conflicts[values[-2], present[key]]))
+                present[key] = values[-2] != "D"
+        assert expected
+        assert_rows(extracts.check_extract_deltas(spark, data_dir), expected)
+
     def test_stream_delta_extract(self, spark, data_dir):
         deltas = {(each["extractor"], each["pointer"]) for each in self.fragments if each["extract_mode"] == "D"}
         expected = []

@@ -10,6 +10,7 @@ from cellwake.functions.names import TableName
 from cellwake.operators.routing import Scope
 from cellwake.operators.row_changes import TableMapping
 from cellwake.plans import snapshots as jobs
+from cellwake.plans.full_sync import full_sync
 from cellwake.schemas import CELLS, FAMILIES
 from cellwake.sources import files, outputs
 from cellwake.sources.cell_store import CellStore
@@ -170,7 +171,7 @@ class TestFullSync:
         mapping = TableMapping(namespaces={"shop": "dr"})
 
         def run(on_error, scope=Scope(["gone"], ["shop"])):
-            report = jobs.full_sync(source, *roots, self.target, DAY, scope, mapping, on_error, folder("rejects"))
+            report = full_sync(source, *roots, self.target, DAY, scope, mapping, on_error, folder("rejects"))
             return report.select("target_name", "success", "row_count")
 
         return run
