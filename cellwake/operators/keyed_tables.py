@@ -25,9 +25,9 @@ def judge_inserts(
     winners = (
         claims.unionByName(table.select(*key_names), allowMissingColumns=True)
         .groupBy(*key_names)
-        .agg(F.min("_claim").alias(order), F.expr("bool_and(_claim IS NOT NULL) AS _wins"))
+        .agg(F.min("_claim").alias("_first"), F.expr("bool_and(_claim IS NOT NULL) AS _wins"))
         .where("_wins")
-        .select(quoted(order), "_wins")
+        .select(F.col("_first").alias(order), "_wins")
     )
     outcome = F.when(~valid, "null_violation").when(F.col("_wins"), "inserted").otherwise("duplicate_key")
     return candidates.join(winners, order, "left").withColumn("outcome", outcome).drop("_wins")

@@ -34,26 +34,33 @@ from cellwake.schemas import (
     PUT,
     ROW,
     ROW_FAMILY,
-    TABLE,
 )
 
-# What a marker shares with the Puts that it can hide. The most varied column leads, which makes sorting cheap.
+# What a marker shares with the Puts that it can hide.
 _MARKER_KEYS = {
-    DELETE_FAMILY_VERSION: ["ts", "row_key", "family", *TABLE],
-    DELETE_VERSION: ["ts", "row_key", "qualifier", "family", *TABLE],
-    DELETE_FAMILY: ["row_key", "family", *TABLE],
-    DELETE_COLUMN: ["row_key", "qualifier", "family", *TABLE],
+    DELETE_FAMILY_VERSION: [*ROW_FAMILY, "ts"],
+    DELETE_VERSION: [*COLUMN, "ts"],
+    DELETE_FAMILY: ROW_FAMILY,
+    DELETE_COLUMN: COLUMN,
 }
 
+_RANKED_PUT = "struct(ts, seq, pos, value)"
+
 
 def current_cells(cells: DataFrame) -> DataFrame:
     """For each column, the unhidden Put with the greatest (ts, seq, pos, value)."""
-    return _resolve(cells, "struct(ts, seq, pos, value)", "newest.*")
+    return _live_columns(cells, newest="true").select(*COLUMN, "newest.*")
+
+
+def current_and_earlier_cells(cells: DataFrame, is_earlier: str) -> DataFrame:
+    """Current cells, each with ``earlier``: the current one among only the Puts that meet a SQL condition, if any."""
+    resolved = _live_columns(cells, newest="true", earlier=is_earlier)
+    return resolved.selectExpr(*COLUMN, "newest.*", "if(earlier.ts <= hidden_through, NULL, earlier) AS earlier")
 
 
 def current_times(cells: DataFrame) -> DataFrame:
     """The ``ts`` of each column's current cell. Much cheaper than ``current_cells``, as no value is read."""
-    return _resolve(cells, "ts", "newest AS ts")
+    return _live_columns(cells).select(*COLUMN, "ts")
 
 
 def live_rows(cells: DataFrame) -> DataFrame:
@@ -69,28 +76,37 @@ def versions(cells: DataFrame) -> DataFrame:
     reaching_back = [_MARKER_KEYS[DELETE_FAMILY], _MARKER_KEYS[DELETE_COLUMN]]
     hot_families, hot_columns = map_concurrently(cells.sparkSession, lambda keys: hot_keys(puts, keys), reaching_back)
     salted = {DELETE_FAMILY: hot_families, DELETE_COLUMN: hot_columns}
-    return _flag_hidden(distinct.select(*COLUMN, "ts", "version.*"), _newest_markers(cells), _MARKER_KEYS, salted)
+    marked = _join_markers(distinct.select(*COLUMN, "ts", "version.*"), _newest_markers(cells), _MARKER_KEYS, salted)
+    return marked.withColumn("hidden", F.expr("(ts <= hidden_through) IS TRUE")).drop("hidden_through")
 
 
-def _resolve(cells: DataFrame, ranked_by: str, winner_columns: str) -> DataFrame:
-    """Pick each column's greatest visible Put.
+def _live_columns(cells: DataFrame, **picks: str) -> DataFrame:
+    """The columns that have a visible Put, with its ``ts`` and, for each pick, the greatest Put under its condition.
 
-    Markers of a single timestamp uncover older versions, so they act before the pick. Those that reach back in time
-    hide the whole column if they hide the winner, so they act after it, on far fewer rows.
+    Markers of a single timestamp uncover older versions, so they act before the picks. Those that reach back in time
+    hide the whole column if they hide its newest Put, so they act afterwards, on far fewer rows.
     """
     candidates, markers = cells.where(f"cell_type IN ('{PUT}', '{DELETE_COLUMN}')"), _newest_markers(cells)
-    newest = (
-        _flag_hidden(candidates, markers, [DELETE_FAMILY_VERSION, DELETE_VERSION])
-        .groupBy(*_MARKER_KEYS[DELETE_COLUMN])
+    eligible = f"cell_type = '{PUT}' AND hidden_through IS NULL"
+    # Picks make Spark aggregate by sorting, and a leading hash settles most comparisons without reading the keys.
+    sort_prefix = [F.xxhash64(*COLUMN)] if picks else []
+    columns = (
+        _join_markers(candidates, markers, [DELETE_FAMILY_VERSION, DELETE_VERSION])
+        .groupBy(*sort_prefix, *COLUMN)
         .agg(
-            F.expr(f"max(if(cell_type = '{PUT}' AND NOT hidden, {ranked_by}, NULL)) AS newest"),
-            F.expr(f"max(if(cell_type = '{DELETE_COLUMN}', ts, NULL)) AS deleted_through"),
+            F.expr(f"max(if({eligible}, ts, NULL)) AS ts"),
+            F.expr(f"max(if(cell_type = '{DELETE_COLUMN}', ts, NULL)) AS column_deleted"),
+            *[
+                F.expr(f"max(if({eligible} AND ({only}), {_RANKED_PUT}, NULL)) AS {name}")
+                for name, only in picks.items()
+            ],
         )
-        .selectExpr(*COLUMN, winner_columns, "deleted_through")
-        .where("coalesce(ts > deleted_through, ts IS NOT NULL)")
-        .drop("deleted_through")
     )
-    return _flag_hidden(newest, markers, [DELETE_FAMILY]).where("NOT hidden").drop("hidden")
+    return (
+        _join_markers(columns, markers, [DELETE_FAMILY])
+        .withColumn("hidden_through", F.greatest("hidden_through", "column_deleted"))
+        .where("coalesce(ts > hidden_through, ts IS NOT NULL)")
+    )
 
 
 def _newest_markers(cells: DataFrame) -> DataFrame:
@@ -105,14 +121,14 @@ def _newest_markers(cells: DataFrame) -> DataFrame:
     return evaluated_once(keyed.agg(F.max("ts").alias("marker_ts")))
 
 
-def _flag_hidden(
+def _join_markers(
     puts: DataFrame, markers: DataFrame, marker_types: Collection[str], salted: Mapping[str, list[int]] | None = None
 ) -> DataFrame:
-    """Add ``hidden``: whether a marker of one of the types hides the Put."""
+    """Add ``hidden_through``, the greatest ``ts`` among the markers of these types that share their key with a Put."""
     joined = puts
     for marker_type in marker_types:
         keys = _MARKER_KEYS[marker_type]
         of_type = markers.where(f"cell_type = '{marker_type}'").selectExpr(*keys, f"marker_ts AS {marker_type}_ts")
         joined = lookup_join(joined, of_type, keys, salted=(salted or {}).get(marker_type, ()))
-    hidden = " OR ".join(f"ts <= {marker_type}_ts" for marker_type in marker_types)
-    return joined.selectExpr(*puts.columns, f"({hidden}) IS TRUE AS hidden")
+    marker_times = ", ".join(f"{marker_type}_ts" for marker_type in marker_types)
+    return joined.selectExpr(*puts.columns, f"greatest(NULL, {marker_times}) AS hidden_through")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellwake.execution import collect_bounded, union_all
 from cellwake.functions.names import TableName
 from cellwake.operators.joins import hot_keys, lookup_join, narrowed_to
-from cellwake.operators.visibility import current_cells, current_times, live_rows
+from cellwake.operators.visibility import current_and_earlier_cells, current_cells, current_times, live_rows
 from cellwake.schemas import CELL, COLUMN, DELETE_FAMILY, ROW, ROW_FAMILY, TABLE
 
 
@@ -40,13 +40,13 @@ def get_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
     return answered.withColumn("found", F.col("ts").isNotNull())
 
 
-def put_effects(before: DataFrame, after: DataFrame) -> DataFrame:
+def put_effects(stored: DataFrame, puts: DataFrame) -> DataFrame:
     """The current cells after some Puts, each with its ``effect``: added, replaced or kept."""
-    earlier = current_cells(before).selectExpr(*COLUMN, "ts AS earlier_ts", "value AS earlier_value")
-    effect = """CASE WHEN earlier_ts IS NULL THEN 'added'
-                     WHEN ts = earlier_ts AND value = earlier_value THEN 'kept'
+    both = stored.selectExpr(*CELL, "true AS stored").unionByName(puts.selectExpr(*CELL, "false AS stored"))
+    effect = """CASE WHEN earlier IS NULL THEN 'added'
+                     WHEN ts = earlier.ts AND value = earlier.value THEN 'kept'
                      ELSE 'replaced' END AS effect"""
-    return current_cells(after).join(earlier, COLUMN, "left").selectExpr(*COLUMN, "ts", "value", effect)
+    return current_and_earlier_cells(both, "stored").selectExpr(*COLUMN, "ts", "value", effect)
 
 
 def table_names(rows: DataFrame) -> list[TableName]:

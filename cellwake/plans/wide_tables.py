@@ -44,9 +44,9 @@ def put_nested_rows(store: CellStore, rows: DataFrame, ts: int) -> None:
 
 def put_cells(store: CellStore, cells: DataFrame) -> DataFrame:
     """Add the Puts among some cells, and return every current cell with the effect that this had on it."""
-    before = store.cells()
-    store.append(cells.where(F.col("cell_type") == PUT))
-    return wide_tables.put_effects(before, store.cells())
+    stored, puts = store.cells(), cells.where(F.col("cell_type") == PUT)
+    store.append(puts)
+    return wide_tables.put_effects(stored, puts)
 
 
 def replay_log(store: CellStore, entries: DataFrame) -> None:

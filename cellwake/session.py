@@ -7,6 +7,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Stores mix large and small files. At the default cost per file, the large ones end up together in a few tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # Where the lookup side of a join turns out to have small partitions, the large side needn't be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

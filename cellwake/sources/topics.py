@@ -76,7 +76,7 @@ class TopicStore:
 
 
 class KafkaTopics:
-    """Topics on brokers, through the spark-sql-kafka package. Publishing is at least once."""
+    """Topics on brokers, through the spark-sql-kafka package. Publishing is at least once, ordered per task."""
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         self._spark = spark
