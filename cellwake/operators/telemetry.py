@@ -53,7 +53,8 @@ def generate_events(
     """Events whose row keys rotate through ``splits + 1`` prefixes.
 
     Every random value is a hash of the seed and the event's number, so neither the cluster nor retries change it. A
-    row key is ``<prefix>_<task>-<noise>_<index>:<org>``; the task number keeps it unique.
+    row key is ``<prefix>_<task>-<turn>-<noise>_<index>:<org>``, where the turn counts the task's passes through the
+    prefixes. Events are generated in the order of these keys, so they can be written as sorted ranges with no shuffle.
     """
     if min(tasks, rows_per_task, splits) < 1:
         raise ValueError("tasks, rows per task and splits must each be at least 1")
@@ -63,16 +64,22 @@ def generate_events(
     def random(label: str) -> str:
         return f"xxhash64({seed}L, '{label}', task_no, row_index)"
 
-    events = tasks * rows_per_task
+    ranges = splits + 1
+    turns = rows_per_task // ranges + 1
+    slots = min(ranges, rows_per_task + 1) * tasks * turns
     places = ", ".join(
         f"struct('{name}' AS location, '{lat}' AS latitude, '{lon}' AS longitude)" for name, lat, lon in _PLACES
     )
-    prefix = f"lpad(string(row_index % {splits + 1}), {PREFIX_DIGITS}, '0')"
+    key_format = f"%0{PREFIX_DIGITS}d_%0{len(str(tasks))}d-%0{len(str(turns))}d-%016X_%d"
     return (
-        spark.range(events, numPartitions=max(spark.sparkContext.defaultParallelism, events // _EVENTS_PER_PARTITION))
-        .selectExpr(f"int(id div {rows_per_task}) AS task_no", f"id % {rows_per_task} + 1 AS row_index")
+        spark.range(slots, numPartitions=max(spark.sparkContext.defaultParallelism, slots // _EVENTS_PER_PARTITION))
         .selectExpr(
-            f"concat({prefix}, '_', task_no, '-', hex({random('noise')}), '_', row_index) AS tool_event_id",
+            f"id div {tasks * turns} AS prefix", f"id div {turns} % {tasks} AS task_no", f"id % {turns} AS turn"
+        )
+        .selectExpr("*", f"turn * {ranges} + prefix AS row_index")
+        .where(F.col("row_index").between(1, rows_per_task))
+        .selectExpr(
+            f"format_string('{key_format}', prefix, task_no, turn, {random('noise')}, row_index) AS tool_event_id",
             *[f"int(pmod({random(name)}, {limit})) AS {name}" for name, limit in _LIMITS.items()],
             f"array({places})[int(pmod({random('place')}, {len(_PLACES)}))] AS place",
         )

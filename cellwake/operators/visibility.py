@@ -70,14 +70,21 @@ def live_rows(cells: DataFrame) -> DataFrame:
 
 def versions(cells: DataFrame) -> DataFrame:
     """One Put per column and ``ts``, the one with the greatest (seq, pos, value), and whether it is ``hidden``."""
-    puts = cells.where(f"cell_type = '{PUT}'")
-    distinct = puts.groupBy("ts", *COLUMN).agg(F.expr("max(struct(seq, pos, value)) AS version"))
+    candidates = cells.where(f"cell_type IN ('{PUT}', '{DELETE_VERSION}')")
+    distinct = (
+        candidates.groupBy("ts", *COLUMN)
+        .agg(
+            F.expr(f"max(if(cell_type = '{PUT}', struct(seq, pos, value), NULL)) AS version"),
+            F.expr(f"bool_or(cell_type = '{DELETE_VERSION}') AS deleted"),
+        )
+        .where("version IS NOT NULL")
+    )
     # Here all versions of a hot row meet the markers that reach back in time, so those joins are salted.
-    reaching_back = [_MARKER_KEYS[DELETE_FAMILY], _MARKER_KEYS[DELETE_COLUMN]]
-    hot_families, hot_columns = map_concurrently(cells.sparkSession, lambda keys: hot_keys(puts, keys), reaching_back)
-    salted = {DELETE_FAMILY: hot_families, DELETE_COLUMN: hot_columns}
-    marked = _join_markers(distinct.select(*COLUMN, "ts", "version.*"), _newest_markers(cells), _MARKER_KEYS, salted)
-    return marked.withColumn("hidden", F.expr("(ts <= hidden_through) IS TRUE")).drop("hidden_through")
+    reaching_back = [DELETE_FAMILY, DELETE_COLUMN]
+    hot = map_concurrently(cells.sparkSession, lambda kind: hot_keys(candidates, _MARKER_KEYS[kind]), reaching_back)
+    marker_types = [DELETE_FAMILY_VERSION, *reaching_back]
+    marked = _join_markers(distinct, _newest_markers(cells), marker_types, dict(zip(reaching_back, hot)))
+    return marked.selectExpr(*COLUMN, "ts", "version.*", "deleted OR (ts <= hidden_through) IS TRUE AS hidden")
 
 
 def _live_columns(cells: DataFrame, **picks: str) -> DataFrame:

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -21,14 +22,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cellwake.execution import is_local, scratch_folder
+from cellwake.execution import MAX_CONCURRENT_ACTIONS, is_local, map_concurrently, scratch_folder
 from cellwake.functions.names import quoted
 from cellwake.sources import files
 
 URL_SETTING = "spark.cellwake.database.url"
 
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
-_STAGING_ATTEMPTS = 3
+_ATTEMPTS = 3
+# The class of SQL states with which a database gives up a transaction, as after a deadlock.
+_ROLLED_BACK_STATES = "40"
 
 
 @dataclass(frozen=True)
@@ -74,12 +77,18 @@ class _Session:
         return self._connection.prepareStatement(sql)
 
     def execute_prepared(self, statements: Sequence[JavaObject], parameters: Sequence[Any]) -> None:
-        """Run statements that all take the same parameters, all or none."""
-        with self._transaction():
-            for statement in statements:
-                for number, parameter in enumerate(parameters, 1):
-                    statement.setObject(number, parameter)
-                statement.executeUpdate()
+        """Run statements that all take the same parameters, all or none. The victim of a deadlock tries again."""
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            try:
+                with self._transaction():
+                    for statement in statements:
+                        for number, parameter in enumerate(parameters, 1):
+                            statement.setObject(number, parameter)
+                        statement.executeUpdate()
+                return
+            except Py4JJavaError as error:
+                if not attempts_left or not (error.java_exception.getSQLState() or "").startswith(_ROLLED_BACK_STATES):
+                    raise
 
     def first(self, query: str) -> list[Any] | None:
         """A query's first row, if it has one."""
@@ -144,8 +153,8 @@ class DatabaseTable:
     def merge(self, rows: DataFrame, primary_key: Sequence[str]) -> None:
         """Insert, update or, where ``_deleted`` is true, delete. ``rows`` hold each key at most once.
 
-        Every batch is one transaction, rolled back if it fails. Merging the same rows again changes nothing, so a
-        stopped job can simply be run again.
+        Batches run side by side. Each is one transaction, rolled back if it fails. Merging the same rows again changes
+        nothing, so a stopped job can simply be run again.
         """
         columns = [name for name in rows.columns if name != "_deleted"]
         batched = rows.orderBy(*map(quoted, primary_key)).selectExpr(
@@ -160,12 +169,10 @@ class DatabaseTable:
                 f"CREATE INDEX {index}_b ON {staging} ({batch_no})",
                 f"CREATE UNIQUE INDEX {index}_k ON {staging} ({', '.join(keys)})",
             )
-            statements = [session.prepare(sql) for sql in self._merge_sql(session, staging, primary_key, columns)]
-            (batch,) = session.first(f"SELECT MIN({batch_no}) FROM {staging}")
-            while batch is not None:
-                span = session.first(f"SELECT MIN({keys[0]}), MAX({keys[0]}) FROM {staging} WHERE {batch_no} = {batch}")
-                session.execute_prepared(statements, [*span, batch])
-                (batch,) = session.first(f"SELECT MIN({batch_no}) FROM {staging} WHERE {batch_no} > {batch}")
+            lanes = min(self._database.max_connections, MAX_CONCURRENT_ACTIONS)
+            statements = self._merge_sql(session, staging, primary_key, columns)
+            apply_lane = partial(self._apply_batches, staging, keys[0], statements, lanes)
+            map_concurrently(self._spark, apply_lane, range(lanes))
 
     def scan(self, columns: Sequence[str], split_by: str | None = None) -> DataFrame:
         """Read the chosen columns, in parallel ranges of the number or time column ``split_by`` if given.
@@ -192,6 +199,17 @@ class DatabaseTable:
                 ranges.append(f"{rest} AND {column} <= {literal}")
                 rest = f"{column} > {literal}"
 
+    def _apply_batches(self, staging: str, leading_key: str, statements: list[str], lanes: int, lane: int) -> None:
+        """Apply one lane's share of the staged batches, on a connection of its own. No two batches share a key."""
+        with self._connect() as session:
+            batch_no, prepared = session.name("batch_no"), [session.prepare(sql) for sql in statements]
+            (batch,) = session.first(f"SELECT MIN({batch_no}) FROM {staging}")
+            while batch is not None:
+                if batch % lanes == lane:
+                    span = f"SELECT MIN({leading_key}), MAX({leading_key}) FROM {staging} WHERE {batch_no} = {batch}"
+                    session.execute_prepared(prepared, [*session.first(span), batch])
+                (batch,) = session.first(f"SELECT MIN({batch_no}) FROM {staging} WHERE {batch_no} > {batch}")
+
     def _merge_sql(self, session: _Session, staging: str, key: Sequence[str], columns: Sequence[str]) -> list[str]:
         """Statements that take the least and greatest leading key of a batch, and its number.
 
@@ -216,7 +234,7 @@ class DatabaseTable:
     @contextmanager
     def _staged(self, session: _Session, rows: DataFrame) -> Iterator[str]:
         """A new table that holds each of the rows exactly once, for the length of the block."""
-        for _ in range(_STAGING_ATTEMPTS):
+        for _ in range(_ATTEMPTS):
             staging, sent = f"{self._name}_{uuid.uuid4().hex[:8]}", Observation()
             try:
                 counted = rows.coalesce(self._database.max_connections).observe(sent, F.count("*").alias("rows"))
@@ -227,7 +245,7 @@ class DatabaseTable:
             finally:
                 if session.has_table(staging):
                     session.execute(f"DROP TABLE {staging}")
-        raise RuntimeError(f"repeated tasks doubled rows for {self._name} in {_STAGING_ATTEMPTS} attempts")
+        raise RuntimeError(f"repeated tasks doubled rows for {self._name} in {_ATTEMPTS} attempts")
 
     def _write(self, rows: DataFrame, table: str) -> None:
         properties = {"batchsize": str(self._database.batch_size), **self._database.properties}

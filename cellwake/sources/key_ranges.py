@@ -30,17 +30,23 @@ def in_key_order(cells: DataFrame, folder_column: str) -> DataFrame:
     A large folder, even a single hot row, spreads over many tasks. The input partition breaks the remaining ties, so
     the same holds for any number of cells with one column and timestamp.
     """
-    order = [folder_column, "row_key", "family", "qualifier", F.desc("ts")]
+    order = _key_order(folder_column)
     spread = cells.withColumn("_input", F.spark_partition_id()).repartitionByRange(*order, "_input")
     return spread.drop("_input").sortWithinPartitions(*order)
 
 
-def write_key_ranges(cells: DataFrame, folder: str, split_keys: Sequence[bytes], overwrite: bool = False) -> int:
-    """Write the cells of one table as ``range_no=N`` folders and return how many were written."""
+def write_key_ranges(
+    cells: DataFrame, folder: str, split_keys: Sequence[bytes], overwrite: bool = False, shuffle: bool = True
+) -> int:
+    """Write the cells of one table as ``range_no=N`` folders and return how many were written.
+
+    Cells whose partitions already hold separate spans of row keys need no ``shuffle``.
+    """
     if not overwrite and not files.is_empty(cells.sparkSession, folder):
         raise FileExistsError(f"{folder} already holds a table")
     written = Observation()
-    ranged = in_key_order(cells.select(*CELL, range_number(split_keys).alias("range_no")), "range_no")
+    ranged = cells.select(*CELL, range_number(split_keys).alias("range_no"))
+    ranged = in_key_order(ranged, "range_no") if shuffle else ranged.sortWithinPartitions(*_key_order("range_no"))
     counted = ranged.observe(written, F.count("*").alias("cells"))
     outputs.replacing(counted, folder).partitionBy("range_no").parquet(folder)
     return written.get["cells"]
@@ -66,3 +72,7 @@ def describe_key_ranges(spark: SparkSession, folder: str, ranges: int) -> DataFr
         )
     )
     return spark.range(ranges).selectExpr("int(id) AS range_no").join(filled, "range_no", "left").fillna(0)
+
+
+def _key_order(folder_column: str) -> list[Column | str]:
+    return [folder_column, "row_key", "family", "qualifier", F.desc("ts")]

@@ -1,5 +1,6 @@
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,8 @@ from cellwake.queries.tables import new_table_name
 from cellwake.schemas import CELLS, FAMILIES
 from cellwake.sources import key_ranges
 from cellwake.sources.cell_store import CellStore
-from cellwake.sources.database import Database, DatabaseTable, session_database
-from tests.helpers import PRICE_CHANGES, PRICES, assert_rows, bag, cell, change, family, frame, write_text
+from cellwake.sources.database import Database, DatabaseTable, _Session, session_database
+from tests.helpers import PRICE_CHANGES, PRICES, assert_rows, bag, cell, change, dicts, family, frame, write_text
 
 
 def sorted_files(folder):
@@ -83,6 +84,13 @@ def test_generated_events_depend_only_on_the_seed(spark, folder):
     assert sorted_files(folder("table")) >= 11
 
 
+@pytest.mark.parametrize(("tasks", "rows_per_task", "splits"), [(12, 33, 2), (1, 1, 1), (2, 3, 999_999)])
+def test_events_are_generated_once_each_and_in_key_order(spark, tasks, rows_per_task, splits):
+    events = telemetry.generate_events(spark, tasks, rows_per_task, splits, 1, "org", 0)
+    keys = [event["row_key"] for event in dicts(events)]
+    assert keys == sorted(set(keys)) and len(keys) == tasks * rows_per_task
+
+
 @pytest.mark.parametrize("counts", [(0, 1, 1), (1, 0, 1), (1, 1, 0), (1, 1, 1_000_000)])
 def test_the_generator_refuses_bad_counts(spark, folder, counts):
     with pytest.raises(ValueError, match="must"):
@@ -144,6 +152,27 @@ def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, mon
     assert [each.exists() for each in staged] == [False, False]
 
 
+def test_a_batch_that_lost_a_deadlock_is_applied_again(spark, database, monkeypatch):
+    table = DatabaseTable(spark, database, new_table_name("prices"))
+    rows = frame(spark, [(1, "a", 1.0, False)], f"{PRICES}, _deleted BOOLEAN")
+    table.create(rows.drop("_deleted").schema, ["id"])
+    prepare, deadlocks = _Session.prepare, [spark._jvm.java.sql.SQLException("made-up deadlock", "40001")]
+
+    def prepare_losing_once(session, sql):
+        statement = prepare(session, sql)
+
+        def execute():
+            statement.executeUpdate()
+            if sql.startswith("INSERT") and deadlocks:
+                raise Py4JJavaError("injected failure", deadlocks.pop())
+
+        return SimpleNamespace(setObject=statement.setObject, executeUpdate=execute)
+
+    monkeypatch.setattr(_Session, "prepare", prepare_losing_once)
+    table.merge(rows, ["id"])
+    assert table.count() == 1 and not deadlocks
+
+
 def test_database_changes_can_be_repeated_and_a_failed_batch_is_rolled_back(spark, folder, database):
     table = new_table_name("prices")
     jobs.load_table(frame(spark, [(key, "old", 1.0) for key in (1, 2, 3)], PRICES), database, table, ["id"], ["title"])
