@@ -36,7 +36,7 @@ def top_ranks(
 
 
 def number_slices(sliced: DataFrame, name: str) -> DataFrame:
-    """Number rows from 1 in each ``_group``, given a sortable ``_slice`` and an ``_index`` that counts up in it."""
+    """Number pinned rows from 1 per ``_group``, given a sortable ``_slice`` and an ``_index`` counting up in it."""
     bases = (
         sliced.groupBy("_group", "_slice")
         .agg(F.min("_index").alias("first"), F.count("*").alias("size"))

@@ -5,9 +5,9 @@ import re
 import pytest
 
 from cellwake.execution import pin
-from cellwake.operators import changelog, merge, messages, visibility
+from cellwake.operators import changelog, merge, messages, retention, visibility
 from cellwake.operators.merge import ConflictPolicy
-from cellwake.queries.tables import read_table
+from cellwake.queries.tables import MARCH_21, read_table
 from cellwake.queries.wide_tables import count_rows
 from tests.helpers import final_plan
 
@@ -52,6 +52,11 @@ def test_common_merges_take_one_combined_shuffle(spark, data_dir, on_insert):
     assert plan.count("Exchange") == 1 and "partial_max_by" in plan and "before_row" not in plan
 
 
+def test_retention_trims_each_column_before_its_ranking_shuffle(spark, data_dir):
+    cells, families = read_table(spark, data_dir, "source_cells"), read_table(spark, data_dir, "column_families")
+    assert re.search("WindowGroupLimit .* Partial", final_plan(retention.retained_versions(cells, families, MARCH_21)))
+
+
 def test_counting_reads_no_values(spark, data_dir):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(count_rows(spark, data_dir)))
     assert scans and not any("value#" in columns for columns in scans)

@@ -53,3 +53,11 @@ def test_lines_are_numbered_across_file_splits(spark, folder, configure):
         text.read_numbered_lines(spark, files).where("line_no = 25"),
         [("a.txt", 25, "line 25"), ("b.txt", 25, "line 50")],
     )
+
+
+def test_line_numbers_hold_if_the_files_would_now_be_split_differently(spark, folder, configure):
+    # Split sizes follow the number of cores, which changes when executors come and go.
+    texts = [f"line {number}" for number in range(1, 61)]
+    numbered = text.read_numbered_lines(spark, write_text(folder("in"), lines=texts))
+    configure({"spark.sql.files.maxPartitionBytes": "100"})
+    assert_rows(numbered.drop("file_name"), enumerate(texts, 1))
