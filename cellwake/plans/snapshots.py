@@ -6,16 +6,16 @@ all at once. Running a step again gives the same outcome.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.functions.names import TableName, lookup, lookup_table, qualified_name
+from cellwake.functions.names import TableName, lookup, qualified_name
 from cellwake.schemas import PUT, TABLE
 from cellwake.sources.cell_store import CellSource, CellStore
-from cellwake.sources.snapshots import Snapshot, SnapshotRoot, snapshot_name
+from cellwake.sources.snapshots import Snapshot, SnapshotRoot, snapshot_name, snapshot_name_column
 
 
 def create_snapshots(
@@ -30,7 +30,7 @@ def create_snapshots(
     if len(set(names.values())) < len(names):
         raise ValueError("two of the tables would have the same snapshot name")
     snapshots = {name: Snapshot(table, settings.get(table, [])) for table, name in names.items()}
-    root.save(snapshots, source.cells(selected).where(condition).withColumn("snapshot_name", lookup_table(names)))
+    root.save(snapshots, source.cells(selected).where(condition).select("*", snapshot_name_column(day)))
     return list(snapshots)
 
 
@@ -66,8 +66,10 @@ def restore_snapshots(root: SnapshotRoot, store: CellStore, targets: Mapping[str
     """Create or replace a table from each snapshot. A target of ``None`` is the table that it was taken of."""
     snapshots = root.describe(targets)
     tables = {name: TableName.parse(target or snapshots[name].table) for name, target in targets.items()}
+    _require_distinct(tables.values())
     settings = {table: snapshots[name].families for name, table in tables.items()}
-    store.replace_tables(settings, _renamed(root.cells(snapshots), F.col("snapshot_name"), tables), settings)
+    moved = {name: table for name, table in tables.items() if table != snapshots[name].table}
+    store.replace_tables(settings, _renamed(root.cells(snapshots), F.col("snapshot_name"), moved), settings)
 
 
 def rename_tables(store: CellStore, renames: Mapping[str, str]) -> None:
@@ -77,15 +79,19 @@ def rename_tables(store: CellStore, renames: Mapping[str, str]) -> None:
     names vanish in the same commit that completes the new tables.
     """
     tables = dict(zip(store.require(renames), map(TableName.parse, renames.values())))
+    _require_distinct(tables.values())
     cells = _renamed(store.cells(tables), qualified_name(), {old.qualified: new for old, new in tables.items()})
     settings = store.settings()
     moved_settings = {new: settings.get(old, []) for old, new in tables.items()}
     store.replace_tables([*tables, *tables.values()], cells, moved_settings)
 
 
-def _renamed(cells: DataFrame, key: Column, tables: Mapping[str, TableName]) -> DataFrame:
-    if len(set(tables.values())) < len(tables):
+def _require_distinct(targets: Collection[TableName]) -> None:
+    if len(set(targets)) < len(targets):
         raise ValueError("two sources have the same target table")
-    return cells.withColumns(
-        {part: lookup({name: getattr(table, part) for name, table in tables.items()}, key) for part in TABLE}
-    )
+
+
+def _renamed(cells: DataFrame, key: Column, tables: Mapping[str, TableName]) -> DataFrame:
+    """Move the cells whose key is listed to its table."""
+    new_names = {part: {name: getattr(table, part) for name, table in tables.items()} for part in TABLE}
+    return cells.withColumns({part: F.coalesce(lookup(names, key), part) for part, names in new_names.items()})

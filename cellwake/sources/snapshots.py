@@ -6,10 +6,10 @@ from collections.abc import Iterable, Mapping
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.functions.names import TableName
+from cellwake.functions.names import DEFAULT_NAMESPACE, TableName
 from cellwake.schemas import CELL, CELLS
 from cellwake.sources.cell_store import FamilySettings
 from cellwake.sources.stored_table import StoredTable
@@ -23,8 +23,15 @@ class Snapshot(NamedTuple):
 
 
 def snapshot_name(table: TableName, day: date) -> str:
-    """Such as ``shop-basket_250321``."""
-    return f"{str(table).replace(':', '-', 1)}_{day:%y%m%d}"
+    """Such as ``shop-basket_250321``, or ``counters_250321`` in the default namespace."""
+    prefix = "" if table.namespace == DEFAULT_NAMESPACE else f"{table.namespace}-"
+    return f"{prefix}{table.table_name}_{day:%y%m%d}"
+
+
+def snapshot_name_column(day: date) -> Column:
+    """The ``snapshot_name`` of each row's table."""
+    prefix = f"if(namespace = '{DEFAULT_NAMESPACE}', '', concat(namespace, '-'))"
+    return F.expr(f"concat({prefix}, table_name, '_{day:%y%m%d}') AS snapshot_name")
 
 
 class SnapshotRoot:
