@@ -35,7 +35,7 @@ from cellwake.plans import (
     verification,
     wide_tables,
 )
-from cellwake.session import session_builder
+from cellwake.session import start_session
 from cellwake.sources import files, key_ranges, outputs, text
 from cellwake.sources.cell_store import CellSource, CellStore
 from cellwake.sources.snapshots import SnapshotRoot
@@ -146,6 +146,9 @@ _DECLARED_SCHEMAS = {
     "fragments": schemas.FRAGMENTS,
 }
 _TEXT_INPUTS = ("lines", "requests")
+_TABLE_KINDS = (DataFrame, DataFrame | None)
+_LAYOUT_KINDS = (Layout, Sequence[Layout])
+_PLAIN_KINDS = (str, date, datetime, str | None, str | DataFrame)
 _OPENERS = {
     CellSource: CellStore,
     CellStore: CellStore,
@@ -153,13 +156,16 @@ _OPENERS = {
     StoredTable: StoredTable,
     Topics: open_topics,
 }
+
+# Of a result in several parts, the part that sums it up.
+_SUMMARY_PARTS = ("totals", "counters", "damaged")
 _SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     name, result_folder = options.pop("job"), options.pop("save_result", None)
-    spark = session_builder(f"cellwake {name}").getOrCreate()
+    spark = SparkSession.getActiveSession() or start_session(SparkSession.builder.appName(f"cellwake {name}"))
 
     job, hints = JOBS[name], get_type_hints(JOBS[name].function)
     arguments = {"spark": spark} if "spark" in hints else {}
@@ -175,33 +181,52 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cellwake", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job.function)
+        description, hints = inspect.getdoc(job.function).replace("``", ""), get_type_hints(job.function)
         options = jobs.add_parser(
             name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
         )
         for parameter in inspect.signature(job.function).parameters.values():
             if parameter.name != "spark":
-                flag = "--" + parameter.name.replace("_", "-")
-                options.add_argument(flag, required=parameter.default is parameter.empty, help=parameter.annotation)
-        if get_type_hints(job.function)["return"] is DataFrame:
+                options.add_argument(
+                    "--" + parameter.name.replace("_", "-"),
+                    required=parameter.default is parameter.empty,
+                    help="folder to follow" if parameter.name == job.stream else _help(
+                        parameter, hints[parameter.name]
+                    ),
+                )
+        if hints["return"] is DataFrame:
             options.add_argument("--save-result", metavar="FOLDER", help="write the result instead of showing it")
     return parser
 
 
+def _help(parameter: inspect.Parameter, kind: Any) -> str:
+    if parameter.name.endswith("passphrase"):
+        return "name of an environment variable"
+    if parameter.name in _TEXT_INPUTS:
+        return "folder of text files"
+    if kind in _TABLE_KINDS:
+        return "path of Parquet data or of a stored table"
+    if kind in _OPENERS:
+        return f"path of the {kind.__name__}"
+    if kind in _LAYOUT_KINDS:
+        return "PATH[#EXTRACTOR,...] of a table of fields"
+    return parameter.annotation if kind in _PLAIN_KINDS else f"{parameter.annotation}, as JSON or @PATH"
+
+
 def _value(spark: SparkSession, parameter: str, kind: Any, given: str) -> Any:
     if parameter.endswith("passphrase"):
         return os.environ[given]
     if kind in _OPENERS:
         return _OPENERS[kind](spark, given)
-    if kind in (DataFrame, DataFrame | None):
+    if kind in _TABLE_KINDS:
         return _table(spark, parameter, given)
-    if kind in (Layout, Sequence[Layout]):
+    if kind in _LAYOUT_KINDS:
         path, _, extractors = given.partition("#")
         layouts = read_layouts(_table(spark, parameter, path), extractors.split(",") if extractors else None)
         if kind is Layout and len(layouts) != 1:
             raise settings.SettingsError("name one extractor, as in PATH#EXTRACTOR")
         return layouts[0] if kind is Layout else layouts
-    if kind in (str, date, datetime, str | None, str | DataFrame):
+    if kind in _PLAIN_KINDS:
         return settings.convert(kind, None if given == "null" and get_args(kind) else given, parameter)
     document = files.read_json(spark, given[1:]) if given.startswith("@") else json.loads(given)
     return settings.convert(kind, document, parameter)
@@ -225,7 +250,7 @@ def _stream(spark: SparkSession, parameter: str, path: str) -> DataFrame:
 
 def _report(result: Any, folder: str | None) -> None:
     """Print what a job found. Rows that it has already written aren't repeated."""
-    summary = getattr(result, "totals", getattr(result, "counters", None)) if isinstance(result, tuple) else result
+    summary = next((getattr(result, part) for part in _SUMMARY_PARTS if part in getattr(result, "_fields", ())), result)
     if folder is not None:
         outputs.write(result, folder)
     elif isinstance(summary, DataFrame):

@@ -9,10 +9,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Where the lookup side of a join turns out to have small partitions, the large side needn't be sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording the Python call site of every column expression makes building plans several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def session_builder(app_name: str) -> SparkSession.Builder:
-    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+def start_session(builder: SparkSession.Builder) -> SparkSession:
+    """Start a session that has the recommended settings wherever the builder and the cluster give none."""
+    # Recording the Python call site of every column expression slows down the building of plans.
+    spark = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false").getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark
