@@ -53,9 +53,16 @@ def validate_records(fragments: DataFrame, layouts: Sequence[Layout], output: st
 
 def load_records(fragments: DataFrame, layouts: Sequence[Layout], root: str) -> dict[str, RecordStore]:
     """Decode all records into one typed table and quarantine per extractor, replacing an earlier load."""
-    return _store_each(
-        fragments, layouts, root, lambda store, layout: store.load(fixed_width.decode(fragments, layout))
-    )
+
+    def load(store: RecordStore, layout: Layout) -> None:
+        store.load(fixed_width.decode(fragments, layout))
+
+    return _store_each(fragments, layouts, root, load)
+
+
+def typed_table(store: RecordStore, layout: Layout) -> DataFrame:
+    """The sound records of a load as a flat table: where each came from, and a column per data field."""
+    return store.sound().selectExpr(*RECORD_ID, *fixed_width.typed_columns(layout))
 
 
 def load_full_extracts(

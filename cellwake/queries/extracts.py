@@ -100,8 +100,9 @@ def validate_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings, after every extractor's newest full extraction has been loaded."""
     fragments, layouts = _inputs(spark, data_dir)
-    postings = jobs.load_full_extracts(fragments, layouts, scratch_folder(spark))["POSTING"].sound()
-    return postings.selectExpr("package_no", "record_no", *_flat_columns("fields", _layout_of(layouts, "POSTING")))
+    stores, layout = jobs.load_full_extracts(fragments, layouts, scratch_folder(spark)), _layout_of(layouts, "POSTING")
+    postings = jobs.typed_table(stores[layout.extractor], layout).alias("posting")
+    return postings.selectExpr("package_no", "record_no", *_flat_columns("posting", layout))
 
 
 def reload_extract_packages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,8 @@ class _Session:
 
 
 class DatabaseTable:
+    """One table of a database. It needn't exist yet."""
+
     def __init__(self, spark: SparkSession, database: Database, name: str):
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"{name!r} is not a plain table name")
@@ -190,14 +192,15 @@ class DatabaseTable:
         with self._connect() as session:
             column = session.name(split_by)
             ranges, rest = [f"{column} IS NULL"], f"{column} IS NOT NULL"
-            while True:
+            for _ in range(parts - 1):
                 ordered = f"SELECT {column} FROM {self._name} WHERE {rest} ORDER BY {column}"
                 (bound,) = session.first(f"{ordered} OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY") or [None]
                 if bound is None:
-                    return [*ranges, rest]
+                    break
                 literal = f"{{ts '{bound.toString()}'}}" if isinstance(bound, JavaObject) else str(bound)
                 ranges.append(f"{rest} AND {column} <= {literal}")
                 rest = f"{column} > {literal}"
+        return [*ranges, rest]
 
     def _apply_batches(self, staging: str, leading_key: str, statements: list[str], lanes: int, lane: int) -> None:
         """Apply one lane's share of the staged batches, on a connection of its own. No two batches share a key."""

@@ -122,7 +122,7 @@ class StoredTable:
         manifest = self._manifest()
         dropped = set(manifest.folders if partitions is None else partitions)
         folders = {name: kept for name, kept in manifest.folders.items() if name not in dropped}
-        schema = StructType([column for column in rows.schema if column.name != self._partition_by])
+        schema = rows.drop(self._partition_by).schema if self._partition_by and into is None else rows.schema
         if folders and schema.simpleString() != StructType.fromJson(manifest.schema).simpleString():
             raise ValueError(f"rows of {schema.simpleString()} don't fit the table at {self.path}")
         for name, folder in self._write(rows, into).items():

@@ -125,6 +125,21 @@ def test_scans_split_uneven_ids_evenly(spark, database):
     assert max(bag(scanned, "spark_partition_id()").values()) <= fair_share + 1
 
 
+def test_a_scan_splits_on_values_that_have_no_exact_literal(spark, database):
+    table = new_table_name("rates")
+    jobs.load_table(spark.range(20).selectExpr("id", "float(0.1) AS rate"), database, table)
+    assert_rows(jobs.scan_table(spark, database, table, ["id"], split_by="rate"), [(key,) for key in range(20)])
+
+
+def test_a_database_merge_takes_composite_keys(spark, database):
+    schema, name = "doc INT, line INT, title STRING", new_table_name("lines")
+    jobs.load_table(frame(spark, [(1, line, "old") for line in range(6)], schema), database, name, ["doc", "line"])
+    changes = frame(spark, [(1, line, "new", line == 2) for line in range(1, 8)], f"{schema}, _deleted BOOLEAN")
+    DatabaseTable(spark, database, name).merge(changes, ["doc", "line"])
+    expected = [(0, "old"), *[(line, "new") for line in (1, 3, 4, 5, 6, 7)]]
+    assert_rows(jobs.scan_table(spark, database, name, ["line", "title"]), expected)
+
+
 @pytest.mark.parametrize("offender", [(1, "again", 1.0), (99, None, 1.0)])
 def test_a_load_that_breaks_a_constraint_adds_nothing(spark, database, offender):
     table = new_table_name("prices")

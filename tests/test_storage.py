@@ -115,6 +115,12 @@ def test_small_upserts_leave_the_base_alone_and_tombstones_survive_merging(spark
     assert_rows(table.rows().where("id < 3").select("id", "_version"), [(0, 6), (2, 1)])
 
 
+def test_a_column_may_share_its_name_with_the_folders(spark, folder):
+    table = UpsertTable(spark, folder("table"), ["id"])
+    table.load(spark.range(1).selectExpr("id", "'top' AS layer", "0 AS _version", "false AS _deleted"))
+    assert_rows(table.rows(), [(0, "top", 0)])
+
+
 def test_tables_may_have_any_name(spark, folder):
     names = ["007:1e3", "a b:c/d", "x:50%", "x:*", "x:[{=}]", "x:größe", "x:"]
     store = store_with(spark, folder("store"), [cell(table=name) for name in names])
