@@ -46,9 +46,11 @@ def number_slices(sliced: DataFrame, name: str) -> DataFrame:
     return numbered.drop("_group", "_slice", "_index", "_base")
 
 
-def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over all rows that come before each row."""
-    sliced = _sorted_slices(rows, [], order)
+def running_total(
+    rows: DataFrame, order: Sequence[Column | str], amount: str, name: str, groups: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of ``amount`` over the rows that come before each row in its group, by default the whole table."""
+    sliced = _sorted_slices(rows, groups, order)
     bases = (
         sliced.groupBy("_group", "_slice")
         .agg(F.sum(amount).alias("size"))
