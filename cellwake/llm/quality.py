@@ -23,7 +23,7 @@ _TEMPERATURES = np.geomspace(0.25, 16, 97)
 
 
 class QualityModel(NamedTuple):
-    """Word vectors, the scaling of their pooled values, two layers, and the calibration of their logit."""
+    """Word vectors, the scaling of their pooled values, two layers, and the temperature of their logit."""
 
     vectors: np.ndarray
     mean: np.ndarray
@@ -33,12 +33,11 @@ class QualityModel(NamedTuple):
     output: np.ndarray
     output_bias: np.ndarray
     temperature: float
-    log_odds: float
 
     def score(self, texts: list[bytes]) -> list[float]:
         """The calibrated probability that each whole text is good."""
         logits = self._forward(self._standardized(pool(self.vectors, texts)))[1]
-        return sigmoid(logits / self.temperature + self.log_odds).tolist()
+        return sigmoid(logits / self.temperature).tolist()
 
     def _standardized(self, pooled: np.ndarray) -> np.ndarray:
         return (pooled - self.mean) / self.deviation
@@ -84,21 +83,23 @@ def fit_network(vectors: np.ndarray, sample: Sample, seed: int = 0) -> QualityMo
         output=np.zeros(_HIDDEN_UNITS),
         output_bias=np.zeros(1),
         temperature=1.0,
-        log_odds=sample.log_odds,
     )
     if not sample.has_both_labels():
-        return model
+        return model._replace(output_bias=np.array([sample.log_odds]))
     pooled = np.concatenate([pool(vectors, chunk) for chunk in chunks(sample.texts)]).astype(np.float64)
     model = model._replace(mean=pooled.mean(axis=0), deviation=pooled.std(axis=0) + 1e-3)
     inputs, held = model._standardized(pooled), np.zeros(len(pooled), bool)
     for label in (0, 1):
         held[np.flatnonzero(sample.labels == label)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
     _train(model, inputs[~held], sample.labels[~held], random)
-    return model._replace(temperature=fit_temperature(model._forward(inputs[held])[1], sample.labels[held]))
+    # Batches hold both labels equally often, which the corpus doesn't.
+    model.output_bias[:] += sample.log_odds
+    held_logits = model._forward(inputs[held])[1]
+    return model._replace(temperature=fit_temperature(held_logits, sample.labels[held], sample.log_odds))
 
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of held-out logits with the least log loss, both labels weighing the same; 1 if a label is missing.
+def fit_temperature(logits: np.ndarray, labels: np.ndarray, log_odds: float) -> float:
+    """The divisor of held-out logits with the least log loss at the given odds of label 1; 1 if a label is missing.
 
     Targets are softened by the rule of succession (Platt, 1999), so that a few well-separated rows prove no certainty.
     """
@@ -108,7 +109,8 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     doubt = 1 / (counts[labels] + 2)
     scaled = logits / _TEMPERATURES[:, None]
     losses = np.logaddexp(0, scaled) - scaled * np.where(labels == 1, 1 - doubt, doubt)
-    return float(_TEMPERATURES[np.argmin(losses @ (1 / counts[labels]))])
+    weights = sigmoid(np.array([-log_odds, log_odds])) / counts
+    return float(_TEMPERATURES[np.argmin(losses @ weights[labels])])
 
 
 def _train(model: QualityModel, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> None:

@@ -49,16 +49,19 @@ def word_vectors(documents: DataFrame, buckets: int = 1 << 15, dimensions: int =
 
 
 def pool(vectors: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """A row per text: the mean vector of its words and of its distinct words, its log length and its variety."""
+    """A row per text: the mean vector of its words and that of its distinct words.
+
+    Means hide length and order, so the row ends in the log length and the shares of distinct and of stuttered words.
+    """
     words = _split(texts)
     buckets, dimensions = _buckets(words.hashes(), len(vectors)), vectors.shape[1]
-    pooled = np.zeros((len(texts), 2 * dimensions + 2), np.float32)
+    pooled = np.zeros((len(texts), 2 * dimensions + 3), np.float32)
     for row, start, end in zip(pooled, words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
-        if end > start:
-            distinct, counts = np.unique(buckets[start:end], return_counts=True)
-            shares = np.array([counts / (end - start), np.full(len(counts), 1 / len(counts))], np.float32)
-            row[:-2] = (shares @ vectors.take(distinct, axis=0)).ravel()
-            row[-2:] = np.log1p(end - start), len(distinct) / (end - start)
+        if len(own := buckets[start:end]):
+            distinct, counts = np.unique(own, return_counts=True)
+            shares = np.array([counts / len(own), np.full(len(counts), 1 / len(counts))], np.float32)
+            row[:-3] = (shares @ vectors.take(distinct, axis=0)).ravel()
+            row[-3:] = np.log1p(len(own)), len(distinct) / len(own), np.count_nonzero(own[1:] == own[:-1]) / len(own)
     return pooled
 
 
