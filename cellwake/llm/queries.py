@@ -13,6 +13,7 @@ from cellwake.execution import small_table
 from cellwake.llm.decontamination import find_contamination
 from cellwake.llm.embedding_dedup import embedding_components
 from cellwake.llm.licenses import scan_licenses
+from cellwake.llm.line_dedup import dedup_lines
 from cellwake.llm.mixing import plan_mix
 from cellwake.llm.quality import fit_quality_model, score_quality
 from cellwake.llm.sharding import assign_shards
@@ -94,6 +95,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_table(spark, data_dir, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier one, and how many those were."""
+    cleaned = dedup_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "text")
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one that the group keeps."""
     grouped = embedding_components(read_table(spark, data_dir, "embeddings"), LEAST_COSINE)

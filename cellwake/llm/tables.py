@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from cellwake.execution import pin
 
+_MAX_BROADCAST_KEYS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,6 +41,11 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a pinned column of integers for broadcast if it is short enough. Otherwise a join with it shuffles."""
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+
+
 def literal_rows(rows: Iterable[Sequence], schema: str) -> Column:
     """A few rows of settings as one constant array of structs."""
     declared = StructType.fromDDL(schema)
