@@ -17,6 +17,9 @@ _BATCH = 32
 _EMBEDDING_RATE = 0.5
 # A row starts out as evidence only if its lean towards label 1 has this log likelihood ratio.
 _LEAST_SIGNIFICANCE = 6.0
+# Rows that occur in this many texts start with a little noise, so that filters can tell common words apart in a phrase.
+_COMMON_FROM = 50
+_NOISE = 0.03
 
 
 class Architecture(NamedTuple):
@@ -71,7 +74,8 @@ class TextCnn(NamedTuple):
 def fit_text_cnn(sample: Sample, shape: Architecture = Architecture(), seed: int = 0) -> TextCnn:
     """Train all layers by backpropagation. Without both labels, the network gives every text the base rate."""
     random, widest = np.random.default_rng(seed), max(shape.widths)
-    used = np.arange(widest * shape.dimensions) < np.repeat(shape.widths, shape.filters_per_width)[:, None] * shape.dimensions
+    widths = np.repeat(shape.widths, shape.filters_per_width)
+    used = np.arange(widest * shape.dimensions) < widths[:, None] * shape.dimensions
     model = TextCnn(
         embeddings=np.zeros((shape.buckets, shape.dimensions), np.float32),
         filters=(random.normal(0, shape.dimensions**-0.5, used.shape) * used).astype(np.float32),
@@ -118,6 +122,8 @@ def _seed_embeddings(
     for rows, label in zip(texts, labels):
         counts[label, rows.ravel()] += 1
     counts[:, 0] = 0
+    common = np.flatnonzero(counts.sum(axis=0) >= _COMMON_FROM)
+    embeddings[common] = random.normal(0, _NOISE, (len(common), embeddings.shape[1]))
     seen = np.flatnonzero(counts[1])
     negative, positive = counts[:, seen]
     expected, share = (positive.sum() + 1) / (counts.sum() + 2), positive / (positive + negative)
