@@ -33,7 +33,7 @@ def find_contamination(
 
     Adds ``n_words``, ``n_hit`` (words inside any occurrence), ``item_ids`` (as sorted strings), ``spans`` (the runs of
     hit words, from 0 and with exclusive ends) and ``contaminated``. A null or empty text has no words, on either side.
-    An item without an id contaminates but isn't listed. Repeated documents are each returned; repeated items count once.
+    An item without an id contaminates but isn't listed. Each repeated document is returned; repeated items count once.
     """
     spark = documents.sparkSession
     *earlier, last = _parts(benchmark.select(F.col("item_id").cast("string"), "text"), max_index_bytes)

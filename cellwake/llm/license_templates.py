@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. Templates of a ``family`` differ in a few words, so only the best fitting ones count."""
+    """One wording of a license. Templates of a ``family`` differ in a few words, so only the best fitting count."""
 
     license: str
     family: str

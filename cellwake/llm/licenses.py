@@ -29,7 +29,7 @@ def scan_licenses(
     min_containment: float = 0.8,
     recall: float = 0.9999,
 ) -> DataFrame:
-    """Add the ``licenses`` that each ``text`` declares, in order, and the ``matches`` (license, containment) behind them.
+    """Add the ``licenses`` that each ``text`` declares, in order, and their ``matches`` (license, containment).
 
     Texts are compared as shingles of three words, whatever their case and punctuation. Overlapping windows of a text
     retrieve the templates that they share a MinHash band with; ``choose_banding`` makes that at least ``recall`` likely
@@ -41,7 +41,8 @@ def scan_licenses(
     """
     if not templates or sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"give templates of at most {MAX_TEMPLATE_CHARACTERS} characters in all")
-    listed = F.posexplode(literal_rows(templates, "license STRING, family STRING, text STRING")).alias("template", "row")
+    given = literal_rows(templates, "license STRING, family STRING, text STRING")
+    listed = F.posexplode(given).alias("template", "row")
     known = _with_shingles(documents.sparkSession.range(0, 1, 1, 1).select(listed).select("template", "row.*"))
     sizes = known.agg(F.collect_set(F.size("shingles"))).first()[0]
     if not min(sizes):
@@ -96,10 +97,11 @@ def _bands(rows: DataFrame, key: str, banding: Banding, stride: int) -> DataFram
     starts = F.expr(f"IF(size(shingles) > 0, sequence(0, {last_start}, {stride}), NULL)")
     members = [f"member_{offset}" for offset in range(_WINDOW)]
     windows = rows.select(key, "shingles", F.explode(starts).alias("start")).selectExpr(
-        key, *(f"coalesce(get(shingles, start + {at}), shingles[start], 0) AS {name}" for at, name in enumerate(members))
+        key, *(f"coalesce(get(shingles, start + {at}), shingles[start], 0) {name}" for at, name in enumerate(members))
     )
     salts = F.expr(f"array({', '.join(f'xxhash64({band})' for band in range(banding.bands))})")
-    minima = [f"least({', '.join(f'xxhash64({name} ^ salt ^ {row})' for name in members)})" for row in range(banding.rows)]
+    hashed = ([f"xxhash64({name} ^ salt ^ {row})" for name in members] for row in range(banding.rows))
+    minima = [f"least({', '.join(hashes)})" for hashes in hashed]
     salted = evaluated_once(windows).withColumn("salt", F.explode(salts))
     return salted.select(key, F.expr(" ^ ".join(minima)).alias("band"))
 
@@ -112,7 +114,8 @@ def _verified(rows: DataFrame, catalog: Column, min_containment: float) -> DataF
 
     measures = F.transform(F.coalesce("templates", F.array()), measured)
     best = """sort_array(array_distinct(transform(
-        filter(found, own -> NOT exists(found, other -> other.family = own.family AND other.containment > own.containment)),
+        filter(found, own -> NOT exists(
+            found, other -> other.family = own.family AND other.containment > own.containment)),
         own -> named_struct('license', own.license, 'containment', own.containment))))"""
     return (
         rows.withColumn("found", F.filter(measures, lambda match: match.containment >= min_containment))

@@ -11,7 +11,9 @@ from cellwake.llm.tables import carry, restore, settle
 from cellwake.operators.joins import lookup_join
 
 
-def dedup_lines(documents: DataFrame, shingle_length: int = 8, threshold: float = 0.8, recall: float = 0.995) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, shingle_length: int = 8, threshold: float = 0.8, recall: float = 0.995
+) -> DataFrame:
     """Keep one line of each group of similar lines: the first by ``doc_id`` and then by position.
 
     Lines end at line feeds and are compared without the blanks around them, as sets of shingles of ``shingle_length``
@@ -37,7 +39,7 @@ def dedup_lines(documents: DataFrame, shingle_length: int = 8, threshold: float
         lines.select("document", "line_no", "node", _second_hash()),
         groups.select("node", _second_hash(), "component"),
         ["node", "second_hash"],
-    ).selectExpr("document", "line_no", "nvl(component, node) AS node", "nvl2(component, 0, second_hash) AS second_hash")
+    ).selectExpr("document", "line_no", "nvl(component, node) node", "nvl2(component, 0, second_hash) second_hash")
 
     marked = rows.join(settle(_later_lines(settle(grouped))), "document", "left").withColumns(
         {"lines": F.split("text", "\n"), "removed_lines": F.coalesce("removed_lines", F.array())}

@@ -121,7 +121,7 @@ def _weight(weights: Weights) -> Column:
 
 
 def _with_earlier_sizes(keyed: DataFrame) -> DataFrame:
-    """Add ``before``, the size of a source's documents with lesser keys. No task sorts more than a slice of a source."""
+    """Add ``before``, the size of a source's documents with lesser keys. No task has to sort a whole source."""
     slices = keyed.groupBy("origin", "slice").agg(F.sum("size").alias("size"))
     earlier_slices = F.sum("size").over(Window.partitionBy("origin").orderBy("slice")) - F.col("size")
     joined = keyed.join(slices.select("origin", "slice", earlier_slices.alias("base")), ["origin", "slice"])

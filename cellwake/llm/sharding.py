@@ -25,10 +25,10 @@ def assign_shards(
     get few shards of at most that size, or a number of ``shards``, which then differ by the largest group at most. A
     group beyond the capacity has a shard to itself.
 
-    Only the histogram of group sizes leaves the executors. Distinct sizes that add up to ``n`` number at most the square
+    Only the histogram of group sizes leaves the executors. Distinct sizes that sum to ``n`` number at most the square
     root of ``2 n``, whatever the number of rows. The rows themselves are shuffled once.
 
-    Slots have no gaps, and a group's are adjacent. Groups of equal size are taken in the order of their hashes, and rows
+    Slots have no gaps, and a group's are adjacent. Groups of one size are taken in the order of their hashes, and rows
     in that of ``doc_id`` and its hash, so reruns agree. Null is a group of its own, a null or negative size counts as
     0, and each repeated row gets a slot. With fewer groups than shards, some shards stay empty.
     """

@@ -72,7 +72,8 @@ def calibrate_thresholds(scored: DataFrame, default: float) -> DataFrame:
     best_first = Window.partitionBy("language").orderBy(
         F.expr("caught / (toxic + rejected)").desc(), F.abs(F.col("threshold") - default), "threshold"
     )
-    return outcomes.withColumn("place", F.row_number().over(best_first)).where("place = 1").select("language", "threshold")
+    ranked = outcomes.withColumn("place", F.row_number().over(best_first))
+    return ranked.where("place = 1").select("language", "threshold")
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityFilter) -> DataFrame:

@@ -39,7 +39,7 @@ def usable_labels(labels: DataFrame) -> DataFrame:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, limits: SampleLimits) -> Sample:
-    """Fetch the distinct labelled texts with the least hashes. They are chosen by size and hash before any text moves."""
+    """Fetch the distinct labelled texts with the least hashes. They are chosen by size and hash before any moves."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sized = texts.select("doc_id", "text_hash", F.length("text").alias("size"))
@@ -52,7 +52,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limits: SampleLimit
 
     budget = limits.text_bytes // 2
     fitting = distinct.where(F.col("size") <= budget)
-    first = union_all(fitting.where(f"label = {label}").orderBy("text_hash").limit(limits.rows // 2) for label in (0, 1))
+    first = union_all(fitting.where(f"label = {each}").orderBy("text_hash").limit(limits.rows // 2) for each in (0, 1))
     spent = F.sum("size").over(Window.partitionBy("label").orderBy("text_hash"))
     chosen = first.withColumn("spent", spent).where(F.col("spent") <= budget).select("text_hash", "label")
     found = texts.drop("doc_id").join(F.broadcast(chosen), "text_hash").dropDuplicates(["text_hash"])
