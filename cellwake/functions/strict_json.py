@@ -1,45 +1,73 @@
-"""JSON parsing that refuses what ``from_json`` forgives.
+"""JSON parsing that refuses what ``from_json`` forgives, and accepts documents of any size.
 
 On its own ``from_json`` ignores text after the document, accepts single quotes, unwraps arrays and reads any value
-into a string field. Declare text fields as ``VARIANT``, parse with ``parse`` and read them with ``as_text``.
+into a string field. So ``parse`` first puts a tag at the start of every JSON string, names included. A string field
+that starts with the tag held a string, and any other holds the JSON of what stood in its place. Read string fields and
+map keys with ``as_text``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_TAG = "~"
+_AFTER_OPENING_QUOTE = r'((?:[^"\\]++|\\.)*+"?)'
 
-# A variant holds integers beyond 64 bits as decimals of at least 19 digits.
-_TEXT_OR_INTEGER = r"^(STRING|BIGINT|DECIMAL\((19|[23]\d),0\))$"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
 
 
 def parse(text: Column, data_type: str) -> Column:
     """The value of a text that is exactly one JSON document of the declared type, or null.
 
-    The text is parsed inside a wrapper object, whose closing field is only reached if nothing trails the document.
+    The text is parsed as the first of two entries of a map. The second has an untagged name, which no input can spell,
+    so whatever trails the document either adds entries or keeps that one from being reached.
     """
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"documents ARRAY<{data_type}>, closed BOOLEAN, broken STRING", _OPTIONS)
+    declared = T.DataType.fromDDL(data_type)
+    tagged = F.regexp_replace(text, f'(?s)"{_AFTER_OPENING_QUOTE}', f'"{_TAG}$1')
+    entries = F.concat(F.lit('{"document":'), tagged, F.lit(',"end":null}'))
 
-    def only_document(wrapper: Column) -> Column:
-        documents = wrapper["documents"]
-        return F.when(wrapper["broken"].isNull() & wrapper["closed"] & (F.size(documents) == 1), documents[0])
+    def only_document(parsed: Column) -> Column:
+        return F.when(F.map_keys(parsed) == F.lit(["document", "end"]), parsed["document"].cast(declared))
 
-    return F.transform(F.array(parsed), only_document)[0]
+    return F.transform(F.array(_unbroken(entries, T.MapType(T.StringType(), _tagged(declared)))), only_document)[0]
 
 
 def as_text(value: Column) -> Column:
-    """The text of a variant that is a JSON string, or null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    """The text of a string field that held a JSON string, or null."""
+    return F.when(value.startswith(_TAG), F.substr(value, F.lit(2)))
 
 
 def as_text_or_integer(value: Column) -> Column:
     """The text of a JSON string or the digits of a JSON integer, or null."""
-    return F.when(F.schema_of_variant(value).rlike(_TEXT_OR_INTEGER), value.cast("string"))
+    return F.when(value.rlike(r"^-?[0-9]+\z"), value).otherwise(as_text(value))
 
 
-def is_absent(value: Column) -> Column:
-    """Whether a variant field is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+def as_type(value: Column, data_type: T.DataType) -> Column:
+    """A string field as a type that JSON writes as or with strings, such as a date or a list. Null if it isn't one."""
+    untagged = F.regexp_replace(value, f'(?s)"{_TAG}{_AFTER_OPENING_QUOTE}', '"$1')
+    listed = F.when(value.startswith(_TAG), F.to_json(F.array(as_text(value))))
+    return _unbroken(listed.otherwise(F.concat(F.lit("["), untagged, F.lit("]"))), T.ArrayType(data_type))[0]
+
+
+def _unbroken(text: Column, data_type: T.DataType) -> Column:
+    """The parsed text, or null rather than the parts of it that fit the type."""
+    schema = T.StructType().add("value", data_type).add("broken", T.StringType())
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), schema, _OPTIONS)
+    return F.transform(F.array(parsed), lambda result: F.when(result["broken"].isNull(), result["value"]))[0]
+
+
+def _tagged(data_type: T.DataType) -> T.DataType:
+    if isinstance(data_type, T.StructType):
+        return T.StructType([T.StructField(_TAG + field.name, _tagged(field.dataType)) for field in data_type])
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_tagged(data_type.elementType))
+    if isinstance(data_type, T.MapType):
+        return T.MapType(data_type.keyType, _tagged(data_type.valueType))
+    return data_type

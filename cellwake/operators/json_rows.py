@@ -17,6 +17,7 @@ NULL_MODES = ("omit", "keep", "default")
 
 _SHAPES = {"object": "{}", "array": "ARRAY<{}>", "map": "MAP<STRING, {}>"}
 _NULL_DEFAULTS = {T.StringType: "", T.NumericType: 0, T.BooleanType: False, T.ArrayType: []}
+_UNQUOTED_TYPES = (T.NumericType, T.BooleanType)
 _TIME_FORMAT_OPTIONS = ("dateFormat", "timestampFormat", "timestampNTZFormat")
 
 
@@ -61,10 +62,10 @@ def parse_members(lines: DataFrame, schema: str, shape: str) -> DataFrame:
         raw = member["value"]
         intact = raw.isNotNull()
         for field in fields:
-            absent = strict_json.is_absent if _json_type(field) == "VARIANT" else F.isnull
-            intact &= absent(raw[field.name]) | _typed_value(raw, field).isNotNull()
+            intact &= raw[field.name].isNull() | _typed_value(raw, field).isNotNull()
         columns = [_typed_value(raw, field).alias(field.name) for field in fields]
-        return F.when(intact, F.struct(member["key"].alias("member_key"), *columns))
+        key = strict_json.as_text(member["key"]) if shape == "map" else member["key"]
+        return F.when(intact, F.struct(key.alias("member_key"), *columns))
 
     parsed = lines.withColumn("document", strict_json.parse(F.col("line"), _SHAPES[shape].format(member_type)))
     if shape == "map":
@@ -80,12 +81,15 @@ def parse_members(lines: DataFrame, schema: str, shape: str) -> DataFrame:
 
 
 def _json_type(field: T.StructField) -> str:
-    if isinstance(field.dataType, T.StringType):
-        return "VARIANT"
-    return "BIGINT" if isinstance(field.dataType, T.TimestampNTZType) else field.dataType.simpleString()
+    if isinstance(field.dataType, _UNQUOTED_TYPES):
+        return field.dataType.simpleString()
+    return "BIGINT" if isinstance(field.dataType, T.TimestampNTZType) else "STRING"
 
 
 def _typed_value(member: Column, field: T.StructField) -> Column:
+    value = member[field.name]
     if isinstance(field.dataType, T.StringType):
-        return strict_json.as_text(member[field.name])
-    return utc_time(member[field.name]) if isinstance(field.dataType, T.TimestampNTZType) else member[field.name]
+        return strict_json.as_text(value)
+    if isinstance(field.dataType, T.TimestampNTZType):
+        return utc_time(value)
+    return value if isinstance(field.dataType, _UNQUOTED_TYPES) else strict_json.as_type(value, field.dataType)

@@ -20,11 +20,10 @@ from cellwake.functions.strict_json import as_text
 from cellwake.functions.text import from_base64, utf8_or_null
 from cellwake.schemas import ENTRY, TABLE, UPSERT
 
-_KEY = """STRUCT<clusterIds ARRAY<VARIANT>, encodedRegionName VARIANT, sequenceId BIGINT, tableName VARIANT,
-                 writeTime BIGINT>"""
-_CELL = "STRUCT<family VARIANT, qualifier VARIANT, row VARIANT, timestamp BIGINT, type STRING, value VARIANT>"
+_KEY = "STRUCT<clusterIds ARRAY<STRING>, encodedRegionName STRING, sequenceId LONG, tableName STRING, writeTime LONG>"
+_CELL = "STRUCT<family STRING, qualifier STRING, row STRING, timestamp BIGINT, type STRING, value STRING>"
 _EDIT = f"STRUCT<cells ARRAY<{_CELL}>, replay BOOLEAN>"
-_UPSERT = "STRUCT<action STRING, columns ARRAY<STRUCT<name VARIANT, value VARIANT>>, table VARIANT, ts BIGINT>"
+_UPSERT = "STRUCT<action STRING, columns ARRAY<STRUCT<name STRING, value STRING>>, table STRING, ts BIGINT>"
 
 _ROW_KEYS_ARE_TEXT = "forall(cells, cell -> is_valid_utf8(string(cell.row_key)))"
 
@@ -83,7 +82,7 @@ def decode_upserts(lines: DataFrame) -> DataFrame:
 
     def column(field: Column) -> Column:
         value = strict_json.as_text_or_integer(field["value"])
-        readable = strict_json.is_absent(field["value"]) | value.isNotNull()
+        readable = field["value"].isNull() | value.isNotNull()
         return F.struct(F.when(readable, as_text(field["name"])).alias("key"), value.alias("value"))
 
     reason = f"""CASE WHEN forall(after_row, column -> column.key IS NOT NULL) IS NOT TRUE THEN 'malformed'
@@ -97,7 +96,7 @@ def decode_upserts(lines: DataFrame) -> DataFrame:
             *lines.columns,
             as_text(F.col("_upsert.table")).alias("full_name"),
             F.col("_upsert.ts").alias("ts"),
-            F.col("_upsert.action").alias("change_type"),
+            as_text(F.col("_upsert.action")).alias("change_type"),
             F.transform("_upsert.columns", column).alias("after_row"),
         )
         .selectExpr("*", "binary(get(filter(after_row, column -> upper(column.key) = 'ROW'), 0).value) AS row_key")
@@ -118,12 +117,13 @@ def _key_fields() -> Column:
 
 
 def _cell(cell: Column) -> Column:
+    cell_type = as_text(cell["type"])
     return F.struct(
         as_text(cell["row"]).cast("binary").alias("row_key"),
         as_text(cell["family"]).alias("family"),
         as_text(cell["qualifier"]).alias("qualifier"),
         cell["timestamp"].alias("ts"),
-        F.when(cell["type"].isin(*CELL_TYPE_CODES), cell["type"]).alias("cell_type"),
+        F.when(cell_type.isin(*CELL_TYPE_CODES), cell_type).alias("cell_type"),
         from_base64(as_text(cell["value"])).alias("value"),
     )
 
