@@ -5,11 +5,16 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from contextlib import suppress
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+# The name of a scanned row's file. Spark reports it percent-encoded.
+FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
@@ -27,6 +32,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_location(location: str) -> str:
+    """A qualified path as Arrow's file systems, which tasks use, spell it."""
+    scheme, _, rest = location.partition(":")
+    return "/" + rest.lstrip("/") if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)
@@ -37,6 +48,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def ensure_moved(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, unless this or another process has done so already."""
+    system, location = resolve(spark, source)
+    if system.exists(location):
+        make_folder(spark, target.rpartition("/")[0])
+        with suppress(Py4JJavaError):
+            system.rename(location, resolve(spark, target)[1])
+        if system.exists(location):
+            raise OSError(f"could not rename {source} to {target}")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = resolve(spark, path)

@@ -1,7 +1,10 @@
+import gzip
+from pathlib import Path
+
 import pytest
 
 from cellwake.plans import text_jobs as jobs
-from cellwake.sources import text
+from cellwake.sources import byte_order_marks, text
 from tests.helpers import assert_rows, lines, read_text, write_text
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -61,3 +64,15 @@ def test_line_numbers_hold_if_the_files_would_now_be_split_differently(spark, fo
     numbered = text.read_numbered_lines(spark, write_text(folder("in"), lines=texts))
     configure({"spark.sql.files.maxPartitionBytes": "100"})
     assert_rows(numbered.drop("file_name"), enumerate(texts, 1))
+
+
+@pytest.mark.parametrize("files_without_tasks", [0, 64])
+def test_a_leading_byte_order_mark_stays_part_of_its_line(spark, folder, configure, monkeypatch, files_without_tasks):
+    monkeypatch.setattr(byte_order_marks, "MAX_FILES_WITHOUT_TASKS", files_without_tasks)
+    configure({"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.openCostInBytes": "1"})
+    contents = {"50% marked": ["\ufeffa, b", *["a, b"] * 9], "late": ["a", "\ufeffb"], "two": ["\ufeff" * 2], "no": []}
+    write_text(folder("in"), **contents)
+    Path(folder("in/packed.txt.gz")).write_bytes(gzip.compress("\ufeffz\n".encode()))
+    expected = [(f"{name}.txt", *line) for name, texts in contents.items() for line in enumerate(texts, 1)]
+    assert_rows(text.read_numbered_lines(spark, folder("in")), [*expected, ("packed.txt.gz", 1, "\ufeffz")])
+    assert text.read_lines(spark, folder("in")).where("line LIKE '\ufeff%'").count() == 4
