@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SALTED_KEYS = 32
+_MAX_SPANS = 64
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -52,19 +56,40 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return rows if hashes is None else rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str], clustered_by: str) -> DataFrame:
+def unseen(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], clustered_by: str, width: int | None = None
+) -> DataFrame:
     """The rows whose key isn't in a stored history.
 
-    Copies of a row agree in ``clustered_by``, so only the range of it that ``rows`` span is searched. The history grows
-    roughly in that order, which lets Parquet statistics skip most of it.
+    Copies of a row agree in ``clustered_by``, so only the ``touched_spans`` of it are searched. The history grows
+    roughly in that order, which lets Parquet statistics skip the rest.
     """
-    low, high = rows.agg(F.min(clustered_by), F.max(clustered_by)).first()
-    nearby = history.where(F.col(clustered_by).between(F.lit(low), F.lit(high)))
+    nearby = history.where(touched_spans(rows, clustered_by, width))
     return lookup_join(rows, nearby.select(*keys), keys, "left_anti").select(*rows.columns)
 
 
+def touched_spans(rows: DataFrame, column: str, width: int | None = None) -> Column:
+    """A condition that a scan can push down, and that all values of a column in ``rows`` meet.
+
+    It names each value or, with a ``width``, their span in each stretch of that width, so one stray value doesn't drag
+    in all that lies between it and the others. Rows that touch too many stretches get a single span.
+    """
+    value, bounds = F.col(column), (F.min(column), F.max(column))
+    stretch = value if width is None else F.expr(f"{column} DIV {width}")
+    spans = rows.groupBy(stretch.alias("stretch")).agg(*bounds).drop("stretch").limit(_MAX_SPANS + 1).collect()
+    if len(spans) > _MAX_SPANS:
+        spans = rows.agg(*bounds).collect()
+    return reduce(or_, (value.between(F.lit(low), F.lit(high)) for low, high in spans), F.lit(False))
+
+
 def _broadcast_if_small(rows: DataFrame) -> DataFrame | None:
-    fetched = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if len(fetched) > MAX_BROADCAST_ROWS or fetched.nbytes > MAX_BROADCAST_BYTES:
+    """The rows, marked for broadcast, if they are within the limits. They are measured on the executors."""
+    first = rows.selectExpr("struct(*) AS row").limit(MAX_BROADCAST_ROWS + 1).withColumn("task", F.spark_partition_id())
+    together = Window.partitionBy("task")
+    few = F.count("*").over(together) <= MAX_BROADCAST_ROWS
+    small = F.sum(F.octet_length(F.to_json("row"))).over(together) <= MAX_BROADCAST_BYTES
+    fetched = first.select(F.when(few & small, F.col("row").cast(rows.schema.toNullable()))).toArrow().column(0)
+    if fetched.null_count:
         return None
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+    table = pa.Table.from_arrays(fetched.flatten(), rows.columns)
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))

@@ -1,7 +1,7 @@
 """Comparing a replica with its source, and mending it.
 
-Each side is resolved alone and then compared column by column, so no row is ever gathered in one place. Only the
-timestamps and values of current cells count.
+Both sides are resolved in one aggregate and compared column by column, so no row is ever gathered in one place. Only
+the timestamps and values of current cells count.
 """
 
 from __future__ import annotations
@@ -10,21 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.operators.joins import hot_keys, lookup_join
-from cellwake.operators.visibility import current_cells
+from cellwake.operators.visibility import current_cells_side_by_side
 from cellwake.operators.wide_tables import count_rows
 from cellwake.schemas import CELL, COLUMN, ROW, TABLE
 
 
 def compare_columns(source: DataFrame, replica: DataFrame) -> DataFrame:
     """Both sides' current cell of each column, and its ``remedy``: add, remove, replace, or null if they agree."""
-
-    def side(cells: DataFrame, name: str) -> DataFrame:
-        return current_cells(cells).selectExpr(*COLUMN, f"ts AS {name}_ts", f"value AS {name}_value")
-
+    sides = current_cells_side_by_side(source=source, replica=replica).selectExpr(
+        *COLUMN, *(f"{side}.{name} AS {side}_{name}" for side in ("source", "replica") for name in ("ts", "value"))
+    )
     remedy = """CASE WHEN replica_ts IS NULL THEN 'add'
                      WHEN source_ts IS NULL THEN 'remove'
                      WHEN source_ts <> replica_ts OR source_value <> replica_value THEN 'replace' END AS remedy"""
-    return side(source, "source").join(side(replica, "replica"), COLUMN, "full").selectExpr("*", remedy)
+    return sides.selectExpr("*", remedy)
 
 
 def drifted_columns(source: DataFrame, replica: DataFrame) -> DataFrame:

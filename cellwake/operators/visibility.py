@@ -11,21 +11,23 @@ DeleteFamilyVersion   all                 its own
 DeleteFamily          all                 its own and earlier
 ====================  ==================  ======================
 
-One row may hold a large share of all cells, so nothing here uses a window over a row. Markers shrink to one per key
-and versions to one per column in aggregates that combine before the shuffle, and the two meet in equi-joins that
-adaptive execution can broadcast or split.
+One row may hold a large share of all cells, so nothing here uses a window over a row. Cells are shuffled uncombined at
+most once, to meet the markers of their own timestamp. Then versions shrink to one per column in an aggregate that
+combines before its shuffle. All joins are equi-joins that adaptive execution can broadcast or split.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.execution import evaluated_once, map_concurrently
+from cellwake.execution import evaluated_once, union_all
 from cellwake.operators.joins import hot_keys, lookup_join
 from cellwake.schemas import (
+    CELL,
     COLUMN,
     DELETE_COLUMN,
     DELETE_FAMILY,
@@ -36,106 +38,126 @@ from cellwake.schemas import (
     ROW_FAMILY,
 )
 
-# What a marker shares with the Puts that it can hide.
-_MARKER_KEYS = {
-    DELETE_FAMILY_VERSION: [*ROW_FAMILY, "ts"],
-    DELETE_VERSION: [*COLUMN, "ts"],
-    DELETE_FAMILY: ROW_FAMILY,
-    DELETE_COLUMN: COLUMN,
-}
+# The cells and markers of one row and timestamp meet in this many lanes by qualifier, which shares out a wide row.
+_QUALIFIER_LANES = 16
 
-_RANKED_PUT = "struct(ts, seq, pos, value)"
+
+class _View(NamedTuple):
+    """SQL for the Puts that a reader may see, the markers that reach back in time for it, and what ranks Puts."""
+
+    puts: str = "true"
+    markers: str = "true"
+    rank: str = "ts, seq, pos, value"
 
 
 def current_cells(cells: DataFrame) -> DataFrame:
     """For each column, the unhidden Put with the greatest (ts, seq, pos, value)."""
-    return _live_columns(cells, newest="true").select(*COLUMN, "newest.*")
+    return _resolved(cells, {"newest": _View()}).select(*COLUMN, "newest.*")
 
 
 def current_and_earlier_cells(cells: DataFrame, is_earlier: str) -> DataFrame:
     """Current cells, each with ``earlier``: the current one among only the Puts that meet a SQL condition, if any."""
-    resolved = _live_columns(cells, newest="true", earlier=is_earlier)
-    return resolved.selectExpr(*COLUMN, "newest.*", "if(earlier.ts <= hidden_through, NULL, earlier) AS earlier")
+    return _resolved(cells, {"newest": _View(), "earlier": _View(is_earlier)}).select(*COLUMN, "newest.*", "earlier")
+
+
+def current_cells_side_by_side(**sides: DataFrame) -> DataFrame:
+    """Each column that is live on any side, with a struct per side of its current cell there, from one aggregate."""
+    cells = union_all(rows.selectExpr(*CELL, f"{number} AS side") for number, rows in enumerate(sides.values()))
+    views = {name: _View(f"side = {number}", f"side = {number}") for number, name in enumerate(sides)}
+    return _resolved(cells, views, owner=["side"])
 
 
 def current_times(cells: DataFrame) -> DataFrame:
     """The ``ts`` of each column's current cell. Much cheaper than ``current_cells``, as no value is read."""
-    return _live_columns(cells).select(*COLUMN, "ts")
+    return _resolved(cells, {"newest": _View(rank="ts")}).select(*COLUMN, "newest.ts")
+
+
+def live_families(cells: DataFrame) -> DataFrame:
+    """Each row and family that has a current cell. No value is read, and family markers need no join."""
+    columns = _without_deleted_versions(cells, _newest_markers(cells)).groupBy(*COLUMN).agg(
+        *(F.expr(f"{_newest(kind)} AS {kind}_ts") for kind in (PUT, DELETE_COLUMN, DELETE_FAMILY))
+    )
+    families = columns.groupBy(*ROW_FAMILY).agg(
+        F.expr(f"max(if({PUT}_ts <= {DELETE_COLUMN}_ts, NULL, {PUT}_ts)) AS ts"),
+        F.max(f"{DELETE_FAMILY}_ts").alias("hidden_through"),
+    )
+    return families.where("coalesce(ts > hidden_through, ts IS NOT NULL)").select(*ROW_FAMILY)
 
 
 def live_rows(cells: DataFrame) -> DataFrame:
     """The rows that have a current cell."""
-    return current_times(cells).select(*ROW).distinct()
+    return live_families(cells).select(*ROW).distinct()
 
 
 def versions(cells: DataFrame) -> DataFrame:
     """One Put per column and ``ts``, the one with the greatest (seq, pos, value), and whether it is ``hidden``."""
-    candidates = cells.where(f"cell_type IN ('{PUT}', '{DELETE_VERSION}')")
+    markers = _newest_markers(cells)
     distinct = (
-        candidates.groupBy("ts", *COLUMN)
+        cells.groupBy("ts", *COLUMN)
         .agg(
             F.expr(f"max(if(cell_type = '{PUT}', struct(seq, pos, value), NULL)) AS version"),
             F.expr(f"bool_or(cell_type = '{DELETE_VERSION}') AS deleted"),
         )
         .where("version IS NOT NULL")
     )
-    # Here all versions of a hot row meet the markers that reach back in time, so those joins are salted.
-    reaching_back = [DELETE_FAMILY, DELETE_COLUMN]
-    hot = map_concurrently(cells.sparkSession, lambda kind: hot_keys(candidates, _MARKER_KEYS[kind]), reaching_back)
-    marker_types = [DELETE_FAMILY_VERSION, *reaching_back]
-    marked = _join_markers(distinct, _newest_markers(cells), marker_types, dict(zip(reaching_back, hot)))
-    return marked.selectExpr(*COLUMN, "ts", "version.*", "deleted OR (ts <= hidden_through) IS TRUE AS hidden")
+    moments = markers.where(f"cell_type = '{DELETE_FAMILY_VERSION}'").selectExpr(*ROW_FAMILY, "ts", "true AS swept")
+    # The markers that reach back in time first meet each other, per column and without any value.
+    columns = cells.groupBy(*COLUMN).agg(F.expr(f"{_newest(DELETE_COLUMN)} AS column_ts"))
+    families = markers.where(f"cell_type = '{DELETE_FAMILY}'").selectExpr(*ROW_FAMILY, "ts AS family_ts")
+    horizons = lookup_join(columns, families, ROW_FAMILY).selectExpr(*COLUMN, "greatest(column_ts, family_ts) horizon")
+    marked = lookup_join(
+        lookup_join(distinct, moments, [*ROW_FAMILY, "ts"]),
+        horizons.where("horizon IS NOT NULL"),
+        COLUMN,
+        salted=hot_keys(cells, COLUMN),
+    )
+    return marked.selectExpr(*COLUMN, "ts", "version.*", "(deleted OR swept OR ts <= horizon) IS TRUE AS hidden")
 
 
-def _live_columns(cells: DataFrame, **picks: str) -> DataFrame:
-    """The columns that have a visible Put, with its ``ts`` and, for each pick, the greatest Put under its condition.
+def _resolved(cells: DataFrame, views: Mapping[str, _View], owner: Sequence[str] = ()) -> DataFrame:
+    """The columns that are live in some view, with each view's current cell as a struct.
 
-    Markers of a single timestamp uncover older versions, so they act before the picks. Those that reach back in time
-    hide the whole column if they hide its newest Put, so they act afterwards, on far fewer rows.
+    Markers of a single timestamp uncover older versions, so they act before the newest Put is picked. Those that reach
+    back in time hide the whole column if they hide its newest Put, so they act afterwards, on far fewer rows.
     """
-    candidates, markers = cells.where(f"cell_type IN ('{PUT}', '{DELETE_COLUMN}')"), _newest_markers(cells)
-    eligible = f"cell_type = '{PUT}' AND hidden_through IS NULL"
+    markers, picks, sweeps, current = _newest_markers(cells, owner), [], [], []
+    for name, view in views.items():
+        picks.append(f"max(if(cell_type = '{PUT}' AND ({view.puts}), struct({view.rank}), NULL)) AS {name}")
+        picks.append(f"{_newest(DELETE_COLUMN, view.markers)} AS {name}_column_ts")
+        sweeps.append(f"{_newest(DELETE_FAMILY, view.markers)} AS {name}_family_ts")
+        current.append(f"if({name}.ts <= greatest({name}_column_ts, {name}_family_ts), NULL, {name}) AS {name}")
+
+    candidates = _without_deleted_versions(cells.where(f"cell_type IN ('{PUT}', '{DELETE_COLUMN}')"), markers, owner)
     # Picks make Spark aggregate by sorting, and a leading hash settles most comparisons without reading the keys.
-    sort_prefix = [F.xxhash64(*COLUMN)] if picks else []
-    columns = (
-        _join_markers(candidates, markers, [DELETE_FAMILY_VERSION, DELETE_VERSION])
-        .groupBy(*sort_prefix, *COLUMN)
-        .agg(
-            F.expr(f"max(if({eligible}, ts, NULL)) AS ts"),
-            F.expr(f"max(if(cell_type = '{DELETE_COLUMN}', ts, NULL)) AS column_deleted"),
-            *[
-                F.expr(f"max(if({eligible} AND ({only}), {_RANKED_PUT}, NULL)) AS {name}")
-                for name, only in picks.items()
-            ],
-        )
-    )
-    return (
-        _join_markers(columns, markers, [DELETE_FAMILY])
-        .withColumn("hidden_through", F.greatest("hidden_through", "column_deleted"))
-        .where("coalesce(ts > hidden_through, ts IS NOT NULL)")
-    )
+    columns = candidates.groupBy(F.xxhash64(*COLUMN), *COLUMN).agg(*map(F.expr, picks))
+    families = markers.where(f"cell_type = '{DELETE_FAMILY}'").groupBy(*ROW_FAMILY).agg(*map(F.expr, sweeps))
+    resolved = lookup_join(columns, families, ROW_FAMILY).selectExpr(*COLUMN, *current)
+    return resolved.where(" OR ".join(f"{name} IS NOT NULL" for name in views))
 
 
-def _newest_markers(cells: DataFrame) -> DataFrame:
-    """The greatest ``marker_ts`` per marker type and key, from one scan that all joins share."""
+def _newest(cell_type: str, condition: str = "true") -> str:
+    return f"max(if(cell_type = '{cell_type}' AND ({condition}), ts, NULL))"
 
-    def if_part_of_key(column: str) -> Column:
-        marker_types = tuple(marker_type for marker_type, keys in _MARKER_KEYS.items() if column in keys)
-        return F.expr(f"if(cell_type IN {marker_types}, {column}, NULL) AS {column}")
 
-    markers = cells.where(f"cell_type <> '{PUT}'")
-    keyed = markers.groupBy("cell_type", *ROW_FAMILY, if_part_of_key("qualifier"), if_part_of_key("ts"))
-    return evaluated_once(keyed.agg(F.max("ts").alias("marker_ts")))
+def _newest_markers(cells: DataFrame, owner: Sequence[str] = ()) -> DataFrame:
+    """Each distinct marker of a single timestamp and each newest family marker, from one scan that all joins share."""
+    markers = cells.where(f"cell_type IN ('{DELETE_VERSION}', '{DELETE_FAMILY_VERSION}', '{DELETE_FAMILY}')")
+    qualifier = F.expr(f"if(cell_type = '{DELETE_VERSION}', qualifier, NULL) AS qualifier")
+    moment = F.expr(f"if(cell_type = '{DELETE_FAMILY}', NULL, ts) AS moment")
+    newest = markers.groupBy("cell_type", *owner, *ROW_FAMILY, qualifier, moment).agg(F.max("ts").alias("ts"))
+    return evaluated_once(newest.drop("moment"))
 
 
-def _join_markers(
-    puts: DataFrame, markers: DataFrame, marker_types: Collection[str], salted: Mapping[str, list[int]] | None = None
-) -> DataFrame:
-    """Add ``hidden_through``, the greatest ``ts`` among the markers of these types that share their key with a Put."""
-    joined = puts
-    for marker_type in marker_types:
-        keys = _MARKER_KEYS[marker_type]
-        of_type = markers.where(f"cell_type = '{marker_type}'").selectExpr(*keys, f"marker_ts AS {marker_type}_ts")
-        joined = lookup_join(joined, of_type, keys, salted=(salted or {}).get(marker_type, ()))
-    marker_times = ", ".join(f"{marker_type}_ts" for marker_type in marker_types)
-    return joined.selectExpr(*puts.columns, f"greatest(NULL, {marker_times}) AS hidden_through")
+def _without_deleted_versions(cells: DataFrame, markers: DataFrame, owner: Sequence[str] = ()) -> DataFrame:
+    """Drop the Puts that a marker of their own timestamp hides. One join serves both kinds of these markers."""
+    keys, lane = ["ts", *owner, *ROW_FAMILY], f"pmod(hash(qualifier), {_QUALIFIER_LANES})"
+    exact = markers.where(f"cell_type <> '{DELETE_FAMILY}'").selectExpr(
+        *(f"{name} AS marker_{name}" for name in [*keys, "qualifier"]),
+        f"explode(if(qualifier IS NULL, sequence(0, {_QUALIFIER_LANES - 1}), array({lane}))) AS marker_lane",
+    )
+    hides = [
+        *(f"{name} = marker_{name}" for name in keys),
+        f"{lane} = marker_lane",
+        f"cell_type = '{PUT}' AND (marker_qualifier IS NULL OR marker_qualifier = qualifier)",
+    ]
+    return cells.join(exact, F.expr(" AND ".join(hides)), "left_anti")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cellwake.execution import collect_bounded, union_all
 from cellwake.functions.names import TableName
-from cellwake.operators.joins import hot_keys, lookup_join, narrowed_to
-from cellwake.operators.visibility import current_and_earlier_cells, current_cells, current_times, live_rows
+from cellwake.operators.joins import hot_keys, lookup_join, narrowed_to, summary_join
+from cellwake.operators.visibility import current_and_earlier_cells, current_cells, live_families, live_rows
 from cellwake.schemas import CELL, COLUMN, DELETE_FAMILY, ROW, ROW_FAMILY, TABLE
 
 
@@ -35,7 +35,8 @@ def row_markers(cells: DataFrame, rows: DataFrame, ts: int) -> DataFrame:
 
 def get_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Add ``found`` and the current ``ts`` and ``value`` to each request for a column."""
-    current = current_cells(narrowed_to(cells, requests, ROW_FAMILY)).select(*COLUMN, "ts", "value")
+    wanted = summary_join(cells, requests.select(*ROW_FAMILY).distinct(), ROW_FAMILY, "left_semi")
+    current = current_cells(wanted).select(*COLUMN, "ts", "value")
     answered = lookup_join(requests, current, COLUMN, salted=hot_keys(requests, COLUMN))
     return answered.withColumn("found", F.col("ts").isNotNull())
 
@@ -62,7 +63,7 @@ def count_rows(cells: DataFrame, listed: DataFrame | None = None) -> DataFrame:
 
 def empty_tables(cells: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """``is_empty`` for each table that has cells or is ``listed``: true if nothing in it is visible."""
-    tallies = current_times(cells).selectExpr(*TABLE, "1 AS live").unionByName(_no_live_rows(cells, listed))
+    tallies = live_families(cells).selectExpr(*TABLE, "1 AS live").unionByName(_no_live_rows(cells, listed))
     return tallies.groupBy(*TABLE).agg((F.max("live") == 0).alias("is_empty"))
 
 

@@ -125,6 +125,21 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def executed_metric(rows, node_name, metric):
+    """Run a query and list a metric of each plan node whose name starts with ``node_name``."""
+
+    def values(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return values(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return values(node.plan())
+        own = [node.metrics().apply(metric).value()] if node.nodeName().startswith(node_name) else []
+        return own + [value for at in range(node.children().size()) for value in values(node.children().apply(at))]
+
+    rows.collect()
+    return values(rows._jdf.queryExecution().executedPlan())
+
+
 class Inbox:
     """A folder in which a test lands files for a stream, which takes one file per micro-batch."""
 

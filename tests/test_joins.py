@@ -1,7 +1,8 @@
 import pytest
 
+from cellwake.execution import pin
 from cellwake.operators import joins
-from tests.helpers import assert_rows, bag, final_plan, frame
+from tests.helpers import assert_rows, bag, executed_metric, final_plan, frame
 
 ROWS = [("hot" if seq % 3 else f"key {seq % 150}", seq) for seq in range(1500)] + [(None, -1)]
 SCHEMA = "key STRING, seq INT"
@@ -41,3 +42,10 @@ def test_unseen_rows(spark):
     history = frame(spark, ROWS[:400], SCHEMA)
     assert_rows(joins.unseen(frame(spark, ROWS[300:], SCHEMA), history, ["seq", "key"], "seq"), ROWS[400:])
     assert joins.unseen(frame(spark, [], SCHEMA), history, ["seq", "key"], "seq").isEmpty()
+
+
+def test_one_late_row_doesnt_widen_the_search_of_a_long_history(spark):
+    history = pin(spark.range(0, 20_000, 2, numPartitions=20))
+    fresh = joins.unseen(frame(spark, [(2,), (19_996,), (19_997,)], "id BIGINT"), history, ["id"], "id", width=1000)
+    assert executed_metric(fresh, "Scan parquet", "numOutputRows") == [1000]
+    assert_rows(fresh, [(19_997,)])

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from cellwake.execution import pin
-from cellwake.operators import changelog, merge, messages, retention, visibility
+from cellwake.operators import changelog, merge, messages, reconcile, retention, visibility
 from cellwake.operators.merge import ConflictPolicy
 from cellwake.queries.tables import MARCH_21, read_table
 from cellwake.queries.wide_tables import count_rows
-from tests.helpers import final_plan
+from tests.helpers import executed_metric, final_plan
 
 
 @pytest.fixture
@@ -41,10 +41,25 @@ def test_every_join_with_markers_splits_its_hot_key(spark):
         "0 AS pos",
     )
     plan = final_plan(visibility.current_cells(pin(cells)))
-    assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") == 3
+    assert plan.count("SortMergeJoin(skew=true)") == plan.count("SortMergeJoin") == 2
     assert plan.count("FileScan") == 2 and "partial_max" in plan and "Window" not in plan
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_cells_are_shuffled_uncombined_only_once(spark, data_dir):
+    cells = read_table(spark, data_dir, "source_cells")
+    shuffled = executed_metric(visibility.current_cells(cells), "Exchange", "shuffleRecordsWritten")
+    assert sum(rows > 0.9 * cells.count() for rows in shuffled) == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_comparisons_and_counts_need_no_join_of_their_own(spark, data_dir):
+    source, replica = read_table(spark, data_dir, "source_cells"), read_table(spark, data_dir, "replica_cells")
+    plan = final_plan(reconcile.compare_rows(source, replica))
+    assert (plan.count("LeftAnti"), plan.count("LeftOuter"), plan.count("FullOuter")) == (2, 1, 0)
+    assert final_plan(visibility.live_rows(source)).count("SortMergeJoin") == 1
+
+
 @pytest.mark.parametrize("on_insert", ["replace", "patch"])
 def test_common_merges_take_one_combined_shuffle(spark, data_dir, on_insert):
     goods, changes = read_table(spark, data_dir, "goods"), read_table(spark, data_dir, "goods_changes")
