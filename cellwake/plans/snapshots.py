@@ -1,7 +1,7 @@
 """Jobs that copy whole tables: snapshot, export, restore and rename.
 
 Each step is one Spark job however many tables it covers, copies cells as they are without a shuffle, and takes effect
-all at once. Running a step again gives the same outcome.
+only when all are copied. Running a step again gives the same outcome.
 """
 
 from __future__ import annotations

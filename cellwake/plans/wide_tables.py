@@ -24,7 +24,7 @@ def load_cells(store: CellStore, cells: DataFrame, families: DataFrame | None =
     """Add cells to a store as sorted files, and define their tables' families if these are given."""
     if families is not None:
         store.define_tables(families)
-    store.load(cells, sort=True)
+    store.append(cells, sort=True)
 
 
 def drop_tables(store: CellStore, tables: Sequence[str], keep_settings: bool = False) -> None:

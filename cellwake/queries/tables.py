@@ -29,6 +29,7 @@ SCHEMAS = {
     "extract_fields": schemas.LAYOUT_FIELDS,
     "extract_fragments": schemas.FRAGMENTS,
     "landed_lines": schemas.LANDED_LINES,
+    "entry_documents": "file_name STRING, line_no BIGINT, line STRING",
     "goods": f"goods_id BIGINT, {GOODS_VALUES}",
     "goods_changes": schemas.row_changes("BIGINT", GOODS_VALUES),
     "documents": "doc_id BIGINT, text STRING",
@@ -67,13 +68,6 @@ def store_of(cells: DataFrame, root: str | None = None) -> CellStore:
     return store
 
 
-def store_by_table(cells: DataFrame) -> CellStore:
-    """A new cell store with the given cells in folders by table, for jobs that replace whole tables."""
-    store = CellStore(cells.sparkSession, scratch_folder(cells.sparkSession))
-    store.load(cells)
-    return store
-
-
 def new_table(spark: SparkSession) -> StoredTable:
     return StoredTable(spark, scratch_folder(spark))
 

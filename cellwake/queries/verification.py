@@ -8,7 +8,7 @@ from cellwake.execution import scratch_folder
 from cellwake.operators import reconcile
 from cellwake.plans import verification as jobs
 from cellwake.queries import views
-from cellwake.queries.tables import MARCH_17, read_table, store_by_table
+from cellwake.queries.tables import MARCH_17, read_table, store_of
 from cellwake.schemas import TABLE
 
 
@@ -89,7 +89,7 @@ COMPARE_ROW_COUNTS_SQL = f"""
 
 def repair_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that had drifted, and were then repaired."""
-    replica = store_by_table(read_table(spark, data_dir, "replica_cells"))
+    replica = store_of(read_table(spark, data_dir, "replica_cells"))
     drift = jobs.repair_replica(read_table(spark, data_dir, "source_cells"), replica, scratch_folder(spark))
     return drift.selectExpr(
         *views.COLUMN_VIEW,

@@ -17,9 +17,6 @@ from cellwake.sources.stored_table import Delivery, StoredTable
 
 FamilySettings = list[dict]
 
-# Unlike the folder of any table, this name has no colon.
-_JOURNAL = "journal"
-
 _SETTING_NAMES = ["family", "max_versions", "min_versions", "ttl_seconds", "keep_deleted", "replication_scope"]
 
 
@@ -86,8 +83,7 @@ class ExternalCells(CellSource):
 class CellStore(CellSource):
     """Tables kept as Parquet under one root. Each change is atomic. A table exists if it has settings or cells.
 
-    Loaded cells lie in folders by table. Appended cells lie in a journal that all tables share, which costs a stream
-    neither a sort nor a file per table and task. Replacing any table moves the journal into the folders.
+    Every table has folders of its own, so changing one rewrites no other, and listing them reads no cells.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -95,31 +91,34 @@ class CellStore(CellSource):
         self._stored = StoredTable(spark, root, CELLS, partition_by="table")
 
     def tables(self) -> list[TableName]:
-        folders = self._stored.partitions()
-        journaled = table_names(self._stored.read([_JOURNAL])) if _JOURNAL in folders else []
-        return sorted({*self.settings(), *journaled, *(TableName.parse(name) for name in folders if name != _JOURNAL)})
+        return sorted({*self.settings(), *map(TableName.parse, self._stored.partitions())})
 
     def settings(self) -> dict[TableName, FamilySettings]:
         return {TableName.parse(name): listed for name, listed in self._stored.properties.get("families", {}).items()}
 
     def cells(self, tables: Iterable[str | TableName] | None = None) -> DataFrame:
         """The result is frozen: later changes to the store don't show in it."""
-        if tables is None:
-            return self._stored.read()
-        names = self.require(tables)
-        return self._stored.read([_JOURNAL, *(table.qualified for table in names)]).where(in_tables(names))
+        return self._stored.read(None if tables is None else [table.qualified for table in self.require(tables)])
+
+    def folders(self, table: str | TableName) -> list[str]:
+        """Where a table's cells lie. The folder of a pre-split load has a subfolder for each key range."""
+        return self._stored.folders([TableName.parse(table).qualified])
 
     def define_tables(self, families: DataFrame) -> None:
         """Create tables, or set the families of existing ones, from rows of settings."""
         self._stored.alter(_properties(self.settings() | _read_settings(families)))
 
-    def append(self, cells: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add cells to the journal."""
-        self._stored.append(cells.select(*CELL), delivery, into=_JOURNAL)
+    def append(self, cells: DataFrame, delivery: Delivery | None = None, sort: bool = False) -> None:
+        """Add cells to their tables. Sorted files cost a shuffle, and let reads by key skip most of them."""
+        self._stored.append(in_key_order(_by_table(cells), "table") if sort else _by_table(cells), delivery)
 
-    def load(self, cells: DataFrame, sort: bool = False) -> None:
-        """Add cells to their tables' folders. Sorted files cost a shuffle, and let reads by key skip most of them."""
-        self._stored.append(in_key_order(_by_table(cells), "table") if sort else _by_table(cells))
+    def create_presplit(self, table: str | TableName, ranged: DataFrame, replace: bool = False) -> None:
+        """Make a table of cells from ``in_key_ranges``. An existing one is refused, or replaced under its settings."""
+        name = TableName.parse(table)
+        if name in self.tables() and not replace:
+            raise FileExistsError(f"the table {name} exists already")
+        rows, properties = ranged.withColumns(name.columns()), _properties({name: [], **self.settings()})
+        self._stored.replace(rows, [name.qualified], None, properties, into=name.qualified, split_by="range_no")
 
     def replace_tables(
         self,
@@ -130,14 +129,13 @@ class CellStore(CellSource):
         """Exchange the cells of some tables. With ``settings``, these take the place of the tables' own as well."""
         tables = set(tables)
         properties = None if settings is None else _properties({**self._settings_without(tables), **settings})
-        if _JOURNAL in self._stored.partitions():
-            cells = cells.select(*CELL).unionByName(self._stored.read([_JOURNAL]).where(~in_tables(tables)))
-        replaced = [_JOURNAL, *(table.qualified for table in tables)]
-        self._stored.replace(_by_table(cells), replaced, properties=properties)
+        self._stored.replace(_by_table(cells), [table.qualified for table in tables], properties=properties)
 
     def drop_tables(self, tables: Iterable[str | TableName], keep_settings: bool = False) -> None:
         """Drop tables, or only truncate them."""
-        self.replace_tables(self.require(tables), self._stored.read([]), None if keep_settings else {})
+        dropped = set(self.require(tables))
+        properties = {} if keep_settings else _properties(self._settings_without(dropped))
+        self._stored.alter(properties, [table.qualified for table in dropped])
 
     def _settings_without(self, tables: set[TableName]) -> dict[TableName, FamilySettings]:
         return {table: families for table, families in self.settings().items() if table not in tables}

@@ -1,12 +1,13 @@
 """Tables in a relational database, over JDBC.
 
-Spark's JDBC writer can only insert, and it inserts twice if a task commits and is then run again. So executors fill a
-staging table in parallel, its row count is checked, and the database moves the rows on from there. Only SQL
-statements, never rows, pass through the process that runs the job.
+No transaction on a table covers more than one batch of rows. Executors commit inserts themselves, through Spark's JDBC
+writer. That can't update or delete, so for these the executors fill a staging table, and the database applies it batch
+by batch. Only SQL statements, never rows, pass through the process that runs the job.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 import uuid
@@ -18,18 +19,24 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from cellwake.execution import MAX_CONCURRENT_ACTIONS, is_local, map_concurrently, scratch_folder
+from cellwake.execution import MAX_CONCURRENT_ACTIONS, is_local, map_concurrently, pin, scratch_folder, scratch_scope
 from cellwake.functions.names import quoted
+from cellwake.operators.ordering import number_rows
 from cellwake.sources import files
 
 URL_SETTING = "spark.cellwake.database.url"
 
+# The primary key of a table that is created without one: a digest of a load's rows, and each row's place in the load.
+LOAD_KEY = ("load_id", "load_row")
+
 _TABLE_NAME = re.compile(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", re.ASCII)
 _ATTEMPTS = 3
+_MAX_BATCHES_PER_JOB = 4096
 # The class of SQL states with which a database gives up a transaction, as after a deadlock.
 _ROLLED_BACK_STATES = "40"
 
@@ -90,19 +97,18 @@ class _Session:
                 if not attempts_left or not (error.java_exception.getSQLState() or "").startswith(_ROLLED_BACK_STATES):
                     raise
 
-    def first(self, query: str) -> list[Any] | None:
-        """A query's first row, if it has one."""
+    def select(self, query: str) -> list[list[Any]]:
+        """The few rows of a query."""
         with self._transaction(), closing(self._statement.executeQuery(query)) as rows:
-            if not rows.next():
-                return None
-            return [rows.getObject(index + 1) for index in range(rows.getMetaData().getColumnCount())]
+            columns = range(1, rows.getMetaData().getColumnCount() + 1)
+            return [[rows.getObject(column) for column in columns] for _ in iter(rows.next, False)]
 
     def count(self, table: str) -> int:
-        return int(self.first(f"SELECT COUNT(*) FROM {table}")[0])
+        return int(self.select(f"SELECT COUNT(*) FROM {table}")[0][0])
 
     def has_table(self, table: str) -> bool:
         try:
-            self.first(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            self.select(f"SELECT 1 FROM {table} WHERE 1 = 0")
         except Py4JJavaError:
             return False
         return True
@@ -132,25 +138,38 @@ class DatabaseTable:
             return session.has_table(self._name)
 
     def create(self, schema: StructType, primary_key: Sequence[str] = (), required: Sequence[str] = ()) -> None:
-        """Create the table with the column types that Spark picks for this kind of database."""
-        not_null = {*primary_key, *required}
-        declared = StructType([StructField(each.name, each.dataType, each.name not in not_null) for each in schema])
-        self._write(self._spark.createDataFrame([], declared).limit(0), self._name)
-        if primary_key:
-            with self._connect() as session:
-                columns = ", ".join(map(session.name, primary_key))
-                session.execute(f"ALTER TABLE {self._name} ADD PRIMARY KEY ({columns})")
+        """Create the table with the column types that Spark picks. Without a primary key it gets ``LOAD_KEY``."""
+        fields = [*schema, *([] if primary_key else [StructField(name, LongType()) for name in LOAD_KEY])]
+        key = primary_key or LOAD_KEY
+        declared = [StructField(each.name, each.dataType, each.name not in {*key, *required}) for each in fields]
+        self._write(self._spark.createDataFrame([], StructType(declared)).limit(0), self._name)
+        with self._connect() as session:
+            session.execute(f"ALTER TABLE {self._name} ADD PRIMARY KEY ({', '.join(map(session.name, key))})")
 
     def count(self) -> int:
         """The number of rows, counted by the database."""
         with self._connect() as session:
             return session.count(self._name)
 
-    def insert(self, rows: DataFrame) -> None:
-        """Send rows in batches and add all of them or, if any batch or constraint fails, none."""
-        with self._connect() as session, self._staged(session, rows) as staging:
-            columns = ", ".join(map(session.name, rows.columns))
-            session.execute(f"INSERT INTO {self._name} ({columns}) SELECT {columns} FROM {staging}")
+    def insert(self, rows: DataFrame, primary_key: Sequence[str] = ()) -> None:
+        """Add rows in batches, each one task's transaction. A failed batch is rolled back; committed ones stay.
+
+        Rows that the table already holds under the same ``primary_key``, or else the same ``LOAD_KEY``, are skipped.
+        So a stopped load is completed by running it again, and a task that runs twice doubles nothing. A table with
+        neither key can't promise that: its rows are simply appended.
+        """
+        with scratch_scope(self._spark):
+            if primary_key:
+                self._insert_missing(number_rows(rows, [], list(map(quoted, primary_key)), "_place"))
+                return
+            hashed = pin(rows.withColumn("_hash", F.xxhash64(F.to_json(F.struct("*")))))
+            numbered = number_rows(hashed, [], ["_hash"], "_place").drop("_hash")
+            if set(LOAD_KEY) <= set(self._read().columns):
+                (digest,) = hashed.agg(F.xxhash64(F.sum(F.col("_hash").cast("decimal(38,0)")))).first()
+                key_values = F.lit(digest).cast("long"), F.col("_place")
+                self._insert_missing(numbered.withColumns(dict(zip(LOAD_KEY, key_values))))
+            else:
+                self._commit_batches(numbered)
 
     def merge(self, rows: DataFrame, primary_key: Sequence[str]) -> None:
         """Insert, update or, where ``_deleted`` is true, delete. ``rows`` hold each key at most once.
@@ -158,62 +177,100 @@ class DatabaseTable:
         Batches run side by side. Each is one transaction, rolled back if it fails. Merging the same rows again changes
         nothing, so a stopped job can simply be run again.
         """
-        columns = [name for name in rows.columns if name != "_deleted"]
-        batched = rows.orderBy(*map(quoted, primary_key)).selectExpr(
-            *map(quoted, columns),
-            "int(_deleted) AS is_delete",
-            f"monotonically_increasing_id() div {self._database.batch_size} AS batch_no",
-        )
-        with self._connect() as session, self._staged(session, batched) as staging:
-            batch_no, keys = session.name("batch_no"), [session.name(key) for key in primary_key]
-            index = staging.rpartition(".")[2]
-            session.execute(
-                f"CREATE INDEX {index}_b ON {staging} ({batch_no})",
-                f"CREATE UNIQUE INDEX {index}_k ON {staging} ({', '.join(keys)})",
-            )
-            lanes = min(self._database.max_connections, MAX_CONCURRENT_ACTIONS)
-            statements = self._merge_sql(session, staging, primary_key, columns)
-            apply_lane = partial(self._apply_batches, staging, keys[0], statements, lanes)
-            map_concurrently(self._spark, apply_lane, range(lanes))
+        stored = self.scan(primary_key).withColumn("_stored", F.lit(True))
+        with scratch_scope(self._spark):
+            matched = pin(rows.join(stored, list(primary_key), "left"))
+            self.insert(matched.where("_stored IS NULL AND NOT _deleted").drop("_stored", "_deleted"), primary_key)
+            self._change_stored(matched.where("_stored").drop("_stored"), primary_key)
 
     def scan(self, columns: Sequence[str], split_by: str | None = None) -> DataFrame:
         """Read the chosen columns, in parallel ranges of the number or time column ``split_by`` if given.
 
         The database itself finds bounds with equally many rows between them, so uneven values skew no task.
         """
-        predicates = self._ranges(split_by) if split_by else None
+        return self._read(self._ranges(split_by) if split_by else None).select(*map(quoted, columns))
+
+    def _read(self, predicates: list[str] | None = None) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self._database.properties}
-        stored = self._spark.read.jdbc(self._database.url, self._name, predicates=predicates, properties=properties)
-        return stored.select(*map(quoted, columns))
+        return self._spark.read.jdbc(self._database.url, self._name, predicates=predicates, properties=properties)
 
     def _ranges(self, split_by: str) -> list[str]:
-        parts = min(self._database.max_connections, self._spark.sparkContext.defaultParallelism)
-        step = max(self.count() // parts, self._database.batch_size)
+        parts = min(self._database.max_connections, self._cores())
+        step = max(math.ceil(self.count() / parts), self._database.batch_size)
         with self._connect() as session:
             column = session.name(split_by)
-            ranges, rest = [f"{column} IS NULL"], f"{column} IS NOT NULL"
-            for _ in range(parts - 1):
-                ordered = f"SELECT {column} FROM {self._name} WHERE {rest} ORDER BY {column}"
-                (bound,) = session.first(f"{ordered} OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY") or [None]
-                if bound is None:
-                    break
-                literal = f"{{ts '{bound.toString()}'}}" if isinstance(bound, JavaObject) else str(bound)
-                ranges.append(f"{rest} AND {column} <= {literal}")
-                rest = f"{column} > {literal}"
+            ordered = f"SELECT {column} AS bound FROM {self._name} WHERE {column} IS NOT NULL ORDER BY {column}"
+            numbered = f"SELECT bound, ROW_NUMBER() OVER () AS place FROM ({ordered}) o"
+            places = ", ".join(str(step * part) for part in range(parts))
+            bounds = session.select(f"SELECT bound FROM ({numbered}) n WHERE place IN ({places}) ORDER BY bound")
+        ranges, rest = [f"{column} IS NULL"], f"{column} IS NOT NULL"
+        for (bound,) in bounds:
+            literal = f"{{ts '{bound.toString()}'}}" if isinstance(bound, JavaObject) else str(bound)
+            ranges.append(f"{rest} AND {column} <= {literal}")
+            rest = f"{column} > {literal}"
         return [*ranges, rest]
 
-    def _apply_batches(self, staging: str, leading_key: str, statements: list[str], lanes: int, lane: int) -> None:
-        """Apply one lane's share of the staged batches, on a connection of its own. No two batches share a key."""
+    def _insert_missing(self, numbered: DataFrame) -> None:
+        """A task that committed and is run again breaks the key. Then the rows that are still missing are sent anew."""
+        fields = numbered.drop("_place").schema
+        whole_row = F.struct(*map(quoted, fields.names)).cast(fields.toNullable()).alias("_row")
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            missing, before = numbered, self.count()
+            if before:
+                stored = self._read().select(whole_row)
+                missing = pin(numbered.select("*", whole_row).join(stored, "_row", "left_anti").drop("_row"))
+            try:
+                self._commit_batches(missing)
+                return
+            except (Py4JJavaError, PySparkException):
+                if not attempts_left or self.count() == before:
+                    raise
+
+    def _commit_batches(self, numbered: DataFrame) -> None:
+        """Spark commits once per partition, so every batch gets one. A job has no more tasks than may be connected."""
+        size, connections = self._database.batch_size, self._database.max_connections
+        per_job = _MAX_BATCHES_PER_JOB if is_local(self._spark) and self._cores() <= connections else connections
+        first, last = numbered.agg(F.min("_place"), F.max("_place")).first()
+        for start in range(first or 1, (last or 0) + 1, size * per_job):
+            end = min(last, start + size * per_job - 1)
+            batches = numbered.where(F.col("_place").between(start, end)).repartitionById(
+                (end - start) // size + 1, F.expr(f"int((_place - {start}) DIV {size})")
+            )
+            self._write(batches.drop("_place"), self._name, "append")
+
+    def _cores(self) -> int:
+        return self._spark.sparkContext.defaultParallelism
+
+    def _change_stored(self, rows: DataFrame, primary_key: Sequence[str]) -> None:
+        """Update and delete stored rows. Each connection takes a range of the batches, of which no two share a key."""
+        count, size = rows.count(), self._database.batch_size
+        if not count:
+            return
+        columns = rows.drop("_deleted").columns
+        batched = number_rows(rows, [], list(map(quoted, primary_key)), "_place").selectExpr(
+            *map(quoted, columns), "int(_deleted) AS is_delete", f"(_place - 1) DIV {size} AS batch_no"
+        )
+        with self._connect() as session, self._staged(session, batched, count) as staging:
+            batch_no, keys = session.name("batch_no"), [session.name(key) for key in primary_key]
+            index = staging.rpartition(".")[2]
+            session.execute(
+                f"CREATE INDEX {index}_b ON {staging} ({batch_no})",
+                f"CREATE UNIQUE INDEX {index}_k ON {staging} ({', '.join(keys)})",
+            )
+            batches = range(math.ceil(count / size))
+            per_lane = math.ceil(len(batches) / min(self._database.max_connections, MAX_CONCURRENT_ACTIONS))
+            statements = self._change_sql(session, staging, primary_key, columns)
+            apply = partial(self._apply_batches, staging, keys[0], statements)
+            map_concurrently(self._spark, apply, [batches[at : at + per_lane] for at in batches[::per_lane]])
+
+    def _apply_batches(self, staging: str, leading_key: str, statements: list[str], batches: range) -> None:
         with self._connect() as session:
             batch_no, prepared = session.name("batch_no"), [session.prepare(sql) for sql in statements]
-            (batch,) = session.first(f"SELECT MIN({batch_no}) FROM {staging}")
-            while batch is not None:
-                if batch % lanes == lane:
-                    span = f"SELECT MIN({leading_key}), MAX({leading_key}) FROM {staging} WHERE {batch_no} = {batch}"
-                    session.execute_prepared(prepared, [*session.first(span), batch])
-                (batch,) = session.first(f"SELECT MIN({batch_no}) FROM {staging} WHERE {batch_no} > {batch}")
-
-    def _merge_sql(self, session: _Session, staging: str, key: Sequence[str], columns: Sequence[str]) -> list[str]:
+            for batch in batches:
+                span = f"SELECT MIN({leading_key}), MAX({leading_key}) FROM {staging} WHERE {batch_no} = {batch}"
+                session.execute_prepared(prepared, [*session.select(span)[0], batch])
+
+    def _change_sql(self, session: _Session, staging: str, key: Sequence[str], columns: Sequence[str]) -> list[str]:
         """Statements that take the least and greatest leading key of a batch, and its number.
 
         Batches are runs of the key order, and naming their span spares the database a scan of the whole table.
@@ -225,24 +282,18 @@ class DatabaseTable:
         staged_row = f"FROM {staging} s WHERE {same_key}"
         values = [name(column) for column in columns if column not in key]
         assignments = ", ".join(f"{value} = (SELECT s.{value} {staged_row})" for value in values)
-        listed = ", ".join(map(name, columns))
         delete = f"DELETE FROM {target} WHERE {in_span} AND EXISTS (SELECT 1 {staged_row} AND {deletes})"
         update = f"UPDATE {target} SET {assignments} WHERE {in_span} AND EXISTS (SELECT 1 {staged_row} AND {writes})"
-        insert = (
-            f"INSERT INTO {target} ({listed}) SELECT {listed} FROM {staging} s "
-            f"WHERE s.{in_span} AND {writes} AND NOT EXISTS (SELECT 1 FROM {target} WHERE {same_key})"
-        )
-        return [delete, update, insert] if values else [delete, insert]
+        return [delete, update] if values else [delete]
 
     @contextmanager
-    def _staged(self, session: _Session, rows: DataFrame) -> Iterator[str]:
-        """A new table that holds each of the rows exactly once, for the length of the block."""
+    def _staged(self, session: _Session, rows: DataFrame, count: int) -> Iterator[str]:
+        """A new table that holds each of ``count`` rows exactly once, for the length of the block."""
         for _ in range(_ATTEMPTS):
-            staging, sent = f"{self._name}_{uuid.uuid4().hex[:8]}", Observation()
+            staging = f"{self._name}_{uuid.uuid4().hex[:8]}"
             try:
-                counted = rows.coalesce(self._database.max_connections).observe(sent, F.count("*").alias("rows"))
-                self._write(counted, staging)
-                if session.count(staging) == sent.get["rows"]:
+                self._write(rows.repartition(min(self._database.max_connections, self._cores())), staging)
+                if session.count(staging) == count:
                     yield staging
                     return
             finally:
@@ -250,9 +301,9 @@ class DatabaseTable:
                     session.execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"repeated tasks doubled rows for {self._name} in {_ATTEMPTS} attempts")
 
-    def _write(self, rows: DataFrame, table: str) -> None:
+    def _write(self, rows: DataFrame, table: str, mode: str = "errorifexists") -> None:
         properties = {"batchsize": str(self._database.batch_size), **self._database.properties}
-        rows.write.jdbc(self._database.url, table, properties=properties)
+        rows.write.jdbc(self._database.url, table, mode, properties)
 
     @contextmanager
     def _connect(self) -> Iterator[_Session]:

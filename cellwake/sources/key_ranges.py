@@ -35,19 +35,21 @@ def in_key_order(cells: DataFrame, folder_column: str) -> DataFrame:
     return spread.drop("_input").sortWithinPartitions(*order)
 
 
-def write_key_ranges(
-    cells: DataFrame, folder: str, split_keys: Sequence[bytes], overwrite: bool = False, shuffle: bool = True
-) -> int:
-    """Write the cells of one table as ``range_no=N`` folders and return how many were written.
+def in_key_ranges(cells: DataFrame, split_keys: Sequence[bytes], shuffle: bool = True) -> DataFrame:
+    """The cells of one table with their ``range_no``, sorted for a write by it.
 
     Cells whose partitions already hold separate spans of row keys need no ``shuffle``.
     """
+    ranged = cells.select(*CELL, range_number(split_keys).alias("range_no"))
+    return in_key_order(ranged, "range_no") if shuffle else ranged.sortWithinPartitions(*_key_order("range_no"))
+
+
+def write_key_ranges(cells: DataFrame, folder: str, split_keys: Sequence[bytes], overwrite: bool = False) -> int:
+    """Write the cells of one table as ``range_no=N`` folders and return how many were written."""
     if not overwrite and not files.is_empty(cells.sparkSession, folder):
         raise FileExistsError(f"{folder} already holds a table")
     written = Observation()
-    ranged = cells.select(*CELL, range_number(split_keys).alias("range_no"))
-    ranged = in_key_order(ranged, "range_no") if shuffle else ranged.sortWithinPartitions(*_key_order("range_no"))
-    counted = ranged.observe(written, F.count("*").alias("cells"))
+    counted = in_key_ranges(cells, split_keys).observe(written, F.count("*").alias("cells"))
     outputs.replacing(counted, folder).partitionBy("range_no").parquet(folder)
     return written.get["cells"]
 

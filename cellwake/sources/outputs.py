@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.functions.names import quoted
@@ -24,14 +24,19 @@ class Split(NamedTuple):
     rejected: DataFrame
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that takes the place of a job's earlier output. It refuses a folder with other files or its input."""
-    spark = rows.sparkSession
+def earlier_output(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that is about to be overwritten. Fails if it holds anything but the output of a job."""
     names = files.list_names(spark, folder)
     foreign = [name for name in names if not _JOB_OUTPUT.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]}, which is not the output of a job")
-    if names:
+    return names
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that takes the place of a job's earlier output. It refuses a folder with other files or its input."""
+    spark = rows.sparkSession
+    if earlier_output(spark, folder):
         inside = urlsplit(files.qualified(spark, folder)).path + "/"
         if any(unquote(urlsplit(source).path).startswith(inside) for source in rows.inputFiles()):
             raise ValueError(f"{folder} holds the input of the job that is to write there")

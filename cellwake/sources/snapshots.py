@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellwake.execution import small_table
 from cellwake.functions.names import DEFAULT_NAMESPACE, TableName
 from cellwake.schemas import CELL, CELLS
+from cellwake.sources import files, outputs
 from cellwake.sources.cell_store import FamilySettings
 from cellwake.sources.stored_table import StoredTable
 
@@ -35,14 +38,16 @@ def snapshot_name_column(day: date) -> Column:
 
 
 class SnapshotRoot:
-    """Each snapshot is a full copy of a table's stored cells, in a folder that bears its name."""
+    """Each snapshot is a full copy of a table's stored cells, in the one folder ``snapshot_name=NAME``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._stored = StoredTable(spark, root, f"{CELLS}, snapshot_name STRING", partition_by="snapshot")
+        self._spark = spark
+        self._root = root
+        self._catalog = StoredTable(spark, root)
 
     def describe(self, names: Iterable[str] | None = None) -> dict[str, Snapshot]:
         """The given snapshots, by default all. Fails if any doesn't exist."""
-        listed = self._stored.properties.get("snapshots", {})
+        listed = self._catalog.properties.get("snapshots", {})
         names = sorted(listed) if names is None else list(names)
         missing = [name for name in names if name not in listed]
         if missing:
@@ -51,17 +56,35 @@ class SnapshotRoot:
 
     def cells(self, names: Iterable[str] | None = None) -> DataFrame:
         """The cells of some or all snapshots, each with its ``snapshot_name``."""
-        return self._stored.read(self.describe(names))
+        folders, schema = self._folders(self.describe(names)), f"{CELLS}, snapshot_name STRING"
+        if not folders:
+            return small_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).option("basePath", self._root).parquet(*folders)
 
     def save(self, snapshots: Mapping[str, Snapshot], cells: DataFrame) -> None:
-        """Write snapshots in one job. Each wholly replaces any snapshot of its name, even if it has no cells."""
-        rows = cells.select(*CELL, "snapshot_name", F.col("snapshot_name").alias("snapshot"))
-        self._stored.replace(rows, snapshots, properties=_properties({**self.describe(), **snapshots}))
-
-    def drop(self, names: Iterable[str]) -> None:
+        """Write snapshots in one job. Each wholly replaces any snapshot of its name, even if it has no cells.
+
+        Spark exchanges the folders only when all tasks have succeeded, so a failed job leaves the earlier snapshots.
+        """
+        earlier = {folder: outputs.earlier_output(self._spark, folder) for folder in self._folders(snapshots)}
+        writer = cells.select(*CELL, "snapshot_name").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._root, mode="overwrite", partitionBy="snapshot_name")
+        for folder, names in earlier.items():
+            if files.list_names(self._spark, folder) == names:
+                outputs.write(small_table(self._spark, [], CELLS), folder)
+        self._catalog.alter(_properties({**self.describe(), **snapshots}))
+
+    def drop(self, names: Iterable[str]) -> list[str]:
+        """Take snapshots off the list, and return their folders, which may then be removed."""
         dropped = self.describe(names)
         kept = {name: snapshot for name, snapshot in self.describe().items() if name not in dropped}
-        self._stored.alter(_properties(kept), dropped)
+        self._catalog.alter(_properties(kept))
+        return self._folders(dropped)
+
+    def _folders(self, names: Iterable[str]) -> list[str]:
+        wanted = {f"snapshot_name={name}" for name in names}
+        listed = files.list_names(self._spark, self._root)
+        return [files.join(self._root, folder) for folder in listed if unquote(folder) in wanted]
 
 
 def _properties(snapshots: Mapping[str, Snapshot]) -> dict:

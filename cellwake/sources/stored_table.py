@@ -36,6 +36,7 @@ class _Manifest:
     folders: dict[str, list[str]] = field(default_factory=dict)
     delivered: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
+    held_back: str | None = None
 
 
 class StoredTable:
@@ -43,6 +44,7 @@ class StoredTable:
 
     With a ``schema``, a table that was never written reads as empty; without one, that is an error. When a partition
     has more than ``max_folders`` folders, the smaller half is merged, so a stream of small writes stays cheap to read.
+    A table that is ``followed`` as a file stream merges nothing, and keeps each write out of sight until its commit.
     """
 
     def __init__(
@@ -52,7 +54,8 @@ class StoredTable:
         schema: str | StructType | None = None,
         partition_by: str | None = None,
         file_format: str = "parquet",
-        max_folders: int | None = 32,
+        max_folders: int = 32,
+        followed: bool = False,
     ):
         self.spark = spark
         self.path = path
@@ -60,6 +63,8 @@ class StoredTable:
         self._partition_by = partition_by
         self._format = file_format
         self._max_folders = max_folders
+        self._followed = followed
+        self._write_root = files.join(path, "_uncommitted") if followed else path
         self._last_read = _Manifest()
 
     @property
@@ -93,7 +98,7 @@ class StoredTable:
         paths = self.folders(partitions)
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.format(self._format).schema(schema).load(paths)
+        return self._load(paths, schema)
 
     def append(
         self,
@@ -112,25 +117,30 @@ class StoredTable:
         delivery: Delivery | None = None,
         properties: Mapping[str, Any] | None = None,
         into: str | None = None,
+        split_by: str | None = None,
     ) -> None:
         """Drop the given partitions, by default all, and add the rows, in one step.
 
-        Rows that all go ``into`` one partition need no partition column, and aren't sorted on the way.
+        Rows that all go ``into`` one partition need no partition column. They may be ``split_by`` another column
+        into subfolders; that one isn't stored either.
         """
         if self.holds(delivery):
             return
         manifest = self._manifest()
         dropped = set(manifest.folders if partitions is None else partitions)
         folders = {name: kept for name, kept in manifest.folders.items() if name not in dropped}
-        schema = rows.drop(self._partition_by).schema if self._partition_by and into is None else rows.schema
+        folder_column = self._partition_by if into is None else split_by
+        schema = rows.drop(folder_column).schema if folder_column else rows.schema
         if folders and schema.simpleString() != StructType.fromJson(manifest.schema).simpleString():
             raise ValueError(f"rows of {schema.simpleString()} don't fit the table at {self.path}")
-        for name, folder in self._write(rows, into).items():
+        write = self._write(rows, into, folder_column)
+        for name, folder in self._folders_of(write, self._write_root).items():
             folders[name] = [*folders.get(name, []), folder]
         delivered = manifest.delivered | ({delivery.stream_id: delivery.batch_id} if delivery else {})
-        self._commit(replace(manifest, schema=schema.jsonValue(), folders=folders, delivered=delivered), properties)
+        written = replace(manifest, schema=schema.jsonValue(), folders=folders, delivered=delivered)
+        self._commit(replace(written, held_back=write if self._followed else None), properties)
         for name, listed in folders.items():
-            if self._max_folders and len(listed) > self._max_folders:
+            if len(listed) > self._max_folders and not self._followed:
                 self._merge_small_folders(name)
 
     def alter(self, properties: Mapping[str, Any], drop_partitions: Iterable[str] = ()) -> None:
@@ -142,15 +152,17 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which may be removed once no job is using the table."""
         used = {folder for folders in self._manifest().folders.values() for folder in folders}
-        written = [
-            folder
-            for name in files.list_names(self.spark, files.join(self.path, "data"))
-            for folder in self._folders_of(f"data/{name}").values()
+        return [
+            files.join(root, folder)
+            for root in dict.fromkeys([self.path, self._write_root])
+            for name in files.list_names(self.spark, files.join(root, "data"))
+            for folder in self._folders_of(f"data/{name}", root).values()
+            if folder not in used
         ]
-        return [files.join(self.path, folder) for folder in written if folder not in used]
 
     def folder_pattern(self) -> str:
-        """A pattern for following the table as a file stream. It also matches writes that were retried."""
+        """A pattern that matches the committed folders of a ``followed`` table, now and later."""
+        self._manifest()
         return files.join(self.path, "data", "*", *([f"{self._partition_by}=*"] if self._partition_by else []))
 
     def _merge_small_folders(self, partition: str) -> None:
@@ -158,27 +170,26 @@ class StoredTable:
         paths = {folder: files.join(self.path, folder) for folder in manifest.folders[partition]}
         by_size = sorted(paths, key=lambda folder: files.total_bytes(self.spark, paths[folder]), reverse=True)
         kept, small = by_size[: len(paths) // 2], by_size[len(paths) // 2 :]
-        rows = self.spark.read.load(
-            [paths[folder] for folder in small], self._format, StructType.fromJson(manifest.schema)
-        )
-        merged = self._write(rows.hint("rebalance"), partition if self._partition_by else None)
-        self._commit(replace(manifest, folders={**manifest.folders, partition: [*kept, merged[partition]]}), None)
-
-    def _write(self, rows: DataFrame, into: str | None) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        if into is None:
-            rows.write.save(files.join(self.path, folder), self._format, partitionBy=self._partition_by)
-        else:
-            name = f"{self._partition_by}={quote(into, safe='') or _EMPTY_PARTITION}"
-            rows.write.save(files.join(self.path, folder, name), self._format)
-        return self._folders_of(folder)
-
-    def _folders_of(self, write: str) -> dict[str, str]:
+        rows = self._load([paths[folder] for folder in small], StructType.fromJson(manifest.schema))
+        write = self._write(rows.hint("rebalance"), partition if self._partition_by else None, None)
+        merged = self._folders_of(write, self.path)[partition]
+        self._commit(replace(manifest, folders={**manifest.folders, partition: [*kept, merged]}), None)
+
+    def _load(self, paths: list[str], schema: str | StructType) -> DataFrame:
+        return self.spark.read.load(paths, self._format, schema, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, into: str | None, folder_column: str | None) -> str:
+        write = f"data/{uuid.uuid4().hex}"
+        partition = [] if into is None else [f"{self._partition_by}={quote(into, safe='') or _EMPTY_PARTITION}"]
+        rows.write.save(files.join(self._write_root, write, *partition), self._format, partitionBy=folder_column)
+        return write
+
+    def _folders_of(self, write: str, root: str) -> dict[str, str]:
         if not self._partition_by:
             return {"": write}
         prefix = f"{self._partition_by}="
         folders = {}
-        for name in files.list_names(self.spark, files.join(self.path, write)):
+        for name in files.list_names(self.spark, files.join(root, write)):
             if name.startswith(prefix):
                 value = unquote(name.removeprefix(prefix))
                 folders["" if value == _EMPTY_PARTITION else value] = f"{write}/{name}"
@@ -196,11 +207,17 @@ class StoredTable:
             else:
                 step //= 2
         if version > self._last_read.version:
-            self._last_read = _Manifest(**files.read_json(self.spark, self._manifest_path(version)))
+            self._adopt(_Manifest(**files.read_json(self.spark, self._manifest_path(version))))
         return self._last_read
 
     def _commit(self, manifest: _Manifest, properties: Mapping[str, Any] | None) -> None:
         merged = {**manifest.properties, **(properties or {})}
         committed = replace(manifest, version=manifest.version + 1, properties=merged)
         files.create_json(self.spark, self._manifest_path(committed.version), asdict(committed))
-        self._last_read = committed
+        self._adopt(committed)
+
+    def _adopt(self, manifest: _Manifest) -> None:
+        """Whoever first sees a commit brings its write into sight, in case the writer stopped just before that."""
+        if write := manifest.held_back:
+            files.ensure_moved(self.spark, files.join(self.path, "_uncommitted", write), files.join(self.path, write))
+        self._last_read = manifest

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,6 +18,8 @@ from cellwake.sources.cell_store import CellStore
 from cellwake.sources.database import Database, DatabaseTable, _Session, session_database
 from tests.helpers import PRICE_CHANGES, PRICES, assert_rows, bag, cell, change, dicts, family, frame, write_text
 
+MERGED_PRICES = f"{PRICES}, _deleted BOOLEAN"
+
 
 def sorted_files(folder):
     """How many Parquet files with cells lie below a folder, after checking that each is in key order."""
@@ -61,6 +64,18 @@ def test_key_ranges_are_apart_sorted_and_not_overwritten_unasked(spark, folder):
     assert key_ranges.read_key_ranges(spark, folder("table")).isEmpty()
 
 
+def test_a_presplit_table_takes_writes_and_is_replaced_only_if_asked(spark, folder):
+    store, cells = CellStore(spark, folder("store")), frame(spark, [cell(row=row) for row in (b"z", b"a")], CELLS)
+    assert jobs.load_presplit(store, "split", [b"m"], cells) == 2
+    assert sorted(path.name for path in Path(store.folders("split")[0]).glob("range*")) == ["range_no=0", "range_no=1"]
+    store.append(frame(spark, [cell(table="split", row=b"new")], CELLS))
+    assert_rows(store.cells(["split"]).select("row_key"), [(b"a",), (b"new",), (b"z",)])
+    with pytest.raises(FileExistsError):
+        jobs.load_presplit(store, "split", [], cells)
+    assert jobs.load_presplit(store, "split", [], cells.where("ts = 0"), replace=True) == 0
+    assert store.cells(["split"]).isEmpty()
+
+
 def test_delimited_import(spark, folder):
     store, columns = CellStore(spark, folder("store")), ["cf:name", "ROW_KEY", "cf:a:b"]
     files = write_text(folder("in"), one=['"x|9|', "alone"], two=["y|1", "z||3", "a|b|c|d", ""])
@@ -78,8 +93,11 @@ def test_generated_events_depend_only_on_the_seed(spark, folder):
         return bag(telemetry.generate_events(spark, 3, 20, 10, seed, "org", 0))
 
     assert events(1) == events(1) != events(-1)
-    assert jobs.generate_telemetry(spark, folder("table"), "events", 10, 100, 10, seed=1, event_time=5) == 1000
-    ranges = key_ranges.describe_key_ranges(spark, folder("table"), 11).select("range_no", "row_keys", "cell_count")
+    store = CellStore(spark, folder("table"))
+    assert jobs.generate_telemetry(store, "events", 10, 100, 10, seed=1, event_time=5) == 1000
+    assert store.cells(["events"]).count() == 9000
+    described = key_ranges.describe_key_ranges(spark, store.folders("events")[0], 11)
+    ranges = described.select("range_no", "row_keys", "cell_count")
     assert_rows(ranges, [(number, 100, 900) if number == 1 else (number, 90, 810) for number in range(11)])
     assert sorted_files(folder("table")) >= 11
 
@@ -94,7 +112,7 @@ def test_events_are_generated_once_each_and_in_key_order(spark, tasks, rows_per_
 @pytest.mark.parametrize("counts", [(0, 1, 1), (1, 0, 1), (1, 1, 0), (1, 1, 1_000_000)])
 def test_the_generator_refuses_bad_counts(spark, folder, counts):
     with pytest.raises(ValueError, match="must"):
-        jobs.generate_telemetry(spark, folder("table"), "events", *counts, seed=1, event_time=5)
+        jobs.generate_telemetry(CellStore(spark, folder("table")), "events", *counts, seed=1, event_time=5)
 
 
 def test_time_series_lines_are_loaded_or_rejected_whole(spark, folder, database):
@@ -140,37 +158,68 @@ def test_a_database_merge_takes_composite_keys(spark, database):
     assert_rows(jobs.scan_table(spark, database, name, ["line", "title"]), expected)
 
 
-@pytest.mark.parametrize("offender", [(1, "again", 1.0), (99, None, 1.0)])
-def test_a_load_that_breaks_a_constraint_adds_nothing(spark, database, offender):
-    table = new_table_name("prices")
-    jobs.load_table(frame(spark, [(1, "first", 1.0)], PRICES), database, table, ["id"], ["title"])
+@pytest.mark.parametrize("offender", [(50, "again", 1.0), (99, None, 1.0)])
+def test_a_batch_that_breaks_a_constraint_is_rolled_back_alone(spark, database, offender):
+    table, one_at_a_time = new_table_name("prices"), replace(database, max_connections=1)
+    jobs.load_table(frame(spark, [(50, "first", 1.0)], PRICES), database, table, ["id"], ["title"])
+    good = [(key, "", 1.0) for key in range(7)]
     with pytest.raises(Py4JJavaError):
-        jobs.load_table(frame(spark, [*[(key, "", 1.0) for key in range(2, 9)], offender], PRICES), database, table)
-    assert DatabaseTable(spark, database, table).count() == 1
+        jobs.load_table(frame(spark, [*good, offender], PRICES), one_at_a_time, table, ["id"])
+    assert_rows(jobs.scan_table(spark, database, table, ["id"]), [(key,) for key in (*range(6), 50)])
+    assert jobs.load_table(frame(spark, good, PRICES), database, table, ["id"]) == 8
 
 
-def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, monkeypatch):
-    rows = frame(spark, [(1, "a", 1.0), (1, "a", 1.0)], PRICES)
+def test_tasks_commit_one_batch_each_and_a_second_load_doubles_nothing(spark, database, monkeypatch):
+    rows, table = [(key % 4, None, 1.0) for key in range(10)], new_table_name("keyless")
+    write, transactions = DatabaseTable._write, []
+
+    def measured_write(self, sent, *target):
+        transactions.extend(bag(sent, "spark_partition_id()").values())
+        write(self, sent, *target)
+
+    monkeypatch.setattr(DatabaseTable, "_write", measured_write)
+    assert jobs.load_table(frame(spark, rows, PRICES), database, table) == 10
+    assert jobs.load_table(frame(spark, rows[::-1], PRICES), database, table) == 10
+    assert sorted(transactions) == [1, 3, 3, 3]
+    assert jobs.load_table(frame(spark, rows[:2], PRICES), database, table) == 12
+
+
+def test_a_task_that_commits_and_runs_again_doubles_nothing(spark, database, monkeypatch):
     table = DatabaseTable(spark, database, new_table_name("t"))
+    rows = frame(spark, [(1, "a", 1.0)] * 4, PRICES)
     table.create(rows.schema)
+    write = DatabaseTable._write
+
+    def write_first_task_twice(self, sent, *target):
+        write(self, sent.where("load_row <= 3"), *target)
+        write(self, sent, *target)
+
+    monkeypatch.setattr(DatabaseTable, "_write", write_first_task_twice)
+    table.insert(rows)
+    assert table.count() == 4
+
+
+def test_rows_that_a_repeated_task_doubled_are_staged_again(spark, database, monkeypatch):
+    name = new_table_name("t")
+    jobs.load_table(frame(spark, [(1, "a", 1.0)], PRICES), database, name, ["id"])
     write, staged = DatabaseTable._write, []
 
-    def write_first_attempt_twice(self, sent, name):
-        write(self, sent, name)
+    def write_first_attempt_twice(self, sent, staging):
+        write(self, sent, staging)
         if not staged:
-            rows.write.jdbc(database.url, name, mode="append")
-        staged.append(DatabaseTable(spark, database, name))
+            write(self, sent, staging, "append")
+        staged.append(DatabaseTable(spark, database, staging))
 
     monkeypatch.setattr(DatabaseTable, "_write", write_first_attempt_twice)
-    table.insert(rows)
-    assert table.count() == 2
+    DatabaseTable(spark, database, name).merge(frame(spark, [(1, "b", 1.0, False)], MERGED_PRICES), ["id"])
+    assert_rows(jobs.scan_table(spark, database, name, ["title"]), [("b",)])
     assert [each.exists() for each in staged] == [False, False]
 
 
 def test_a_batch_that_lost_a_deadlock_is_applied_again(spark, database, monkeypatch):
-    table = DatabaseTable(spark, database, new_table_name("prices"))
-    rows = frame(spark, [(1, "a", 1.0, False)], f"{PRICES}, _deleted BOOLEAN")
-    table.create(rows.drop("_deleted").schema, ["id"])
+    name, rows = new_table_name("prices"), frame(spark, [(1, "new", 1.0, False)], MERGED_PRICES)
+    jobs.load_table(frame(spark, [(1, "old", 1.0)], PRICES), database, name, ["id"])
+    table = DatabaseTable(spark, database, name)
     prepare, deadlocks = _Session.prepare, [spark._jvm.java.sql.SQLException("made-up deadlock", "40001")]
 
     def prepare_losing_once(session, sql):
@@ -178,14 +227,14 @@ def test_a_batch_that_lost_a_deadlock_is_applied_again(spark, database, monkeypa
 
         def execute():
             statement.executeUpdate()
-            if sql.startswith("INSERT") and deadlocks:
+            if sql.startswith("UPDATE") and deadlocks:
                 raise Py4JJavaError("injected failure", deadlocks.pop())
 
         return SimpleNamespace(setObject=statement.setObject, executeUpdate=execute)
 
     monkeypatch.setattr(_Session, "prepare", prepare_losing_once)
     table.merge(rows, ["id"])
-    assert table.count() == 1 and not deadlocks
+    assert bag(table.scan(["title"])) == {("new",): 1} and not deadlocks
 
 
 def test_database_changes_can_be_repeated_and_a_failed_batch_is_rolled_back(spark, folder, database):

@@ -131,6 +131,29 @@ def test_tables_may_have_any_name(spark, folder):
         store.cells(["x:*"])
 
 
+def test_changing_one_table_rewrites_no_other_and_listing_reads_none(spark, folder, monkeypatch):
+    store = store_with(spark, folder("store"), [cell(table=name) for name in "abc"])
+    untouched = store.cells(["c"]).inputFiles()
+    store.drop_tables(["a"])
+    store.replace_tables([TableName.parse("b")], frame(spark, [cell(table="b", ts=11)], CELLS))
+    assert store.cells(["c"]).inputFiles() == untouched
+    assert_rows(contents(store), [("default:b", 11), ("default:c", 10)])
+    monkeypatch.delattr(StoredTable, "read")
+    assert [str(table) for table in store.tables()] == ["b", "c"]
+
+
+def test_a_second_export_leaves_one_copy_and_a_failed_one_the_first(spark, folder):
+    store = store_with(spark, folder("store"), [cell(table="a b:50%"), cell(table="a b:50%", ts=11)])
+    root, far_root = SnapshotRoot(spark, folder("root")), SnapshotRoot(spark, folder("far"))
+    jobs.create_snapshots(store, root, DAY)
+    jobs.export_snapshots(root, far_root)
+    jobs.export_snapshots(root, far_root)
+    with pytest.raises(PySparkException):
+        jobs.create_snapshots(store, far_root, DAY, condition="if(ts = 10, true, raise_error('stop'))")
+    assert_rows(spark.read.option("recursiveFileLookup", True).parquet(folder("far")).select("ts"), [(10,), (11,)])
+    assert_rows(far_root.cells().select("snapshot_name"), [("a b-50%_250321",)] * 2)
+
+
 def test_snapshots_replace_export_and_restore(spark, folder):
     store = store_with(spark, folder("store"), [cell(), cell(), cell(table="my-table")], [family(versions=3)])
     root, far_root = SnapshotRoot(spark, folder("root")), SnapshotRoot(spark, folder("far"))
