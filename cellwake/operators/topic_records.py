@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.operators.joins import summary_join
@@ -19,14 +19,19 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["offset_no", *TOPIC_PARTITION])
 
 
+def partition_number(partitions: int) -> Column:
+    """A message's partition. Equal keys share one, and messages without a key are spread evenly."""
+    spread_by = F.when(F.isnull("record_key"), F.xxhash64("origin")).otherwise(F.xxhash64("record_key"))
+    return F.pmod(spread_by, F.lit(partitions)).cast("int")
+
+
 def assign_offsets(messages: DataFrame, partitions: int, ends: DataFrame) -> DataFrame:
-    """Give messages a ``partition_no`` and an ``offset_no`` that continues from the positions in ``ends``.
+    """The ``origin``, ``topic``, ``partition_no`` and ``offset_no`` of messages, continuing from those in ``ends``.
 
-    Equal keys share a partition, and messages without a key are spread evenly. Offsets have no gaps and follow the
-    unique column ``origin``. A partition with a hot key is still numbered by many tasks.
+    Offsets have no gaps and follow the unique ``origin``. A partition with a hot key is still numbered by many tasks,
+    and no key or value is sorted along.
     """
-    spread_by = F.when(F.isnull("record_key"), F.xxhash64("origin")).otherwise(F.xxhash64("record_key"))
-    placed = messages.withColumn("partition_no", F.pmod(spread_by, F.lit(partitions)).cast("int"))
+    placed = messages.select("origin", "topic", partition_number(partitions).alias("partition_no"))
     return (
         number_rows(placed, TOPIC_PARTITION, ["origin"], "place")
         .join(ends, TOPIC_PARTITION, "left")

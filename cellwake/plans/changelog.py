@@ -18,6 +18,8 @@ from cellwake.sources.outputs import Split
 from cellwake.sources.stored_table import Delivery, StoredTable
 from cellwake.sources.topics import Topics
 
+_MESSAGE = ["topic", "record_key", "record_value", "origin"]
+
 
 def filter_for_peers(entries: DataFrame, families: DataFrame, peers: Mapping[str, Scope], output: str) -> DataFrame:
     """Write what each peer subscribes to under ``peer=NAME``. The log is read and shuffled once for all peers."""
@@ -46,8 +48,9 @@ def export_documents(entries: DataFrame, output: str, rejects: str) -> DataFrame
 
 
 def import_documents(lines: DataFrame, output: str) -> Split:
-    """Write the entries that lines of whole-entry JSON hold, and beside them the malformed lines."""
-    return outputs.write_split(messages.decode_documents(lines), output, ENTRY, lines.columns)
+    """Write the entries that lines of whole-entry JSON hold, each with its line's place, and the malformed lines."""
+    accepted = [*lines.drop("line").columns, *ENTRY]
+    return outputs.write_split(messages.decode_documents(lines), output, accepted, lines.columns)
 
 
 def decode_records(records: DataFrame, output: str) -> Split:
@@ -66,15 +69,20 @@ def publish_entries(
 ) -> None:
     """Publish one JSON message per entry, in the order of the ``origin`` columns, which must identify it.
 
-    Entries without a topic or with a row key that isn't UTF-8 go to the quarantine with a ``reason``.
+    Entries without a topic or with a row key that isn't UTF-8 go to the quarantine with a ``reason``. The entries are
+    read and encoded once.
     """
     reason = F.when(F.isnull("topic"), "no_topic").when(~messages.is_encodable(), "bad_row_key")
     routed = routing.route_topics(entries, routes).withColumns({"reason": reason, "origin": F.struct(*origin)})
-    concurrently(
-        entries.sparkSession,
-        lambda: topics.publish(messages.encode_messages(routed.where("reason IS NULL")), delivery),
-        lambda: quarantine.append(routed.where("reason IS NOT NULL").select("origin", *ENTRY, "reason"), delivery),
-    )
+    raw = F.when(F.isnotnull("reason"), F.struct(*ENTRY)).alias("raw")
+    with scratch_scope(entries.sparkSession):
+        encoded = pin(messages.encode_messages(routed).select(*_MESSAGE, "reason", raw))
+        rejected = encoded.where("reason IS NOT NULL").select("origin", "raw.*", "reason")
+        concurrently(
+            entries.sparkSession,
+            lambda: topics.publish(encoded.where("reason IS NULL").select(*_MESSAGE), delivery),
+            lambda: quarantine.append(rejected, delivery),
+        )
 
 
 def apply_records(
@@ -97,21 +105,22 @@ def apply_records(
 def mirror_topics(records: DataFrame, target: Topics, prefix: str = "") -> None:
     """Publish each distinct record, unchanged, to its topic's name with a prefix, in source offset order."""
     mirrored = topic_records.distinct_records(records).withColumn("origin", F.struct("offset_no", *TOPIC_PARTITION))
-    target.publish(mirrored.withColumn("topic", F.concat(F.lit(prefix), "topic")))
+    with scratch_scope(records.sparkSession):
+        target.publish(pin(mirrored.withColumn("topic", F.concat(F.lit(prefix), "topic")).select(*_MESSAGE)))
 
 
 def poll_topics(
-    records: DataFrame, topics: Sequence[str], positions: StoredTable, start: DataFrame | None = None
-) -> DataFrame:
-    """Read a consumer's topics and save its next offset per partition in ``positions``.
+    records: DataFrame, topics: Sequence[str], sink: StoredTable, positions: StoredTable, start: DataFrame | None = None
+) -> None:
+    """Append a consumer's new records to ``sink``, and only then save its next offset per partition in ``positions``.
 
     With ``start`` it reads only those partitions, from those offsets. Otherwise it resumes where it was saved, and
-    reads partitions that it hasn't seen from their beginning.
+    reads partitions that it hasn't seen from their beginning. A stop between the two steps delivers records again.
     """
-    saved = [positions.read()] if positions.exists else []
+    columns, saved = records.columns, [positions.read()] if positions.exists else []
     if start is None and saved:
         records = records.join(saved[0], TOPIC_PARTITION, "left").where("(offset_no < next_offset) IS NOT TRUE")
     polled = topic_records.read_topics(records.drop("next_offset"), topics, start)
+    sink.append(polled.select(*columns))
     ends = topic_records.end_positions(polled)
     positions.replace(union_all([ends, *[earlier.join(ends, TOPIC_PARTITION, "left_anti") for earlier in saved]]))
-    return polled

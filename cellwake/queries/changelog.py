@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.execution import scratch_folder
+from cellwake.execution import scratch_folder, spread
 from cellwake.operators import changelog
 from cellwake.operators.routing import Routes, Scope
 from cellwake.plans import changelog as jobs
@@ -193,6 +193,14 @@ def decode_entries_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.unionByName(malformed.selectExpr(*TOPIC_POSITION, "false AS well_formed"), allowMissingColumns=True)
 
 
+def import_entry_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each line of an exported log, the entry that it holds as one JSON document, or that it is malformed."""
+    lines = spread(read_table(spark, data_dir, "entry_documents"))
+    entries, malformed = jobs.import_documents(lines, scratch_folder(spark))
+    shown = entries.selectExpr("file_name", "line_no", "true AS well_formed", *views.ENTRY_VIEW, views.CELLS_TEXT)
+    return shown.unionByName(malformed.selectExpr("file_name", "line_no", "false AS well_formed"), True)
+
+
 def log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries, cells and bytes that the log holds for each table."""
     return changelog.log_stats(read_table(spark, data_dir, "wal_entries"))

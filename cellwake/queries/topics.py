@@ -36,7 +36,9 @@ def topic_read(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = {"earliest": None, "saved": positions_at(records, MARCH_26)}
 
     def poll(consumer: str) -> DataFrame:
-        return jobs.poll_topics(records, _SUBSCRIBED, new_table(spark), starts[consumer]).select(
+        received = new_table(spark)
+        jobs.poll_topics(records, _SUBSCRIBED, received, new_table(spark), starts[consumer])
+        return received.read().select(
             F.lit(consumer).alias("consumer"),
             *TOPIC_POSITION,
             utf8_or_null(F.col("record_key")).alias("key_text"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwake.execution import collect_bounded, scratch_scope, small_table
-from cellwake.operators.topic_records import POSITIONS, assign_offsets, end_positions
+from cellwake.operators.topic_records import POSITIONS, assign_offsets, end_positions, partition_number
 from cellwake.schemas import TOPIC_POSITION, TOPIC_RECORDS
 from cellwake.sources import files
 from cellwake.sources.stored_table import Delivery, StoredTable
@@ -24,7 +24,7 @@ KAFKA_PREFIX = "kafka://"
 
 class Topics(Protocol):
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        """Store messages, or raise an error."""
+        """Store messages, or raise an error. They may be read more than once, so pin any that are costly to make."""
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         """Follow the records of some or all topics."""
@@ -33,7 +33,7 @@ class Topics(Protocol):
 def open_topics(spark: SparkSession, location: str, partitions: int = 8) -> Topics:
     """The brokers of ``kafka://host:port``, or else the topics kept in a folder."""
     if location.startswith(KAFKA_PREFIX):
-        return KafkaTopics(spark, {"kafka.bootstrap.servers": location.removeprefix(KAFKA_PREFIX)})
+        return KafkaTopics(spark, {"kafka.bootstrap.servers": location.removeprefix(KAFKA_PREFIX)}, partitions)
     return TopicStore(spark, location, partitions)
 
 
@@ -43,20 +43,16 @@ class TopicStore:
     def __init__(self, spark: SparkSession, root: str, partitions: int = 8):
         self._spark = spark
         self._partitions = partitions
-        # Folders aren't merged, because readers that follow the files would take the merged ones for new records.
-        self._stored = StoredTable(spark, root, TOPIC_RECORDS, partition_by="of_topic", max_folders=None)
+        self._stored = StoredTable(spark, root, TOPIC_RECORDS, partition_by="of_topic", followed=True)
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
         if self._stored.holds(delivery):
             return
         ends = self._stored.properties.get("ends", [])
         with scratch_scope(self._spark):
-            records = assign_offsets(
-                messages.select("topic", "record_key", "record_value", "origin"),
-                self._partitions,
-                small_table(self._spark, ends, POSITIONS),
-            )
-            advanced = collect_bounded(end_positions(records), "topic partitions")
+            offsets = assign_offsets(messages, self._partitions, small_table(self._spark, ends, POSITIONS))
+            records = messages.select("origin", "record_key", "record_value").join(offsets, "origin")
+            advanced = collect_bounded(end_positions(offsets), "topic partitions")
             merged = {(topic, partition): offset for topic, partition, offset in [*ends, *advanced]}
             stamped = records.withColumns({"append_time": F.lit(time.time_ns() // 10**6), "of_topic": F.col("topic")})
             self._stored.append(
@@ -70,22 +66,24 @@ class TopicStore:
         return self._stored.read(topics)
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
-        """As with a broker, a reader may see the records of a retried publish twice."""
+        """Only committed publishes are seen, so topic, partition and offset identify a record."""
         records = files.stream_parquet(self._spark, self._stored.folder_pattern(), TOPIC_RECORDS)
         return records if topics is None else records.where(F.col("topic").isin(list(topics)))
 
 
 class KafkaTopics:
-    """Topics on brokers, through the spark-sql-kafka package. Publishing is at least once, ordered per task."""
+    """Topics of ``partitions`` partitions each on brokers, through the spark-sql-kafka package.
+
+    Publishing is at least once. A broker orders records as they arrive, so each partition is fed by one task.
+    """
 
-    def __init__(self, spark: SparkSession, options: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, options: Mapping[str, str], partitions: int = 8):
         self._spark = spark
         self._options = dict(options)
+        self._partitions = partitions
 
     def publish(self, messages: DataFrame, delivery: Delivery | None = None) -> None:
-        ordered = messages.sortWithinPartitions("origin")
-        records = ordered.selectExpr("topic", "record_key AS key", "record_value AS value")
-        records.write.format("kafka").options(**self._options).save()
+        to_kafka(messages, self._partitions).write.format("kafka").options(**self._options).save()
 
     def stream(self, topics: Sequence[str] | None = None) -> DataFrame:
         subscription = {"subscribePattern": ".*"} if topics is None else {"subscribe": ",".join(topics)}
@@ -93,6 +91,13 @@ class KafkaTopics:
         return from_kafka(self._spark.readStream.format("kafka").options(**options).load())
 
 
+def to_kafka(messages: DataFrame, partitions: int) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink, with those of a topic partition together and in order."""
+    placed = messages.withColumn("partition", partition_number(partitions))
+    ordered = placed.repartition("topic", "partition").sortWithinPartitions("origin")
+    return ordered.selectExpr("topic", "partition", "record_key AS key", "record_value AS value")
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic records."""
     return rows.selectExpr(

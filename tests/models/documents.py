@@ -47,6 +47,16 @@ def message_entry(record):
         return None
 
 
+def document_entry(line):
+    """The entry in a line that holds it whole, or None."""
+    try:
+        document = typed(json.loads(line), dict)
+        key, value = (json.dumps(document[part]).encode() for part in ("key", "edit"))
+    except REFUSALS:
+        return None
+    return message_entry({"record_key": key, "record_value": value})
+
+
 def upsert_cells(line):
     """The (pos, namespace, table, row, family, qualifier, ts, value) of each cell of an upsert."""
     try:

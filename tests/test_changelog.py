@@ -7,6 +7,7 @@ import pytest
 from cellwake.operators import changelog, estimates, messages, routing, row_changes
 from cellwake.operators.routing import Routes, Scope
 from cellwake.plans import changelog as jobs
+from cellwake.queries.tables import new_table
 from cellwake.schemas import BATCHES, CELLS, ENTRIES, ENTRY, FAMILIES, TOPIC_RECORDS
 from cellwake.sources import text
 from cellwake.sources.stored_table import Delivery, StoredTable
@@ -147,7 +148,9 @@ def test_offsets_continue_and_consumers_resume(spark, folder):
         topics.publish(frame(spark, rows, schema), Delivery("stream", batch_id))
 
     def poll():
-        return jobs.poll_topics(topics.records(), ["t"], positions).select("offset_no", "origin")
+        received = new_table(spark)
+        jobs.poll_topics(topics.records(), ["t"], received, positions)
+        return received.read().select("offset_no", "origin")
 
     publish(range(40), 0)
     assert_rows(poll(), zip(range(40), range(40)))
