@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.execution import scratch_folder
+from cellwake.execution import pin
 from cellwake.operators.changelog import distinct_entries, flatten_entries
 from cellwake.schemas import CELL, ENTRY_ID
 from cellwake.sources import archive, files, outputs
@@ -39,20 +39,22 @@ def archive_log(entries: DataFrame, folder: str, max_file_bytes: int = 64 << 20)
     if not files.is_empty(spark, folder):
         start, end = (F.regexp_extract("file_name", _RUN_SPAN, group).try_cast("long") for group in (1, 2))
         nearby = archive.read_archive_files(spark, folder).where(start.isNull() | ((start <= last) & (end >= first)))
-        fresh = fresh.join(archive.readable_entries(archive.scan_frames(nearby)), ENTRY_ID, "left_anti")
+        archived = archive.readable_entries(archive.scan_frames(nearby, with_cells=False))
+        fresh = fresh.join(archived, ENTRY_ID, "left_anti")
     prefix = f"log_{first}_{last}_{uuid.uuid4().hex[:12]}"
     return archive.write_rolling_files(archive.to_frames(fresh), folder, prefix, max_file_bytes)
 
 
 def unpack_archive(spark: SparkSession, source: str | DataFrame, output: str) -> Unpacked:
     """Decode an archive, given as a folder or as rows of file name and bytes, to Parquet. Damage fails nothing."""
-    scanned = outputs.write(_scan(spark, source), output)
+    scanned = outputs.write(archive.scan_frames(_files(spark, source)), output)
     return Unpacked(archive.readable_entries(scanned), archive.damaged_files(scanned))
 
 
 def audit_archive(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """Each file's entries, cells and time span, and whether it is damaged."""
-    return archive.file_totals(_scan(spark, source))
+    listed = archive.with_empty_files(_files(spark, source)) if isinstance(source, str) else source
+    return archive.file_totals(archive.scan_frames(listed, with_cells=False))
 
 
 def recover_tables(snapshot: DataFrame, source: str | DataFrame, moment: int, target: CellStore) -> DataFrame:
@@ -60,11 +62,11 @@ def recover_tables(snapshot: DataFrame, source: str | DataFrame, moment: int, ta
 
     Returns the damaged archive files, whose lost tails may have held entries from before the moment.
     """
-    unpacked = unpack_archive(target.spark, source, scratch_folder(target.spark))
-    logged = flatten_entries(unpacked.entries.where(F.col("write_time") <= moment))
+    scanned = pin(archive.scan_frames(_files(target.spark, source), until=moment))
+    logged = flatten_entries(archive.readable_entries(scanned))
     target.replace_tables(target.tables(), snapshot.select(*CELL).unionByName(logged.select(*CELL)))
-    return unpacked.damaged
+    return archive.damaged_files(scanned)
 
 
-def _scan(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    return archive.scan_frames(archive.read_archive_files(spark, source) if isinstance(source, str) else source)
+def _files(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    return archive.read_archive_files(spark, source) if isinstance(source, str) else source

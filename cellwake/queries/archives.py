@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellwake.execution import scratch_folder
 from cellwake.operators.changelog import flatten_entries
@@ -15,15 +16,17 @@ from cellwake.sources.cell_store import CellStore
 from cellwake.streaming.rolling_archive import Ring, archive_to_ring
 
 
-def _entries_in(spark: SparkSession, folder: str) -> DataFrame:
-    return archive.readable_entries(archive.scan_frames(archive.read_archive_files(spark, folder)))
+def _frames_in(spark: SparkSession, folder: str, with_md5: bool = False) -> DataFrame:
+    scanned = archive.scan_frames(archive.read_archive_files(spark, folder), with_cells=False, with_md5=with_md5)
+    return archive.readable_entries(scanned)
 
 
 def archive_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file, length and MD5 of the frame that each distinct entry of the log is archived as."""
     folder = scratch_folder(spark)
     jobs.archive_log(read_table(spark, data_dir, "wal_entries"), folder)
-    return _entries_in(spark, folder).select("region_name", "seq", "file_name", "frame_bytes", "frame_md5")
+    archived = _frames_in(spark, folder, with_md5=True)
+    return archived.select("region_name", "seq", "file_name", "frame_bytes", "frame_md5")
 
 
 def read_entry_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,10 +51,14 @@ def recover_to_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rolling_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that a ring of 512 files of half a MiB holds after the log has been streamed into it."""
+    """The entries that a ring of 512 files of half a MiB holds after the log has been streamed into it.
+
+    Every row also tells how many older entries the ring has evicted, and the span of their write times.
+    """
     folder = scratch_folder(spark)
     ring = Ring(file_count=512, file_bytes=512 << 10)
-    archive_to_ring(stream_table(spark, data_dir, "wal_entries"), folder, scratch_folder(spark), ring)
-    return _entries_in(spark, folder).selectExpr(
-        "file_name", "frame_no", *TABLE, "region_name", "seq", "write_time", "size(cells) AS cell_count", "frame_bytes"
+    evicted = archive_to_ring(stream_table(spark, data_dir, "wal_entries"), folder, scratch_folder(spark), ring)
+    lost = [F.lit(value).cast("long").alias(f"evicted_{name}") for name, value in evicted._asdict().items()]
+    return _frames_in(spark, folder).select(
+        "file_name", "frame_no", *TABLE, "region_name", "seq", "write_time", "cell_count", "frame_bytes", *lost
     )

@@ -15,6 +15,8 @@ TOPIC_POSITION = [*TOPIC_PARTITION, "offset_no"]
 PACKAGE_ID = ["extractor", "pointer", "package_no"]
 RECORD_ID = [*PACKAGE_ID, "record_no"]
 
+HOUR_MILLIS = 3_600_000
+
 PUT = "Put"
 DELETE_VERSION = "Delete"
 DELETE_COLUMN = "DeleteColumn"

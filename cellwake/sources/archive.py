@@ -7,11 +7,13 @@ final name only when it is complete, and a retried task produces the same files
 from __future__ import annotations
 
 import hashlib
+import math
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -21,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cellwake.execution import spread
+from cellwake.execution import small_table, spread
 from cellwake.functions import frames
 from cellwake.functions.frames import read_frames, write_frame
 from cellwake.functions.names import full_name, split_full_name
-from cellwake.schemas import ARCHIVED_ENTRY, ENTRY, ENTRY_ID
+from cellwake.schemas import ARCHIVE_FILES, ARCHIVED_ENTRY, ENTRY, ENTRY_ID
 from cellwake.sources import files
 
 # Ship the task code with each job, so that executors needn't have the library installed.
@@ -36,22 +38,33 @@ LOG_ORDER = ["write_time", *ENTRY_ID]
 
 _SCANNED = (
     f"file_name STRING, frame_no BIGINT, frame_bytes INT, frame_md5 STRING, entry STRUCT<{ARCHIVED_ENTRY}>, "
-    "unread_bytes BIGINT"
+    "cell_count INT, unread_bytes BIGINT"
 )
 _FRAMED = "write_time BIGINT, seq BIGINT, region_name STRING, frame BINARY"
 _WRITTEN = "file_name STRING, file_bytes BIGINT, new_entries BIGINT"
 _BYTES_PER_ARROW_BATCH = 4 << 20
+# The place of the write time in an entry's tuple.
+_WRITE_TIME = 3
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` and ``file_bytes`` of every file in a folder."""
-    return spark.read.format("binaryFile").load(folder).selectExpr("_metadata.file_name", "content AS file_bytes")
+    """The ``file_name`` and ``file_bytes`` of every file in a folder that isn't empty."""
+    return spark.read.format("binaryFile").load(folder).selectExpr(files.FILE_NAME, "content AS file_bytes")
 
 
-def scan_frames(archive_files: DataFrame) -> DataFrame:
-    """One row per readable frame, and for each file a last row that has only its ``unread_bytes``.
+def with_empty_files(archive_files: DataFrame) -> DataFrame:
+    """Add a row without bytes for each listed file, so that those too have totals that Spark skips as empty."""
+    listed = [(unquote(uri.rpartition("/")[2]), b"") for uri in archive_files.inputFiles()]
+    return archive_files.unionByName(small_table(archive_files.sparkSession, listed, ARCHIVE_FILES))
 
-    Reading a file stops at its first damaged frame. ``readable_entries`` and ``file_totals`` take this apart.
+
+def scan_frames(
+    archive_files: DataFrame, with_cells: bool = True, with_md5: bool = False, until: float = math.inf
+) -> DataFrame:
+    """One row per readable frame written ``until`` a time, and for each file a last row of only its ``unread_bytes``.
+
+    Reading a file stops at its first damaged frame. Cells are always checked, but leave the task only if wanted.
+    ``readable_entries`` and ``file_totals`` take the result apart.
     """
     row_type = to_arrow_type(StructType.fromDDL(_SCANNED))
 
@@ -61,20 +74,25 @@ def scan_frames(archive_files: DataFrame) -> DataFrame:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
                 data, start = content.as_py(), 0
                 for frame_no, (end, entry) in enumerate(read_frames(data)):
-                    rows.append((name, frame_no, end - start, hashlib.md5(data[start:end]).hexdigest(), entry, None))
-                    buffered, start = buffered + end - start, end
+                    *head, cells = entry
+                    if head[_WRITE_TIME] <= until:
+                        digest = hashlib.md5(data[start:end]).hexdigest() if with_md5 else None
+                        shipped = entry if with_cells else (*head, None)
+                        rows.append((name, frame_no, end - start, digest, shipped, len(cells), None))
+                        buffered += end - start
+                    start = end
                     if buffered > _BYTES_PER_ARROW_BATCH:
                         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                         rows, buffered = [], 0
-                rows.append((name, None, None, None, None, len(data) - start))
+                rows.append((name, None, None, None, None, None, len(data) - start))
         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return spread(archive_files.select("file_name", "file_bytes")).mapInArrow(scan, _SCANNED)
 
 
 def readable_entries(scanned: DataFrame) -> DataFrame:
-    """The entries of a scan, each with its file and the number, length and MD5 of its frame."""
-    frame = ["file_name", "frame_no", "frame_bytes", "frame_md5"]
+    """The entries of a scan, each with its file and the number, length and any MD5 of its frame."""
+    frame = ["file_name", "frame_no", "frame_bytes", "frame_md5", "cell_count"]
     entries = scanned.where("frame_no IS NOT NULL").select(*frame, "entry.*")
     return entries.withColumns(split_full_name("full_name")).select(*frame, *ENTRY)
 
@@ -88,7 +106,7 @@ def file_totals(scanned: DataFrame) -> DataFrame:
     """For each file of a scan: its entries, cells and time span, and whether it is damaged."""
     return scanned.groupBy("file_name").agg(
         F.count("frame_no").alias("entry_count"),
-        F.expr("coalesce(sum(array_size(entry.cells)), 0) AS cell_count"),
+        F.expr("coalesce(sum(cell_count), 0) AS cell_count"),
         F.min("entry.write_time").alias("first_write_time"),
         F.max("entry.write_time").alias("last_write_time"),
         F.max("unread_bytes").alias("unread_bytes"),
@@ -152,8 +170,7 @@ def write_named_files(framed: DataFrame, folder: str, continued: dict[str, int])
 def _prepare(spark: SparkSession, folder: str) -> str:
     """Make the folder and spell its location as Arrow does."""
     files.make_folder(spark, folder)
-    scheme, _, rest = files.qualified(spark, folder).partition(":")
-    return rest if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+    return files.arrow_location(files.qualified(spark, folder))
 
 
 def _write_files(

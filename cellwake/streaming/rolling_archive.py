@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +13,14 @@ from cellwake.execution import pin
 from cellwake.operators.changelog import distinct_entries
 from cellwake.operators.joins import unseen
 from cellwake.operators.ordering import running_total
-from cellwake.schemas import ENTRY_ID
+from cellwake.schemas import ENTRY_ID, HOUR_MILLIS
 from cellwake.sources import archive, files
 from cellwake.sources.stored_table import Delivery, StoredTable
 from cellwake.streaming import runner
 from cellwake.streaming.runner import Schedule
 
+log = logging.getLogger(__name__)
+
 _SLOT_NAME = "ring-%05d.dat"
 
 
@@ -32,14 +36,24 @@ class Ring:
             raise ValueError("a ring needs at least one file of at least one byte")
 
 
+class Evicted(NamedTuple):
+    """How many entries a ring has taken in and no longer holds, and the span of their write times."""
+
+    entries: int = 0
+    first_write_time: int | None = None
+    last_write_time: int | None = None
+
+
 def archive_to_ring(
     entries: DataFrame, folder: str, state: str, ring: Ring = Ring(), schedule: Schedule = Schedule()
-) -> None:
+) -> Evicted:
     """Append a stream of entries to the ring in ``folder``, skipping those that it took in during this or the last lap.
 
     The archive is one endless run of bytes that is cut into numbered files; file n lives in slot n mod ``file_count``.
     Where a frame goes follows from the bytes before it, so many tasks write at once, a small micro-batch continues the
     open file, and a repeated one writes the same bytes again. The position and an index are kept below ``state``.
+
+    Returns all that has been evicted so far. That includes the start of a micro-batch larger than the whole ring.
     """
     index = StoredTable(entries.sparkSession, files.join(state, "index"), partition_by="lap")
     if index.properties.get("ring", asdict(ring)) != asdict(ring):
@@ -48,19 +62,19 @@ def archive_to_ring(
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
         if not index.holds(delivery):
-            fresh = unseen(batch, index.read(), ENTRY_ID, "write_time") if index.exists else batch
+            fresh = unseen(batch, index.read(), ENTRY_ID, "write_time", HOUR_MILLIS) if index.exists else batch
             _append(distinct_entries(fresh), folder, ring, index, delivery)
 
     runner.run(entries, deliver, files.join(state, "position"), schedule)
+    return Evicted(**index.properties.get("evicted", {}))
 
 
 def _append(entries: DataFrame, folder: str, ring: Ring, index: StoredTable, delivery: Delivery) -> None:
     position, open_bytes = index.properties.get("position", 0), index.properties.get("open_bytes", 0)
     # An oversized frame advances the position by one file only, so that file numbers have no gaps.
-    framed = archive.to_frames(entries).withColumn("advance", F.least(F.length("frame"), F.lit(ring.file_bytes)))
-    placed = running_total(pin(framed), archive.LOG_ORDER, "advance", "before").selectExpr(
-        "*", f"({position} + before) div {ring.file_bytes} AS file_no"
-    )
+    framed = pin(archive.to_frames(entries).withColumn("advance", F.least(F.length("frame"), F.lit(ring.file_bytes))))
+    totalled = running_total(framed.drop("frame"), archive.LOG_ORDER, "advance", "before")
+    placed = pin(totalled.selectExpr("*", f"({position} + before) div {ring.file_bytes} AS file_no"))
     advance, last_file = placed.agg(F.sum("advance"), F.max("file_no")).first()
     if advance is None:
         return
@@ -73,14 +87,32 @@ def _append(entries: DataFrame, folder: str, ring: Ring, index: StoredTable, del
         "file_name", F.format_string(_SLOT_NAME, F.col("file_no") % ring.file_count)
     )
     continued = {slot(open_file): open_bytes} if open_file >= oldest_file else {}
-    written = archive.write_named_files(surviving, folder, continued)
+    written = archive.write_named_files(framed.join(surviving, archive.LOG_ORDER), folder, continued)
     last_bytes = written.agg(F.max(F.when(F.col("file_name") == slot(last_file), F.col("file_bytes")))).first()[0]
 
     position += advance
     open_bytes = last_bytes if position // ring.file_bytes == last_file else 0
+    indexed = placed.select(*archive.LOG_ORDER, "file_no")
+    progress = {"position": position, "open_bytes": open_bytes, "oldest_file": oldest_file}
     index.replace(
-        placed.selectExpr(*archive.LOG_ORDER, f"string(file_no div {ring.file_count}) AS lap"),
+        indexed.selectExpr("*", f"string(file_no div {ring.file_count}) AS lap"),
         [lap for lap in index.partitions() if int(lap) < oldest_file // ring.file_count],
         delivery,
-        {"ring": asdict(ring), "position": position, "open_bytes": open_bytes},
+        {"ring": asdict(ring), **progress, "evicted": _evicted(index, indexed, oldest_file)._asdict()},
+    )
+
+
+def _evicted(index: StoredTable, added: DataFrame, oldest_file: int) -> Evicted:
+    """The evictions so far, and those that leave ``oldest_file`` the oldest."""
+    earlier, held_from = Evicted(**index.properties.get("evicted", {})), max(index.properties.get("oldest_file", 0), 0)
+    if oldest_file <= held_from:
+        return earlier
+    known = added.unionByName(index.read()) if index.exists else added
+    totals = known.where(F.col("file_no").between(held_from, oldest_file - 1)).agg(
+        F.count("*") + earlier.entries,
+        F.least(F.min("write_time"), F.lit(earlier.first_write_time)),
+        F.greatest(F.max("write_time"), F.lit(earlier.last_write_time)),
     )
+    evicted = Evicted(*totals.first())
+    log.warning("the ring is full: %s", evicted)
+    return evicted

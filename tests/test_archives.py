@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from cellwake.functions.frames import read_frames
 from cellwake.plans import archives as jobs
-from cellwake.schemas import CELLS, ENTRIES, ENTRY
+from cellwake.schemas import ARCHIVE_FILES, CELLS, ENTRIES, ENTRY
 from cellwake.sources import archive
 from cellwake.sources.cell_store import CellStore
 from tests.helpers import CLUSTER, assert_rows, cell, dicts, entry, frame
@@ -55,7 +55,7 @@ def test_recovery_stops_at_the_moment_and_reports_damage(spark, folder):
     late, on_time = (model.encode(entry(time, [cell(ts=900 - time)], write_time=time)) for time in (501, 500))
     Path(folder("archive")).mkdir()
     # The damaged tails are made up for the test.
-    for name, data in {"cut": late + on_time + late[:-1], "zeros": bytes(9), "whole": late}.items():
+    for name, data in {"cut": late + on_time + late[:-1], "zeros": bytes(9), "whole": late, "empty": b""}.items():
         Path(folder("archive"), name).write_bytes(data)
     target = CellStore(spark, folder("store"))
     damaged = jobs.recover_tables(frame(spark, [cell(ts=1)], CELLS), folder("archive"), 500, target)
@@ -63,5 +63,21 @@ def test_recovery_stops_at_the_moment_and_reports_damage(spark, folder):
     assert_rows(target.cells().select("ts"), [(1,), (400,)])
     assert_rows(
         jobs.audit_archive(spark, folder("archive")).drop("unread_bytes"),
-        [("cut", 2, 2, 500, 501, True), ("zeros", 0, 0, None, None, True), ("whole", 1, 1, 501, 501, False)],
+        [
+            ("cut", 2, 2, 500, 501, True),
+            ("zeros", 0, 0, None, None, True),
+            ("whole", 1, 1, 501, 501, False),
+            ("empty", 0, 0, None, None, False),
+        ],
+    )
+
+
+def test_a_scan_checks_cells_but_ships_only_what_is_wanted(spark):
+    early, late = (model.encode(entry(time, [cell(), cell()], write_time=time)) for time in (1, 2))
+    # The last frame is made up for the test: its family isn't UTF-8.
+    content = frame(spark, [("file", late + early + early.replace(b"cf", b"\xff\xff"))], ARCHIVE_FILES)
+    scanned = archive.scan_frames(content, with_cells=False, until=1)
+    assert_rows(
+        scanned.select("frame_no", "cell_count", "entry.cells", "frame_md5", "unread_bytes"),
+        [(1, 2, None, None, None), (None, None, None, None, len(early))],
     )
