@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cellwake.execution import pin
+from cellwake.execution import pin, union_all
 from cellwake.operators.ordering import previous_value
 from cellwake.operators.row_changes import IS_KEY_CHANGE, usable
 from cellwake.schemas import DELETE
@@ -21,15 +21,23 @@ def trace_key_changes(changes: DataFrame) -> DataFrame:
     ``end_seq`` of the last change reached.
 
     Chains are followed by pointer jumping: each pass appends to every open path the paths that start where it ends,
-    so the number of passes grows with the logarithm of the longest chain.
+    so the number of passes grows with the logarithm of the longest chain. A finished path is written once, and looked
+    at again only if another leads into it.
     """
-    paths = _first_hops(changes)
+    paths, finished, reachable = _first_hops(changes), [], []
     while True:
         progress = Observation()
         paths = pin(paths.observe(progress, F.count("next_seq").alias("open")))
+        ended, paths = paths.where("next_seq IS NULL"), paths.where("next_seq IS NOT NULL")
+        finished.append(ended)
         if not progress.get["open"]:
-            return paths.drop("next_seq")
-        onward = paths.selectExpr("seq AS start", "struct(final_id, hops, deleted, end_seq, next_seq) AS onward")
+            return union_all(finished).drop("next_seq")
+        if not reachable:
+            ended = pin(ended.join(paths.selectExpr("next_seq AS seq").distinct(), "seq", "left_semi"))
+        reachable.append(ended)
+        onward = union_all([paths, *reachable]).selectExpr(
+            "seq AS start", "struct(final_id, hops, deleted, end_seq, next_seq) AS onward"
+        )
         for _ in range(_JOINS_PER_PASS):
             paths = _extend(paths, onward)
 
@@ -65,7 +73,7 @@ def _first_hops(changes: DataFrame) -> DataFrame:
 
 
 def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
-    # Finished paths are spread by their own seq; under a null key they would all meet in one task.
+    # Paths that finished earlier in this pass are spread by their own seq; a null key would send them to one task.
     continues = (F.coalesce("next_seq", "seq") == F.col("start")) & F.col("next_seq").isNotNull()
     return paths.join(onward, continues, "left").selectExpr(
         "seq",

@@ -8,12 +8,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwake.operators.joins import lookup_join, unseen
+from cellwake.operators.joins import lookup_join, touched_spans, unseen
 from cellwake.schemas import PACKAGE_ID, RECORD_ID
 from cellwake.sources import files
 from cellwake.sources.stored_table import Delivery, StoredTable
 
 _FAULT = ["fault", "field_name", "pieces"]
+_SETTLED = ["sound", "faulty"]
+_FRESHLY_LOADED = {"reloads": 0, "streamed": False}
 _STATE = "CASE WHEN fault IS NULL THEN 'sound' WHEN fault = 'fragments' THEN 'incomplete' ELSE 'faulty' END AS state"
 
 
@@ -25,7 +27,8 @@ def extractor_folder(root: str, extractor: str) -> str:
 class RecordStore:
     """Records are ``sound``, ``incomplete`` or otherwise ``faulty``. Each state has its own folders.
 
-    All three are written in one pass and committed together, so a record is never in two of them, or in none.
+    All three are written in one pass and committed together, so a record is never in two of them, or in none. A stream
+    only ever appends: when it adds to an incomplete record, readers pass over the record's earlier forms.
     """
 
     def __init__(self, spark: SparkSession, root: str, extractor: str):
@@ -38,11 +41,12 @@ class RecordStore:
 
     def records(self, states: Sequence[str] | None = None) -> DataFrame:
         """The records in some or all states. Of a reloaded package, only its last load counts."""
-        records = self._stored.read(states)
-        if self._stored.properties.get("reloads"):
-            reloaded = self._stored.read().where("load_no > 0").groupBy(*PACKAGE_ID).agg(F.max("load_no").alias("last"))
-            records = lookup_join(records, reloaded, PACKAGE_ID).where("load_no = coalesce(last, 0)").drop("last")
-        return records.drop("load_no")
+        if not self._stored.properties.get("streamed") or (states is not None and "incomplete" not in states):
+            return self._loaded(states)
+        waiting = self.unsettled(self._loaded(["incomplete"]))
+        fullest = F.max_by(F.struct("*"), F.size(F.array_compact("pieces"))).alias("fullest")
+        settled = self._loaded([state for state in states or _SETTLED if state in _SETTLED])
+        return settled.unionByName(waiting.groupBy(*RECORD_ID).agg(fullest).select("fullest.*"))
 
     def sound(self) -> DataFrame:
         return self.records(["sound"]).drop(*_FAULT)
@@ -51,12 +55,14 @@ class RecordStore:
         """The faulty and incomplete records with their raw ``pieces``."""
         return self.records(["faulty", "incomplete"]).select(*RECORD_ID, *_FAULT)
 
-    def incomplete(self) -> DataFrame:
-        return self.records(["incomplete"]).select(*RECORD_ID, *_FAULT)
+    def earlier_pieces(self, fragments: DataFrame) -> DataFrame:
+        """The ``pieces`` stored so far of just those incomplete records that some fragments belong to."""
+        nearby = self._loaded(["incomplete"]).where(touched_spans(fragments, "pointer"))
+        return nearby.join(fragments.select(*RECORD_ID).distinct(), RECORD_ID, "left_semi").select(*RECORD_ID, "pieces")
 
     def load(self, records: DataFrame) -> None:
         """Replace everything."""
-        self._stored.replace(records.selectExpr("*", "0 AS load_no", _STATE), properties={"reloads": 0})
+        self._stored.replace(records.selectExpr("*", "0 AS load_no", _STATE), properties=_FRESHLY_LOADED)
 
     def reload(self, records: DataFrame) -> None:
         """Replace the packages that the records belong to. The files of all other packages aren't touched."""
@@ -65,8 +71,15 @@ class RecordStore:
 
     def unsettled(self, rows: DataFrame) -> DataFrame:
         """The rows whose record isn't yet stored as sound or faulty."""
-        return unseen(rows, self.records(["sound", "faulty"]), RECORD_ID, "pointer")
+        return unseen(rows, self._loaded(_SETTLED), RECORD_ID, "pointer")
 
     def receive(self, records: DataFrame, delivery: Delivery) -> None:
-        """Add the unsettled records of a micro-batch, which include all that were incomplete before it."""
-        self._stored.replace(records.selectExpr("*", "0 AS load_no", _STATE), ["incomplete"], delivery)
+        """Add the unsettled records that a micro-batch touches, each decoded together with its ``earlier_pieces``."""
+        self._stored.append(records.selectExpr("*", "0 AS load_no", _STATE), delivery, {"streamed": True})
+
+    def _loaded(self, states: Sequence[str] | None) -> DataFrame:
+        records = self._stored.read(states)
+        if self._stored.properties.get("reloads"):
+            reloaded = self._stored.read().where("load_no > 0").groupBy(*PACKAGE_ID).agg(F.max("load_no").alias("last"))
+            records = lookup_join(records, reloaded, PACKAGE_ID).where("load_no = coalesce(last, 0)").drop("last")
+        return records.drop("load_no")

@@ -1,7 +1,7 @@
 """Following the delta queues of fixed-width extracts.
 
 The fragments of a record may arrive in different micro-batches, late or twice. An incomplete record waits in its
-``RecordStore`` and is decoded again with each micro-batch; a record that is settled there is never emitted again.
+``RecordStore`` and is decoded again when more of it arrives; a record that is settled there is never emitted again.
 That memory lives in tables and not in stream state, so it isn't bound by executor memory or by a watermark.
 """
 
@@ -102,5 +102,6 @@ def _checkpoint(root: str, layout: Layout) -> str:
 def _new_records(batch: DataFrame, layout: Layout, store: RecordStore, require_key: bool = False) -> DataFrame:
     if store.exists:
         numbered = batch.withColumn("record_no", F.expr(f"fragment_no div {layout.fragments_per_record}"))
-        batch = store.unsettled(numbered).drop("record_no").unionByName(fixed_width.disassemble(store.incomplete()))
+        fresh = pin(store.unsettled(numbered))
+        batch = fresh.drop("record_no").unionByName(fixed_width.disassemble(store.earlier_pieces(fresh)))
     return fixed_width.decode(batch, layout, require_key)

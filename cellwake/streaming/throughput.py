@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from cellwake.execution import pin
 from cellwake.operators.changelog import entry_sizes
 from cellwake.operators.joins import unseen
-from cellwake.schemas import ENTRY_ID, TABLE
+from cellwake.schemas import ENTRY_ID, HOUR_MILLIS, TABLE
 from cellwake.sources import files
 from cellwake.sources.stored_table import Delivery, StoredTable
 from cellwake.streaming import runner
 from cellwake.streaming.runner import Schedule
 
-_HOUR_MILLIS = 3_600_000
 _TOTALS = (
     "namespace STRING, table_name STRING, hour_start BIGINT, entry_count BIGINT, cell_count BIGINT, cell_bytes BIGINT"
 )
@@ -32,8 +31,10 @@ def track_throughput(entries: DataFrame, root: str, schedule: Schedule = Schedul
 
     def deliver(batch: DataFrame, delivery: Delivery) -> None:
         sizes = entry_sizes(batch)
-        fresh = pin((unseen(sizes, counted.read(), ENTRY_ID, "write_time") if counted.exists else sizes).distinct())
-        hour_start = f"write_time - pmod(write_time, {_HOUR_MILLIS}) AS hour_start"
+        if counted.exists:
+            sizes = unseen(sizes, counted.read(), ENTRY_ID, "write_time", HOUR_MILLIS)
+        fresh = pin(sizes.distinct())
+        hour_start = f"write_time - pmod(write_time, {HOUR_MILLIS}) AS hour_start"
         increments = fresh.selectExpr(*TABLE, hour_start, "1 AS entry_count", "cell_count", "cell_bytes")
         sums = [F.sum(name).alias(name) for name in ("entry_count", "cell_count", "cell_bytes")]
         updated = increments.unionByName(totals.read()).groupBy(*TABLE, "hour_start").agg(*sums)

@@ -1,6 +1,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -227,3 +228,16 @@ def test_a_late_package_neither_overwrites_nor_revives(spark, folder, monkeypatc
     late = fragments([fruit(key, "U", name="late") for key in (1, 2, 4)], pointer="p2")
     inbox.land(late + fragments([fruit(5)], pointer="p0"))
     assert_rows(maintain().rows().select("id", "name"), [(2, "newest"), (3, "🍉"), (4, "late")])
+
+
+def test_a_waiting_record_is_reopened_only_when_more_of_it_arrives(spark, folder):
+    inbox, (head, tail) = Inbox(spark, folder("inbox"), FRAGMENTS), fragments([fruit(1)])
+
+    def follow(*deliveries):
+        for landed in deliveries:
+            inbox.land(landed)
+        return streams.follow_deltas(inbox.stream(), [FRUIT], folder("root"), "reader")["FRUIT"]
+
+    assert_rows(follow([head], fragments([fruit(2)], package=1)).quarantine().select("package_no"), [(0,)])
+    assert len(list(Path(folder("root")).rglob("state=incomplete"))) == 1
+    assert_rows(follow([tail]).records().select("after_row.id"), [(1,), (2,)])
