@@ -26,6 +26,7 @@ from cellwake.plans import (
     archives,
     changelog,
     columns,
+    extract_rules,
     extracts,
     full_sync,
     keyed_tables,
@@ -42,7 +43,7 @@ from cellwake.sources.snapshots import SnapshotRoot
 from cellwake.sources.stored_table import StoredTable
 from cellwake.sources.topics import KAFKA_PREFIX, Topics, open_topics
 from cellwake.streaming import extracts as extract_streams
-from cellwake.streaming import replication, rolling_archive, rules, throughput
+from cellwake.streaming import replication, rolling_archive, rules, throughput, typed_tables
 
 
 class Job(NamedTuple):
@@ -71,6 +72,7 @@ JOBS = {
     "export-typed-table": Job(wide_tables.export_typed_table),
     "import-delimited": Job(loading.import_delimited),
     "bulk-load": Job(key_ranges.write_key_ranges),
+    "load-presplit": Job(loading.load_presplit),
     "generate-telemetry": Job(loading.generate_telemetry),
     "load-time-series": Job(loading.load_time_series),
     "load-database-table": Job(loading.load_table),
@@ -106,6 +108,8 @@ JOBS = {
     "merge-extract-deltas": Job(extracts.merge_deltas),
     "check-extract-deltas": Job(extracts.check_deltas),
     "export-extract-json": Job(extracts.export_json),
+    "replicate-extract": Job(extract_rules.replicate_extract),
+    "audit-extracts": Job(extract_rules.audit_extracts),
     "insert-rows": Job(keyed_tables.insert_rows),
     "update-where": Job(keyed_tables.update_where),
     "delete-where": Job(keyed_tables.delete_where),
@@ -131,6 +135,7 @@ JOBS = {
     "bootstrap-then-tail": Job(replication.bootstrap_then_tail, stream="entries"),
     "follow-deltas": Job(extract_streams.follow_deltas, stream="fragments"),
     "maintain-extract-table": Job(extract_streams.maintain_table, stream="fragments"),
+    "maintain-typed-table": Job(typed_tables.maintain_typed_table, stream="entries"),
     "run-rule": Job(rules.run_rule, stream="changes"),
     "track-throughput": Job(throughput.track_throughput, stream="entries"),
     "archive-to-ring": Job(rolling_archive.archive_to_ring, stream="entries"),

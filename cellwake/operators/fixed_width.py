@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.execution import evaluated_once
-from cellwake.functions.names import lookup, quoted
+from cellwake.functions.names import TableName, lookup, quoted
 from cellwake.functions.text import trimmed_sql
 from cellwake.operators.layouts import CHANGE_MODE_FIELD, Field, Layout
-from cellwake.schemas import DELETE, INSERT, PACKAGE_ID, RECORD_ID, UPDATE
+from cellwake.operators.ordering import number_rows
+from cellwake.schemas import DELETE, INSERT, PACKAGE_ID, RECORD_ID, TABLE, UPDATE
 
 # The only type codes that become numbers in JSON. Fields of any other type stay text there.
 _JSON_NUMBER_CODES = ("INT4", "INT8", "DEC", "FLTP")
@@ -145,6 +146,32 @@ def to_changes(decoded: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def to_row_changes(sound: DataFrame, layout: Layout, namespace: str, after_seq: int = 0) -> DataFrame:
+    """Sound records as the ordinary row changes that rules, merges and audits take, each with its source ``record``.
+
+    The table is named after the extractor, and its key is a struct of the key fields. ``seq`` counts on from
+    ``after_seq`` in the order of the extracts. Records don't tell when they changed, so ``ts`` is null.
+    """
+    if not layout.key_fields:
+        raise ValueError(f"the layout of {layout.extractor} has no key field")
+
+    def part(image: str, is_key: bool) -> str:
+        fields = (f"{image}.{quoted(field.column)}" for field in layout.data_fields if field.is_key == is_key)
+        return f"nvl2({image}, struct({', '.join(fields)}), NULL)"
+
+    changes = to_changes(number_rows(sound.select(*RECORD_ID, "fields"), [], RECORD_ID, "seq"), layout)
+    return changes.withColumns(TableName(namespace, layout.extractor).columns()).selectExpr(
+        f"seq + {after_seq} AS seq",
+        *TABLE,
+        "bigint(NULL) AS ts",
+        "change_type",
+        "key_names",
+        *(f"{part(f'{side}_row', is_key=True)} AS {side}_id" for side in ("before", "after")),
+        *(f"{part(f'{side}_row', is_key=False)} AS {side}_row" for side in ("before", "after")),
+        f"struct({', '.join(RECORD_ID)}) AS record",
+    )
+
+
 def to_upserts(sound: DataFrame, layout: Layout) -> DataFrame:
     """Sound records as input for an ``UpsertTable``, where a record's place in the extracts is its version."""
     return sound.selectExpr(

@@ -7,7 +7,7 @@ A change has a ``seq`` that identifies and orders it, a source table, a ``ts``,
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +74,40 @@ class OperationCodes:
         return lookup({INSERT: self.insert, UPSERT: self.insert, UPDATE: self.update, DELETE: self.delete}, change_type)
 
 
+@dataclass(frozen=True)
+class AuditColumns:
+    """The names of an audit history's own columns; those without one are left out.
+
+    The moments of the change and of its load may each be a timestamp, or a date and a ``HH:mm:ss`` text, all in UTC.
+    """
+
+    operation: str | None = None
+    identity: str | None = None
+    changed_at: str | None = None
+    change_date: str | None = None
+    change_time: str | None = None
+    loaded_at: str | None = None
+    load_date: str | None = None
+    load_time: str | None = None
+
+    def __post_init__(self):
+        names = [name.lower() for name in astuple(self) if name]
+        if len(set(names)) < len(names):
+            raise ValueError("two audit columns have the same name")
+
+    def of_changes(self, codes: OperationCodes, loaded_at: datetime) -> list[Column]:
+        """The named columns, as expressions over row changes. A change's identity is its ``seq``."""
+        operation = F.when(F.expr(IS_KEY_CHANGE), codes.key_change).otherwise(codes.of(F.col("change_type")))
+        values = [operation, F.col("seq")]
+        for moment in (utc_time(F.col("ts")), F.lit(loaded_at.isoformat()).cast("timestamp_ntz")):
+            clock = F.substring(F.substring_index(moment.cast("string"), " ", -1), 1, len("HH:mm:ss"))
+            values += [moment, moment.cast("date"), clock]
+        return [value.alias(name) for name, value in zip(astuple(self), values) if name]
+
+
+USUAL_AUDIT_COLUMNS = AuditColumns("op_code", "seq", changed_at="changed_at", loaded_at="loaded_at")
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One copy of each change."""
     return changes.dropDuplicates(["seq"])
@@ -142,16 +176,21 @@ def add_columns(changes: DataFrame, columns: Sequence[AddedColumn]) -> DataFrame
 
 
 def audit_rows(
-    changes: DataFrame, key: str, loaded_at: datetime, codes: OperationCodes = OperationCodes()
+    changes: DataFrame,
+    key: str,
+    loaded_at: datetime,
+    codes: OperationCodes = OperationCodes(),
+    columns: AuditColumns = USUAL_AUDIT_COLUMNS,
 ) -> DataFrame:
     """One history row per distinct usable change, with the values that it wrote or, for a delete, removed."""
-    deletes, moves = F.col("change_type") == DELETE, F.expr(IS_KEY_CHANGE)
     return distinct_changes(usable(changes)).select(
-        "seq",
-        F.when(moves, codes.key_change).otherwise(codes.of(F.col("change_type"))).alias("op_code"),
-        F.when(deletes, F.col("before_id")).otherwise(F.col("after_id")).alias(key),
-        F.when(moves, F.col("before_id")).alias(f"old_{key}"),
-        utc_time(F.col("ts")).alias("changed_at"),
-        F.lit(loaded_at.isoformat()).cast("timestamp_ntz").alias("loaded_at"),
-        F.inline(F.array(F.when(deletes, F.col("before_row")).otherwise(F.col("after_row")))),
+        *columns.of_changes(codes, loaded_at),
+        affected("id").alias(key),
+        F.when(F.expr(IS_KEY_CHANGE), F.col("before_id")).alias(f"old_{key}"),
+        F.inline(F.array(affected("row"))),
     )
+
+
+def affected(part: str) -> Column:
+    """The ``id`` or ``row`` that a change wrote or, if it is a delete, removed."""
+    return F.expr(f"if(change_type = '{DELETE}', before_{part}, after_{part})")

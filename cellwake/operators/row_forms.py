@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from cellwake.functions.names import TableName, quoted
 from cellwake.functions.text import cell_bytes, parse_matching, utf8_or_null
@@ -16,16 +17,34 @@ from cellwake.schemas import PUT, ROW, ROW_FAMILY
 
 # The text that a cell must hold to be read as one of these types. Other types take whatever Spark can cast.
 _CELL_FORMS = {"int": r"^-?[0-9]+\z", "bigint": r"^-?[0-9]+\z", "double": r"^-?[0-9]+(\.[0-9]+)?\z"}
+_INTEGER_BYTES = {"tinyint": 1, "smallint": 2, "int": 4, "bigint": 8}
 
 
 @dataclass(frozen=True)
 class TypedColumn:
-    """A column of a typed table and the wide column whose text it is read from."""
+    """A column of a typed table and the wide column that it is read from: as text, or as a ``big_endian`` integer."""
 
     name: str
     data_type: str
     family: str
     qualifier: str
+    big_endian: bool = False
+
+    def __post_init__(self):
+        if self.big_endian and self.data_type.lower() not in _INTEGER_BYTES:
+            raise ValueError(f"only integers can be big-endian, not {self.data_type}")
+
+    def read(self, value: Column) -> Column:
+        """A cell's bytes as this column's type, or null if they don't have its form. Decimals are never rounded."""
+        if self.big_endian:
+            spare_bits = 64 - 8 * _INTEGER_BYTES[self.data_type.lower()]
+            bits = F.when(8 * F.length(value) + spare_bits == 64, F.conv(F.hex(value), 16, -10).cast("long"))
+            return F.shiftright(F.shiftleft(bits, spare_bits), spare_bits).cast(self.data_type)
+        text, form = utf8_or_null(value), _CELL_FORMS.get(self.data_type.lower())
+        if not form and isinstance(declared := DataType.fromDDL(self.data_type), DecimalType):
+            fraction = rf"(\.[0-9]{{1,{declared.scale}}})?" if declared.scale else ""
+            form = rf"^-?[0-9]{{1,{max(declared.precision - declared.scale, 1)}}}{fraction}\z"
+        return parse_matching(text, form, self.data_type) if form else text.try_cast(self.data_type)
 
 
 def rows_to_cells(rows: DataFrame, table: str, key: str, families: Mapping[str, str], ts: int) -> DataFrame:
@@ -73,17 +92,20 @@ def nested_rows(cells: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(current: DataFrame, columns: Sequence[TypedColumn], keep: Sequence[str] = ()) -> DataFrame:
+def typed_rows(
+    current: DataFrame, columns: Sequence[TypedColumn], keep: Sequence[str] = (), newest_as: str | None = None
+) -> DataFrame:
     """Pivot current cells into typed rows. A value that isn't of its type is null and counts in ``bad_values``.
 
-    ``keep`` names further columns that are the same for all cells of a row.
+    ``keep`` names further columns that are the same for all cells of a row. ``newest_as`` names one for the greatest
+    ``ts`` of its cells.
     """
-    raw, typed = [], {}
+    raw, typed = [F.max("ts").alias(newest_as)] if newest_as else [], {}
     for index, column in enumerate(columns):
         wanted = (F.col("family") == column.family) & (F.col("qualifier") == column.qualifier)
         raw.append(F.max(F.when(wanted, F.col("value"))).alias(f"_raw{index}"))
-        text, form = utf8_or_null(F.col(f"_raw{index}")), _CELL_FORMS.get(column.data_type.lower())
-        typed[column.name] = parse_matching(text, form, column.data_type) if form else text.try_cast(column.data_type)
+        typed[column.name] = column.read(F.col(f"_raw{index}"))
     broken = [f"int(_raw{index} IS NOT NULL AND {quoted(name)} IS NULL)" for index, name in enumerate(typed)]
     pivoted = current.groupBy(*ROW, *keep).agg(*raw).withColumns(typed)
-    return pivoted.selectExpr(*ROW, *keep, *map(quoted, typed), f"{' + '.join(broken)} AS bad_values")
+    shown = [*typed, newest_as] if newest_as else typed
+    return pivoted.selectExpr(*ROW, *keep, *map(quoted, shown), f"{' + '.join(broken)} AS bad_values")

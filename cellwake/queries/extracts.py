@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from cellwake.functions.names import quoted
 from cellwake.operators import fixed_width
 from cellwake.operators.layouts import Field, Layout, read_layouts
 from cellwake.plans import extracts as jobs
+from cellwake.plans.extract_rules import ExtractRule, audit_extracts, replicate_extract
 from cellwake.queries.tables import read_table, stream_table
 from cellwake.schemas import PACKAGE_ID, RECORD_ID
 from cellwake.streaming import extracts as streams
@@ -29,6 +32,17 @@ _JSON_VALUES = {
     "float_value": ("DOUBLE", {"DOUBLE"}),
 }
 
+_POSTING_RULE = """{
+    "namespace": "erp",
+    "tables": {"tables": {"erp:POSTING": "ledger:posting"}},
+    "columns": {"AMOUNT": "net_amount", "TOKEN": null},
+    "conflicts": {"on_insert": "choose_bigger", "compared_column": "booked_on"}
+}"""
+_AUDIT_RULE = """{
+    "operation_codes": {"insert": "I", "update": "U", "delete": "D"},
+    "audit": {"operation": "dml_code", "identity": "audit_id", "load_date": "load_day", "load_time": "load_clock"}
+}"""
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Layout]]:
     return read_table(spark, data_dir, "extract_fragments"), read_layouts(read_table(spark, data_dir, "extract_fields"))
@@ -182,3 +196,18 @@ def stream_extract_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     fragments = stream_table(spark, data_dir, "extract_fragments")
     articles = streams.maintain_table(landed, fragments, _layout_of(layouts, "ARTICLE"), scratch_folder(spark))
     return articles.rows().select("article_id", "title", "remark", "price", "stock", "unit_cost", "_version.pointer")
+
+
+def replicate_extract_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings merged on their composite key, where a repeated insert wins only with a later booking date."""
+    fragments, layouts = _inputs(spark, data_dir)
+    layout, rule = _layout_of(layouts, "POSTING"), ExtractRule.from_json(_POSTING_RULE)
+    return replicate_extract(fragments, layout, rule, scratch_folder(spark), scratch_folder(spark))
+
+
+def audit_extract_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit history of the articles, after the deltas of every extractor were audited on 1 April."""
+    fragments, layouts = _inputs(spark, data_dir)
+    rule, loaded_at = ExtractRule.from_json(_AUDIT_RULE), datetime(2025, 4, 1)
+    histories = audit_extracts(fragments, layouts, rule, loaded_at, scratch_folder(spark), scratch_folder(spark))
+    return histories["ARTICLE"].read()

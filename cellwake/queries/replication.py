@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwake.execution import concurrently, scratch_folder
 from cellwake.operators.routing import Routes, Scope
+from cellwake.operators.row_forms import TypedColumn
 from cellwake.plans.verification import rehearse_replication
 from cellwake.queries import changelog, verification, views
 from cellwake.queries.tables import new_table, read_table, store_of, stream_table
@@ -16,10 +17,19 @@ from cellwake.streaming import replication, sinks
 from cellwake.streaming.replication import ConsumerSettings
 from cellwake.streaming.sinks import SinkSettings
 from cellwake.streaming.throughput import track_throughput
+from cellwake.streaming.typed_tables import TypedTableSettings, maintain_typed_table
 
 _PUBLISHED_TABLES = ("shop:basket", "shop:account", "fleet:vehicle", "media:thumb", "counters")
 _BOOTSTRAPPED_NAMESPACES = ("shop", "fleet", "media", "default")
 
+_BASKET_COLUMNS = (
+    TypedColumn("state", "string", "d", "state"),
+    TypedColumn("total", "decimal(12,2)", "d", "total"),
+    TypedColumn("line_count", "int", "d", "lines", big_endian=True),
+    TypedColumn("coupon_code", "string", "d", "coupon.code"),
+    TypedColumn("note", "string", "d", "note"),
+)
+
 _SHIPPED_CELLS_SQL = views.flattened_sql(views.ASSEMBLED_ENTRIES_SQL)
 _LOG_CELLS_SQL = views.flattened_sql(views.DISTINCT_ENTRIES_SQL)
 
@@ -91,12 +101,14 @@ def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = Routes(tables={"shop:basket": "baskets"}, namespaces={"fleet": "fleet_all"}, database="db.{namespace}")
     topics, entries = TopicStore(spark, scratch_folder(spark)), stream_table(spark, data_dir, "wal_entries")
     replication.publish_log(entries, routes, topics, new_table(spark), scratch_folder(spark))
-    messages = topics.records().selectExpr("topic", "string(record_key) key_json", "string(record_value) value_json")
-    return messages.distinct()
+    return topics.records().selectExpr(
+        "origin.region_name", "origin.seq", "topic", "string(record_key) key_json", "string(record_value) value_json"
+    )
 
 
 STREAM_PUBLISH_SQL = f"""
-    SELECT CASE WHEN (namespace, table_name) = ('shop', 'basket') THEN 'baskets'
+    SELECT region_name, seq,
+           CASE WHEN (namespace, table_name) = ('shop', 'basket') THEN 'baskets'
                 WHEN namespace = 'fleet' THEN 'fleet_all' ELSE 'db.' || namespace END AS topic,
            {changelog.MESSAGE_KEY_SQL} AS key_json, {changelog.MESSAGE_VALUE_SQL} AS value_json
     FROM ({views.DISTINCT_ENTRIES_SQL}) WHERE NOT {changelog.HAS_BAD_ROW_KEY_SQL}"""
@@ -160,3 +172,22 @@ STREAM_LOG_THROUGHPUT_SQL = f"""
     SELECT namespace, table_name, epoch_ms(date_trunc('hour', epoch_ms(write_time))) AS hour_start,
            count(*) AS entry_count, sum(cell_count)::BIGINT AS cell_count, sum(cell_bytes)::BIGINT AS cell_bytes
     FROM ({changelog.ENTRY_SIZES_SQL}) GROUP BY ALL"""
+
+
+def stream_log_to_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baskets as a typed table that was loaded in full and then kept current from the live log."""
+    cells, entries = read_table(spark, data_dir, "source_cells"), stream_table(spark, data_dir, "wal_entries")
+    settings = TypedTableSettings("shop:basket", _BASKET_COLUMNS, scratch_folder(spark))
+    baskets = maintain_typed_table(cells, entries, settings)
+    return baskets.selectExpr("hex(row_key) AS row_hex", *(column.name for column in _BASKET_COLUMNS), "newest_ts")
+
+
+STREAM_LOG_TO_TYPED_TABLE_SQL = rf"""
+    SELECT hex(row_key) AS row_hex, try(decode(state)) AS state,
+           try_cast(regexp_extract(try(decode(total)), '^-?[0-9]{{1,10}}(\.[0-9]{{1,2}})?$') AS DECIMAL(12,2)) AS total,
+           CASE WHEN octet_length(line_count) = 4 THEN line_count::BIT::INT END AS line_count,
+           try(decode(coupon_code)) AS coupon_code, try(decode(note)) AS note, newest_ts
+    FROM (SELECT row_key, max(ts) AS newest_ts,
+                 {", ".join(f"max(value) FILTER (qualifier = '{c.qualifier}') AS {c.name}" for c in _BASKET_COLUMNS)}
+          FROM ({views.current_cells_sql("FROM source_cells", _LOG_CELLS_SQL)})
+          WHERE (namespace, table_name, family) = ('shop', 'basket', 'd') GROUP BY row_key)"""

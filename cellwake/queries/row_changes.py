@@ -99,7 +99,8 @@ def track_dml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit history of the goods after a load on 1 April."""
     audit, changes = new_table(spark), read_table(spark, data_dir, "goods_changes")
     jobs.track_changes(changes, _KEY, datetime(2025, 4, 1), audit, scratch_folder(spark))
-    return audit.read()
+    history, leading = audit.read(), ["seq", "op_code", _KEY, f"old_{_KEY}"]
+    return history.select(*leading, *history.drop(*leading).columns)
 
 
 TRACK_DML_SQL = f"""

@@ -1,6 +1,6 @@
 import json
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellwake.operators import merge
 from cellwake.operators.key_history import trace_key_changes
 from cellwake.operators.merge import ConflictPolicy, Procedure
-from cellwake.operators.row_changes import OperationCodes
+from cellwake.operators.row_changes import AuditColumns, OperationCodes
 from cellwake.plans import keyed_tables as jobs
 from cellwake.plans.rules import Rule
 from cellwake.queries.keyed_tables import restock
@@ -189,3 +189,21 @@ def test_a_rule_document_can_name_a_procedure():
 def test_bad_rule_documents_are_refused(document, complaint):
     with pytest.raises(ValueError, match=complaint):
         Rule.from_json(document)
+
+
+def test_an_audit_has_only_the_columns_that_are_named(spark, folder):
+    changes = frame(spark, [change(1, "INSERT", None, 1, ("a", 1.0)) | {"ts": 86_399_500}], PRICE_CHANGES)
+    audit, columns = StoredTable(spark, folder("audit")), AuditColumns(change_date="day", change_time="clock")
+    for _ in range(2):
+        jobs.track_changes(changes, "id", datetime(2025, 4, 1), audit, folder("bad"), columns=columns)
+    assert_rows(audit.read().drop("_seq"), [(date(1970, 1, 1), "23:59:59", 1, None, "a", 1.0)])
+
+
+@pytest.mark.parametrize("fan_in", [2, 4096])
+def test_restocking_gives_one_answer_however_deliveries_are_grouped(spark, fan_in):
+    values, stocks = "stock BIGINT, listed_at TIMESTAMP_NTZ", [2**62, 2**62, -5, None, 2**61]
+    deliveries = [change(seq, "INSERT", None, 1) | {"after_row": {"stock": stock}} for seq, stock in enumerate(stocks)]
+    policy = ConflictPolicy("procedure", procedure=Procedure(restock, associative=True, fan_in=fan_in))
+    changes = frame(spark, deliveries, row_changes("BIGINT", values))
+    merged = merge.merge(frame(spark, [], f"id BIGINT, {values}"), changes, "id", policy)
+    assert_rows(merged.table, [(1, 2**63 - 1, None)])

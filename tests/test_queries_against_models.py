@@ -66,15 +66,23 @@ def records(table_rows):
 
 
 class TestMessages:
-    def test_decode_entries_json(self, spark, data_dir, records):
-        def view(entry):
-            text = ";".join("/".join(map(str, cell_view(cell))) for cell in entry["cells"])
-            return True, *entry_view(entry), text
+    @staticmethod
+    def decoded_view(entry):
+        if entry is None:
+            return False, *[None] * 8
+        return True, *entry_view(entry), ";".join("/".join(map(str, cell_view(cell))) for cell in entry["cells"])
 
-        entries = {position(record): documents.message_entry(record) for record in records}
-        expected = [(*key, *(view(entry) if entry else (False, *[None] * 8))) for key, entry in entries.items()]
+    def test_decode_entries_json(self, spark, data_dir, records):
+        expected = [(*position(record), *self.decoded_view(documents.message_entry(record))) for record in records]
         assert_rows(changelog.decode_entries_json(spark, data_dir), expected)
 
+    def test_import_entry_documents(self, spark, data_dir, table_rows):
+        expected = [
+            (row["file_name"], row["line_no"], *self.decoded_view(documents.document_entry(row["line"])))
+            for row in table_rows("entry_documents")
+        ]
+        assert_rows(changelog.import_entry_documents(spark, data_dir), expected)
+
     def test_consume_topics_to_replica(self, spark, data_dir, table_rows, records):
         received = cells.cells_of(filter(None, map(documents.message_entry, records)))
         expected = cells.current_view(table_rows("replica_cells") + received)
@@ -127,8 +135,9 @@ class TestArchives:
         assert_rows(archives.archive_entries(spark, data_dir).drop("file_name"), expected)
 
     def test_stream_rolling_archive(self, spark, data_dir, log):
-        kept = archives.stream_rolling_archive(spark, data_dir).select("region_name", "seq", "cell_count")
-        assert_rows(kept, [(entry["region_name"], entry["seq"], len(entry["cells"])) for entry in log])
+        kept = archives.stream_rolling_archive(spark, data_dir)
+        expected = [(entry["region_name"], entry["seq"], len(entry["cells"]), 0) for entry in log]
+        assert_rows(kept.select("region_name", "seq", "cell_count", "evicted_entries"), expected)
 
     def test_read_entry_archive(self, spark, data_dir, archived):
         expected = [
@@ -220,6 +229,29 @@ class TestExtracts:
         table = extract_model.current_table(self.fragments, self.fields, "POSTING")
         assert_rows(extracts.merge_extract_deltas(spark, data_dir), [self.shown(values) for values, _ in table])
 
+    def test_replicate_extract_by_rule(self, spark, data_dir):
+        start, table = extract_model.newest_full_pointer(self.fragments, "POSTING"), {}
+        for record, values in sorted(self.sound.items()):
+            key, booked_on, mode = tuple(values[:3]), values[4], values[-2]
+            if record[0] != "POSTING" or record[1] < start or None in key:
+                continue
+            if mode == "D":
+                table.pop(key, None)
+            elif mode == "U" or key not in table or (booked_on and table[key][4] and booked_on > table[key][4]):
+                table[key] = (*values[:11], *values[12:-2], *record[1:])
+        assert_rows(extracts.replicate_extract_by_rule(spark, data_dir), table.values())
+
+    def test_audit_extract_by_rule(self, spark, data_dir):
+        deltas = {(each["extractor"], each["pointer"]) for each in self.fragments if each["extract_mode"] == "D"}
+        expected = [
+            (*record[1:], values[-2].replace("C", "I"), date(2025, 4, 1), "00:00:00", *values[:-2])
+            for record, values in self.sound.items()
+            if record[0] == "ARTICLE" and record[:2] in deltas
+        ]
+        history = extracts.audit_extract_by_rule(spark, data_dir)
+        assert_rows(history.drop("audit_id"), expected)
+        assert_rows(history.select("audit_id"), [(number + 1,) for number in range(len(expected))])
+
     def test_stream_extract_to_table(self, spark, data_dir):
         table = extract_model.current_table(self.fragments, self.fields, "ARTICLE")
         assert_rows(
@@ -276,6 +308,7 @@ class TestMerges:
     def test_procedure(self, spark, data_dir):
         def restock(stored, incoming):
             stocks = [row["stock"] for row in (stored, incoming) if row["stock"] is not None]
+            stocks = [max(stock, 0) for stock in stocks]
             times = [row["listed_at"] for row in (stored, incoming) if row["listed_at"]]
             return {**incoming, "stock": sum(stocks) if stocks else None, "listed_at": min(times, default=None)}
 

@@ -1,17 +1,20 @@
 """Streams get their input in several micro-batches, fail on the way and are restarted."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellwake.operators.routing import Routes, Scope
+from cellwake.operators.row_forms import TypedColumn
 from cellwake.operators.visibility import current_cells
 from cellwake.plans.rules import Rule
 from cellwake.schemas import BATCHES, CELLS, ENTRIES, FAMILIES, TOPIC_RECORDS
 from cellwake.sources.cell_store import CellStore
 from cellwake.sources.stored_table import StoredTable
 from cellwake.sources.topics import TopicStore
+from cellwake.sources.upsert_table import UpsertTable
 from cellwake.streaming import replication, sinks
 from cellwake.streaming.replication import ConsumerSettings
 from cellwake.streaming.rolling_archive import Ring, archive_to_ring
@@ -19,6 +22,7 @@ from cellwake.streaming.rules import run_rule
 from cellwake.streaming.runner import Schedule
 from cellwake.streaming.sinks import SinkSettings
 from cellwake.streaming.throughput import track_throughput
+from cellwake.streaming.typed_tables import TypedTableSettings, maintain_typed_table
 from tests.helpers import (
     PRICE_CHANGES,
     PRICES,
@@ -175,3 +179,32 @@ def test_the_ring_continues_its_open_file_and_overwrites_the_oldest(spark, folde
     assert run() == [[34], [28, 29, 30, 31], [32, 33]]
     with pytest.raises(ValueError, match="started as"):
         archive_to_ring(inbox.stream(), folder("ring"), folder("state"), Ring())
+
+
+def test_the_ring_accounts_for_every_entry_that_it_evicts(spark, folder):
+    entries = [entry(seq, [cell()], write_time=1000 + seq) for seq in range(60)]
+    inbox, ring = Inbox(spark, folder("inbox"), ENTRIES), Ring(2, 4 * len(frames.encode(entries[0])))
+    for landed, evicted in ((entries[:50], (44, 1000, 1043)), (entries[50:], (52, 1000, 1051))):
+        inbox.land(landed)
+        assert archive_to_ring(inbox.stream(), folder("ring"), folder("state"), ring) == evicted
+        kept = [each["seq"] for path in Path(folder("ring")).iterdir() for each in frames.decode(path.read_bytes())[0]]
+        assert sorted(kept) == list(range(evicted[0], landed[-1]["seq"] + 1))
+
+
+def test_a_typed_table_follows_puts_and_markers_across_a_restart(spark, folder, monkeypatch):
+    columns = [TypedColumn("total", "decimal(4,2)", "cf", "a"), TypedColumn("lines", "int", "cf", "b", big_endian=True)]
+    inbox, settings = Inbox(spark, folder("inbox"), ENTRIES), TypedTableSettings("shop:fruit", columns, folder("typed"))
+    stored = [cell(value=b"1.5"), cell(ts=11, value=b"2"), cell(row=b"gone"), cell(row=b"rounded", value=b"1.555")]
+
+    def run(cells):
+        return maintain_typed_table(frame(spark, cells, CELLS), inbox.stream(), settings, NO_RETRY)
+
+    inbox.land([entry(1, [cell("b", 12, b"\xff\xff\xff\xfe"), cell("b", 5, b"\1", row=b"short")])])
+    assert_rows(run(stored).where("total IS NOT NULL"), [(b"r", Decimal(2), -2, 12)])
+    markers = [cell(ts=11, kind="Delete"), cell(row=b"gone", kind="DeleteFamily")]
+    inbox.land([entry(2, [*markers, cell(family="unmapped", ts=99)])])
+    fail_once(monkeypatch, UpsertTable, "upsert")
+    assert_rows(
+        crash_then_resume(lambda: run([])),
+        [(b"r", Decimal("1.5"), -2, 12), (b"rounded", None, None, 10), (b"short", None, None, 5)],
+    )
