@@ -104,7 +104,7 @@ def _learn(model: TextCnn, optimizer: Adam, used: np.ndarray, texts: list[np.nda
     errors = ((sigmoid(logits) - labels) / len(texts)).astype(np.float32)
     by_filter = errors[:, None] * model.output * (hidden > 0)
     by_word = (by_filter[:, :, None] * model.filters).reshape(len(texts), 1, *rows.shape[2:], -1)
-    np.subtract.at(model.embeddings, rows, _EMBEDDING_RATE / rows.shape[1] * by_word / len(model.filters))
+    np.subtract.at(model.embeddings, rows, _EMBEDDING_RATE * by_word)
     model.embeddings[0] = 0
     filters = (by_filter[:, :, None] * windows).sum(axis=0) * used
     optimizer.step([filters, by_filter.sum(axis=0), errors @ hidden, errors.sum(keepdims=True)])
