@@ -22,12 +22,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, NumericType, StructField, StructType
 
 from cellwake.execution import MAX_CONCURRENT_ACTIONS, is_local, map_concurrently, pin, scratch_folder, scratch_scope
 from cellwake.functions.names import quoted
 from cellwake.operators.ordering import number_rows
-from cellwake.sources import files
+from cellwake.sources import files, outputs
 
 URL_SETTING = "spark.cellwake.database.url"
 
@@ -160,14 +160,14 @@ class DatabaseTable:
         """
         with scratch_scope(self._spark):
             if primary_key:
-                self._insert_missing(number_rows(rows, [], list(map(quoted, primary_key)), "_place"))
+                self._insert_missing(number_rows(rows, [], list(map(quoted, primary_key)), "_place"), primary_key[0])
                 return
             hashed = pin(rows.withColumn("_hash", F.xxhash64(F.to_json(F.struct("*")))))
             numbered = number_rows(hashed, [], ["_hash"], "_place").drop("_hash")
             if set(LOAD_KEY) <= set(self._read().columns):
                 (digest,) = hashed.agg(F.xxhash64(F.sum(F.col("_hash").cast("decimal(38,0)")))).first()
                 key_values = F.lit(digest).cast("long"), F.col("_place")
-                self._insert_missing(numbered.withColumns(dict(zip(LOAD_KEY, key_values))))
+                self._insert_missing(numbered.withColumns(dict(zip(LOAD_KEY, key_values))), LOAD_KEY[-1])
             else:
                 self._commit_batches(numbered)
 
@@ -177,7 +177,7 @@ class DatabaseTable:
         Batches run side by side. Each is one transaction, rolled back if it fails. Merging the same rows again changes
         nothing, so a stopped job can simply be run again.
         """
-        stored = self.scan(primary_key).withColumn("_stored", F.lit(True))
+        stored = self.scan(primary_key, _if_number(rows, primary_key[0])).withColumn("_stored", F.lit(True))
         with scratch_scope(self._spark):
             matched = pin(rows.join(stored, list(primary_key), "left"))
             self.insert(matched.where("_stored IS NULL AND NOT _deleted").drop("_stored", "_deleted"), primary_key)
@@ -210,14 +210,14 @@ class DatabaseTable:
             rest = f"{column} > {literal}"
         return [*ranges, rest]
 
-    def _insert_missing(self, numbered: DataFrame) -> None:
+    def _insert_missing(self, numbered: DataFrame, key_column: str) -> None:
         """A task that committed and is run again breaks the key. Then the rows that are still missing are sent anew."""
         fields = numbered.drop("_place").schema
         whole_row = F.struct(*map(quoted, fields.names)).cast(fields.toNullable()).alias("_row")
         for attempts_left in reversed(range(_ATTEMPTS)):
             missing, before = numbered, self.count()
             if before:
-                stored = self._read().select(whole_row)
+                stored = self.scan(fields.names, _if_number(numbered, key_column)).select(whole_row)
                 missing = pin(numbered.select("*", whole_row).join(stored, "_row", "left_anti").drop("_row"))
             try:
                 self._commit_batches(missing)
@@ -231,12 +231,18 @@ class DatabaseTable:
         size, connections = self._database.batch_size, self._database.max_connections
         per_job = _MAX_BATCHES_PER_JOB if is_local(self._spark) and self._cores() <= connections else connections
         first, last = numbered.agg(F.min("_place"), F.max("_place")).first()
-        for start in range(first or 1, (last or 0) + 1, size * per_job):
-            end = min(last, start + size * per_job - 1)
-            batches = numbered.where(F.col("_place").between(start, end)).repartitionById(
-                (end - start) // size + 1, F.expr(f"int((_place - {start}) DIV {size})")
-            )
-            self._write(batches.drop("_place"), self._name, "append")
+        starts = range(first or 1, (last or 0) + 1, size * per_job)
+        folder_rows = starts.step * math.ceil(_MAX_BATCHES_PER_JOB / per_job)
+        numbered = numbered.withColumn("_folder", F.expr(f"(_place - {starts.start}) DIV {folder_rows}"))
+        if len(starts) > 1:
+            # Otherwise each of the many jobs would scan the whole load for its few rows.
+            numbered = outputs.write(numbered, scratch_folder(self._spark), split_by="_folder")
+        for start in starts:
+            end = min(last, start + starts.step - 1)
+            own = f"_folder = {(start - starts.start) // folder_rows} AND _place BETWEEN {start} AND {end}"
+            batch_no = F.expr(f"int((_place - {start}) DIV {size})")
+            batches = numbered.where(own).repartitionById((end - start) // size + 1, batch_no)
+            self._write(batches.drop("_place", "_folder"), self._name, "append")
 
     def _cores(self) -> int:
         return self._spark.sparkContext.defaultParallelism
@@ -317,3 +323,7 @@ class DatabaseTable:
                 yield _Session(connection)
             finally:
                 connection.rollback()
+
+
+def _if_number(rows: DataFrame, column: str) -> str | None:
+    return column if isinstance(rows.schema[column].dataType, NumericType) else None

@@ -95,7 +95,7 @@ def test_documents_decode_back_to_their_entries(spark, folder):
         frame(spark, [*entries, PEAR, unencodable], ENTRIES), folder("json"), folder("bad")
     )
     imported, malformed = jobs.import_documents(text.read_lines(spark, folder("json")), folder("entries"))
-    assert dicts(imported.orderBy("seq")) == entries
+    assert dicts(imported.drop("file_name").orderBy("seq")) == entries
     assert dicts(rejected.select(*ENTRY)) == [unencodable] and malformed.isEmpty()
 
 
