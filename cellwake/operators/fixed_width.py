@@ -159,9 +159,8 @@ def to_row_changes(sound: DataFrame, layout: Layout, namespace: str, after_seq:
         fields = (f"{image}.{quoted(field.column)}" for field in layout.data_fields if field.is_key == is_key)
         return f"nvl2({image}, struct({', '.join(fields)}), NULL)"
 
-    changes = to_changes(number_rows(sound.select(*RECORD_ID, "fields"), [], RECORD_ID, "seq"), layout)
-    return changes.withColumns(TableName(namespace, layout.extractor).columns()).selectExpr(
-        f"seq + {after_seq} AS seq",
+    named = to_changes(sound, layout).withColumns(TableName(namespace, layout.extractor).columns())
+    changes = named.selectExpr(
         *TABLE,
         "bigint(NULL) AS ts",
         "change_type",
@@ -170,6 +169,9 @@ def to_row_changes(sound: DataFrame, layout: Layout, namespace: str, after_seq:
         *(f"{part(f'{side}_row', is_key=False)} AS {side}_row" for side in ("before", "after")),
         f"struct({', '.join(RECORD_ID)}) AS record",
     )
+    # Numbering last also pins the images. Left as expressions, they would be copied into every field that a rule maps.
+    numbered = number_rows(changes, [], [f"record.{name}" for name in RECORD_ID], "place")
+    return numbered.selectExpr(f"place + {after_seq} AS seq", *changes.columns)
 
 
 def to_upserts(sound: DataFrame, layout: Layout) -> DataFrame:
