@@ -72,7 +72,7 @@ def test_recovery_stops_at_the_moment_and_reports_damage(spark, folder):
     )
 
 
-def test_a_scan_checks_cells_but_ships_only_what_is_wanted(spark):
+def test_a_scan_validates_cells_but_ships_only_what_is_wanted(spark):
     early, late = (model.encode(entry(time, [cell(), cell()], write_time=time)) for time in (1, 2))
     # The last frame is made up for the test: its family isn't UTF-8.
     content = frame(spark, [("file", late + early + early.replace(b"cf", b"\xff\xff"))], ARCHIVE_FILES)
