@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwake.execution import spread
-from cellwake.llm.similar_lines import similar_lines
-from cellwake.llm.tables import carry, restore, settle
+from cellwake.execution import evaluated_once, spread
+from cellwake.llm.similar_lines import similar_lines, with_bands
+from cellwake.llm.tables import broadcast_if_few, carry, restore, settle
 from cellwake.operators.joins import lookup_join
 
+_BLANKS = " \t\r"
+
 
 def dedup_lines(
     documents: DataFrame, shingle_length: int = 8, threshold: float = 0.8, recall: float = 0.995
@@ -28,20 +33,19 @@ def dedup_lines(
     if shingle_length < 1 or not 0 < threshold <= 1 or not 0 < recall < 1:
         raise ValueError("shingle_length must be positive, and threshold and recall between 0 and 1")
     rows = carry(spread(documents), text="text", document=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    # Left as an expression, the hash of a text would be taken anew for each of its lines.
     lines = (
-        rows.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(" \t\r")))
+        evaluated_once(rows.select("document", "text"))
+        .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        .withColumn("line", _trimmed(F.col("line")))
         .where("line != ''")
-        .withColumn("node", F.xxhash64("line"))
+        .select("line", F.xxhash64("line").alias("node"), F.struct("document", "line_no").alias("place"))
     )
-    groups = similar_lines(lines.select("node", "line"), shingle_length, threshold, recall)
-    grouped = lookup_join(
-        lines.select("document", "line_no", "node", _second_hash()),
-        groups.select("node", _second_hash(), "component"),
-        ["node", "second_hash"],
-    ).selectExpr("document", "line_no", "nvl(component, node) node", "nvl2(component, 0, second_hash) second_hash")
-
-    marked = rows.join(settle(_later_lines(settle(grouped))), "document", "left").withColumns(
+    banded = settle(with_bands(_distinct(lines), shingle_length, threshold, recall))
+    components = similar_lines(banded, lines.select("node", "line"), shingle_length, threshold)
+    removals = broadcast_if_few(settle(_later_lines(lines, banded, components)), 4 * F.size("removed_lines"))
+
+    marked = rows.join(removals, "document", "left").withColumns(
         {"lines": F.split("text", "\n"), "removed_lines": F.coalesce("removed_lines", F.array())}
     )
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed_lines), line_no -> lines[line_no])"
@@ -54,14 +58,35 @@ def dedup_lines(
     return restore(rewritten, documents, "text", "n_lines", "removed_lines")
 
 
-def _second_hash() -> Column:
-    """Among billions of lines, some unequal ones share a 64-bit hash. None is removed on the strength of just that."""
-    return F.xxhash64(F.lit(1), "line").alias("second_hash")
+def _trimmed(line: Column) -> Column:
+    """Trimming a choice of characters walks the whole line, so it is spared those that have none at either end."""
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+
+
+def _second_hash(line: Column | str) -> Column:
+    """Among billions of lines, a few unequal ones share a 64-bit hash. None is removed on the strength of just that."""
+    return F.xxhash64(F.lit(1), line).alias("second_hash")
 
 
-def _later_lines(grouped: DataFrame) -> DataFrame:
+def _distinct(lines: DataFrame) -> DataFrame:
+    """Each line once, with its number of ``copies`` and the ``first`` place that has it."""
+    least = F.min(F.struct("line", "place"))
+    return lines.groupBy("node").agg(
+        _second_hash(least.line), F.count("*").alias("copies"), least.place.alias("first"), least.line.alias("line")
+    )
+
+
+def _later_lines(lines: DataFrame, distinct: DataFrame, components: DataFrame) -> DataFrame:
     """Per ``document``, the ``removed_lines`` that aren't the first of their group."""
-    group, place = ["node", "second_hash"], F.struct("document", "line_no")
-    repeated = grouped.groupBy(*group).agg(F.min(place).alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    later = lookup_join(grouped, repeated, group, "inner").where(place != F.col("first"))
+    grouped = (
+        distinct.join(broadcast_if_few(components), "node", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
+    repeated = lookup_join(grouped, keepers, ["component"], "inner").where("copies > 1 OR first != keeper")
+    repeated = broadcast_if_few(settle(repeated.select("node", "second_hash", "keeper")))
+    places = lines.select("node", _second_hash("line"), "place").join(repeated, ["node", "second_hash"])
+    later = places.where("place != keeper").select("place.*")
     return later.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))

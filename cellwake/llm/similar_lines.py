@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.execution import evaluated_once
@@ -14,76 +14,76 @@ from cellwake.llm.tables import broadcast_if_few, settle
 from cellwake.operators.joins import lookup_join
 
 _ROWS_PER_BAND = 4
-# Updating an aggregate costs several times as much as a hash, so each update takes in this many shingles.
-_SHINGLES_PER_ROW = 8
-_SKETCH_WORDS = 16
+# Each row of a band orders the shingles by a stretch of their hashes that is this many bits away from the next row's.
+_BITS_PER_ROW = 11
+# Updating an aggregate costs many times as much as comparing two hashes, so each update takes in this many shingles.
+_HASHES = [f"hash_{place}" for place in range(32)]
+_FINE_WORDS = 64
+_COARSE_WORDS = 16
 _PIVOT_GROWTH = 64
+_LINES_PER_LANE = 128
 
 
-def similar_lines(lines: DataFrame, shingle_length: int, threshold: float, recall: float) -> DataFrame:
-    """For rows of ``line`` and its hash ``node``: the distinct lines that may be similar, each with its ``component``.
+def with_bands(distinct: DataFrame, shingle_length: int, threshold: float, recall: float) -> DataFrame:
+    """Exchange each distinct ``line`` for its MinHash ``bands``. Rows already grouped by line aren't shuffled again."""
+    banding, flips = Banding.reaching(recall, threshold, _ROWS_PER_BAND), random.Random(0)
+
+    def minimum(band: int, row: int) -> str:
+        # Flipping random bits of a random hash puts the shingles in another random order.
+        shift, mask = row * _BITS_PER_ROW + band % _BITS_PER_ROW, flips.getrandbits(64) - (1 << 63)
+        return f"min(least({', '.join(f'shiftleft({name}, {shift}) ^ {mask}L' for name in _HASHES)}))"
+
+    minima = (", ".join(minimum(band, row) for row in range(banding.rows)) for band in range(banding.bands))
+    bands = F.expr(f"array({', '.join(f'xxhash64({each})' for each in minima)}) AS bands")
+    return _shingle_rows(distinct, shingle_length).groupBy(*distinct.drop("line").columns).agg(bands)
+
+
+def similar_lines(banded: DataFrame, lines: DataFrame, shingle_length: int, threshold: float) -> DataFrame:
+    """The ``component`` of each ``node`` that shares a band with another.
+
+    ``banded`` has each distinct line's node, ``copies`` and ``bands``; ``lines`` has the ``line`` of every node.
 
     The components are those that verifying all pairs of every band would give, but far fewer pairs are formed. A band's
     lines are first compared with one pivot, the most frequent of them, which settles a crowd of variants of one line.
     Each further pass takes more pivots, compares them only with lines of other components, and forgets the bands whose
     remaining lines are all in one component.
     """
-    banding = Banding.reaching(recall, threshold, _ROWS_PER_BAND)
-    distinct = lines.groupBy("node").agg(F.min("line").alias("line"))
-    banded = settle(_signatures(distinct, shingle_length, banding)).select("node", F.explode("bands").alias("band"))
-    shared = settle(banded.groupBy("band").count().where("count > 1").select("band"))
-    members = settle(banded.join(broadcast_if_few(shared), "band", "left_semi"))
-
-    involved = lines.join(broadcast_if_few(settle(members.select("node").distinct())), "node", "left_semi")
-    texts = settle(involved.groupBy("node").agg(F.min("line").alias("line"), F.count("*").alias("copies")))
-    sketches = settle(_sketches(texts, shingle_length))
-
-    labels, pivots = texts.select("node", "copies", F.col("node").alias("component")), 1
-    while not (members := settle(_unsettled(lookup_join(members, labels, ["node"], "inner"), pivots))).isEmpty():
-        pairs = _possible_pairs(lookup_join(members, sketches, ["node"], "inner"), threshold)
-        links = _verified(pairs, texts, shingle_length, threshold)
+    in_bands = banded.select("node", "copies", F.explode_outer("bands").alias("band"))
+    shared = settle(in_bands.groupBy("band").count().where("count > 1").select("band"))
+    members = settle(in_bands.join(broadcast_if_few(shared), "band", "left_semi")).selectExpr("*", "node AS component")
+    labels = settle(members.select("node", "component").distinct())
+    involved = lines.join(broadcast_if_few(labels), "node", "left_semi")
+    texts = settle(involved.groupBy("node").agg(F.min("line").alias("line")))
+
+    pivots, sketches = 1, None
+    while not (members := settle(_unsettled(members, pivots))).isEmpty():
+        if pivots > 1 and sketches is None:
+            sketches = settle(_sketches(texts.join(members, "node", "left_semi"), shingle_length))
+        links = _verified(_possible_pairs(members, sketches, threshold), texts, shingle_length, threshold)
         labels = settle(follow(labels, "component", connected_components(links)))
-        members, pivots = members.where("NOT is_pivot").select("band", "node"), pivots * _PIVOT_GROWTH
-    return texts.join(labels, "node").select("node", "line", "component")
+        members = lookup_join(members.where("NOT is_pivot").select("band", "node", "copies"), labels, ["node"], "inner")
+        pivots *= _PIVOT_GROWTH
+    return labels
 
 
 def _shingle_rows(lines: DataFrame, length: int) -> DataFrame:
-    """Each line's shingle hashes, a few to a row as ``hash_0`` and on. The last shingle fills up the last row.
+    """Exchange each ``line`` for rows of its shingles' ``_HASHES``. The last row is filled up with its first shingle.
 
-    Slicing UTF-8 text takes longer the further in it starts, so shingles are cut from the line's UTF-16 bytes.
+    Rows are compiled, unlike a lambda over an array. Slicing UTF-8 text takes longer the further in it starts, so
+    shingles are cut from the line's UTF-16 bytes.
     """
-    encoded = lines.select("node", _encoded("line").alias("units")).withColumn("last", _last_start("units", length))
-    starts = F.explode(F.sequence(F.lit(1), "last", F.lit(2 * _SHINGLES_PER_ROW)))
+    kept, shingle_bytes, step = lines.drop("line").columns, 2 * length, 2 * len(_HASHES)
     hashes = (
-        f"xxhash64(substring(units, least(start + {2 * place}, last), {2 * length})) AS hash_{place}"
-        for place in range(_SHINGLES_PER_ROW)
+        f"xxhash64(substring(block, IF({2 * place} <= room, {2 * place + 1}, 1), {shingle_bytes})) AS {name}"
+        for place, name in enumerate(_HASHES)
+    )
+    return (
+        lines.withColumn("units", F.encode(F.make_valid_utf8("line"), "UTF-16BE"))
+        .withColumn("last", F.greatest(F.length("units") - (shingle_bytes - 1), F.lit(1)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(step))))
+        .selectExpr(*kept, f"substring(units, start, {step + shingle_bytes - 2}) AS block", "last - start AS room")
+        .selectExpr(*kept, *hashes)
     )
-    return encoded.withColumn("start", starts).selectExpr("node", "last", *hashes)
-
-
-def _signatures(lines: DataFrame, length: int, banding: Banding) -> DataFrame:
-    salts = random.Random(0)
-
-    def minimum() -> str:
-        salt = salts.getrandbits(63)
-        return f"min(least({', '.join(f'xxhash64(hash_{place} ^ {salt}L)' for place in range(_SHINGLES_PER_ROW))}))"
-
-    bands = (f"xxhash64({', '.join(minimum() for _ in range(banding.rows))})" for _ in range(banding.bands))
-    return _shingle_rows(lines, length).groupBy("node").agg(F.expr(f"array({', '.join(bands)})").alias("bands"))
-
-
-def _sketches(lines: DataFrame, length: int) -> DataFrame:
-    """Each line's number of shingles, and a bitmap in which each of them sets one bit."""
-
-    def word(number: int) -> str:
-        bits = (
-            f"IF(hash_{place} & {64 * (_SKETCH_WORDS - 1)} = {64 * number}, shiftleft(1L, int(hash_{place} & 63)), 0L)"
-            for place in range(_SHINGLES_PER_ROW)
-        )
-        return f"bit_or({' | '.join(bits)})"
-
-    bitmap = F.expr(f"array({', '.join(map(word, range(_SKETCH_WORDS)))})")
-    return _shingle_rows(lines, length).groupBy("node").agg(F.expr("max(last) DIV 2 + 1 AS size"), bitmap.alias("bits"))
 
 
 def _unsettled(members: DataFrame, pivots: int) -> DataFrame:
@@ -93,46 +93,73 @@ def _unsettled(members: DataFrame, pivots: int) -> DataFrame:
         F.expr("max_by(node, shiftleft(least(copies, 65535), 47) | shiftrightunsigned(node, 17))").alias("leader"),
         (F.min("component") < F.max("component")).alias("divided"),
     )
-    is_pivot = F.expr(f"node = leader OR pmod(node, crowd) < {pivots - 1}").alias("is_pivot")
-    return lookup_join(members, bands.where("divided"), ["band"], "inner").select("band", "node", "component", is_pivot)
+    return lookup_join(members, bands.where("divided"), ["band"], "inner").selectExpr(
+        *members.columns,
+        f"ceil(crowd / {_LINES_PER_LANE}) AS lanes",
+        f"node = leader OR pmod(node, crowd) < {pivots - 1} AS is_pivot",
+    )
 
 
-def _possible_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Pivots and the lines of other components in their bands, unless their bitmaps prove them too different.
+def _sketches(texts: DataFrame, length: int) -> DataFrame:
+    """Each line's number of distinct shingles, and a ``coarse`` and a ``fine`` bitmap in which each sets one bit."""
+
+    def bitmap(words: int) -> str:
+        return f"array({', '.join(f'bit_or(IF(word & {words - 1} = {word}, bits, 0))' for word in range(words))})"
 
-    Every bit in which two bitmaps differ stands for a shingle that only one line has (Sandes et al., 2020).
-    """
-    pivots = members.where("is_pivot").select("band", F.struct("node", "component", "size", "bits").alias("pivot"))
-    differing = " + ".join(f"bit_count(bits[{word}] ^ pivot.bits[{word}])" for word in range(_SKETCH_WORDS))
     return (
-        lookup_join(members, pivots, ["band"], "inner")
-        .where("component != pivot.component AND (NOT is_pivot OR pivot.node < node)")
-        .where(F.expr(differing) <= F.ceil(F.expr("size + pivot.size") * ((1 - threshold) / (1 + threshold))))
-        .selectExpr("struct(node, component) AS one", "struct(pivot.node, pivot.component) AS other")
-        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
-        .distinct()
+        _shingle_rows(_dealt_by(texts, "node"), length)
+        .groupBy("node")
+        .agg(F.expr(f"{_shingle_set()} AS shingles"))
+        .selectExpr("node", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
+        .groupBy("node", "size", F.expr(f"shiftright(shingle, 6) & {_FINE_WORDS - 1} AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"))
+        .groupBy("node", "size")
+        .agg(F.expr(f"{bitmap(_COARSE_WORDS)} AS coarse"), F.expr(f"{bitmap(_FINE_WORDS)} AS fine"))
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, length: int, threshold: float) -> DataFrame:
-    """Links between the components of the pairs whose shingle sets are similar enough."""
+def _possible_pairs(members: DataFrame, sketches: DataFrame | None, threshold: float) -> DataFrame:
+    """Pivots and the lines of other components in their bands, unless sketches prove them too different.
+
+    Every bit in which two bitmaps differ stands for a shingle that only one line has (Sandes et al., 2020). A crowded
+    band's lines are shared out over lanes, each of which gets all its pivots.
+    """
+    possible = F.expr("a.component != b.component AND (NOT a.is_pivot OR a.node < b.node)")
+    if sketches is not None:
+        members = lookup_join(members, sketches, ["node"], "inner")
+        coarse = " + ".join(f"bit_count(get(a.coarse, {at}) ^ get(b.coarse, {at}))" for at in range(_COARSE_WORDS))
+        fine = "aggregate(zip_with(a.fine, b.fine, (x, y) -> x ^ y), 0, (total, bits) -> total + bit_count(bits))"
+        allowed = F.ceil(F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold)))
+        for apart in ("abs(a.size - b.size)", coarse, fine):
+            # Nesting keeps the optimizer from reordering the tests, of which each costs more than the one before.
+            possible = F.when(possible, F.expr(apart) <= allowed)
+
+    lines = members.withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
+    pivots = members.where("is_pivot").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
+    keys = ["band", "lane"]
+    pairs = _dealt_by(lines, *keys).alias("a").join(_dealt_by(pivots, *keys).hint("merge").alias("b"), keys)
+    ends = "struct(a.node, a.component), struct(b.node, b.component)"
+    return pairs.where(possible).selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b").distinct()
 
-    def shingles(units: str) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(units, length), F.lit(2))
-        return F.transform(starts, lambda start: F.xxhash64(F.substring(units, start, 2 * length)))
 
-    for end in "ab":
-        named = texts.select("node", F.col("line").alias(f"line_{end}"))
-        pairs = lookup_join(pairs.withColumn("node", F.col(f"{end}.node")), named, ["node"], "inner").drop("node")
-    encoded = pairs.withColumns({f"units_{end}": _encoded(f"line_{end}") for end in "ab"})
-    sets = evaluated_once(encoded.select("a", "b", *(shingles(f"units_{end}").alias(f"set_{end}") for end in "ab")))
-    jaccard = F.size(F.array_intersect("set_a", "set_b")) / F.size(F.array_union("set_a", "set_b"))
-    return sets.where(jaccard >= threshold).selectExpr("a.component AS a", "b.component AS b")
+def _verified(pairs: DataFrame, texts: DataFrame, length: int, threshold: float) -> DataFrame:
+    """Links between the components of the pairs whose shingle sets are similar enough."""
+    ends = pairs.selectExpr("*", "posexplode(array(a.node, b.node)) AS (side, node)")
+    lines = lookup_join(ends, texts, ["node"], "inner").drop("node")
+    sets = _shingle_rows(_dealt_by(lines, "a", "b"), length).groupBy("a", "b").agg(
+        *(F.expr(f"{_shingle_set(f'side = {side}')} AS set_{side}") for side in (0, 1))
+    )
+    counted = evaluated_once(sets).selectExpr(
+        "a", "b", "size(set_0) + size(set_1) AS sizes", "size(array_union(set_0, set_1)) AS united"
+    )
+    similar = evaluated_once(counted).where(F.expr("(sizes - united) / united") >= threshold)
+    return similar.selectExpr("a.component AS a", "b.component AS b")
 
 
-def _encoded(line: str) -> Column:
-    return F.encode(F.make_valid_utf8(line), "UTF-16BE")
+def _shingle_set(condition: str = "true") -> str:
+    return f"array_distinct(flatten(collect_list(IF({condition}, array({', '.join(_HASHES)}), NULL))))"
 
 
-def _last_start(units: str, length: int) -> Column:
-    return F.greatest(F.length(units) - (2 * length - 1), F.lit(1))
+def _dealt_by(lines: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle lines before they turn into many shingles or pairs, into partitions that aren't merged by their size."""
+    return lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from cellwake.execution import pin
+from cellwake.operators.joins import MAX_BROADCAST_BYTES
 
-_MAX_BROADCAST_KEYS = 1_000_000
+_ROW_BYTES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,9 +42,10 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a pinned column of integers for broadcast if it is short enough. Otherwise a join with it shuffles."""
-    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+def broadcast_if_few(pinned: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
+    """Mark rows of a few numbers and any ``extra_bytes`` for broadcast if they are within the limit, else shuffle."""
+    total = pinned.agg(F.sum(F.lit(extra_bytes) + _ROW_BYTES)).first()[0] or 0
+    return F.broadcast(pinned) if total <= MAX_BROADCAST_BYTES else pinned
 
 
 def literal_rows(rows: Iterable[Sequence], schema: str) -> Column:
