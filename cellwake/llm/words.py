@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, TypeVar
 
@@ -94,15 +96,18 @@ def per_text(
     spark: SparkSession, text: Column, model: Model, apply: Callable[[Model, list[bytes]], Iterable], result_type: str
 ) -> Column:
     """Broadcast a named tuple and get one result per text from ``apply(model, texts)``, chunk by chunk."""
-    shared, model_class = spark.sparkContext.broadcast(tuple(model)), type(model)
+    # Every executor keeps a broadcast on disk as it is, and hashed tables are mostly zeros.
+    shared = spark.sparkContext.broadcast(zlib.compress(pickle.dumps(tuple(model), protocol=5), level=1))
+    model_class, received = type(model), []
     declared = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(declared)
 
     @F.arrow_udf(declared)
     def results(texts: pa.Array) -> pa.Array:
-        received = model_class(*shared.value)
+        if not received:
+            received.append(model_class(*pickle.loads(zlib.decompress(shared.value))))
         batches = chunks(text.as_py() for text in texts)
-        return pa.array([result for batch in batches for result in apply(received, batch)], arrow_type)
+        return pa.array([result for batch in batches for result in apply(received[0], batch)], arrow_type)
 
     # Otherwise the optimizer would copy the call into every filter on its result.
     return results.asNondeterministic()(text.cast("binary"))
