@@ -63,9 +63,11 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
     Of repeated rows one stays. So does one row of each text that belongs to no component for lack of a doc_id.
     """
     kept = _components(documents, shingle_words, max_distance).where("doc_id <=> component_id")
-    rows = carry(documents, identity=F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    chosen = rows.join(kept.select(F.struct("doc_id", "text_hash").alias("identity")), "identity", "left_semi")
-    repeat_no = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
+    # With plain keys and an inner join, the texts stay partitioned as the window needs them.
+    keys, name = ["text_hash", "name"], F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    rows = carry(documents, text_hash=F.xxhash64("text"), name=name)
+    chosen = rows.join(kept.select("text_hash", name.alias("name")).distinct(), keys)
+    repeat_no = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0)))
     return restore(chosen.withColumn("repeat_no", repeat_no).where("repeat_no = 1"), documents)
 
 

@@ -8,7 +8,7 @@ import xxhash
 
 from cellwake.llm import queries
 from cellwake.llm.simhash import close_fingerprints, drop_near_duplicates, simhash_components
-from tests.helpers import assert_rows, bag, frame
+from tests.helpers import assert_rows, bag, executed_metric, frame
 from tests.llm.corpus import ODD_TEXTS, documents, edited, least_reachable, prose, results, with_clashes
 
 
@@ -57,6 +57,12 @@ def test_odd_rows_and_near_copies(spark):
     assert sorted(kept, key=str) == sorted([*set(groups.values()), None], key=str)
 
 
+def test_texts_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(documents(spark, [prose(seed, 5000) for seed in range(4)]))
+    assert sum(size > 50_000 for size in executed_metric(kept, "Exchange", "dataSize")) == 1
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
