@@ -44,26 +44,30 @@ def similar_lines(banded: DataFrame, lines: DataFrame, shingle_length: int, thre
     ``banded`` has each distinct line's node, ``copies`` and ``bands``; ``lines`` has the ``line`` of every node.
 
     The components are those that verifying all pairs of every band would give, but far fewer pairs are formed. A band's
-    lines are first compared with one pivot, the most frequent of them, which settles a crowd of variants of one line.
-    Each further pass takes more pivots, compares them only with lines of other components, and forgets the bands whose
-    remaining lines are all in one component.
+    lines are first compared with its leader, the most frequent of them, which settles a crowd of variants of one line.
+    Each further pass takes more lines as pivots, compares them only with lines of other components, and forgets the
+    bands whose remaining lines are all in one component.
     """
     in_bands = banded.select("node", "copies", F.explode_outer("bands").alias("band"))
     shared = settle(in_bands.groupBy("band").count().where("count > 1").select("band"))
-    members = settle(in_bands.join(broadcast_if_few(shared), "band", "left_semi")).selectExpr("*", "node AS component")
-    labels = settle(members.select("node", "component").distinct())
+    sharing = settle(in_bands.join(broadcast_if_few(shared), "band", "left_semi"))
+    labels = settle(sharing.select("node").distinct()).selectExpr("node", "node AS component")
     involved = lines.join(broadcast_if_few(labels), "node", "left_semi")
     texts = settle(involved.groupBy("node").agg(F.min("line").alias("line")))
 
-    pivots, sketches = 1, None
-    while not (members := settle(_unsettled(members, pivots))).isEmpty():
-        if pivots > 1 and sketches is None:
-            sketches = settle(_sketches(texts.join(members, "node", "left_semi"), shingle_length))
-        links = _verified(_possible_pairs(members, sketches, threshold), texts, shingle_length, threshold)
+    waiting = settle(_followers(sharing))
+    pairs = _ordered_pairs(waiting, "struct(node, node AS component)", "struct(leader AS node, leader AS component)")
+    pivots, sketches = _PIVOT_GROWTH, None
+    while True:
+        links = _verified(pairs, texts, shingle_length, threshold)
         labels = settle(follow(labels, "component", connected_components(links)))
-        members = lookup_join(members.where("NOT is_pivot").select("band", "node", "copies"), labels, ["node"], "inner")
+        members = settle(_unsettled(lookup_join(waiting.select("band", "node"), labels, ["node"], "inner"), pivots))
+        if members.isEmpty():
+            return labels
+        if sketches is None:
+            sketches = settle(_sketches(texts.join(members, "node", "left_semi"), shingle_length))
+        pairs, waiting = _possible_pairs(members, sketches, threshold), members.where("NOT is_pivot")
         pivots *= _PIVOT_GROWTH
-    return labels
 
 
 def _shingle_rows(lines: DataFrame, length: int) -> DataFrame:
@@ -86,17 +90,29 @@ def _shingle_rows(lines: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _followers(sharing: DataFrame) -> DataFrame:
+    """Each band's lines beside its ``leader``, which is left out."""
+    rank = "shiftleft(least(copies, 65535), 47) | shiftrightunsigned(node, 17)"
+    leaders = sharing.groupBy("band").agg(F.expr(f"max_by(node, {rank}) AS leader"))
+    return lookup_join(sharing.select("band", "node"), leaders, ["band"], "inner").where("node != leader")
+
+
 def _unsettled(members: DataFrame, pivots: int) -> DataFrame:
-    """The members of the bands that span several components, with about so many of each band marked ``is_pivot``."""
-    bands = members.groupBy("band").agg(
-        F.count("*").alias("crowd"),
-        F.expr("max_by(node, shiftleft(least(copies, 65535), 47) | shiftrightunsigned(node, 17))").alias("leader"),
-        (F.min("component") < F.max("component")).alias("divided"),
+    """The members of the bands that span several components, with about so many of each band marked ``is_pivot``.
+
+    Of two lines in different components, at least one is outside the band's largest. So only outsiders become pivots.
+    """
+    bands = (
+        members.groupBy("band", "component")
+        .count()
+        .groupBy("band")
+        .agg(F.sum("count").alias("crowd"), F.max(F.struct("count", "component")).alias("largest"))
+        .selectExpr("band", "crowd", "largest.component AS largest", "crowd - largest.count AS outsiders")
     )
-    return lookup_join(members, bands.where("divided"), ["band"], "inner").selectExpr(
+    return lookup_join(members, bands.where("outsiders > 0"), ["band"], "inner").selectExpr(
         *members.columns,
         f"ceil(crowd / {_LINES_PER_LANE}) AS lanes",
-        f"node = leader OR pmod(node, crowd) < {pivots - 1} AS is_pivot",
+        f"component != largest AND pmod(node, outsiders) < {pivots} AS is_pivot",
     )
 
 
@@ -118,28 +134,30 @@ def _sketches(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _possible_pairs(members: DataFrame, sketches: DataFrame | None, threshold: float) -> DataFrame:
+def _possible_pairs(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """Pivots and the lines of other components in their bands, unless sketches prove them too different.
 
     Every bit in which two bitmaps differ stands for a shingle that only one line has (Sandes et al., 2020). A crowded
     band's lines are shared out over lanes, each of which gets all its pivots.
     """
     possible = F.expr("a.component != b.component AND (NOT a.is_pivot OR a.node < b.node)")
-    if sketches is not None:
-        members = lookup_join(members, sketches, ["node"], "inner")
-        coarse = " + ".join(f"bit_count(get(a.coarse, {at}) ^ get(b.coarse, {at}))" for at in range(_COARSE_WORDS))
-        fine = "aggregate(zip_with(a.fine, b.fine, (x, y) -> x ^ y), 0, (total, bits) -> total + bit_count(bits))"
-        allowed = F.ceil(F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold)))
-        for apart in ("abs(a.size - b.size)", coarse, fine):
-            # Nesting keeps the optimizer from reordering the tests, of which each costs more than the one before.
-            possible = F.when(possible, F.expr(apart) <= allowed)
-
+    coarse = " + ".join(f"bit_count(get(a.coarse, {at}) ^ get(b.coarse, {at}))" for at in range(_COARSE_WORDS))
+    fine = "aggregate(zip_with(a.fine, b.fine, (x, y) -> x ^ y), 0, (total, bits) -> total + bit_count(bits))"
+    allowed = F.ceil(F.expr("a.size + b.size") * ((1 - threshold) / (1 + threshold)))
+    for apart in ("abs(a.size - b.size)", coarse, fine):
+        # Nesting keeps the optimizer from reordering the tests, of which each costs more than the one before.
+        possible = F.when(possible, F.expr(apart) <= allowed)
+
+    members = lookup_join(members, sketches, ["node"], "inner")
     lines = members.withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
     pivots = members.where("is_pivot").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
     keys = ["band", "lane"]
     pairs = _dealt_by(lines, *keys).alias("a").join(_dealt_by(pivots, *keys).hint("merge").alias("b"), keys)
-    ends = "struct(a.node, a.component), struct(b.node, b.component)"
-    return pairs.where(possible).selectExpr(f"least({ends}) AS a", f"greatest({ends}) AS b").distinct()
+    return _ordered_pairs(pairs.where(possible), "struct(a.node, a.component)", "struct(b.node, b.component)")
+
+
+def _ordered_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    return rows.selectExpr(f"least({one}, {other}) AS a", f"greatest({one}, {other}) AS b").distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, length: int, threshold: float) -> DataFrame:

@@ -1,8 +1,10 @@
 import math
 from collections import Counter, defaultdict
 
+from cellwake.execution import small_table
 from cellwake.llm import queries
 from cellwake.llm.line_dedup import dedup_lines
+from cellwake.llm.similar_lines import similar_lines
 from tests.helpers import dicts
 from tests.llm.corpus import ODD_TEXTS, documents, edited, least_reachable, prose, results, with_clashes
 
@@ -62,6 +64,17 @@ def test_crowds_chains_and_odd_rows(spark):
         assert row["n_lines"] == (0 if text is None else text.count("\n") + 1)
 
 
+def test_no_link_is_lost_in_a_band_that_holds_several_crowds(spark):
+    crowds = [prose(name, 50) for name in ("one", "two", "three")]
+    lines = list(dict.fromkeys(edited(base, seed, seed % 8) for base in crowds for seed in range(60)))
+    rows = [(node, line, 1 + (node == 0), [7]) for node, line in enumerate(lines)]
+    banded = small_table(spark, rows, "node LONG, line STRING, copies LONG, bands ARRAY<LONG>")
+    found = dict(similar_lines(banded, banded.select("node", "line"), 8, 0.8).collect())
+    links = [(lines.index(one), lines.index(other)) for one, other in similar_pairs(lines)]
+    expected = least_reachable(range(len(lines)), links)
+    assert found == expected and len(crowds) < len(set(expected.values())) < len(lines)
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
