@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.execution import evaluated_once, spread
-from cellwake.llm.similar_lines import similar_lines, with_bands
+from cellwake.llm.similar_lines import shared_bands, similar_lines, with_bands
 from cellwake.llm.tables import broadcast_if_few, carry, restore, settle
-from cellwake.operators.joins import lookup_join
 
 _BLANKS = " \t\r"
 
@@ -42,8 +41,10 @@ def dedup_lines(
         .select("line", F.xxhash64("line").alias("node"), F.struct("document", "line_no").alias("place"))
     )
     banded = settle(with_bands(_distinct(lines), shingle_length, threshold, recall))
-    components = similar_lines(banded, lines.select("node", "line"), shingle_length, threshold)
-    removals = broadcast_if_few(settle(_later_lines(lines, banded, components)), 4 * F.size("removed_lines"))
+    sharing = settle(shared_bands(banded))
+    suspects = settle(_suspects(lines, banded, sharing))
+    components = similar_lines(sharing, suspects.where("line IS NOT NULL"), shingle_length, threshold)
+    removals = broadcast_if_few(settle(_later_lines(suspects, components)), 4 * F.size("removed_lines"))
 
     marked = rows.join(removals, "document", "left").withColumns(
         {"lines": F.split("text", "\n"), "removed_lines": F.coalesce("removed_lines", F.array())}
@@ -70,23 +71,28 @@ def _second_hash(line: Column | str) -> Column:
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
-    """Each line once, with its number of ``copies`` and the ``first`` place that has it."""
-    least = F.min(F.struct("line", "place"))
-    return lines.groupBy("node").agg(
-        _second_hash(least.line), F.count("*").alias("copies"), least.place.alias("first"), least.line.alias("line")
+    """Each line once, with its number of ``copies``."""
+    line = F.min("line")
+    return lines.groupBy("node").agg(_second_hash(line), F.count("*").alias("copies"), line.alias("line"))
+
+
+def _suspects(lines: DataFrame, distinct: DataFrame, sharing: DataFrame) -> DataFrame:
+    """Every ``place`` of the lines that have a copy or share a band. Only the latter need and keep their ``line``."""
+    compared = broadcast_if_few(settle(sharing.select("node").distinct().withColumn("compared", F.lit(True))))
+    wanted = distinct.join(compared, "node", "left").where("copies > 1 OR compared").select("node", "second_hash")
+    return (
+        lines.join(compared, "node", "left")
+        .select("node", _second_hash("line"), "place", F.when(F.col("compared"), F.col("line")).alias("line"))
+        .join(broadcast_if_few(settle(wanted)), ["node", "second_hash"], "left_semi")
+        .drop("second_hash")
     )
 
 
-def _later_lines(lines: DataFrame, distinct: DataFrame, components: DataFrame) -> DataFrame:
+def _later_lines(suspects: DataFrame, components: DataFrame) -> DataFrame:
     """Per ``document``, the ``removed_lines`` that aren't the first of their group."""
-    grouped = (
-        distinct.join(broadcast_if_few(components), "node", "left")
-        .where("copies > 1 OR component IS NOT NULL")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    keepers = grouped.groupBy("component").agg(F.min("first").alias("keeper"))
-    repeated = lookup_join(grouped, keepers, ["component"], "inner").where("copies > 1 OR first != keeper")
-    repeated = broadcast_if_few(settle(repeated.select("node", "second_hash", "keeper")))
-    places = lines.select("node", _second_hash("line"), "place").join(repeated, ["node", "second_hash"])
-    later = places.where("place != keeper").select("place.*")
+    linked = broadcast_if_few(components.where("node != component"))
+    places = suspects.join(linked, "node", "left").select(F.coalesce("component", "node").alias("component"), "place")
+    groups = places.groupBy("component").agg(F.min("place").alias("keeper"), F.count("*").alias("places"))
+    keepers = broadcast_if_few(settle(groups.where("places > 1").drop("places")))
+    later = places.join(keepers, "component").where("place != keeper").select("place.*")
     return later.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))

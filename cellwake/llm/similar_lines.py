@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwake.execution import evaluated_once
@@ -38,25 +38,31 @@ def with_bands(distinct: DataFrame, shingle_length: int, threshold: float, recal
     return _shingle_rows(distinct, shingle_length).groupBy(*distinct.drop("line").columns).agg(bands)
 
 
+def shared_bands(banded: DataFrame) -> DataFrame:
+    """Keep only the ``bands`` that several lines have, each on a row of its own with the ``node`` and ``copies``."""
+    in_bands = _in_bands(banded)
+    shared = settle(in_bands.groupBy("band").count().where("count > 1").select("band"))
+    sharing = in_bands.join(broadcast_if_few(shared), "band", "left_semi")
+    return sharing.select("node", "copies", F.array("band").alias("bands"))
+
+
 def similar_lines(banded: DataFrame, lines: DataFrame, shingle_length: int, threshold: float) -> DataFrame:
-    """The ``component`` of each ``node`` that shares a band with another.
+    """The ``component`` of each ``node``.
 
-    ``banded`` has each distinct line's node, ``copies`` and ``bands``; ``lines`` has the ``line`` of every node.
+    ``banded`` has each distinct line's node, ``copies`` and ``bands``, of which the ``shared_bands`` are enough.
+    ``lines`` has the ``line`` of each of these nodes at least once.
 
     The components are those that verifying all pairs of every band would give, but far fewer pairs are formed. A band's
     lines are first compared with its leader, the most frequent of them, which settles a crowd of variants of one line.
     Each further pass takes more lines as pivots, compares them only with lines of other components, and forgets the
     bands whose remaining lines are all in one component.
     """
-    in_bands = banded.select("node", "copies", F.explode_outer("bands").alias("band"))
-    shared = settle(in_bands.groupBy("band").count().where("count > 1").select("band"))
-    sharing = settle(in_bands.join(broadcast_if_few(shared), "band", "left_semi"))
-    labels = settle(sharing.select("node").distinct()).selectExpr("node", "node AS component")
-    involved = lines.join(broadcast_if_few(labels), "node", "left_semi")
-    texts = settle(involved.groupBy("node").agg(F.min("line").alias("line")))
+    texts = settle(lines.groupBy("node").agg(F.min("line").alias("line")))
+    labels = texts.selectExpr("node", "node AS component")
 
-    waiting = settle(_followers(sharing))
-    pairs = _ordered_pairs(waiting, "struct(node, node AS component)", "struct(leader AS node, leader AS component)")
+    couples, waiting = _couples_and_followers(_in_bands(banded))
+    led = couples.unionByName(waiting.drop("band"))
+    pairs = _ordered_pairs(led, "struct(node, node AS component)", "struct(leader AS node, leader AS component)")
     pivots, sketches = _PIVOT_GROWTH, None
     while True:
         links = _verified(pairs, texts, shingle_length, threshold)
@@ -90,11 +96,18 @@ def _shingle_rows(lines: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _followers(sharing: DataFrame) -> DataFrame:
-    """Each band's lines beside its ``leader``, which is left out."""
+def _in_bands(banded: DataFrame) -> DataFrame:
+    return banded.select("node", "copies", F.explode_outer("bands").alias("band"))
+
+
+def _couples_and_followers(in_bands: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines beside their ``leader``: those of bands of two, which one comparison settles, and those of larger bands."""
     rank = "shiftleft(least(copies, 65535), 47) | shiftrightunsigned(node, 17)"
-    leaders = sharing.groupBy("band").agg(F.expr(f"max_by(node, {rank}) AS leader"))
-    return lookup_join(sharing.select("band", "node"), leaders, ["band"], "inner").where("node != leader")
+    summary = (f"max_by(node, {rank}) AS leader", "count(*) AS crowd", "min(node) AS low", "max(node) AS high")
+    bands = settle(in_bands.groupBy("band").agg(*map(F.expr, summary)))
+    leaders = broadcast_if_few(bands.where("crowd > 2").select("band", "leader"))
+    followers = in_bands.select("band", "node").join(leaders, "band").where("node != leader")
+    return bands.where("crowd = 2").selectExpr("low AS node", "high AS leader"), settle(followers)
 
 
 def _unsettled(members: DataFrame, pivots: int) -> DataFrame:
@@ -118,19 +131,18 @@ def _unsettled(members: DataFrame, pivots: int) -> DataFrame:
 
 def _sketches(texts: DataFrame, length: int) -> DataFrame:
     """Each line's number of distinct shingles, and a ``coarse`` and a ``fine`` bitmap in which each sets one bit."""
-
-    def bitmap(words: int) -> str:
-        return f"array({', '.join(f'bit_or(IF(word & {words - 1} = {word}, bits, 0))' for word in range(words))})"
-
+    words = [f"coalesce(`{word}`, 0L)" for word in range(_FINE_WORDS)]
+    folded = (" | ".join(words[word::_COARSE_WORDS]) for word in range(_COARSE_WORDS))
     return (
         _shingle_rows(_dealt_by(texts, "node"), length)
         .groupBy("node")
-        .agg(F.expr(f"{_shingle_set()} AS shingles"))
+        .agg(F.expr(f"array_distinct({_shingle_list()}) AS shingles"))
         .selectExpr("node", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
-        .groupBy("node", "size", F.expr(f"shiftright(shingle, 6) & {_FINE_WORDS - 1} AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63))) AS bits"))
+        .withColumn("word", F.expr(f"shiftright(shingle, 6) & {_FINE_WORDS - 1}"))
         .groupBy("node", "size")
-        .agg(F.expr(f"{bitmap(_COARSE_WORDS)} AS coarse"), F.expr(f"{bitmap(_FINE_WORDS)} AS fine"))
+        .pivot("word", list(range(_FINE_WORDS)))
+        .agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))"))
+        .selectExpr("node", "size", f"array({', '.join(folded)}) AS coarse", f"array({', '.join(words)}) AS fine")
     )
 
 
@@ -164,18 +176,22 @@ def _verified(pairs: DataFrame, texts: DataFrame, length: int, threshold: float)
     """Links between the components of the pairs whose shingle sets are similar enough."""
     ends = pairs.selectExpr("*", "posexplode(array(a.node, b.node)) AS (side, node)")
     lines = lookup_join(ends, texts, ["node"], "inner").drop("node")
-    sets = _shingle_rows(_dealt_by(lines, "a", "b"), length).groupBy("a", "b").agg(
-        *(F.expr(f"{_shingle_set(f'side = {side}')} AS set_{side}") for side in (0, 1))
-    )
-    counted = evaluated_once(sets).selectExpr(
-        "a", "b", "size(set_0) + size(set_1) AS sizes", "size(array_union(set_0, set_1)) AS united"
+    # Collecting sorts the rows by their keys, and a leading number compares faster than a struct.
+    lists = _shingle_rows(_dealt_by(lines, "a", "b"), length).groupBy("b.node", "a", "b").agg(
+        *(F.expr(f"{_shingle_list(f'side = {side}')} AS list_{side}") for side in (0, 1))
     )
-    similar = evaluated_once(counted).where(F.expr("(sizes - united) / united") >= threshold)
-    return similar.selectExpr("a.component AS a", "b.component AS b")
+    counted = evaluated_once(lists).withColumn("united", F.size(F.array_union("list_0", "list_1")))
+
+    def reaches(one: str, other: str) -> Column:
+        return F.expr(f"(size({one}) + size({other}) - united) / united") >= threshold
+
+    # Repeats only overstate the overlap, so a pair that falls short with them needn't have them removed.
+    similar = F.when(reaches("list_0", "list_1"), reaches("array_distinct(list_0)", "array_distinct(list_1)"))
+    return evaluated_once(counted).where(similar).selectExpr("a.component AS a", "b.component AS b")
 
 
-def _shingle_set(condition: str = "true") -> str:
-    return f"array_distinct(flatten(collect_list(IF({condition}, array({', '.join(_HASHES)}), NULL))))"
+def _shingle_list(condition: str = "true") -> str:
+    return f"flatten(collect_list(IF({condition}, array({', '.join(_HASHES)}), NULL)))"
 
 
 def _dealt_by(lines: DataFrame, *keys: str) -> DataFrame:

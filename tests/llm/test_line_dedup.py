@@ -1,6 +1,8 @@
 import math
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from cellwake.execution import small_table
 from cellwake.llm import queries
 from cellwake.llm.line_dedup import dedup_lines
@@ -75,6 +77,22 @@ def test_no_link_is_lost_in_a_band_that_holds_several_crowds(spark):
     assert found == expected and len(crowds) < len(set(expected.values())) < len(lines)
 
 
+def test_each_text_is_read_three_times(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    # Made-up lines: a copy, a near copy, and two whose overlap looks large only if repeated shingles count.
+    line, refrain = prose("line", 80), f"{prose('refrain', 20)} " * 9
+    texts = [f"x\n{line}", f"{edited(line, 0, 1)}\nx", refrain + prose("one", 4), refrain + prose("other", 4)]
+    docs = documents(spark, texts).withColumn("text", F.udf(counted).asNondeterministic()("text"))
+    removed = {row["doc_id"]: row["removed_lines"] for row in dicts(dedup_lines(docs))}
+    assert removed == {0: [], 1: [0, 1], 2: [], 3: []}
+    assert reads.value == 3 * len(texts)
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
