@@ -17,7 +17,7 @@ _ROWS_PER_BAND = 4
 # Each row of a band orders the shingles by a stretch of their hashes that is this many bits away from the next row's.
 _BITS_PER_ROW = 11
 # Updating an aggregate costs many times as much as comparing two hashes, so each update takes in this many shingles.
-_HASHES = [f"hash_{place}" for place in range(32)]
+_HASHES = [f"hash_{place}" for place in range(48)]
 _FINE_WORDS = 64
 _COARSE_WORDS = 16
 _PIVOT_GROWTH = 64
@@ -31,7 +31,9 @@ def with_bands(distinct: DataFrame, shingle_length: int, threshold: float, recal
     def minimum(band: int, row: int) -> str:
         # Flipping random bits of a random hash puts the shingles in another random order.
         shift, mask = row * _BITS_PER_ROW + band % _BITS_PER_ROW, flips.getrandbits(64) - (1 << 63)
-        return f"min(least({', '.join(f'shiftleft({name}, {shift}) ^ {mask}L' for name in _HASHES)}))"
+        # Inverting both hash and mask keeps that order. It makes each hash an expression that all minima share, which
+        # Spark stores once a row; a bare column would be copied for every minimum.
+        return f"min(least({', '.join(f'shiftleft(~{name}, {shift}) ^ {~mask}L' for name in _HASHES)}))"
 
     minima = (", ".join(minimum(band, row) for row in range(banding.rows)) for band in range(banding.bands))
     bands = F.expr(f"array({', '.join(f'xxhash64({each})' for each in minima)}) AS bands")
@@ -79,6 +81,8 @@ def similar_lines(banded: DataFrame, lines: DataFrame, shingle_length: int, thre
 def _shingle_rows(lines: DataFrame, length: int) -> DataFrame:
     """Exchange each ``line`` for rows of its shingles' ``_HASHES``. The last row is filled up with its first shingle.
 
+    ``run`` has a row's hashes as one array, without the filling.
+
     Rows are compiled, unlike a lambda over an array. Slicing UTF-8 text takes longer the further in it starts, so
     shingles are cut from the line's UTF-16 bytes.
     """
@@ -92,7 +96,8 @@ def _shingle_rows(lines: DataFrame, length: int) -> DataFrame:
         .withColumn("last", F.greatest(F.length("units") - (shingle_bytes - 1), F.lit(1)))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(step))))
         .selectExpr(*kept, f"substring(units, start, {step + shingle_bytes - 2}) AS block", "last - start AS room")
-        .selectExpr(*kept, *hashes)
+        .selectExpr(*kept, "room", *hashes)
+        .selectExpr(*kept, *_HASHES, f"slice(array({', '.join(_HASHES)}), 1, int(room DIV 2) + 1) AS run")
     )
 
 
@@ -135,8 +140,10 @@ def _sketches(texts: DataFrame, length: int) -> DataFrame:
     folded = (" | ".join(words[word::_COARSE_WORDS]) for word in range(_COARSE_WORDS))
     return (
         _shingle_rows(_dealt_by(texts, "node"), length)
+        # This keeps the hashing out of the collecting aggregate, whose expressions aren't compiled.
+        .selectExpr("node", "explode_outer(array(run)) AS run")
         .groupBy("node")
-        .agg(F.expr(f"array_distinct({_shingle_list()}) AS shingles"))
+        .agg(F.expr("array_distinct(flatten(collect_list(run))) AS shingles"))
         .selectExpr("node", "size(shingles) AS size", "explode_outer(shingles) AS shingle")
         .withColumn("word", F.expr(f"shiftright(shingle, 6) & {_FINE_WORDS - 1}"))
         .groupBy("node", "size")
@@ -178,20 +185,18 @@ def _verified(pairs: DataFrame, texts: DataFrame, length: int, threshold: float)
     lines = lookup_join(ends, texts, ["node"], "inner").drop("node")
     # Collecting sorts the rows by their keys, and a leading number compares faster than a struct.
     lists = _shingle_rows(_dealt_by(lines, "a", "b"), length).groupBy("b.node", "a", "b").agg(
-        *(F.expr(f"{_shingle_list(f'side = {side}')} AS list_{side}") for side in (0, 1))
+        *(F.expr(f"flatten(collect_list(IF(side = {side}, run, NULL))) AS list_{side}") for side in (0, 1))
     )
-    counted = evaluated_once(lists).withColumn("united", F.size(F.array_union("list_0", "list_1")))
+    # First occurrences stay in order, so a marker between the lists lets one pass count the first set and the union.
+    marked = evaluated_once(lists).withColumn("marked", F.expr("array_distinct(concat(list_0, array(0L), list_1))"))
+    first, united = F.array_position("marked", 0) - 1, F.size("marked") - 1
 
-    def reaches(one: str, other: str) -> Column:
-        return F.expr(f"(size({one}) + size({other}) - united) / united") >= threshold
+    def reaches(second: Column) -> Column:
+        return (first + F.size(second) - united) / united >= threshold
 
     # Repeats only overstate the overlap, so a pair that falls short with them needn't have them removed.
-    similar = F.when(reaches("list_0", "list_1"), reaches("array_distinct(list_0)", "array_distinct(list_1)"))
-    return evaluated_once(counted).where(similar).selectExpr("a.component AS a", "b.component AS b")
-
-
-def _shingle_list(condition: str = "true") -> str:
-    return f"flatten(collect_list(IF({condition}, array({', '.join(_HASHES)}), NULL)))"
+    similar = F.when(reaches(F.col("list_1")), reaches(F.array_distinct("list_1")))
+    return evaluated_once(marked.drop("list_0")).where(similar).selectExpr("a.component AS a", "b.component AS b")
 
 
 def _dealt_by(lines: DataFrame, *keys: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellwake.execution import small_table
 from cellwake.llm import queries
 from cellwake.llm.line_dedup import dedup_lines
-from cellwake.llm.similar_lines import similar_lines
+from cellwake.llm.similar_lines import _verified, similar_lines
 from tests.helpers import dicts
 from tests.llm.corpus import ODD_TEXTS, documents, edited, least_reachable, prose, results, with_clashes
 
@@ -93,6 +93,24 @@ def test_each_text_is_read_three_times(spark):
     assert reads.value == 3 * len(texts)
 
 
+def test_pairs_are_verified_exactly_with_at_most_two_sets_each(spark, capsys):
+    # Made-up lines of many lengths, with and without repeats. Each meets its own beginnings around the threshold.
+    wholes = [prose("plain", 60), f"{prose('refrain', 8)} " * 3 + prose("end", 60)]
+    lines = [whole[:size] for whole in wholes for size in range(1, 260)]
+    near = [(node, node - gap) for node in range(len(lines)) for gap in (1, 9, 12, 24) if node >= gap]
+    near += [(other, one) for one, other in near]
+    sets = list(map(shingles, lines))
+    similarity = {(one, other): len(sets[one] & sets[other]) / len(sets[one] | sets[other]) for one, other in near}
+    ends = (f"struct({end} AS node, {end} AS component) AS {end}" for end in "ab")
+    pairs = small_table(spark, near, "a LONG, b LONG").selectExpr(*ends)
+    links = _verified(pairs, small_table(spark, enumerate(lines), "node LONG, line STRING"), 8, 0.8)
+    links.explain()
+    plan = capsys.readouterr().out
+    assert sorted(links.collect()) == sorted(pair for pair in near if similarity[pair] >= 0.8)
+    assert 0.8 in similarity.values()
+    assert plan.count("array_distinct(") + plan.count("array_union(") == 2
+
+
 def test_an_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
